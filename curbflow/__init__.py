@@ -1,3 +1 @@
 """Ride-telemetry analytics on Spark: live heatmaps, dollar rates and ride sessions, and their history."""
-
-__version__ = "0.1.0"

@@ -84,7 +84,7 @@ def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) ->
         members.groupBy("cluster")
         .agg(F.count("*").alias("group_rides"))
         .withColumn("group_no", F.row_number().over(Window.orderBy(F.desc("group_rides"), "cluster")))
-        .withColumn("centre", F.expr(f"cast(array({table}) AS array<array<double>>)[cluster]"))
+        .withColumn("centre", F.expr(f"get(cast(array({table}) AS array<array<double>>), cluster)"))
     )
     apart = " + ".join(f"pow(shape[{index}] - centre[{index}], 2)" for index in range(len(_AXES) * TERMS))
     return members.join(F.broadcast(corridors), "cluster").selectExpr(

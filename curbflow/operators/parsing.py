@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from curbflow.functions import json_values
-from curbflow.schemas import DOCUMENTED_REPORT, REPORT
+from curbflow.schemas import DOCUMENTED_REPORT, REPORT, STORED_REPORT
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -99,6 +99,15 @@ def lenient_reports(records: DataFrame) -> DataFrame:
     return _as_reports(parse_lenient(decode_records(records), "payload_text", REPORT))
 
 
+def collected_reports(records: DataFrame) -> DataFrame:
+    """Every topic record as an unchecked `STORED_REPORT`, which is what the analyses of stored reports read.
+
+    `report_id` is made from the record's address, so it is the same in every run. It leaves room for 65,536 partitions.
+    """
+    reports = _as_reports(parse_lenient(decode_records(records), "payload_text", DOCUMENTED_REPORT))
+    return reports.withColumn("report_id", F.expr("msg_offset * 65536 + partition_id")).select(STORED_REPORT.names)
+
+
 def valid_logged_reports(lines: DataFrame) -> DataFrame:
     """The lines of meter logs that pass strict validation, with their report's columns."""
     return _as_reports(parse_strict(lines, "line_text", REPORT))

@@ -12,7 +12,7 @@ from curbflow.schemas import RECORD_ADDRESS, REPORT, REPORT_COLUMNS, TOPIC_RECOR
 from curbflow.sinks import Folder, KeyedTable
 from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, stream_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import ingest
 from curbflow.streaming.control import AVAILABLE_NOW, start
@@ -75,6 +75,14 @@ def reports_lenient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.lenient_reports(read_topic(spark, data_dir)).select(*RECORD_ADDRESS, "arrival_ts", *REPORT_COLUMNS)
 
 
+def report_collector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the topic into a table of stored reports, so that `output` can serve other plans as a data folder."""
+    output = output or scratch_folder(spark)
+    table, records = Folder(f"{output}/ride_reports.parquet"), stream_topic(spark, data_dir)
+    ingest.start_collector(records, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    return read_reports(spark, output)
+
+
 def reports_naming_a_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leniently read reports that have a ride id."""
     return parsing.naming_a_ride(reports_lenient_table(spark, data_dir))

@@ -41,6 +41,15 @@ REPORTS_STRICT_TABLE = statement(
 
 REPORTS_LENIENT_TABLE = statement(TOPIC_TEXTS, LENIENT, f"SELECT {_RECORD}, {REPORT_FIELDS} FROM salvaged")
 
+REPORT_COLLECTOR = statement(
+    TOPIC_TEXTS,
+    LENIENT,
+    """SELECT msg_offset * 65536 + partition_id AS report_id, ride_id, point_idx, latitude, longitude,
+              make_timestamp(event_us) AS event_ts, meter_reading, meter_increment, ride_status, passenger_count,
+              make_timestamp(arrival_us) AS arrival_ts
+       FROM salvaged""",
+)
+
 REPORTS_NAMING_A_RIDE = f"{REPORTS_LENIENT_TABLE} WHERE ride_id IS NOT NULL"
 
 # The values in the echo's lines. How the lines spell them is not fixed.

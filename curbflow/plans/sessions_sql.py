@@ -70,6 +70,8 @@ TOPIC_SESSION_EXPIRIES = statement(
     f"{_published('true', 'second_us + 45000000')} WHERE is_last AND {LATEST_RECORD} - last_us > 45000000",
 )
 
+TOPIC_SESSION_CHANGELOG = f"({TOPIC_SESSION_UPDATES}) UNION ALL ({TOPIC_SESSION_EXPIRIES})"
+
 RIDE_SESSIONS_JOB = statement(
     *_TOPIC_SESSIONS,
     _STATES,

@@ -134,6 +134,7 @@ LENIENT = f"""{_members(_DOUBLE_QUOTED, standard=False)},
                    {_field("ride_id", f"(type = 'VARCHAR' OR {_NUMBER})")} AS ride_id,
                    {_field("ride_status", f"(type = 'VARCHAR' OR {_NUMBER})")} AS ride_status,
                    {_field("point_idx", "type LIKE '%BIGINT'", "try_cast(value AS INTEGER)")} AS point_idx,
+                   {_field("passenger_count", "type LIKE '%BIGINT'", "try_cast(value AS INTEGER)")} AS passenger_count,
                    coalesce({_field("timestamp", "type = 'VARCHAR'", _INSTANT)},
                             {_field("timestamp", "type LIKE '%BIGINT'", "value::BIGINT * 1000000")}) AS event_us
             FROM members GROUP BY report_id) USING (report_id))"""

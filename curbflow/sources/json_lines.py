@@ -29,8 +29,9 @@ def write_log_folder(lines: DataFrame, path: str, lines_per_part: int = LINES_PE
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a log folder as `file_id` and `line_text`, so that a broken line cannot affect its neighbours."""
-    lines = spark.read.schema("value string, file_id bigint").text(path, lineSep="\n")
-    return lines.selectExpr("file_id", "value AS line_text")
+    lines = spark.read.text(path, lineSep="\n")
+    file_id = "file_id" if "file_id" in lines.columns else "NULL"
+    return lines.selectExpr(f"bigint({file_id}) AS file_id", "value AS line_text")
 
 
 def read_written_reports(spark: SparkSession, path: str) -> DataFrame:
