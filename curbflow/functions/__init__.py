@@ -1 +1 @@
-"""Column expressions. They take column names (or any SQL expression), and all of them run in the JVM."""
+"""Column expressions, all of which run in the JVM. A string argument names a column or is a SQL expression."""

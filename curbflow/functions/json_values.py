@@ -1,7 +1,6 @@
-"""Typed readings of JSON values.
+"""Typed readings of single JSON values.
 
-The values are variants, which remember their JSON type. That is what lets validation tell `7` from
-`"7"`; parsing straight into typed columns would coerce one into the other.
+The values are variants, which remember their JSON type. That is what lets validation tell `7` from `"7"`.
 """
 
 from __future__ import annotations
@@ -11,40 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType, TimestampType
 
 # The spelling that nearly every meter uses, which Spark's cast reads as it stands.
-_USUAL_INSTANT = r"r'^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z'"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 # An ISO 8601 calendar date and time, with or without separators, seconds and offset.
-_ANY_INSTANT = r"r'^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z'"
+_ANY_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 # Epoch seconds of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def utf8_text(raw: str) -> Column:
-    """Bytes as text; null if they are not valid UTF-8."""
+    """A column of bytes as text; null if they are not valid UTF-8."""
     return F.expr(f"try_validate_utf8(cast({raw} AS string))")
 
 
-def iso_instant(text: str) -> Column:
+def iso_instant(text: Column) -> Column:
     """An ISO 8601 date and time as an instant, in UTC if it has no offset; null for any other text."""
-    second, fraction, offset = (f"regexp_extract({text}, {_ANY_INSTANT}, {group})" for group in (6, 7, 8))
-    completed = f"""concat(regexp_replace({text}, {_ANY_INSTANT}, '$1-$2-$3T$4:$5:'),
-                           lpad({second}, 2, '0'), '.', {fraction}, '0', if({offset} = '', 'Z', {offset}))"""
-    return F.expr(
-        f"""try_cast(CASE WHEN {text} RLIKE {_USUAL_INSTANT} THEN {text}
-                          WHEN {text} RLIKE {_ANY_INSTANT} THEN {completed} END AS timestamp)"""
+    second, fraction, offset = (F.regexp_extract(text, _ANY_INSTANT, group) for group in (6, 7, 8))
+    completed = F.format_string(
+        "%s:%s.%s0%s",
+        F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5"),
+        F.lpad(second, 2, "0"),
+        fraction,
+        F.when(offset == "", "Z").otherwise(offset),
     )
-
-
-def epoch_instant(value: str) -> Column:
-    """A JSON value written as a whole number, taken as epoch seconds; null for anything else."""
-    seconds = f"try_cast({value} AS bigint)"
-    in_range = f"{seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}"
-    return F.expr(f"if(schema_of_variant({value}) = 'BIGINT' AND {in_range}, timestamp_seconds({seconds}), NULL)")
+    return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed).try_cast("timestamp")
 
 
 def is_json_document(text: str) -> Column:
-    """Whether the whole of `text` is one standard JSON value.
+    """Whether the whole of the column `text` is one standard JSON value.
 
     Spark stops reading after the first value, so it takes `404 not found` for a number. Inside an
     array, the marker behind the text is reached only if nothing stands in between.
@@ -53,57 +47,52 @@ def is_json_document(text: str) -> Column:
     return F.expr(f"try_parse_json({text}) IS NOT NULL AND {marker} <=> 'end'")
 
 
-def json_type(value: str) -> Column:
+def json_type(value: Column) -> Column:
     """The JSON name of a value's type: string, number, boolean, null, array or object."""
-    return F.expr(
-        f"""CASE WHEN {_is_number(value)} THEN 'number'
-                 WHEN is_variant_null({value}) THEN 'null'
-                 ELSE lower(substring_index(schema_of_variant({value}), '<', 1)) END"""
-    )
+    other = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.when(_is_number(value), "number").when(F.is_variant_null(value), "null").otherwise(other)
 
 
-def fits(value: str, data_type: DataType) -> Column:
-    """Whether a JSON value is of `data_type` without coercion. Never null.
-
-    `1.0` is a whole number, and any string passes as a timestamp.
-    """
-    return F.expr(f"({_fits(value, data_type)}) IS TRUE")
+def written_type(data_type: DataType) -> DataType:
+    """The type in which JSON holds a field of `data_type`. Times are written as strings."""
+    if not isinstance(data_type, (StringType, TimestampType, BooleanType, FractionalType, IntegralType)):
+        raise TypeError(f"a flat JSON record cannot hold {data_type.simpleString()}")
+    return StringType() if isinstance(data_type, TimestampType) else data_type
 
 
-def strict_value(value: str, data_type: DataType) -> Column:
-    """A JSON value as `data_type` if it `fits`, else null. Timestamps stay text, for `iso_instant`."""
-    target = "string" if isinstance(data_type, TimestampType) else data_type.simpleString()
-    return F.expr(f"if({_fits(value, data_type)}, try_cast({value} AS {target}), NULL)")
+def strict_value(value: Column, data_type: DataType) -> Column:
+    """A JSON value as the `written_type` of `data_type`, or null if that takes coercion. `1.0` is a whole number."""
+    target, kind = written_type(data_type), F.schema_of_variant(value)
+    if isinstance(target, IntegralType):
+        whole_double = (kind == "DOUBLE") & (value.try_cast("double") % 1 == 0)
+        fits = (kind == "BIGINT") | kind.like("DECIMAL(%,0)") | whole_double
+    elif isinstance(target, FractionalType):
+        fits = _is_number(value)
+    else:
+        fits = kind == target.simpleString().upper()
+    return F.when(fits, value.try_cast(target.simpleString()))
 
 
-def lenient_value(value: str, data_type: DataType, spelling: str) -> Column:
-    """A JSON value read the way a nullable Spark schema reads it.
+def lenient_value(value: Column, data_type: DataType, spelling: Column) -> Column:
+    """A JSON value as `data_type`, or null if it cannot be read as one.
 
-    This differs from `strict_value` twice: a number in a string field becomes its text, which is
-    the expression `spelling`, and a whole number must be written without a fraction.
+    Unlike in `strict_value`, a number in a string field becomes its text, which is `spelling`. A whole
+    number must be written without a fraction, and in a time field it is taken as epoch seconds.
     """
     if isinstance(data_type, StringType):
-        return F.coalesce(strict_value(value, data_type), F.expr(f"if({_is_number(value)}, {spelling}, NULL)"))
+        return F.coalesce(strict_value(value, data_type), F.when(_is_number(value), spelling))
     if isinstance(data_type, IntegralType):
-        whole = f"try_cast({value} AS {data_type.simpleString()})"
-        return F.expr(f"if(schema_of_variant({value}) = 'BIGINT', {whole}, NULL)")
+        return _written_whole(value).try_cast(data_type.simpleString())
+    if isinstance(data_type, TimestampType):
+        seconds = _written_whole(value)
+        from_epoch = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+        return F.coalesce(from_epoch, iso_instant(strict_value(value, data_type)))
     return strict_value(value, data_type)
 
 
-def _is_number(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+def _is_number(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def _fits(value: str, data_type: DataType) -> str:
-    kind = f"schema_of_variant({value})"
-    if isinstance(data_type, (StringType, TimestampType)):
-        return f"{kind} = 'STRING'"
-    if isinstance(data_type, BooleanType):
-        return f"{kind} = 'BOOLEAN'"
-    if isinstance(data_type, FractionalType):
-        return _is_number(value)
-    if isinstance(data_type, IntegralType):
-        whole_double = f"{kind} = 'DOUBLE' AND try_cast({value} AS double) = rint(try_cast({value} AS double))"
-        in_range = f"try_cast({value} AS {data_type.simpleString()}) IS NOT NULL"
-        return f"({kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)' OR {whole_double}) AND {in_range}"
-    raise TypeError(f"a flat JSON record cannot hold {data_type.simpleString()}")
+def _written_whole(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

@@ -9,6 +9,7 @@ from curbflow.functions.clock import MICROS, MINUTE, add_seconds, floor_time, ti
 from curbflow.functions.money import dollars_or_zero, exact_sum
 from curbflow.operators.dollars import EVENT_SLIDE_SECONDS, WINDOW_SECONDS
 from curbflow.operators.sessions import latest_arrival
+from curbflow.storage import checkpointed
 
 SETTLING_SECONDS = 5 * MINUTE
 HISTORY_SECONDS = 20 * MINUTE
@@ -32,7 +33,7 @@ def nowcast(
     if window % slide or settling % slide:
         raise ValueError(f"the slide of {slide} s must divide the window and the settling time")
     settled = F.col("arrived") < add_seconds("window_end", settling)
-    windows = (
+    windows = checkpointed(
         reports.groupBy(floor_time("event_ts", slide).alias("earned"), floor_time("arrival_ts", slide).alias("arrived"))
         .agg(exact_sum().alias("amount"))
         .where("amount IS NOT NULL")

@@ -12,6 +12,7 @@ from curbflow.functions.money import dollars_or_zero, exact_sum
 from curbflow.operators.dollars import EVENT_SLIDE_SECONDS, WINDOW_SECONDS
 from curbflow.operators.ordering import Ordering
 from curbflow.operators.rides import ride_events
+from curbflow.storage import checkpointed
 
 CANDIDATE_ALLOWANCES = (0, 10, 30, 60, 120, 300, 900)
 
@@ -64,14 +65,13 @@ def lateness_curve(
     """
     if window % slide:
         raise ValueError(f"the slide of {slide} s must divide the window of {window} s")
-    groups = (
+    pane = F.unix_seconds(floor_time("event_ts", slide)).alias("pane")
+    groups = checkpointed(
         reports.where("event_ts IS NOT NULL")
-        .groupBy(floor_time("arrival_ts", 1).alias("second"), F.unix_seconds(floor_time("event_ts", slide)).alias("pane"))
-        .agg(F.count("*").alias("reports"), exact_sum().alias("amount"))
-    )
-    newest = reports.groupBy(floor_time("arrival_ts", 1).alias("second")).agg(
-        F.expr("unix_seconds(max(event_ts)) AS newest")
+        .groupBy(floor_time("arrival_ts", 1).alias("second"), pane)
+        .agg(F.count("*").alias("reports"), exact_sum().alias("amount"), F.max("event_ts").alias("newest"))
     )
+    newest = groups.groupBy("second").agg(F.expr("unix_seconds(max(newest)) AS newest"))
     by_hour = Ordering.by_stretch([], "second", floor_time("second", HOUR))
     frontiers = by_hour.with_max_before(newest, "newest", "frontier")
     lags = groups.join(frontiers, "second").selectExpr("frontier - pane AS behind", "reports", "amount")

@@ -9,9 +9,9 @@ exactly those of the plain window, wherever the cuts fall.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,13 +19,15 @@ from pyspark.sql.types import TimestampType
 
 from curbflow.operators.picking import keep_first
 from curbflow.session import shuffle_partitions
+from curbflow.storage import cached
 
 # A key with more rows than this session setting allows is cut into stretches.
 MAX_KEY_ROWS_SETTING = "spark.curbflow.maxRowsPerKey"
 MAX_KEY_ROWS = 100_000
 
-# How many sampled rows stand for a key or a stretch when its size is judged.
-_SAMPLE_HITS = 50
+# A key of exactly the allowed size has this many rows in the sample, and a stretch has at least a fifth as many.
+_HITS_PER_KEY = 50
+_HITS_PER_STRETCH = 10
 
 # Stretches are placed by hash, so each task needs several for the load to even out.
 _STRETCHES_PER_TASK = 8
@@ -36,13 +38,15 @@ class Ordering:
     """The rows of each key, sorted by the columns `order`. Neither may hold nulls.
 
     `stretch` numbers a row's stretch and never falls along the order; it is None if no key is cut.
-    `is_cut` marks the rows of the keys that are.
+    `is_cut` marks the rows of the keys that are, and `crowded` says that more of them than a stretch
+    should hold share one place in the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     stretch: Column | None = None
     is_cut: Column | None = None
+    crowded: bool = False
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
@@ -53,17 +57,20 @@ class Ordering:
         spark = rows.sparkSession
         max_rows = int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
         most = _STRETCHES_PER_TASK * shuffle_partitions(spark)
+        fraction = min(1.0, _HITS_PER_KEY / max_rows)
         fingerprint = f"xxhash64({', '.join(keys)})"
-        heavy = _heavy_keys(rows, fingerprint, max_rows, most)
-        if not heavy:
-            return cls(keys, order)
-        is_cut = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in heavy)})")
         times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
         position = F.array(*(F.unix_micros(name) if name in times else F.col(name).cast("bigint") for name in order))
-        heavy_rows = sum(heavy.values())
-        stretches = min(most, math.ceil(4 * heavy_rows / max_rows))
-        cuts = _quantiles(rows.where(is_cut), position, heavy_rows, stretches)
-        return cls(keys, order, F.when(is_cut, _rank_among(cuts, position)).otherwise(0), is_cut)
+        sample = rows.sample(fraction, seed=1).select(F.expr(fingerprint).alias("key"), position.alias("position"))
+        with cached(sample):
+            hits = _heavy_keys(sample, max_rows * fraction, most)
+            if not hits:
+                return cls(keys, order)
+            heavy = ", ".join(f"{key}L" for key in hits)
+            cuts = _quantiles(sample.where(f"key IN ({heavy})"), sum(hits.values()), most)
+        is_cut = F.expr(f"{fingerprint} IN ({heavy})")
+        stretch = F.when(is_cut, _rank_among(cuts, position)).otherwise(0)
+        return cls(keys, order, stretch, is_cut, crowded=any(cut == after for cut, after in pairwise(cuts)))
 
     @classmethod
     def by_stretch(cls, keys: Sequence[str], order: str, stretch: Column) -> Ordering:
@@ -81,7 +88,7 @@ class Ordering:
 
     def without_ties(self, rows: DataFrame, tiebreak: str) -> DataFrame:
         """Of the rows that share a key and a place in the order, keep the one least in `tiebreak`."""
-        if self.is_cut is not None:
+        if self.crowded:
             # No cut can separate tied rows, so those of heavy keys are thinned before the shuffle.
             thinned = keep_first(rows.where(self.is_cut), [*self.keys, *self.order], [tiebreak])
             rows = rows.where(~self.is_cut).unionByName(thinned)
@@ -89,14 +96,23 @@ class Ordering:
         tied = F.lag(place).over(Window.partitionBy(*self.group).orderBy(*self.order, tiebreak)).eqNullSafe(place)
         return self._with_stretch(rows).withColumn("tied", tied).where("NOT tied").drop("tied")
 
-    def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add `previous` and `next`: the column `value`, which is never null, of the adjacent rows of the key."""
-        rows, window = self._with_stretch(rows), self.window()
-        local = rows.withColumns({"previous": F.lag(value).over(window), "next": F.lead(value).over(window)})
+    def with_neighbours(self, rows: DataFrame, value: str, tiebreak: str | None = None) -> DataFrame:
+        """Add `previous` and `next`: the column `value`, which is never null, of the adjacent rows of the key.
+
+        With a `tiebreak`, which is a whole number, the rows are taken `without_ties`.
+        """
+        untied = self.without_ties(rows, tiebreak) if tiebreak else self._with_stretch(rows)
+        window, across = self.window(), self._across_stretches()
+        local = untied.withColumns({"previous": F.lag(value).over(window), "next": F.lead(value).over(window)})
         if self.stretch is None:
             return local
-        place, across = F.struct(*self.order), self._across_stretches()
-        ends = self._per_stretch(rows, F.min_by(value, place).alias("head"), F.max_by(value, place).alias("tail"))
+        # The ends of a stretch are picked from the rows as they came, which takes no second shuffle of them.
+        among_ties = F.col(tiebreak) if tiebreak else F.lit(0)
+        ends = self._per_stretch(
+            self._with_stretch(rows),
+            F.min_by(value, F.struct(*self.order, among_ties)).alias("head"),
+            F.max_by(value, F.struct(*self.order, F.bitwise_not(among_ties))).alias("tail"),
+        )
         beyond = ends.select(
             *self.group, F.lag("tail").over(across).alias("before"), F.lead("head").over(across).alias("after")
         )
@@ -144,24 +160,23 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy("stretch")
 
 
-def _heavy_keys(rows: DataFrame, fingerprint: str, max_rows: int, most: int) -> dict[int, float]:
-    """Estimated sizes of the keys with over `max_rows` rows.
+def _heavy_keys(sample: DataFrame, allowed_hits: float, most: int) -> dict[int, int]:
+    """The keys with over `allowed_hits` rows in the sample, and how many they have.
 
     Only the `most` heaviest are listed: any other holds less than a `most`-th of the rows, which is
     a fraction of one task's share, and goes through the window uncut.
     """
-    fraction = min(1.0, _SAMPLE_HITS / max_rows)
-    sizes = rows.sample(fraction, seed=1).groupBy(F.expr(fingerprint).alias("key")).count()
-    heaviest = sizes.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count"), "key").limit(most)
-    return {key: hits / fraction for key, hits in heaviest.collect()}
-
-
-def _quantiles(rows: DataFrame, position: Column, row_count: float, stretches: int) -> list[list[int]]:
-    """Positions that cut the rows into about equal stretches, from a sample of fixed size per stretch."""
-    sample = rows.sample(min(1.0, stretches * _SAMPLE_HITS / row_count), seed=2).select(position)
-    positions = sorted(row[0] for row in sample.collect())
-    step = max(1, len(positions) // stretches)
-    return positions[step::step]
+    heavy = sample.groupBy("key").count().where(F.col("count") > allowed_hits)
+    return dict(heavy.orderBy(F.desc("count"), "key").limit(most).collect())
+
+
+def _quantiles(sample: DataFrame, hits: int, most: int) -> list[list[int]]:
+    """Positions that cut a sample of `hits` rows into at most about `most` equal stretches.
+
+    The sample is first thinned to a few rows per stretch, so what is collected does not grow with the table.
+    """
+    thinned = sample.sample(min(1.0, most * _HITS_PER_STRETCH / hits), seed=2).select("position")
+    return sorted(row.position for row in thinned.collect())[_HITS_PER_STRETCH::_HITS_PER_STRETCH]
 
 
 def _rank_among(cuts: list[list[int]], position: Column) -> Column:

@@ -18,48 +18,33 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from curbflow.functions import json_values
+from curbflow.functions.json_values import is_json_document, iso_instant, utf8_text
+from curbflow.operators.json_records import with_json_value, with_lenient_record, with_strict_record
 from curbflow.schemas import DOCUMENTED_REPORT, REPORT, STORED_REPORT
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add `key_text` and `payload_text` to topic records; each is null unless its bytes are UTF-8."""
-    return records.withColumns(
-        {"key_text": json_values.utf8_text("msg_key"), "payload_text": json_values.utf8_text("payload")}
-    )
+    return _with_payload_text(records.withColumn("key_text", utf8_text("msg_key")))
 
 
 def parse_json(texts: DataFrame, column: str) -> DataFrame:
     """Keep the rows whose text starts with a standard JSON value, and add it as the variant `json`."""
-    return _parsed_once(texts, F.try_parse_json(column), "json").where("json IS NOT NULL")
-
-
-def with_json_fields(texts: DataFrame, column: str, schema: StructType, *, lenient: bool = False) -> DataFrame:
-    """Add `fields`, a struct of the schema's fields as variants. It is null unless the text is a JSON object."""
-    layout = ", ".join(f"{_quoted(field)} variant" for field in schema) + ", _broken string"
-    dialect = {
-        "allowSingleQuotes": str(lenient),
-        "allowNonNumericNumbers": str(lenient),
-        "columnNameOfCorruptRecord": "_broken",
-    }
-    parsed = _parsed_once(texts, F.from_json(column, layout, dialect), "fields")
-    return parsed.withColumn("fields", F.expr("if(fields._broken IS NULL, fields, NULL)"))
-
-
-def json_field(field: StructField) -> str:
-    """Where `with_json_fields` puts a field's value."""
-    return f"fields.{_quoted(field)}"
+    return with_json_value(texts, column).where("json IS NOT NULL")
 
 
 def check_strict(texts: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add `valid` and a typed column for each field of a flat schema. Nullable fields are optional."""
-    required = [json_values.fits(json_field(field), field.dataType) for field in schema if not field.nullable]
-    columns = {field.name: json_values.strict_value(json_field(field), field.dataType) for field in schema}
-    columns["valid"] = reduce(operator.and_, required, F.expr("fields IS NOT NULL"))
-    instants = {field.name: json_values.iso_instant(_quoted(field)) for field in _time_fields(schema)}
-    return with_json_fields(texts, column, schema).withColumns(columns).withColumns(instants).drop("fields")
+    """Add `valid` and a typed column for each field of a flat schema. Nullable fields are optional.
+
+    Any string passes as a time. One that cannot be read gives a valid row with a null time.
+    """
+    parsed = with_strict_record(texts, column, schema)
+    values = {field.name: parsed.record[field.name] for field in schema}
+    present = [values[field.name].isNotNull() for field in schema if not field.nullable]
+    values |= {field.name: iso_instant(values[field.name]) for field in schema if field.dataType == TimestampType()}
+    return parsed.withColumns({**values, "valid": reduce(operator.and_, present, F.isnotnull("record"))}).drop("record")
 
 
 def parse_strict(texts: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -69,34 +54,25 @@ def parse_strict(texts: DataFrame, column: str, schema: StructType) -> DataFrame
 
 def parse_lenient(texts: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add a typed column for each field to every row. A whole number in a time field is epoch seconds."""
-    columns = {
-        field.name: json_values.lenient_value(json_field(field), field.dataType, _spelling(column, field))
-        for field in schema
-    }
-    instants = {
-        field.name: F.coalesce(json_values.iso_instant(_quoted(field)), json_values.epoch_instant(json_field(field)))
-        for field in _time_fields(schema)
-    }
-    parsed = with_json_fields(texts, column, schema, lenient=True)
-    return parsed.withColumns(columns).withColumns(instants).drop("fields")
-
-
-def checked_reports(records: DataFrame) -> DataFrame:
+    return with_lenient_record(texts, column, schema).select("*", "record.*").drop("record")
+
+
+def checked_reports(records: DataFrame, schema: StructType = REPORT) -> DataFrame:
     """Every topic record with its report's columns and `valid`.
 
     Jobs on arrival time start from these rows, because a rejected record still moves their clock.
     """
-    return _as_reports(check_strict(decode_records(records), "payload_text", DOCUMENTED_REPORT))
+    return _as_reports(check_strict(_with_payload_text(records), "payload_text", schema))
 
 
 def valid_reports(records: DataFrame) -> DataFrame:
-    """The topic records that pass strict validation, with their report's columns."""
-    return checked_reports(records).where("valid").drop("valid")
+    """The topic records that pass strict validation, with their report's columns, the optional ones included."""
+    return checked_reports(records, DOCUMENTED_REPORT).where("valid").drop("valid")
 
 
 def lenient_reports(records: DataFrame) -> DataFrame:
     """Every topic record with whatever can be read of its report."""
-    return _as_reports(parse_lenient(decode_records(records), "payload_text", REPORT))
+    return _as_reports(parse_lenient(_with_payload_text(records), "payload_text", REPORT))
 
 
 def collected_reports(records: DataFrame) -> DataFrame:
@@ -104,7 +80,7 @@ def collected_reports(records: DataFrame) -> DataFrame:
 
     `report_id` is made from the record's address, so it is the same in every run. It leaves room for 65,536 partitions.
     """
-    reports = _as_reports(parse_lenient(decode_records(records), "payload_text", DOCUMENTED_REPORT))
+    reports = _as_reports(parse_lenient(_with_payload_text(records), "payload_text", DOCUMENTED_REPORT))
     return reports.withColumn("report_id", F.expr("msg_offset * 65536 + partition_id")).select(STORED_REPORT.names)
 
 
@@ -125,47 +101,24 @@ def naming_a_ride(reports: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, schema: StructType = REPORT) -> DataFrame:
     """The topic records that fail strict validation, unchanged, with the `reason` and any `bad_fields`."""
-    failing = [
-        F.when(~json_values.fits(json_field(field), field.dataType), field.name)
-        for field in schema
-        if not field.nullable
-    ]
+    parsed = with_strict_record(_with_payload_text(records), "payload_text", schema)
+    failing = [F.when(parsed.record[field.name].isNull(), field.name) for field in schema if not field.nullable]
     reason = (
-        F.when(F.expr("payload IS NULL"), "no_payload")
-        .when(F.expr("fields IS NOT NULL"), "bad_fields")
-        .when(json_values.is_json_document("payload_text"), "not_object")
+        F.when(F.isnull("payload"), "no_payload")
+        .when(F.isnotnull("record"), "bad_fields")
+        .when(is_json_document("payload_text"), "not_object")
         .otherwise("not_json")
     )
     return (
-        with_json_fields(decode_records(records), "payload_text", schema)
-        .withColumn("failing", F.concat_ws(",", *failing))
-        .where("fields IS NULL OR failing != ''")
-        .select(*records.columns, reason.alias("reason"), F.expr("if(fields IS NULL, NULL, failing) AS bad_fields"))
+        parsed.withColumn("failing", F.concat_ws(",", *failing))
+        .where("record IS NULL OR failing != ''")
+        .select(*records.columns, reason.alias("reason"), F.expr("if(record IS NULL, NULL, failing) AS bad_fields"))
     )
 
 
-def _parsed_once(texts: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add a parsed column through a generator, so that filters on it are not given parses of their own.
-
-    Spark has no option per expression that lets a repeated field's last value count, so that is set
-    on the session, and stays set because the rows are computed later.
-    """
-    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    return texts.select("*", F.explode(F.array(parsed)).alias(name))
+def _with_payload_text(records: DataFrame) -> DataFrame:
+    return records.withColumn("payload_text", utf8_text("payload"))
 
 
 def _as_reports(parsed: DataFrame) -> DataFrame:
     return parsed.withColumnRenamed("timestamp", "event_ts")
-
-
-def _time_fields(schema: StructType) -> list[StructField]:
-    return [field for field in schema if isinstance(field.dataType, TimestampType)]
-
-
-def _quoted(field: StructField) -> str:
-    return "`" + field.name.replace("`", "``") + "`"
-
-
-def _spelling(column: str, field: StructField) -> str:
-    """A field read as text. This second parse runs only for the rare number in a string field."""
-    return f"from_json({column}, {_quoted(field) + ' string'!r}).{_quoted(field)}"

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from curbflow.functions import json_values
 from curbflow.functions.clock import MICROS, MINUTE, micros_between, time_window
-from curbflow.operators.parsing import decode_records, json_field, parse_json, with_json_fields
+from curbflow.functions.json_values import json_type
+from curbflow.operators.json_records import FIELD_STATES, with_field_states
+from curbflow.operators.parsing import decode_records, parse_json
 from curbflow.schemas import DOCUMENTED_REPORT
 
-FIELD_STATES = ("unreadable", "missing", "null", "mistyped", "ok")
-
 
 def field_profile(records: DataFrame, schema: StructType = DOCUMENTED_REPORT) -> DataFrame:
     """Each top-level field and JSON type seen in the payloads: how often, since when, and whether `schema` has it."""
@@ -20,7 +19,7 @@ def field_profile(records: DataFrame, schema: StructType = DOCUMENTED_REPORT) ->
     members = documents.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("json").outer()))
     return (
         members.where("key IS NOT NULL")
-        .groupBy(F.col("key").alias("field_name"), json_values.json_type("value").alias("json_type"))
+        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("arrival_ts").alias("first_seen"),
@@ -35,9 +34,7 @@ def schema_conformance(lines: DataFrame, schema: StructType = DOCUMENTED_REPORT)
 
     Lines are reduced to their states before repeats are removed, so their text is never shuffled.
     """
-    judged = with_json_fields(lines, "line_text", schema).select(
-        "file_id", "line_no", F.array(*map(_field_state, schema)).alias("states")
-    )
+    judged = with_field_states(lines, "line_text", schema).select("file_id", "line_no", "states")
     return (
         judged.distinct()
         .groupBy("file_id", "states")
@@ -65,10 +62,3 @@ def feed_health(checked: DataFrame, delay_limit: int = MINUTE) -> DataFrame:
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "minute_start")
     )
-
-
-def _field_state(field: StructField) -> Column:
-    """A field's state in one line, as its position in `FIELD_STATES`."""
-    value = json_field(field)
-    absent = F.expr(f"CASE WHEN fields IS NULL THEN 0 WHEN {value} IS NULL THEN 1 WHEN is_variant_null({value}) THEN 2 END")
-    return F.coalesce(absent, F.when(json_values.fits(value, field.dataType), 4).otherwise(3)).cast("tinyint")

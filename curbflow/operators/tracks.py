@@ -34,9 +34,9 @@ PIECE_FIXES = 4_096
 
 @dataclass(frozen=True)
 class Tracks:
-    """The fixes of all rides and their order in time. Steps along a track share one shuffle."""
+    """The usable positions of all rides and their order in time. Steps along a track share one shuffle."""
 
-    fixes: DataFrame
+    positions: DataFrame
     ordering: Ordering
 
     @classmethod
@@ -44,16 +44,19 @@ class Tracks:
         """The tracks in stored reports. Their fixes keep the further columns named in `carrying`."""
         placed = ride_events(reports).where(grid.on_map())
         ordering = Ordering.balanced(placed, ["ride_id"], ["event_ts"])
-        positions = placed.select("report_id", "ride_id", "event_ts", "latitude", "longitude", *carrying)
-        return cls(ordering.without_ties(positions, "report_id"), ordering)
+        return cls(placed.select("report_id", "ride_id", "event_ts", "latitude", "longitude", *carrying), ordering)
+
+    def fixes(self) -> DataFrame:
+        """The first received position of each ride and instant."""
+        return self.ordering.without_ties(self.positions, "report_id")
 
     def legs(self) -> DataFrame:
         """Each fix as the struct `fix`, with the `previous` and `next` one and the leg that leads to it.
 
         The leg's `metres` and `seconds` are null for a ride's first fix.
         """
-        fixes = self.fixes.withColumn("fix", F.struct("event_ts", "latitude", "longitude"))
-        return self.ordering.with_neighbours(fixes, "fix").withColumns(
+        positions = self.positions.withColumn("fix", F.struct("event_ts", "latitude", "longitude"))
+        return self.ordering.with_neighbours(positions, "fix", tiebreak="report_id").withColumns(
             {
                 "metres": metres_between("previous", "fix"),
                 "seconds": micros_between("previous.event_ts", "event_ts") / MICROS,
@@ -173,7 +176,8 @@ def simplified_routes(
     columns = ["report_id", "ride_id", "event_ts", "latitude", "longitude"]
     starts_piece = (F.row_number().over(tracks.ordering.window()) - 1) % piece_fixes == 0
     pieces = (
-        tracks.fixes.withColumn("starts_piece", starts_piece)
+        tracks.fixes()
+        .withColumn("starts_piece", starts_piece)
         .sortWithinPartitions(*tracks.ordering.group, "event_ts")
         .select(*columns, "starts_piece")
     )

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from curbflow.operators.dollars import event_totals
 from curbflow.operators.parsing import valid_logged_reports
 from curbflow.operators.picking import keep_last
-from curbflow.schemas import REPORT_IDENTITY
-
-# What an upload can correct.
-REPORT_VALUES = ["latitude", "longitude", "meter_increment", "ride_status"]
+from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES
 
 # One digit short of the widest decimal, so that adding two amounts keeps all nine decimals.
 _AMOUNT = "decimal(37, 9)"
@@ -52,7 +49,9 @@ def window_ledger(reports: DataFrame) -> DataFrame:
 
 def restated_windows(uploaded: DataFrame, reports: DataFrame, ledger: DataFrame) -> DataFrame:
     """New ledger rows for the windows holding a report that was uploaded, at any time, but never arrived."""
-    recovered = event_totals(uploaded.join(reports, REPORT_IDENTITY, "left_anti"))
+    # Spark cannot split a skewed key on the right of an anti join, so copies are thinned before its shuffle.
+    arrived = reports.select(REPORT_IDENTITY).distinct()
+    recovered = event_totals(uploaded.join(arrived, REPORT_IDENTITY, "left_anti"))
     return recovered.join(ledger.select("window_start", "reported"), "window_start", "left").selectExpr(
         "window_start",
         "window_end",

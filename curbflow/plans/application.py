@@ -11,8 +11,7 @@ from curbflow.operators.dollars import ARRIVAL_SLIDE_SECONDS
 from curbflow.sinks import Folder
 from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.published import cell_counts_in, dollar_rates_in
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_topic, stream_topic
+from curbflow.sources.tables import replay_topic, stream_topic
 from curbflow.sources.topic import on_wall_clock
 from curbflow.storage import scratch_folder
 from curbflow.streaming.cells import HEATMAP_TOPIC, start_cell_heatmap
@@ -26,7 +25,7 @@ def fan_out_job(spark: SparkSession, data_dir: str, output: str | None = None) -
     output = output or scratch_folder(spark)
     cells, dollars = _topics(output)
     echo = Folder(f"{output}/echo", "text")
-    Replay(read_topic(spark, data_dir)).run(
+    replay_topic(spark, data_dir).run(
         lambda records: start_fan_out(records, cells, dollars, echo, f"{output}/checkpoint")
     )
     window = "unix_millis(window_start) AS window_start_ms"
@@ -57,7 +56,7 @@ def fan_out_totals(spark: SparkSession, data_dir: str, output: str | None = None
 def replayed_arrival_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the heatmap and dollar jobs publish on the recorded arrival clock."""
     output = output or scratch_folder(spark)
-    Replay(read_topic(spark, data_dir)).run(lambda records: _start_windows(records, output))
+    replay_topic(spark, data_dir).run(lambda records: _start_windows(records, output))
     return _published(spark, output)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,7 @@ from curbflow.functions.messages import cell_message
 from curbflow.operators import heatmap, parsing, sketches
 from curbflow.sinks import Changelog, Folder
 from curbflow.sources.published import cell_counts_in
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports, read_topic
+from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import cells
 
@@ -48,9 +47,7 @@ def published_heatmap(spark: SparkSession, data_dir: str, output: str | None = N
     """Replay the topic through the heatmap job, and list the messages in the folder that stands in for its topic."""
     output = output or scratch_folder(spark)
     topic = Folder(f"{output}/{cells.HEATMAP_TOPIC}")
-    Replay(read_topic(spark, data_dir)).run(
-        lambda records: cells.start_cell_heatmap(records, topic, f"{output}/checkpoint")
-    )
+    replay_topic(spark, data_dir).run(lambda records: cells.start_cell_heatmap(records, topic, f"{output}/checkpoint"))
     return topic.read(spark)
 
 
@@ -81,7 +78,7 @@ def top_earning_cells_stream(spark: SparkSession, data_dir: str, output: str | N
     """Publish the ten best-earning cells of each minute as it closes."""
     output = output or scratch_folder(spark)
     lists = Changelog(f"{output}/top_cells")
-    Replay(read_reports(spark, data_dir)).run(
+    replay_reports(spark, data_dir, "latitude", "longitude", "meter_increment").run(
         lambda reports: cells.start_top_earning_cells(reports, lists, f"{output}/checkpoint")
     )
     return lists.read(spark).drop("batch_id")
@@ -90,8 +87,8 @@ def top_earning_cells_stream(spark: SparkSession, data_dir: str, output: str | N
 def cell_surge_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish an alert whenever a cell suddenly gets much busier than in the five minutes before."""
     output = output or scratch_folder(spark)
-    alerts, replay = Folder(f"{output}/alerts"), Replay(read_reports(spark, data_dir))
-    feed_start = datetime.fromtimestamp(replay.first_micros // MICROS, timezone.utc)
+    alerts, replay = Folder(f"{output}/alerts"), replay_reports(spark, data_dir, "latitude", "longitude")
+    feed_start = datetime.fromtimestamp(replay.first_micros // MICROS, UTC)
     replay.run(lambda reports: cells.start_cell_surges(reports, alerts, f"{output}/checkpoint", feed_start=feed_start))
     return alerts.read(spark)
 

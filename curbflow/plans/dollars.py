@@ -14,7 +14,7 @@ from curbflow.operators.picking import keep_last
 from curbflow.sinks import Changelog, Folder
 from curbflow.sources.published import dollar_rates_in
 from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports, read_topic
+from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import dollars as jobs
 
@@ -62,7 +62,7 @@ def dollar_rate_job(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish the last minute's dollars every three seconds of arrival time, and read the messages back."""
     output = output or scratch_folder(spark)
     topic = Folder(f"{output}/{jobs.DOLLAR_TOPIC}")
-    Replay(read_topic(spark, data_dir)).run(lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint"))
+    replay_topic(spark, data_dir).run(lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint"))
     return dollar_rates_in(topic.read(spark)).select(*_WINDOW, "dollar_per_minute", "message")
 
 
@@ -70,7 +70,7 @@ def dollar_rate_restart(spark: SparkSession, data_dir: str, output: str | None =
     """Stop the dollar-rate job halfway and restart it from its checkpoint; list each window with the run that sent it."""
     output = output or scratch_folder(spark)
     topic = Changelog(f"{output}/{jobs.DOLLAR_TOPIC}")
-    stopped_after = Replay(read_topic(spark, data_dir)).run_with_restart(
+    stopped_after = replay_topic(spark, data_dir).run_with_restart(
         lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint")
     )
     return dollar_rates_in(topic.read(spark)).selectExpr(*_TOTALS, f"if(batch_id <= {stopped_after}, 1, 2) AS run_no")
@@ -80,7 +80,7 @@ def event_time_dollar_job(spark: SparkSession, data_dir: str, output: str | None
     """Keep the topic's event-time dollars up to date in a changelog, and list each window's last revision."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
-    Replay(read_topic(spark, data_dir)).run(
+    replay_topic(spark, data_dir).run(
         lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint")
     )
     return keep_last(changelog.read(spark), _WINDOW, ["batch_id"]).selectExpr(*_TOTALS, "value AS message")
@@ -90,7 +90,7 @@ def event_time_dollar_restart(spark: SparkSession, data_dir: str, output: str |
     """Stop the event-time job halfway and restart it. Open windows and the watermark come back from the checkpoint."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
-    stopped_after = Replay(read_topic(spark, data_dir)).run_with_restart(
+    stopped_after = replay_topic(spark, data_dir).run_with_restart(
         lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint")
     )
     final = keep_last(changelog.read(spark), _WINDOW, ["batch_id"])
@@ -99,30 +99,30 @@ def event_time_dollar_restart(spark: SparkSession, data_dir: str, output: str |
 
 def late_data_changelog_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the stored reports in ten-minute batches, and record how late ones revise the windows still open."""
-    return _revisions_by_batch(read_reports(spark, data_dir), jobs.start_window_revisions, output)
+    replay = replay_reports(spark, data_dir, "event_ts", "meter_increment")
+    return _revisions_by_batch(spark, replay, jobs.start_window_revisions, output)
 
 
 def late_data_topic_changelog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the topic in ten-minute batches, and record how late messages revise the windows still open."""
-    return _revisions_by_batch(read_topic(spark, data_dir), jobs.start_event_time_dollars, output)
+    return _revisions_by_batch(spark, replay_topic(spark, data_dir), jobs.start_event_time_dollars, output)
 
 
 def approx_active_rides_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the dollar rate together with about how many rides earned it."""
     output = output or scratch_folder(spark)
     estimates = Folder(f"{output}/active_rides")
-    Replay(read_reports(spark, data_dir)).run(
+    replay_reports(spark, data_dir, "ride_id", "meter_increment").run(
         lambda reports: jobs.start_active_ride_estimates(reports, estimates, f"{output}/checkpoint")
     )
     return estimates.read(spark)
 
 
-def _revisions_by_batch(table: DataFrame, start_job: Callable[..., StreamingQuery], output: str | None) -> DataFrame:
-    spark = table.sparkSession
+def _revisions_by_batch(
+    spark: SparkSession, replay: Replay, start_job: Callable[..., StreamingQuery], output: str | None
+) -> DataFrame:
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
-    slots = Replay(table).run_in_slots(
-        lambda stream: start_job(stream, changelog, f"{output}/checkpoint"), _BATCH_SECONDS
-    )
+    slots = replay.run_in_slots(lambda stream: start_job(stream, changelog, f"{output}/checkpoint"), _BATCH_SECONDS)
     starts = f"cast(array({', '.join(map(str, slots))}) AS array<bigint>)"
     return changelog.read(spark).selectExpr(f"timestamp_seconds({starts}[batch_id]) AS batch_start", *_TOTALS)

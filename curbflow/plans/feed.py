@@ -11,8 +11,7 @@ from curbflow.operators import parsing, profiling
 from curbflow.schemas import RECORD_ADDRESS, REPORT, REPORT_COLUMNS, TOPIC_RECORD
 from curbflow.sinks import Folder, KeyedTable
 from curbflow.sources.json_lines import read_written_reports
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports, read_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, replay_topic, stream_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import ingest
 from curbflow.streaming.control import AVAILABLE_NOW, start
@@ -54,7 +53,7 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def wellformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose payload starts with a standard JSON value, with that value's type."""
     documents = parsing.parse_json(parsing.decode_records(read_topic(spark, data_dir)), "payload_text")
-    return documents.select(*RECORD_ADDRESS, json_type("json").alias("json_type"))
+    return documents.select(*RECORD_ADDRESS, json_type(F.col("json")).alias("json_type"))
 
 
 def conforming_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,5 @@ def feed_health_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the monitoring table of volume, rejections and delays per partition and minute."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/feed_health", ingest.FEED_HEALTH_KEYS)
-    Replay(read_topic(spark, data_dir)).run(
-        lambda records: ingest.start_feed_health(records, table, f"{output}/checkpoint")
-    )
+    replay_topic(spark, data_dir).run(lambda records: ingest.start_feed_health(records, table, f"{output}/checkpoint"))
     return table.read(spark)

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import millis_between
 from curbflow.operators import delivery, rides, sketches, trips
-from curbflow.operators.uploads import REPORT_VALUES
-from curbflow.schemas import REPORT_IDENTITY
+from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES, RIDE_EVENT_COLUMNS
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports
+from curbflow.sources.tables import read_reports, replay_reports
 from curbflow.storage import scratch_folder
 from curbflow.streaming.ingest import start_report_dedup
 from curbflow.streaming.trips import start_completed_trips
@@ -46,7 +44,8 @@ def completed_trips_stream(spark: SparkSession, data_dir: str, output: str | Non
     """Pair pickups with dropoffs as they stream in, and show the table of completed trips."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/trips", ["ride_id"])
-    Replay(read_reports(spark, data_dir)).run(lambda reports: start_completed_trips(reports, table, f"{output}/checkpoint"))
+    replay = replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "passenger_count", "meter_reading")
+    replay.run(lambda reports: start_completed_trips(reports, table, f"{output}/checkpoint"))
     return table.read(spark)
 
 
@@ -54,9 +53,9 @@ def report_dedup_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Stream the stored reports into a table without their resent copies."""
     output = output or scratch_folder(spark)
     passed = Changelog(f"{output}/reports")
-    table = read_reports(spark, data_dir).select("report_id", *REPORT_IDENTITY, "arrival_ts", *REPORT_VALUES)
-    Replay(table).run(lambda reports: start_report_dedup(reports, passed, f"{output}/checkpoint"))
-    return passed.read(spark).drop("batch_id")
+    replay = replay_reports(spark, data_dir, "report_id", *REPORT_IDENTITY, *REPORT_VALUES)
+    replay.run(lambda reports: start_report_dedup(reports, passed, f"{output}/checkpoint"))
+    return passed.read(spark).select("report_id", *REPORT_IDENTITY, "arrival_ts", *REPORT_VALUES)
 
 
 def ride_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.operators import parsing, rides, sessions
 from curbflow.operators.sessions import TIMEOUT_SECONDS
-from curbflow.schemas import RECORD_ADDRESS
+from curbflow.schemas import RECORD_ADDRESS, RIDE_EVENT_COLUMNS
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports, read_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic, stream_topic
 from curbflow.sources.topic import on_wall_clock
 from curbflow.storage import scratch_folder
 from curbflow.streaming import sessions as jobs
@@ -46,7 +45,7 @@ def ride_sessions_restart(spark: SparkSession, data_dir: str, output: str | None
     """Stop the session job halfway and restart it; list each session with the runs in which it opened and expired."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    stopped_after = Replay(read_topic(spark, data_dir)).run_with_restart(
+    stopped_after = replay_topic(spark, data_dir).run_with_restart(
         lambda records: jobs.start_ride_sessions(records, changelog, f"{output}/checkpoint")
     )
     return jobs.final_sessions(changelog.read(spark)).selectExpr(
@@ -77,7 +76,7 @@ def session_changelog_stream(spark: SparkSession, data_dir: str, output: str | N
     """Replay the stored reports, and list the whole history of session updates and expiries."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    Replay(read_reports(spark, data_dir)).run(
+    replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "point_idx").run(
         lambda reports: jobs.start_session_changelog(reports, changelog, f"{output}/checkpoint")
     )
     return changelog.read(spark).selectExpr(
@@ -95,7 +94,7 @@ def active_rides_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the table of active rides by upserts and deletes, and show it as it stands at the end."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/active_rides", ["ride_id"])
-    Replay(read_reports(spark, data_dir)).run(
+    replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "meter_increment").run(
         lambda reports: jobs.start_active_rides(reports, table, f"{output}/checkpoint")
     )
     return table.read(spark)
@@ -124,7 +123,7 @@ def active_pickup_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_topic_sessions(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    Replay(read_topic(spark, data_dir)).run(
+    replay_topic(spark, data_dir).run(
         lambda records: jobs.start_ride_sessions(records, changelog, f"{output}/checkpoint")
     )
     return changelog.read(spark)

@@ -18,7 +18,7 @@ def down(micros: str, seconds: int) -> str:
 
 def cell(degrees: str, size: int | str = 5000) -> str:
     """A coordinate's cell index."""
-    return f"floor(round({degrees} * 1000000) / {size})::BIGINT"
+    return f"try_cast(floor(round({degrees} * 1000000) / {size}) AS BIGINT)"
 
 
 def money(amount: str = "meter_increment") -> str:

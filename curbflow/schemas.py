@@ -25,6 +25,9 @@ REPORT_COLUMNS = ["ride_id", "point_idx", "latitude", "longitude", "meter_increm
 # Rows equal in these columns are copies of one report.
 REPORT_IDENTITY = ["ride_id", "point_idx", "event_ts"]
 
+# The report's other columns, in which its copies can differ and which an upload can correct.
+REPORT_VALUES = ["latitude", "longitude", "meter_increment", "ride_status"]
+
 # One record of the input topic. `arrival_ts` is the processing-time clock of every job.
 TOPIC_RECORD = (
     StructType()
@@ -56,6 +59,9 @@ STORED_REPORT = (
     .add("arrival_ts", TimestampType())
 )
 
+# The columns of a stored report that say what a ride did, when and where.
+RIDE_EVENT_COLUMNS = ["report_id", "ride_id", "event_ts", "ride_status", "latitude", "longitude"]
+
 # One line of a log file that a meter uploaded after its rides.
 UPLOADED_LINE = (
     StructType()

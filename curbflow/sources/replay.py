@@ -28,6 +28,13 @@ ROWS_PER_CORE = 1_000_000
 # Every state partition costs files in every micro-batch, so a small replay gets few of them.
 ROWS_PER_PARTITION = 50_000
 
+# A task writes to this many slices at once. With more, rows are first shuffled to their slice, so that a table
+# in no particular order does not become one small file per task and slice.
+OPEN_SLICES = 8
+
+# The slices are read once and whole, so they need neither dictionaries nor statistics.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+
 # Without Hadoop's native library, Spark's default manager starts several processes per local file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -46,6 +53,7 @@ class Replay:
     def __init__(self, table: DataFrame):
         self._table = table
         self._spark = table.sparkSession
+        self._cores = self._spark.sparkContext.defaultParallelism
         self._rows, first, last = table.selectExpr(
             "count(*)", "unix_micros(min(arrival_ts))", "unix_micros(max(arrival_ts))"
         ).first()
@@ -53,7 +61,7 @@ class Replay:
 
     def run(self, job: Job) -> None:
         """Play the whole table, in at least two batches that never split a second."""
-        with self._staged(self._even_slices(at_least=2)) as (folder, numbers):
+        with self._staged(*self._even_slices(at_least=2)) as (folder, numbers):
             self._play(job, folder, numbers)
 
     def run_in_slots(self, job: Job, seconds: int) -> list[int]:
@@ -61,7 +69,8 @@ class Replay:
 
         Returns the start of each batch's slot in epoch seconds.
         """
-        with self._staged(self._slices(0, seconds)) as (folder, numbers):
+        slots = math.ceil((self.last_micros - self.first_micros) / (seconds * MICROS)) + 1
+        with self._staged(self._slices(0, seconds), slots) as (folder, numbers):
             self._play(job, folder, numbers)
         return [number * seconds for number in numbers]
 
@@ -72,28 +81,33 @@ class Replay:
         """
         midpoint = (self.first_micros + self.last_micros) // 2
         after_stop = F.expr(f"cast(unix_micros(arrival_ts) > {midpoint} AS int)")
-        with self._staged(2 * self._even_slices(at_least=1) + after_stop) as (folder, numbers):
+        slices, count = self._even_slices(at_least=1)
+        with self._staged(2 * slices + after_stop, count + 1) as (folder, numbers):
             last_batch = self._play(job, folder, [number for number in numbers if number % 2 == 0])
             self._play(job, folder, [number for number in numbers if number % 2 == 1])
         return last_batch
 
-    def _even_slices(self, at_least: int) -> Column:
-        rows_per_batch = ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        batches = max(at_least, math.ceil(self._rows / rows_per_batch))
+    def _even_slices(self, at_least: int) -> tuple[Column, int]:
+        """Each row's slice among equally long ones of about a batch each, and their number."""
+        count = max(at_least, math.ceil(self._rows / (ROWS_PER_CORE * self._cores)))
         first, last = self.first_micros // MICROS, self.last_micros // MICROS
-        return self._slices(first, math.ceil((last - first + 1) / batches))
+        return self._slices(first, math.ceil((last - first + 1) / count)), count
 
     @staticmethod
     def _slices(origin: int, seconds: int) -> Column:
         return F.expr(f"floor((unix_seconds(arrival_ts) - {origin}) / {seconds})")
 
     @contextmanager
-    def _staged(self, slices: Column) -> Iterator[tuple[str, list[int]]]:
-        """A copy of the table with a folder per slice, which lasts as long as the block."""
+    def _staged(self, slices: Column, count: int) -> Iterator[tuple[str, list[int]]]:
+        """A copy of the table with a folder for each of at most `count` slices, which lasts as long as the block."""
         folder = scratch_folder(self._spark)
         files = Files(self._spark, folder)
+        sliced = self._table.withColumn("slice", slices)
+        if count > OPEN_SLICES:
+            sliced = sliced.hint("rebalance", "slice")
         try:
-            self._table.withColumn("slice", slices).write.partitionBy("slice").parquet(f"{folder}/waiting")
+            with session_settings(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_SLICES + 1}):
+                sliced.write.options(**_PLAIN_PARQUET).partitionBy("slice").parquet(f"{folder}/waiting")
             files.make_folder(f"{folder}/arrived")
             yield folder, files.numbered(f"{folder}/waiting", "slice")
         finally:
@@ -121,7 +135,7 @@ class Replay:
                 query.stop()
 
     def _start(self, job: Job, path: str, local: bool) -> list[StreamingQuery]:
-        partitions = min(shuffle_partitions(self._spark), self._rows // ROWS_PER_PARTITION + 1)
+        partitions = min(max(shuffle_partitions(self._spark), self._cores), self._rows // ROWS_PER_PARTITION + 1)
         settings = {
             "spark.sql.shuffle.partitions": partitions,
             # Batches of Spark's own between the slices would change which rows count as late.

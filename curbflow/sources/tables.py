@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.schemas import STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
+from curbflow.schemas import RECORD_ADDRESS, STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
+from curbflow.sources.replay import Replay
 from curbflow.sources.topic import folder_records
 
+# A micro-batch over stored records gives each core about this many bytes, so a failure loses little work.
+BYTES_PER_CORE = 256 << 20
+
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of the input topic."""
@@ -20,7 +24,13 @@ def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     The path is given as a pattern because a file stream takes a single file only in that form.
     """
     table = spark.read.schema(TOPIC_RECORD).parquet(f"{data_dir}/ride_topic.parquet")
-    return _spread(folder_records(spark, f"{data_dir}/{{ride_topic.parquet}}"), table)
+    pace = {"maxBytesPerTrigger": str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+    return _spread(folder_records(spark, f"{data_dir}/{{ride_topic.parquet}}", pace), table)
+
+
+def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
+    """The stored payloads with their addresses, ready to be streamed in arrival order."""
+    return Replay(read_topic(spark, data_dir).select(*RECORD_ADDRESS, "arrival_ts", "payload"))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +38,11 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STORED_REPORT).parquet(f"{data_dir}/ride_reports.parquet")
 
 
+def replay_reports(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    """The given columns of the stored reports, ready to be streamed in arrival order."""
+    return Replay(read_reports(spark, data_dir).select(*columns, "arrival_ts"))
+
+
 def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the log files that meters uploaded."""
     table = spark.read.schema(UPLOADED_LINE).parquet(f"{data_dir}/report_lines.parquet")
@@ -35,7 +50,7 @@ def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Give every core a share of `rows` if their table has too few splits, since parsing JSON costs more than moving it.
+    """Give every core a share of `rows` if their table has too few splits: parsing JSON costs more than moving it.
 
     A table with a split for at least every second core is left as it is, so large ones are never shuffled.
     """

@@ -35,8 +35,11 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 def folder_records(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Follow a folder of Parquet files holding topic records, such as the raw archive, oldest file first."""
-    return spark.readStream.schema(TOPIC_RECORD).options(**(options or {})).parquet(path)
+    """Follow a folder of Parquet files holding topic records, such as the raw archive, oldest file first.
+
+    By default Spark skips a file that turns up a week older than the newest one. Here no file is too old.
+    """
+    return spark.readStream.schema(TOPIC_RECORD).options(**{"maxFileAge": "36500d", **(options or {})}).parquet(path)
 
 
 def on_wall_clock(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. They keep their lineage, so lost parts are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Files:
     """The few folder operations that the library needs, on the Hadoop file system holding `path`."""
 
