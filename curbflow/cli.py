@@ -46,6 +46,7 @@ class Job:
 
 JOBS = {
     "ride-sessions": Job(sessions.start_ride_sessions, {"sink": Changelog}, clocked=True),
+    "pickup-map": Job(sessions.start_pickup_map, {"sink": Changelog}, clocked=True),
     "cell-heatmap": Job(cells.start_cell_heatmap, {"sink": Folder}, clocked=True),
     "dollar-rate": Job(dollars.start_dollar_rate, {"sink": Folder}, clocked=True),
     "event-time-dollars": Job(dollars.start_event_time_dollars, {"sink": Changelog}),
@@ -78,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job_options(jobs.add_parser(name, **_described(job.start)), job)
 
-    plans = commands.add_parser("plan", help="run a plan over stored tables").add_subparsers(required=True, metavar="PLAN")
+    plan_command = commands.add_parser("plan", help="run a plan over stored tables")
+    plans = plan_command.add_subparsers(required=True, metavar="PLAN")
     for name, plan in PLANS.items():
         options = plans.add_parser(name, **_described(plan))
         options.add_argument("--data", required=True, help="the folder that holds the stored tables")

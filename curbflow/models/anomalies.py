@@ -59,9 +59,10 @@ def ride_measures(reports: DataFrame) -> DataFrame:
 
 
 def unusual_rides(measures: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
-    """Add to `ride_measures` a robust z-score per learned relation, the largest in magnitude as `score`, and a `reason`.
+    """Add to `ride_measures` a robust z-score per learned relation, and the largest in magnitude as `score`.
 
-    The reason names what that z-score suggests, and is null below `review_score`.
+    `reason` names what that z-score suggests, and is null below `review_score`. A ride without a metered leg
+    shows nothing to judge it by, and scores 0.
     """
     rides = scored = checkpointed(measures.withColumns({name: F.expr(value) for name, value in _LOGARITHMS.items()}))
     for name, (label, features, *_) in _RELATIONS.items():
@@ -70,11 +71,12 @@ def unusual_rides(measures: DataFrame, review_score: float = REVIEW_SCORE) -> Da
             scored = scored.withColumn(name, F.lit(0.0))
         else:
             deviation = _ERRORS_PER_DEVIATION * max(fit.median_error, _LEAST_ERROR)
-            scored = fit.model.transform(scored).withColumn(name, F.expr(f"{label} - expected_{label}") / deviation)
+            error = F.expr(f"if(metered_seconds > 0, {label} - expected_{label}, 0)")
+            scored = fit.model.transform(scored).withColumn(name, error / deviation)
     findings = ", ".join(
         f"struct(abs({name}) AS score, if({name} > 0, '{high}', '{low}') AS reason)"
         for name, (_, _, high, low) in _RELATIONS.items()
     )
-    return scored.withColumn("worst", F.expr(f"greatest({findings})")).selectExpr(
-        *measures.columns, *_RELATIONS, "worst.score", f"if(worst.score >= {review_score}, worst.reason, NULL) AS reason"
-    )
+    reason = f"if(worst.score >= {review_score}, worst.reason, NULL) AS reason"
+    judged = scored.withColumn("worst", F.expr(f"greatest({findings})"))
+    return judged.selectExpr(*measures.columns, *_RELATIONS, "worst.score", reason)

@@ -25,6 +25,9 @@ TERMS = 4
 # Also bounds the table of corridors, which is broadcast.
 MAX_GROUPS = 256
 
+# Grouping stops once no corridor moves further than this.
+_SETTLED_METRES = 25.0
+
 _AXES = {
     "x": "cos(radians({0}.latitude)) * cos(radians({0}.longitude))",
     "y": "cos(radians({0}.latitude)) * sin(radians({0}.longitude))",
@@ -33,7 +36,8 @@ _AXES = {
 
 # Orthonormal polynomials on [0, 1].
 _BASIS = [
-    Legendre.basis(degree, domain=[0, 1]).convert(kind=Polynomial) * math.sqrt(2 * degree + 1) for degree in range(TERMS)
+    Legendre.basis(degree, domain=[0, 1]).convert(kind=Polynomial) * math.sqrt(2 * degree + 1)
+    for degree in range(TERMS)
 ]
 
 
@@ -52,7 +56,10 @@ def route_shapes(reports: DataFrame) -> DataFrame:
         for power in range(1, TERMS + 1)
     ]
     coefficients = [
-        " + ".join(f"{factor!r}D * {axis}{power} / pow(path_metres, {power})" for power, factor in enumerate(term.coef.tolist(), 1))
+        " + ".join(
+            f"{factor!r}D * {axis}{power} / pow(path_metres, {power})"
+            for power, factor in enumerate(term.coef.tolist(), start=1)
+        )
         for axis in _AXES
         for term in _BASIS
     ]
@@ -72,13 +79,7 @@ def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) ->
     The corridor is given by its start, middle and end. By default n rides form about sqrt(n / 2) groups.
     """
     rides = checkpointed(shapes.withColumn("features", array_to_vector(F.col("shape"))))
-    count = rides.count()
-    if count:
-        wanted = min(MAX_GROUPS, max(2, groups or math.isqrt(count // 2)))
-        model = KMeans(k=wanted, seed=seed, tol=25.0, predictionCol="cluster").fit(rides)
-        members, centres = model.transform(rides), [centre.tolist() for centre in model.clusterCenters()]
-    else:
-        members, centres = rides.withColumn("cluster", F.lit(0)), []
+    members, centres = _clustered(rides, groups, seed)
     table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
     corridors = (
         members.groupBy("cluster")
@@ -99,6 +100,16 @@ def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) ->
     )
 
 
+def _clustered(rides: DataFrame, groups: int | None, seed: int) -> tuple[DataFrame, list[list[float]]]:
+    """The rides with their `cluster`, and the clusters' centres. Spark's k-means needs two different shapes."""
+    count, least, greatest = rides.selectExpr("count(*)", "min(shape)", "max(shape)").first()
+    if least == greatest:
+        return rides.withColumn("cluster", F.lit(0)), [least] if count else []
+    wanted = min(MAX_GROUPS, max(2, groups or math.isqrt(count // 2)))
+    model = KMeans(k=wanted, seed=seed, tol=_SETTLED_METRES, predictionCol="cluster").fit(rides)
+    return model.transform(rides), [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _corridor_point(name: str, along: float) -> list[str]:
     """The latitude and longitude of the shape `centre` at a share of its length."""
     x, y, z = (

@@ -46,7 +46,7 @@ def backtest_forecast(reports: DataFrame, held_out_minutes: int = HELD_OUT_MINUT
 
 
 def _with_lookbacks(counts: DataFrame, first_minute: int) -> DataFrame:
-    """Each count is sent on to the minutes that look back on it. Cells quiet throughout teach nothing and get no row."""
+    """Send each count on to the minutes that look back on it. Cells quiet throughout teach nothing, so get no row."""
     means = [
         F.expr(
             f"""sum(if(ago >= 1 AND ago <= {minutes}, report_count, 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ def labelled_sessions(reports: DataFrame, timeout: int = TIMEOUT_SECONDS, within
     statuses = [
         F.expr(f"any(lower(trim(ride_status)) <=> '{status}') AS saw_{status}") for status in ("pickup", "dropoff")
     ]
-    ride_spans = spans(ride_events(reports), floor_time("arrival_ts", timeout), F.count("*").alias("reports"), *statuses)
+    period = floor_time("arrival_ts", timeout)
+    ride_spans = spans(ride_events(reports), period, F.count("*").alias("reports"), *statuses)
     along_ride = Window.partitionBy("ride_id").orderBy("opened_at")
     return (
         with_sessions(ride_spans, timeout)
@@ -50,15 +51,26 @@ def labelled_sessions(reports: DataFrame, timeout: int = TIMEOUT_SECONDS, within
     )
 
 
+def train_resumption(sessions: DataFrame) -> LogisticRegressionModel | None:
+    """A model of `resumed`, from `labelled_sessions` whose outcome is known; None without any."""
+    if sessions.isEmpty():
+        return None
+    examples = sessions.withColumn("label", F.col("resumed").cast("double"))
+    return LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
+
+
+def with_resume_probability(sessions: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add to `labelled_sessions` the `probability` that each comes back. Without a model the odds are even."""
+    if model is None:
+        return sessions.withColumn("probability", F.lit(0.5))
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(sessions).select(*sessions.columns, probability.alias("probability"))
+
+
 def backtest_resumption(reports: DataFrame, held_out_seconds: int = HELD_OUT_SECONDS) -> DataFrame:
     """Train on earlier sessions, then give the latest ones whose outcome is known a `probability` of resuming."""
     age = (F.unix_micros(latest_arrival(reports)) - F.unix_micros("last_arrival_ts")) / MICROS
     sessions = checkpointed(labelled_sessions(reports).withColumn("known_for", age - RESUME_SECONDS))
-    training = sessions.where(f"known_for >= {held_out_seconds}").withColumn("label", F.expr("double(resumed)"))
+    model = train_resumption(sessions.where(f"known_for >= {held_out_seconds}"))
     held_out = sessions.where(f"known_for >= 0 AND known_for < {held_out_seconds}")
-    if training.isEmpty():
-        scored = held_out.withColumn("probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(held_out).withColumn("probability", vector_to_array(F.col("probability"))[1])
-    return scored.select("session_id", "last_arrival_ts", "resumed", "probability")
+    return with_resume_probability(held_out, model).select("session_id", "last_arrival_ts", "resumed", "probability")

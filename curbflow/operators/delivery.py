@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import HOUR, floor_time, millis_between
+from curbflow.functions.clock import DAY, HOUR, MINUTE, floor_time, millis_between
 from curbflow.functions.money import dollars_or_zero, exact_sum
 from curbflow.operators.dollars import EVENT_SLIDE_SECONDS, WINDOW_SECONDS
 from curbflow.operators.ordering import Ordering
 from curbflow.operators.rides import ride_events
+from curbflow.schemas import RECORD_ADDRESS
 from curbflow.storage import checkpointed
 
 CANDIDATE_ALLOWANCES = (0, 10, 30, 60, 120, 300, 900)
@@ -51,6 +52,47 @@ def missing_point_ranges(reports: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """The runs of offsets missing between the records of each partition, with the arrivals on either side."""
+    heard = records.select(*RECORD_ADDRESS, F.struct("msg_offset", "arrival_ts").alias("record"))
+    by_offset = Ordering.balanced(heard, ["partition_id"], ["msg_offset"])
+    return (
+        by_offset.with_neighbours(heard, "record")
+        .where("previous.msg_offset < msg_offset - 1")
+        .selectExpr(
+            "partition_id",
+            "previous.msg_offset + 1 AS first_missing",
+            "msg_offset - 1 AS last_missing",
+            "msg_offset - previous.msg_offset - 1 AS missing_count",
+            "previous.arrival_ts AS previous_arrival_ts",
+            "record.arrival_ts AS next_arrival_ts",
+        )
+    )
+
+
+def clock_offsets(reports: DataFrame, fast_seconds: int = 1, slow_seconds: int = MINUTE) -> DataFrame:
+    """How far each ride's meter runs ahead of the arrival clock, as `offset_ms`, with a `verdict`.
+
+    No report arrives before it is sent, so the one that seems quickest bounds the offset from below, and a
+    stall on the way does not move that bound. A fast clock closes event-time windows early for the whole fleet.
+    A slow one, or one that was reset and is over a day behind, makes its own dollars late.
+    """
+    verdict = f"""CASE WHEN offset_ms > {fast_seconds * 1000} THEN 'fast'
+                       WHEN offset_ms < {-DAY * 1000} THEN 'reset'
+                       WHEN offset_ms < {-slow_seconds * 1000} THEN 'slow'
+                       ELSE 'on_time' END"""
+    return (
+        ride_events(reports)
+        .groupBy("ride_id")
+        .agg(
+            F.count("*").alias("report_count"),
+            dollars_or_zero(exact_sum()).alias("dollars"),
+            F.max(millis_between("arrival_ts", "event_ts")).alias("offset_ms"),
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
 def lateness_curve(
     reports: DataFrame,
     allowances: Sequence[int] = CANDIDATE_ALLOWANCES,

@@ -75,11 +75,12 @@ def clock_comparison(reports: DataFrame) -> DataFrame:
         "late_dollars": "minute_start = earned AND arrived > earned",
         "early_dollars": "minute_start = earned AND arrived < earned",
     }
-    return (
-        flows.withColumn("minute_start", F.expr("explode(array_distinct(array(earned, arrived)))"))
-        .groupBy("minute_start")
-        .agg(*(dollars_or_zero(F.expr(f"sum(amount) FILTER (WHERE {rows})")).alias(name) for name, rows in shares.items()))
-    )
+    totals = [
+        dollars_or_zero(F.expr(f"sum(amount) FILTER (WHERE {condition})")).alias(name)
+        for name, condition in shares.items()
+    ]
+    in_both_minutes = flows.withColumn("minute_start", F.expr("explode(array_distinct(array(earned, arrived)))"))
+    return in_both_minutes.groupBy("minute_start").agg(*totals)
 
 
 def _windows_of_panes(panes: DataFrame, window: int, slide: int) -> DataFrame:

@@ -41,7 +41,8 @@ def flow_rank(moves: DataFrame, damping: float = 0.85, iterations: int = 20, til
     if iterations > 1 << tile_bits:
         raise ValueError(f"tiles of {1 << tile_bits} cells are too narrow for {iterations} iterations")
     margin = (-iterations, 0, iterations)
-    nearby = [grid.tile_of(f"(source + {grid.packed_step(north, east)}L)", tile_bits) for north in margin for east in margin]
+    corners = [grid.packed_step(north, east) for north in margin for east in margin]
+    nearby = [grid.tile_of(f"(source + {corner}L)", tile_bits) for corner in corners]
     cells = checkpointed(
         moves.withColumn("tile", F.explode(F.array_distinct(F.array(*nearby))))
         .groupBy("tile")

@@ -33,9 +33,9 @@ def connected_cells(links: DataFrame, tile_bits: int = TILE_BITS, links_per_task
         inside = tile == grid.tile_of("target", tile_bits)
         merged = links.where(inside).groupBy(tile).applyInArrow(kernels.least_linked_cells, "cell long, root long")
         if tile_bits == _WHOLE_MAP_BITS:
-            return merged if roots is None else _renamed(roots, "root", merged)
+            return _extended(roots, merged)
         merged = checkpointed(merged)
-        roots = merged if roots is None else _renamed(roots, "root", merged)
+        roots = _extended(roots, merged)
         links = checkpointed(_renamed(_renamed(links.where(~inside), "source", merged), "target", merged).distinct())
         remaining = links.count()
         if remaining == 0:
@@ -116,6 +116,14 @@ def _links_within(cells: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def _extended(roots: DataFrame | None, merged: DataFrame) -> DataFrame:
+    """The earlier `roots` followed through `merged`, together with the cells that `merged` is the first to link."""
+    if roots is None:
+        return merged
+    followed = roots.join(merged.selectExpr("cell AS root", "root AS new_root"), "root", "full")
+    return followed.selectExpr("coalesce(cell, root) AS cell", "coalesce(new_root, root) AS root")
+
+
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the cells in `column` by their roots, where `merged` has one."""
     roots = merged.selectExpr(f"cell AS {column}", "root AS new_root")

@@ -26,6 +26,9 @@ TOP_SPEED = 60
 # After a longer silence, nothing is assumed about the way in between.
 MAX_GAP_SECONDS = 45
 
+# In metres a second. The fixes of a standing taxi wander by less than this.
+STANDING_SPEED = 1
+
 SIMPLIFY_TOLERANCE_DEGREES = 0.0002
 
 # Simplifying n fixes can take n passes over them, so a track is taken in pieces of at most this many.
@@ -147,6 +150,27 @@ def cell_visits(tracks: Tracks, cell_size: int = CELL_SIZE, max_gap: int = MAX_G
     )
 
 
+def ride_stops(
+    tracks: Tracks, *, min_seconds: int = 30, standing_speed: float = STANDING_SPEED, max_gap: int = MAX_GAP_SECONDS
+) -> DataFrame:
+    """Where and when each ride stood still for at least `min_seconds`. A longer silence ends a stop."""
+    moves = F.expr(f"int((seconds <= {max_gap} AND metres / seconds <= {standing_speed}) IS NOT TRUE)")
+    return (
+        tracks.ordering.with_running_sum(tracks.legs().withColumn("moves", moves), "moves", "moves_so_far")
+        .where("moves = 0")
+        .groupBy("ride_id", "moves_so_far")
+        .agg(
+            F.min("previous.event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.min_by("previous.latitude", "event_ts").alias("latitude"),
+            F.min_by("previous.longitude", "event_ts").alias("longitude"),
+        )
+        .withColumn("seconds", micros_between("first_ts", "last_ts") / MICROS)
+        .where(f"seconds >= {min_seconds}")
+        .drop("moves_so_far")
+    )
+
+
 def playback_frames(tracks: Tracks, frame_seconds: int = 10, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Every ride's position at the multiples of `frame_seconds`, interpolated along legs of at most `max_gap`."""
     step = frame_seconds * MICROS

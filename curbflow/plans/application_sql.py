@@ -16,4 +16,5 @@ REPLAYED_ARRIVAL_WINDOWS = f"""
     SELECT 'taxi-data' AS topic, window_start, window_end, cell_key, rides_count::DOUBLE AS amount, message
     FROM ({cells_sql.CELL_HEATMAP_JOB})
     UNION ALL
-    SELECT 'taxi-dollar', window_start, window_end, NULL, dollar_per_minute, message FROM ({dollars_sql.DOLLAR_RATE_JOB})"""
+    SELECT 'taxi-dollar', window_start, window_end, NULL, dollar_per_minute, message
+    FROM ({dollars_sql.DOLLAR_RATE_JOB})"""

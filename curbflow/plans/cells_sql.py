@@ -16,7 +16,8 @@ _CENTRES = "lat_idx * 0.005 + 0.0025 AS lat_centre, lon_idx * 0.005 + 0.0025 AS
 _LABELLED = f"""labelled AS (
     SELECT *, CASE WHEN abs(latitude) < 10000 THEN {cell("latitude")} END AS lat_idx,
            CASE WHEN abs(longitude) < 10000 THEN {cell("longitude")} END AS lon_idx, {_CENTRES},
-           lat_centre::DOUBLE AS centre_lat, lon_centre::DOUBLE AS centre_lon, lat_centre || ',' || lon_centre AS cell_key
+           lat_centre::DOUBLE AS centre_lat, lon_centre::DOUBLE AS centre_lon,
+           lat_centre || ',' || lon_centre AS cell_key
     FROM ride_reports)"""
 
 _MINUTES = f"""minutes AS (
@@ -36,7 +37,8 @@ CELL_COUNTS_BY_SECOND = statement(
     TOPIC_TEXTS,
     STRICT,
     f"""snapped AS (
-        SELECT {down("arrival_us", 1)} AS start_us, {cell("latitude")} AS lat_idx, {cell("longitude")} AS lon_idx, {_CENTRES}
+        SELECT {down("arrival_us", 1)} AS start_us, {cell("latitude")} AS lat_idx, {cell("longitude")} AS lon_idx,
+               {_CENTRES}
         FROM accepted)""",
     """SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 1000000) AS window_end,
               lat_centre || ',' || lon_centre AS cell_key, lat_centre::DOUBLE AS latitude,
@@ -46,7 +48,9 @@ CELL_COUNTS_BY_SECOND = statement(
 
 CLOSED_CELL_COUNTS = f"SELECT * FROM ({CELL_COUNTS_BY_SECOND}) WHERE epoch_us(window_end) <= {LATEST_RECORD}"
 
-_MESSAGE = "to_json({'key': cell_key, 'latitude': latitude, 'longitude': longitude, 'ridesCount': rides_count})::VARCHAR"
+_MESSAGE = (
+    "to_json({'key': cell_key, 'latitude': latitude, 'longitude': longitude, 'ridesCount': rides_count})::VARCHAR"
+)
 
 CELL_COUNT_MESSAGES = f"SELECT window_start, {_MESSAGE} AS value FROM ({CELL_COUNTS_BY_SECOND})"
 
@@ -65,7 +69,8 @@ HEATMAP_ZOOM_LEVELS = statement(
     REPORTS,
     f"""SELECT cell_size, {cell("latitude", "cell_size")} AS lat_idx, {cell("longitude", "cell_size")} AS lon_idx,
                count(*) AS report_count, count(DISTINCT ride_id) AS ride_count
-        FROM (SELECT ride_id, latitude, longitude, unnest([1250, 2500, 5000, 10000, 20000, 40000]) AS cell_size FROM placed)
+        FROM (SELECT ride_id, latitude, longitude, unnest([1250, 2500, 5000, 10000, 20000, 40000]) AS cell_size
+              FROM placed)
         GROUP BY ALL""",
 )
 
@@ -95,7 +100,8 @@ CELL_SURGE_STREAM = statement(
     _MINUTES,
     f"""SELECT make_timestamp(minute_us) AS minute_start, lat_idx, lon_idx, reports AS report_count,
                coalesce(sum(reports) OVER (PARTITION BY lat_idx, lon_idx ORDER BY minute_us
-                                           RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING), 0)::BIGINT AS previous_count
+                                           RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING),
+                       0)::BIGINT AS previous_count
         FROM minutes
         QUALIFY reports >= 10 AND 5 * reports >= 3 * previous_count AND minute_us + 60000000 <= {LATEST_REPORT}
             AND minute_us >= (SELECT {down("min(arrival_us)", 60)} + 300000000 FROM reports)""",
@@ -104,7 +110,8 @@ CELL_SURGE_STREAM = statement(
 # The exact numbers that `approx_rides_per_cell` estimates.
 RIDES_PER_CELL = statement(
     REPORTS,
-    f"""SELECT grain, make_timestamp(if(grain = 'hour', {down("arrival_us", 3600)}, {down("arrival_us", 60)})) AS period_start,
+    f"""SELECT grain,
+               make_timestamp(if(grain = 'hour', {down("arrival_us", 3600)}, {down("arrival_us", 60)})) AS period_start,
                lat_idx, lon_idx, count(*) AS report_count, count(DISTINCT ride_id) AS ride_count
         FROM (SELECT *, unnest(['minute', 'hour']) AS grain FROM placed WHERE ride_id IS NOT NULL) GROUP BY ALL""",
 )

@@ -67,7 +67,7 @@ def dollar_rate_job(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def dollar_rate_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stop the dollar-rate job halfway and restart it from its checkpoint; list each window with the run that sent it."""
+    """Stop the dollar-rate job halfway and restart it from its checkpoint; list each window with its run."""
     output = output or scratch_folder(spark)
     topic = Changelog(f"{output}/{jobs.DOLLAR_TOPIC}")
     stopped_after = replay_topic(spark, data_dir).run_with_restart(

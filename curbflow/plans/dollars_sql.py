@@ -22,7 +22,8 @@ def _revisions_by_batch(*tables: str, source: str) -> str:
         *tables,
         f"batched AS (SELECT event_us, amount, {down('arrival_us', 600)} AS batch_us FROM {source})",
         """thresholds AS (
-            SELECT batch_us, max(max(event_us)) OVER (ORDER BY batch_us ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+            SELECT batch_us,
+                   max(max(event_us)) OVER (ORDER BY batch_us ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                              - 60000000 AS threshold
             FROM batched GROUP BY batch_us)""",
         in_windows("batched JOIN thresholds USING (batch_us)", "event_us", 10),
@@ -86,7 +87,8 @@ LATENESS_ALLOWANCE_CURVE = statement(
     REPORTS,
     f"""followed AS (
         SELECT report_id, event_us, amount,
-               max(event_us) OVER (ORDER BY {down("arrival_us", 1)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+               max(event_us) OVER (ORDER BY {down("arrival_us", 1)}
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
         FROM reports)""",
     in_windows("followed", "event_us", 10),
     """misses AS (
@@ -102,6 +104,7 @@ LATENESS_ALLOWANCE_CURVE = statement(
 ACTIVE_RIDES_PER_WINDOW = statement(
     REPORTS,
     in_windows("reports", "arrival_us", 3),
-    f"""SELECT {WINDOW_BOUNDS}, coalesce(sum(amount), 0)::DOUBLE AS dollar_per_minute, count(DISTINCT ride_id) AS ride_count
+    f"""SELECT {WINDOW_BOUNDS}, coalesce(sum(amount), 0)::DOUBLE AS dollar_per_minute,
+               count(DISTINCT ride_id) AS ride_count
         FROM windowed WHERE ride_id IS NOT NULL AND end_us <= {LATEST_REPORT} GROUP BY ALL""",
 )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import HOUR, floor_time
 from curbflow.functions.json_values import json_type
-from curbflow.operators import parsing, profiling
+from curbflow.operators import delivery, parsing, profiling
 from curbflow.schemas import RECORD_ADDRESS, REPORT, REPORT_COLUMNS, TOPIC_RECORD
 from curbflow.sinks import Folder, KeyedTable
 from curbflow.sources.json_lines import read_written_reports
-from curbflow.sources.tables import read_reports, read_topic, replay_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, stream_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import ingest
 from curbflow.streaming.control import AVAILABLE_NOW, start
@@ -100,7 +100,8 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     path = f"{output or scratch_folder(spark)}/quarantine"
     rejected = parsing.rejected_records(read_topic(spark, data_dir), REPORT)
     rejected.write.parquet(path)
-    return spark.read.schema(rejected.schema).parquet(path).select(*RECORD_ADDRESS, "arrival_ts", "reason", "bad_fields")
+    stored = spark.read.schema(rejected.schema).parquet(path)
+    return stored.select(*RECORD_ADDRESS, "arrival_ts", "reason", "bad_fields")
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +113,11 @@ def feed_health_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the monitoring table of volume, rejections and delays per partition and minute."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/feed_health", ingest.FEED_HEALTH_KEYS)
-    replay_topic(spark, data_dir).run(lambda records: ingest.start_feed_health(records, table, f"{output}/checkpoint"))
+    records, checkpoint = stream_topic(spark, data_dir), f"{output}/checkpoint"
+    ingest.start_feed_health(records, table, checkpoint, grace=None, trigger=AVAILABLE_NOW).awaitTermination()
     return table.read(spark)
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that the stored topic lacks, to fetch again or explain while the broker still has them."""
+    return delivery.offset_gaps(read_topic(spark, data_dir))

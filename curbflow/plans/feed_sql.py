@@ -91,3 +91,11 @@ FEED_HEALTH_STREAM = statement(
                count(*) FILTER (valid AND arrival_us - event_us > 60000000) AS delayed_count
         FROM checked GROUP BY ALL""",
 )
+
+TOPIC_OFFSET_GAPS = statement(
+    TOPIC_TEXTS,
+    """SELECT partition_id, msg_offset + 1 AS first_missing, lead(msg_offset) OVER log - 1 AS last_missing,
+              last_missing - msg_offset AS missing_count, make_timestamp(arrival_us) AS previous_arrival_ts,
+              make_timestamp(lead(arrival_us) OVER log) AS next_arrival_ts
+       FROM texts WINDOW log AS (PARTITION BY partition_id ORDER BY msg_offset) QUALIFY missing_count > 0""",
+)

@@ -20,7 +20,8 @@ LABELLED_TRIPS = statement(
 # Each held-out minute and known cell, with the forecasts of two naive rules.
 HELD_OUT_CELL_MINUTES = statement(
     REPORTS,
-    f"counts AS (SELECT {down('arrival_us', 60)} AS minute_us, lat_idx, lon_idx, count(*) AS n FROM placed GROUP BY ALL)",
+    f"""counts AS (
+        SELECT {down("arrival_us", 60)} AS minute_us, lat_idx, lon_idx, count(*) AS n FROM placed GROUP BY ALL)""",
     f"training AS (SELECT * FROM counts WHERE minute_us < {down(LATEST_REPORT, 60)} - 900000000)",
     f"""wanted AS (
         SELECT *, {down(LATEST_REPORT, 60)} - 60000000 * unnest(range(1, 16)) AS minute_us
@@ -38,7 +39,8 @@ HELD_OUT_WINDOWS = statement(
     in_windows("reports", "event_us", 10),
     f"""SELECT {WINDOW_BOUNDS}, coalesce(sum(amount) FILTER (arrival_us < end_us), 0)::DOUBLE AS seen_dollars,
                sum(amount)::DOUBLE AS final_dollars
-        FROM windowed WHERE amount IS NOT NULL AND {LATEST_REPORT} - end_us BETWEEN 300000000 AND 1199999999 GROUP BY ALL""",
+        FROM windowed WHERE amount IS NOT NULL AND {LATEST_REPORT} - end_us BETWEEN 300000000 AND 1199999999
+        GROUP BY ALL""",
 )
 
 HELD_OUT_SESSIONS = statement(
@@ -46,6 +48,7 @@ HELD_OUT_SESSIONS = statement(
     in_sessions("reports"),
     "bounds AS (SELECT ride_id, opened_us, max(arrival_us) AS last_us FROM sessioned GROUP BY ALL)",
     f"""SELECT ride_id AS session_id, make_timestamp(last_us) AS last_arrival_ts,
-               coalesce(lead(opened_us) OVER (PARTITION BY ride_id ORDER BY opened_us) - last_us <= 300000000, false) AS resumed
+               coalesce(lead(opened_us) OVER (PARTITION BY ride_id ORDER BY opened_us) - last_us <= 300000000,
+                        false) AS resumed
         FROM bounds QUALIFY {LATEST_REPORT} - last_us BETWEEN 300000000 AND 1199999999""",
 )

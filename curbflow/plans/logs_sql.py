@@ -76,6 +76,7 @@ DOLLAR_RESTATEMENT = statement(
         SELECT event_us, amount, true FROM uploaded ANTI JOIN reports USING (ride_id, point_idx, event_us))""",
     in_windows("both_kinds", "event_us", 10),
     f"""SELECT {WINDOW_BOUNDS}, count(*) FILTER (recovered) AS recovered_count,
-               coalesce(sum(amount) FILTER (NOT recovered), 0)::DOUBLE AS old_dollars, sum(amount)::DOUBLE AS new_dollars
+               coalesce(sum(amount) FILTER (NOT recovered), 0)::DOUBLE AS old_dollars,
+               sum(amount)::DOUBLE AS new_dollars
         FROM windowed GROUP BY ALL HAVING recovered_count > 0""",
 )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import millis_between
 from curbflow.operators import delivery, rides, sketches, trips
-from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES, RIDE_EVENT_COLUMNS
+from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.tables import read_reports, replay_reports
+from curbflow.sources.tables import read_reports, replay_reports, stream_reports
 from curbflow.storage import scratch_folder
+from curbflow.streaming.control import AVAILABLE_NOW
 from curbflow.streaming.ingest import start_report_dedup
 from curbflow.streaming.trips import start_completed_trips
 
@@ -44,8 +45,8 @@ def completed_trips_stream(spark: SparkSession, data_dir: str, output: str | Non
     """Pair pickups with dropoffs as they stream in, and show the table of completed trips."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/trips", ["ride_id"])
-    replay = replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "passenger_count", "meter_reading")
-    replay.run(lambda reports: start_completed_trips(reports, table, f"{output}/checkpoint"))
+    reports = stream_reports(spark, data_dir)
+    start_completed_trips(reports, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
     return table.read(spark)
 
 
@@ -78,6 +79,11 @@ def ride_delivery_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_disorder(read_reports(spark, data_dir))
 
 
+def meter_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rides' meters run fast or slow or lost their date, and how many dollars they put in the wrong windows."""
+    return delivery.clock_offsets(read_reports(spark, data_dir))
+
+
 def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored report's two clocks in epoch milliseconds, and the time between them."""
     return read_reports(spark, data_dir).select(

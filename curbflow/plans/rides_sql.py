@@ -20,7 +20,8 @@ RIDE_SUMMARIES = statement(
     REPORTS,
     _EVENTS,
     f"""SELECT ride_id, count(*) FILTER (ride_status = 'pickup') > 0 AS has_pickup,
-               first(latitude ORDER BY {PICKUP_FIRST}) AS latitude, first(longitude ORDER BY {PICKUP_FIRST}) AS longitude,
+               first(latitude ORDER BY {PICKUP_FIRST}) AS latitude,
+               first(longitude ORDER BY {PICKUP_FIRST}) AS longitude,
                min(event_ms) AS start_ms, max(event_ms) AS end_ms, end_ms - start_ms AS duration_ms,
                count(*) AS report_count, coalesce(sum(amount), 0)::DOUBLE AS dollars
         FROM events GROUP BY ride_id""",
@@ -65,8 +66,8 @@ COMPLETED_TRIPS_STREAM = statement(
 
 REPORT_DEDUP_STREAM = statement(
     REPORTS,
-    """SELECT report_id, ride_id, point_idx, make_timestamp(event_us) AS event_ts, make_timestamp(arrival_us) AS arrival_ts,
-              latitude, longitude, meter_increment, ride_status
+    """SELECT report_id, ride_id, point_idx, make_timestamp(event_us) AS event_ts,
+              make_timestamp(arrival_us) AS arrival_ts, latitude, longitude, meter_increment, ride_status
        FROM reports
        QUALIFY ride_id IS NULL OR point_idx IS NULL OR event_us IS NULL
             OR row_number() OVER (PARTITION BY ride_id, point_idx, event_us ORDER BY arrival_us, report_id) = 1""",
@@ -91,22 +92,25 @@ RIDE_LIFECYCLE_AUDIT = statement(
 METER_RECONCILIATION = statement(
     REPORTS,
     """copies AS (
-        SELECT *, row_number() OVER (PARTITION BY ride_id, point_idx, event_us ORDER BY arrival_us, report_id) AS copy_no
+        SELECT *,
+               row_number() OVER (PARTITION BY ride_id, point_idx, event_us ORDER BY arrival_us, report_id) AS copy_no
         FROM reports WHERE ride_id IS NOT NULL AND point_idx IS NOT NULL AND event_us IS NOT NULL)""",
     f"""sums AS (
         SELECT ride_id, coalesce(sum(amount) FILTER (copy_no = 1), 0) AS summed,
                coalesce(sum(amount) FILTER (copy_no > 1), 0) AS resent,
-               last({money("meter_reading")} ORDER BY event_us, point_idx) FILTER (copy_no = 1 AND isfinite(meter_reading)) AS shown
+               last({money("meter_reading")} ORDER BY event_us, point_idx)
+               FILTER (copy_no = 1 AND isfinite(meter_reading)) AS shown
         FROM copies GROUP BY ride_id)""",
-    """SELECT ride_id, summed::DOUBLE AS summed_dollars, resent::DOUBLE AS resent_dollars, shown::DOUBLE AS final_reading,
-              (shown - summed)::DOUBLE AS difference,
+    """SELECT ride_id, summed::DOUBLE AS summed_dollars, resent::DOUBLE AS resent_dollars,
+              shown::DOUBLE AS final_reading, (shown - summed)::DOUBLE AS difference,
               CASE WHEN shown - summed > 0.01 THEN 'undercounted' WHEN shown - summed < -0.01 THEN 'overcounted'
                    WHEN shown IS NULL THEN 'no_reading' ELSE 'balanced' END AS verdict
        FROM sums""",
 )
 
 MISSING_POINT_RANGES = """
-    SELECT ride_id, (lag(point_idx, 1, -1) OVER (PARTITION BY ride_id ORDER BY point_idx) + 1)::INTEGER AS first_missing,
+    SELECT ride_id,
+           (lag(point_idx, 1, -1) OVER (PARTITION BY ride_id ORDER BY point_idx) + 1)::INTEGER AS first_missing,
            point_idx - 1 AS last_missing, (point_idx - first_missing)::BIGINT AS missing_count
     FROM (SELECT DISTINCT ride_id, point_idx FROM ride_reports WHERE ride_id IS NOT NULL AND point_idx >= 0)
     QUALIFY missing_count > 0"""
@@ -124,6 +128,16 @@ RIDE_DELIVERY_DISORDER = statement(
        FROM compared GROUP BY ride_id""",
 )
 
+METER_CLOCK_OFFSETS = statement(
+    REPORTS,
+    _EVENTS,
+    """SELECT ride_id, count(*) AS report_count, coalesce(sum(amount), 0)::DOUBLE AS dollars,
+              -min(floor(arrival_us / 1000)::BIGINT - event_ms) AS offset_ms,
+              CASE WHEN offset_ms BETWEEN -60000 AND 1000 THEN 'on_time' WHEN offset_ms > 0 THEN 'fast'
+                   WHEN offset_ms >= -86400000 THEN 'slow' ELSE 'reset' END AS verdict
+       FROM events GROUP BY ride_id""",
+)
+
 REPORT_DELAYS = statement(
     REPORTS,
     """SELECT report_id, event_ms, floor(arrival_us / 1000)::BIGINT AS arrival_ms, arrival_ms - event_ms AS delay_ms

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.functions.clock import MINUTE
 from curbflow.operators import parsing, rides, sessions
 from curbflow.operators.sessions import TIMEOUT_SECONDS
 from curbflow.schemas import RECORD_ADDRESS, RIDE_EVENT_COLUMNS
@@ -18,7 +19,9 @@ from curbflow.streaming.control import EVERY_SECOND, stop_when_idle
 def session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the session job uses of each topic record: id, time, status and position."""
     events = rides.ride_events(parsing.lenient_reports(read_topic(spark, data_dir)))
-    return events.selectExpr(*RECORD_ADDRESS, "ride_id AS session_id", "event_ts", "ride_status", "latitude", "longitude")
+    return events.selectExpr(
+        *RECORD_ADDRESS, "ride_id AS session_id", "event_ts", "ride_status", "latitude", "longitude"
+    )
 
 
 def topic_session_changelog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,6 +93,16 @@ def session_changelog_stream(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
+def live_pickup_map_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the topic by quarter hours, and list the map of active rides per pickup cell published after each."""
+    output = output or scratch_folder(spark)
+    maps = Changelog(f"{output}/pickup_maps")
+    replay_topic(spark, data_dir).run_in_slots(
+        lambda records: jobs.start_pickup_map(records, maps, f"{output}/checkpoint"), 15 * MINUTE
+    )
+    return maps.read(spark).drop("batch_id")
+
+
 def active_rides_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the table of active rides by upserts and deletes, and show it as it stands at the end."""
     output = output or scratch_folder(spark)

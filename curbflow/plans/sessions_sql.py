@@ -27,6 +27,7 @@ _STATES = f"""seconds AS (
         FROM sessioned GROUP BY ALL),
     states AS (
         SELECT ride_id, opened_us, second_us, last_us, lead(second_us) OVER so_far IS NULL AS is_last,
+               bool_or(has_pickup) OVER so_far AS confirmed,
                coalesce(last_value(if(has_pickup, place, NULL) IGNORE NULLS) OVER so_far,
                         first_value(place) OVER so_far) AS point,
                first_value(least_ms) OVER so_far AS start_ms, max(greatest_ms) OVER so_far - start_ms AS duration_ms
@@ -48,7 +49,8 @@ def _under_timeout(seconds: int) -> str:
         _BOUNDS,
         f"""levels AS (
             SELECT sum(change) OVER (ORDER BY moment) AS open
-            FROM (SELECT unnest([opened_us, last_us + {seconds * 1_000_000}]) AS moment, unnest([1, -1]) AS change FROM bounds))""",
+            FROM (SELECT unnest([opened_us, last_us + {seconds * 1_000_000}]) AS moment,
+                         unnest([1, -1]) AS change FROM bounds))""",
         f"""SELECT {seconds} AS timeout_s, count(*) AS ride_count, coalesce(sum(sessions), 0)::BIGINT AS session_count,
                    count(*) FILTER (sessions > 1) AS split_ride_count,
                    (SELECT coalesce(max(open), 0)::BIGINT FROM levels) AS peak_open
@@ -80,6 +82,18 @@ RIDE_SESSIONS_JOB = statement(
         FROM states WHERE is_last""",
 )
 
+LIVE_PICKUP_MAP_STREAM = statement(
+    *_TOPIC_SESSIONS,
+    _STATES,
+    f"snapshots AS (SELECT max(arrival_us) AS now_us FROM texts GROUP BY {down('arrival_us', 900)})",
+    """active AS (
+        SELECT now_us, confirmed, point.* FROM snapshots JOIN states ON last_us BETWEEN now_us - 45000000 AND now_us
+        QUALIFY row_number() OVER (PARTITION BY now_us, ride_id ORDER BY last_us DESC) = 1)""",
+    f"""SELECT make_timestamp(now_us) AS snapshot_ts, {cell("latitude")} AS lat_idx, {cell("longitude")} AS lon_idx,
+               count(*) AS active_count, count(*) FILTER (confirmed) AS confirmed_count
+        FROM active WHERE {ON_MAP} GROUP BY ALL""",
+)
+
 RIDE_SESSIONS_RESTART = statement(
     *_TOPIC_SESSIONS,
     _STATES,
@@ -114,7 +128,8 @@ RIDE_SESSIONS_BACKFILL = statement(
     *_STORED_SESSIONS,
     f"""SELECT ride_id AS session_id, make_timestamp(opened_us) AS opened_at,
                make_timestamp(max(arrival_us)) AS last_arrival_ts, count(*) AS report_count,
-               first(latitude ORDER BY {PICKUP_FIRST}) AS latitude, first(longitude ORDER BY {PICKUP_FIRST}) AS longitude,
+               first(latitude ORDER BY {PICKUP_FIRST}) AS latitude,
+               first(longitude ORDER BY {PICKUP_FIRST}) AS longitude,
                min(event_ms) AS start_ms, max(event_ms) - min(event_ms) AS duration_ms
         FROM sessioned GROUP BY ride_id, opened_us""",
 )
@@ -126,7 +141,8 @@ ACTIVE_SESSIONS_TIMELINE = statement(
     _BOUNDS,
     f"""moments AS (
         SELECT {down("moment", 1)} AS second_us, change
-        FROM (SELECT unnest([opened_us, last_us + 45000000]) AS moment, unnest([1, -1]) AS change FROM bounds))""",
+        FROM (SELECT unnest([opened_us, last_us + 45000000]) AS moment,
+                         unnest([1, -1]) AS change FROM bounds))""",
     """SELECT make_timestamp(second_us) AS second_start, count(*) FILTER (change = 1) AS opened_count,
               count(*) FILTER (change = -1) AS ended_count,
               (sum(sum(change)) OVER (ORDER BY second_us))::BIGINT AS active_count
@@ -138,7 +154,8 @@ ACTIVE_PICKUP_MAP = statement(
     _BOUNDS,
     f"""snapshots AS (
         SELECT ride_id, opened_us,
-               unnest(generate_series({down("opened_us", 60)}, least(last_us + 45000000, {LATEST_REPORT}), 60000000)) AS at_us
+               unnest(generate_series({down("opened_us", 60)},
+                                      least(last_us + 45000000, {LATEST_REPORT}), 60000000)) AS at_us
         FROM bounds)""",
     f"""shown AS (
         SELECT at_us, first(latitude ORDER BY {PICKUP_FIRST}) AS latitude,

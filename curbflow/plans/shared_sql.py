@@ -55,7 +55,9 @@ def in_sessions(source: str, timeout: int = 45) -> str:
 WINDOW_BOUNDS = "make_timestamp(start_us) AS window_start, make_timestamp(end_us) AS window_end"
 ON_MAP = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 PICKUP_FIRST = "ride_status IS DISTINCT FROM 'pickup', event_us, point_idx NULLS LAST, report_id"
-REPORT_FIELDS = "ride_id, point_idx, latitude, longitude, meter_increment, make_timestamp(event_us) AS event_ts, ride_status"
+REPORT_FIELDS = (
+    "ride_id, point_idx, latitude, longitude, meter_increment, make_timestamp(event_us) AS event_ts, ride_status"
+)
 LATEST_REPORT = "(SELECT epoch_us(max(arrival_ts)) FROM ride_reports)"
 LATEST_RECORD = "(SELECT epoch_us(max(arrival_ts)) FROM ride_topic)"
 MIDPOINT = "(SELECT (epoch_us(min(arrival_ts)) + epoch_us(max(arrival_ts))) // 2 FROM ride_topic)"
@@ -70,7 +72,8 @@ REPORTS = f"""reports AS (
 
 # The table `texts`, from the topic or from the uploads. Its `report_id` is the row's address.
 TOPIC_TEXTS = """texts AS (
-        SELECT *, [partition_id, msg_offset] AS report_id, epoch_us(arrival_ts) AS arrival_us, try(decode(payload)) AS text
+        SELECT *, [partition_id, msg_offset] AS report_id, epoch_us(arrival_ts) AS arrival_us,
+               try(decode(payload)) AS text
         FROM ride_topic)"""
 LINE_TEXTS = "texts AS (SELECT DISTINCT *, [file_id, line_no] AS report_id, line_text AS text FROM report_lines)"
 
@@ -86,10 +89,12 @@ def _object_pattern(depth: int) -> str:
 
 def _members(text: str, standard: bool) -> str:
     """`documents` has each text's leading JSON value, or null; `members` has the last value of each top-level field."""
-    only_standard = rf"""AND NOT regexp_matches(regexp_replace(head, '{_STRING}', '0', 'g'), '(?i)nan|inf|,\s*[}}\]]')"""
+    outside_strings = f"regexp_replace(head, '{_STRING}', '0', 'g')"
+    only_standard = rf"AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[}}\]]')"
     return rf"""documents AS MATERIALIZED (
         SELECT *, CASE WHEN json_valid(head) {only_standard if standard else ""} THEN head END AS document
-        FROM (SELECT *, coalesce(nullif(regexp_extract({text}, '^\s*{_object_pattern(4)}'), ''), text) AS head FROM texts)),
+        FROM (SELECT *, coalesce(nullif(regexp_extract({text}, '^\s*{_object_pattern(4)}'), ''), text) AS head
+              FROM texts)),
     members AS (
         SELECT report_id, arg_max(m.type, m.id) AS type, m.key, arg_max(m.value, m.id) ->> '$' AS value
         FROM documents, json_each(document) AS m WHERE json_type(document) = 'OBJECT' GROUP BY report_id, m.key)"""

@@ -24,6 +24,11 @@ def cell_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.cell_visits(Tracks.of(read_reports(spark, data_dir)))
 
 
+def ride_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and how long rides stood still for half a minute or more, which shows queues and jams."""
+    return tracks.ride_stops(Tracks.of(read_reports(spark, data_dir)))
+
+
 def ride_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each ride drove, against the straight line from its first to its last position."""
     return tracks.ride_distances(Tracks.of(read_reports(spark, data_dir)))

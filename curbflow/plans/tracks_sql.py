@@ -18,7 +18,8 @@ _LEGS = f"""fixes AS (
 
 def _components(nodes: str, condition: str, label: str) -> str:
     """`components` gives each (y, x) of `nodes` the least `label` among the nodes that it is linked to."""
-    return f"""links AS MATERIALIZED (SELECT m.y, m.x, n.y AS to_y, n.x AS to_x FROM {nodes} m JOIN {nodes} n ON {condition}),
+    return f"""links AS MATERIALIZED (
+        SELECT m.y, m.x, n.y AS to_y, n.x AS to_x FROM {nodes} m JOIN {nodes} n ON {condition}),
     components(y, x, label) USING KEY (y, x) AS (
         SELECT y, x, {label} FROM {nodes} UNION ALL
         SELECT to_y, to_x, min(news.label) FROM components news JOIN links USING (y, x)
@@ -65,6 +66,18 @@ CELL_VISITS = statement(
        FROM numbered GROUP BY ALL""",
 )
 
+RIDE_STOPS = statement(
+    REPORTS,
+    _LEGS,
+    """numbered AS (
+        SELECT *, count(*) FILTER (a IS NULL OR seconds > 45 OR metres > seconds)
+                  OVER (PARTITION BY ride_id ORDER BY event_us) AS stay_no FROM legs)""",
+    """SELECT ride_id, make_timestamp(min(event_us)) AS first_ts, make_timestamp(max(event_us)) AS last_ts,
+              arg_min(latitude, event_us) AS latitude, arg_min(longitude, event_us) AS longitude,
+              (max(event_us) - min(event_us)) / 1000000 AS seconds
+       FROM numbered GROUP BY ride_id, stay_no HAVING max(event_us) - min(event_us) >= 30000000""",
+)
+
 RIDE_DISTANCES = statement(
     REPORTS,
     _LEGS,
@@ -84,7 +97,8 @@ POSITION_JUMPS = statement(
                {metres("latitude", "longitude", "b.latitude", "b.longitude")} AS metres_out
         FROM legs
         WHERE metres / seconds > 60 AND metres_out > 60 * (b.event_us - event_us) / 1000000
-          AND {metres("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 60 * (b.event_us - a.event_us) / 1000000""",
+          AND {metres("a.latitude", "a.longitude", "b.latitude", "b.longitude")}
+              <= 60 * (b.event_us - a.event_us) / 1000000""",
 )
 
 _RANK_STEP = """scores{after} AS MATERIALIZED (
@@ -99,7 +113,8 @@ CELL_FLOW_RANK = statement(
     REPORTS,
     _LEGS,
     """moves AS MATERIALIZED (
-        SELECT [a.lat_idx, a.lon_idx] AS here, [lat_idx, lon_idx] AS there FROM legs WHERE seconds <= 45 AND cells_moved = 1)""",
+        SELECT [a.lat_idx, a.lon_idx] AS here, [lat_idx, lon_idx] AS there
+        FROM legs WHERE seconds <= 45 AND cells_moved = 1)""",
     """cells AS MATERIALIZED (
         SELECT here, count(*) FILTER (leaving) AS moves_out, count(*) FILTER (NOT leaving) AS moves_in
         FROM (SELECT here, true AS leaving FROM moves UNION ALL SELECT there, false FROM moves) GROUP BY here)""",
@@ -130,10 +145,12 @@ TRAVEL_TIMES_FROM_HUB = statement(
 HOTSPOT_REGIONS = statement(
     REPORTS,
     f"""counts AS (
-        SELECT {cell("latitude", 1000)} AS y, {cell("longitude", 1000)} AS x, count(*) AS reports FROM placed GROUP BY ALL)""",
+        SELECT {cell("latitude", 1000)} AS y, {cell("longitude", 1000)} AS x, count(*) AS reports
+        FROM placed GROUP BY ALL)""",
     "busy AS (SELECT * FROM counts QUALIFY reports * count(*) OVER () >= 2 * sum(reports) OVER ())",
     _components("busy", "abs(m.y - n.y) <= 1 AND abs(m.x - n.x) <= 1", "[y, x]"),
-    """SELECT y AS lat_idx, x AS lon_idx, reports AS report_count, label[1] AS region_lat_idx, label[2] AS region_lon_idx,
+    """SELECT y AS lat_idx, x AS lon_idx, reports AS report_count,
+              label[1] AS region_lat_idx, label[2] AS region_lon_idx,
               count(*) OVER (PARTITION BY label) AS region_cells,
               sum(reports) OVER (PARTITION BY label)::BIGINT AS region_reports
        FROM busy JOIN components USING (y, x)""",

@@ -1,31 +1,31 @@
-"""The three stored tables of a data folder. Each is a Parquet file or folder called `<name>.parquet`."""
+"""The three stored tables of a data folder. Each is a Parquet file or folder called `<name>.parquet`.
+
+A table can be read whole, streamed in no particular order, or replayed in the order in which its rows arrived.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbflow.schemas import RECORD_ADDRESS, STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
 from curbflow.sources.replay import Replay
-from curbflow.sources.topic import folder_records
+from curbflow.sources.topic import follow_folder
 
-# A micro-batch over stored records gives each core about this many bytes, so a failure loses little work.
+# A micro-batch of a streamed table gives each core about this many bytes, so that a failure loses little work.
 BYTES_PER_CORE = 256 << 20
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of the input topic."""
-    table = spark.read.schema(TOPIC_RECORD).parquet(f"{data_dir}/ride_topic.parquet")
+    table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
     return _spread(table, table)
 
 
 def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic records as a stream in no particular order, for jobs that need none.
-
-    The path is given as a pattern because a file stream takes a single file only in that form.
-    """
-    table = spark.read.schema(TOPIC_RECORD).parquet(f"{data_dir}/ride_topic.parquet")
-    pace = {"maxBytesPerTrigger": str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
-    return _spread(folder_records(spark, f"{data_dir}/{{ride_topic.parquet}}", pace), table)
+    """The stored topic records as a stream, for jobs that need no order."""
+    table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
+    return _spread(_stream(spark, data_dir, "ride_topic", TOPIC_RECORD), table)
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
@@ -35,7 +35,12 @@ def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports stored by the collector."""
-    return spark.read.schema(STORED_REPORT).parquet(f"{data_dir}/ride_reports.parquet")
+    return _read(spark, data_dir, "ride_reports", STORED_REPORT)
+
+
+def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reports as a stream, for jobs that need no order."""
+    return _stream(spark, data_dir, "ride_reports", STORED_REPORT)
 
 
 def replay_reports(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
@@ -45,10 +50,20 @@ def replay_reports(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
 
 def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the log files that meters uploaded."""
-    table = spark.read.schema(UPLOADED_LINE).parquet(f"{data_dir}/report_lines.parquet")
+    table = _read(spark, data_dir, "report_lines", UPLOADED_LINE)
     return _spread(table, table)
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The path is given as a pattern because a file stream takes a single file only in that form."""
+    pace = {"maxBytesPerTrigger": str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+    return follow_folder(spark, f"{data_dir}/{{{name}.parquet}}", schema, pace)
+
+
 def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Give every core a share of `rows` if their table has too few splits: parsing JSON costs more than moving it.
 

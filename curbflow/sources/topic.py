@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow.schemas import TOPIC_RECORD
 
@@ -35,11 +36,18 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 def folder_records(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Follow a folder of Parquet files holding topic records, such as the raw archive, oldest file first.
+    """Follow a folder of Parquet files holding topic records, such as the raw archive."""
+    return follow_folder(spark, path, TOPIC_RECORD, options)
 
-    By default Spark skips a file that turns up a week older than the newest one. Here no file is too old.
+
+def follow_folder(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a folder, oldest first.
+
+    By default Spark skips a file that is a week older than the newest one it has seen. Here no file is too old.
     """
-    return spark.readStream.schema(TOPIC_RECORD).options(**{"maxFileAge": "36500d", **(options or {})}).parquet(path)
+    return spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **(options or {})}).parquet(path)
 
 
 def on_wall_clock(records: DataFrame) -> DataFrame:

@@ -13,12 +13,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbflow.functions import grid
 from curbflow.functions.clock import MICROS, add_seconds, floor_time
+from curbflow.functions.grid import CELL_SIZE
 from curbflow.functions.money import dollars_or_zero, exact_sum
 from curbflow.operators import parsing
 from curbflow.operators.rides import starting_report
@@ -26,9 +29,11 @@ from curbflow.operators.sessions import TIMEOUT_SECONDS, session_so_far, silent_
 from curbflow.schemas import RECORD_ADDRESS
 from curbflow.sinks import Sink
 from curbflow.sinks.tables import write_once
-from curbflow.storage import Files
+from curbflow.storage import Files, cached
 from curbflow.streaming.control import Trigger, start
 
+_STILL_OPEN = "next_arrival IS NULL AND NOT expired"
+
 
 def start_ride_sessions(
     records: DataFrame,
@@ -62,9 +67,25 @@ def start_session_changelog(
     `openedAt`, which tells a ride's sessions apart, and `emittedAt`. If a micro-batch ends in the middle
     of a second, the next one emits that second again, complete.
     """
-    columns = ["ride_id", "arrival_ts", "event_ts", "point_idx", "ride_status", "latitude", "longitude", *tiebreak]
-    tracker = _PickupTracker(sink, checkpoint, timeout, grace, tiebreak)
-    return start(reports.select(columns).writeStream.foreachBatch(tracker.advance), checkpoint, trigger)
+    return _PickupTracker(sink, checkpoint, timeout, grace, tiebreak).start(reports, trigger)
+
+
+def start_pickup_map(
+    records: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    *,
+    cell_size: int = CELL_SIZE,
+    timeout: int = TIMEOUT_SECONDS,
+    grace: int = 0,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """After every micro-batch, publish how many rides are under way per cell in which they were picked up.
+
+    This is the map of the busiest pickup places, for consumers that cannot keep up with a row per ride.
+    """
+    tracker = _PickupMapTracker(sink, checkpoint, timeout, grace, RECORD_ADDRESS, cell_size)
+    return tracker.start(parsing.lenient_reports(records), trigger)
 
 
 def start_active_rides(
@@ -77,9 +98,7 @@ def start_active_rides(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep a table keyed by `ride_id` of the rides active now, with their latest position and running fare."""
-    columns = ["ride_id", "arrival_ts", "event_ts", "report_id", "ride_status", "latitude", "longitude"]
-    tracker = _ActiveRideTracker(sink, checkpoint, timeout, grace)
-    return start(reports.select(*columns, "meter_increment").writeStream.foreachBatch(tracker.advance), checkpoint, trigger)
+    return _ActiveRideTracker(sink, checkpoint, timeout, grace).start(reports, trigger)
 
 
 def final_sessions(changelog: DataFrame) -> DataFrame:
@@ -96,15 +115,19 @@ def final_sessions(changelog: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class _Tracker(ABC):
     """Carries open sessions from one micro-batch to the next. Subclasses say what a session remembers."""
 
-    def __init__(self, sink: Sink, checkpoint: str, timeout: int, grace: int):
-        self.timeout = timeout
-        self._sink = sink
-        self._grace = grace
-        self._folder = f"{checkpoint}/open_sessions"
-        self._written: deque[str] = deque()
+    sink: Sink
+    checkpoint: str
+    timeout: int
+    grace: int
+    _written: deque[str] = field(default_factory=deque, init=False)
+
+    @abstractmethod
+    def columns(self) -> list[str]:
+        """What `fold` needs of a report besides its ride and its two times."""
 
     @abstractmethod
     def fold(self, reports: DataFrame) -> DataFrame:
@@ -118,28 +141,35 @@ class _Tracker(ABC):
     def publish(self, states: DataFrame) -> DataFrame:
         """The sink's rows, from merged spans marked `expired` where their session ends."""
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        # Unusable rows stay as spans without a ride, because they move the clock too.
-        fresh = self.fold(batch.withColumn("ride_id", F.expr("if(event_ts IS NULL, NULL, ride_id)")))
+    def start(self, reports: DataFrame, trigger: Trigger) -> StreamingQuery:
+        # Unusable rows stay, without a ride, because they move the clock too.
+        ride = F.when(F.isnotnull("event_ts"), F.col("ride_id")).alias("ride_id")
+        events = reports.select(ride, "arrival_ts", "event_ts", *self.columns())
+        return start(events.writeStream.foreachBatch(self._advance), self.checkpoint, trigger)
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.checkpoint}/open_sessions"
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self.fold(batch)
         everything = fresh.withColumn("is_new", F.lit(True))
         if batch_id > 0:
             carried = batch.sparkSession.read.schema(fresh.schema).parquet(f"{self._folder}/batch_id={batch_id - 1}")
             everything = everything.unionByName(carried.withColumn("is_new", F.lit(False)))
-        merged = self.merge(with_sessions(everything, self.timeout)).persist()
-        try:
-            states = merged.where("ride_id IS NOT NULL").withColumn("expired", self._expired(merged))
-            self._sink.write(self.publish(states), batch_id)
-            still_open = states.where("next_arrival IS NULL AND NOT expired")
-            self._store(still_open.withColumn("first_arrival", F.col("opened_at")).select(fresh.columns), batch_id)
-        finally:
-            merged.unpersist()
-
-    def _expired(self, merged: DataFrame) -> Column:
-        """Whether the silence after a span, up to the ride's next report or else the present, ends its session."""
-        latest = merged.selectExpr("unix_micros(max(last_arrival))").first()[0]
-        now = "NULL" if latest is None else latest - self._grace * MICROS
-        silent = silent_until("last_arrival", f"coalesce(next_arrival, timestamp_micros({now}))", self.timeout)
-        return F.coalesce(silent, F.lit(False))
+        # A span ends its session if the silence after it, up to the ride's next report or else now, is too long.
+        expired = silent_until("last_arrival", "coalesce(next_arrival, now)", self.timeout)
+        with cached(self.merge(with_sessions(everything, self.timeout))) as merged:
+            rides = merged.where("ride_id IS NOT NULL")
+            states = rides.withColumn("now", self._now(merged)).withColumn("expired", expired)
+            self.sink.write(self.publish(states), batch_id)
+            still_open = states.where(_STILL_OPEN).withColumn("first_arrival", F.col("opened_at"))
+            self._store(still_open.select(fresh.columns), batch_id)
+
+    def _now(self, merged: DataFrame) -> Column:
+        """The instant up to which all records are taken to have arrived."""
+        latest = merged.selectExpr("coalesce(unix_micros(max(last_arrival)), 0)").first()[0]
+        return F.timestamp_micros(F.lit(latest - self.grace * MICROS))
 
     def _store(self, still_open: DataFrame, batch_id: int) -> None:
         """Store the open sessions, and remove this run's copies that not even a repeat of this batch can need."""
@@ -150,6 +180,7 @@ class _Tracker(ABC):
             Files(still_open.sparkSession, self._folder).remove(self._written.popleft())
 
 
+@dataclass
 class _PickupTracker(_Tracker):
     """Remembers a session's pickup point, start and end, second by second of arrival.
 
@@ -158,14 +189,15 @@ class _PickupTracker(_Tracker):
     that sort by those rules, so merging spans is taking their minimum.
     """
 
-    def __init__(self, sink: Sink, checkpoint: str, timeout: int, grace: int, tiebreak: Sequence[str]):
-        super().__init__(sink, checkpoint, timeout, grace)
-        self._tiebreak = tiebreak
+    tiebreak: Sequence[str]
+
+    def columns(self) -> list[str]:
+        return ["point_idx", "ride_status", "latitude", "longitude", *self.tiebreak]
 
     def fold(self, reports: DataFrame) -> DataFrame:
         event_times = F.expr("unix_millis(min(event_ts)) AS start_ms"), F.expr("unix_millis(max(event_ts)) AS end_ms")
         second = "unix_seconds(first_arrival)"
-        return spans(reports, floor_time("arrival_ts", 1), starting_report(self._tiebreak), *event_times).selectExpr(
+        return spans(reports, floor_time("arrival_ts", 1), starting_report(self.tiebreak), *event_times).selectExpr(
             "ride_id",
             "first_arrival",
             "last_arrival",
@@ -188,7 +220,8 @@ class _PickupTracker(_Tracker):
     def publish(self, states: DataFrame) -> DataFrame:
         emitted_at = F.when(F.col("closing"), add_seconds("second", self.timeout)).otherwise(F.col("second"))
         return (
-            states.select("*", floor_time("last_arrival", 1).alias("second"), F.expr("explode(array(false, true)) AS closing"))
+            states.withColumn("second", floor_time("last_arrival", 1))
+            .withColumn("closing", F.explode(F.lit([False, True])))
             .where("if(closing, expired, is_new)")
             .withColumn("emittedAt", emitted_at)
             .selectExpr(
@@ -204,9 +237,28 @@ class _PickupTracker(_Tracker):
         )
 
 
+@dataclass
+class _PickupMapTracker(_PickupTracker):
+    """Publishes the open sessions as counts per pickup cell."""
+
+    cell_size: int
+
+    def publish(self, states: DataFrame) -> DataFrame:
+        return (
+            states.where(_STILL_OPEN)
+            .selectExpr("now AS snapshot_ts", "point.unconfirmed", "point.report.latitude", "point.report.longitude")
+            .where(grid.on_map())
+            .groupBy("snapshot_ts", *grid.cell_of(self.cell_size))
+            .agg(F.expr("count(*) AS active_count"), F.expr("count_if(NOT unconfirmed) AS confirmed_count"))
+        )
+
+
 class _ActiveRideTracker(_Tracker):
     """Remembers a session's newest report by event time, its number of reports and its dollars."""
 
+    def columns(self) -> list[str]:
+        return ["report_id", "ride_status", "latitude", "longitude", "meter_increment"]
+
     def fold(self, reports: DataFrame) -> DataFrame:
         return spans(
             reports,

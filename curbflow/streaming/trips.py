@@ -10,7 +10,9 @@ from curbflow.sinks import Sink
 from curbflow.streaming.control import Trigger, start_with_lasting_state
 
 
-def start_completed_trips(reports: DataFrame, sink: Sink, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
+def start_completed_trips(
+    reports: DataFrame, sink: Sink, checkpoint: str, *, trigger: Trigger = None
+) -> StreamingQuery:
     """Write each trip to a table keyed by `ride_id` once both ends are in, in either order and however late.
 
     An earlier pickup or a later dropoff replaces the row.

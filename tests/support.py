@@ -127,9 +127,12 @@ def _in_utc(table):
 
 
 def _sorted(rows):
+    """Rows as sorted tuples. Every NaN becomes the same object, which makes tuples holding one comparable."""
+
     def rank(value):
-        if value is None:
-            return (0, 0)
-        return (2, 0) if isinstance(value, float) and math.isnan(value) else (1, value)
+        return (0, 0) if value is None else (2, 0) if value is math.nan else (1, value)
+
+    def comparable(value):
+        return math.nan if isinstance(value, float) and math.isnan(value) else value
 
-    return sorted((tuple(row.values()) for row in rows), key=lambda row: tuple(map(rank, row)))
+    return sorted((tuple(map(comparable, row.values())) for row in rows), key=lambda row: tuple(map(rank, row)))

@@ -36,11 +36,15 @@ def test_distinct_rides_are_close_and_all_else_is_exact(spark, data_dir, plan, s
 
 def test_a_sketch_stays_small_and_close_with_many_rides(spark):
     reports = spark.range(600_000).selectExpr(
-        "string(id % 200000) AS ride_id", "1D AS latitude", "1D AS longitude", "timestamp_seconds(id div 5000) AS arrival_ts"
+        "string(id % 200000) AS ride_id",
+        "1D AS latitude",
+        "1D AS longitude",
+        "timestamp_seconds(id div 5000) AS arrival_ts",
     )
     minutes = sketches.cell_ride_sketches(reports)
     assert minutes.selectExpr("max(length(rides))").first()[0] <= 8_300
-    assert [row.ride_estimate for row in sketches.rides_per_cell(minutes).collect()] == pytest.approx([200_000] * 3, rel=0.05)
+    estimates = [row.ride_estimate for row in sketches.rides_per_cell(minutes).collect()]
+    assert estimates == pytest.approx([200_000] * 3, rel=0.05)
 
 
 def test_delay_quantiles_have_about_the_right_rank(spark, data_dir):
@@ -56,8 +60,13 @@ def test_delay_quantiles_have_about_the_right_rank(spark, data_dir):
 
 
 def test_heavy_ride_ids_are_found_and_light_ones_are_not(spark, data_dir):
-    found = {(row["slot_start"], row["ride_id"]): row for row in rows_of(rides.approx_heavy_ride_ids(spark, data_dir))}
-    exact = {(row["slot_start"], row["ride_id"]): row for row in sql_rows(rides_sql.REPORTS_PER_RIDE_AND_SLOT, data_dir)}
+    found, exact = (
+        {(row["slot_start"], row["ride_id"]): row for row in rows}
+        for rows in (
+            rows_of(rides.approx_heavy_ride_ids(spark, data_dir)),
+            sql_rows(rides_sql.REPORTS_PER_RIDE_AND_SLOT, data_dir),
+        )
+    )
     assert {key for key, row in exact.items() if row["reports"] >= row["slot_count"] / 100} <= found.keys()
     for key, row in found.items():
         assert row["slot_count"] == exact[key]["slot_count"]
@@ -67,7 +76,8 @@ def test_heavy_ride_ids_are_found_and_light_ones_are_not(spark, data_dir):
 def test_heavy_ride_ids_stand_out_among_more_ids_than_counters(spark):
     ride_id = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 201 = 0 THEN 'light' ELSE string(id) END AS ride_id"
     reports = spark.range(300_000).selectExpr(ride_id, "timestamp_seconds(0) AS arrival_ts")
-    assert tuples_of(sketches.heavy_ride_ids(reports), "ride_id", "count_estimate") == [("heavy", pytest.approx(3_000, abs=750))]
+    found = tuples_of(sketches.heavy_ride_ids(reports), "ride_id", "count_estimate")
+    assert found == [("heavy", pytest.approx(3_000, abs=750))]
 
 
 def test_the_sample_holds_a_tenth_of_the_rides_whole(spark, data_dir):

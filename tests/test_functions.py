@@ -14,7 +14,9 @@ from curbflow.operators import heatmap
 from tests.support import START, at, frame, report, rows_of, tuples_of
 
 ON_OR_NEAR_BORDERS = st.builds(
-    lambda cell, nudge: (cell * 5000 + nudge) / 1e6, st.integers(-36_000, 36_000), st.sampled_from([-1, -0.5, 0, 0.5, 1])
+    lambda cell, nudge: (cell * 5000 + nudge) / 1e6,
+    st.integers(-36_000, 36_000),
+    st.sampled_from([-1, -0.5, 0, 0.5, 1]),
 )
 
 
@@ -36,7 +38,8 @@ def test_cells_include_their_lower_edge(spark):
         999.0: (199_800, 999.0025, "999.0025,0.0025"),
         **dict.fromkeys([None, math.nan, -math.inf, 10_000.0, 1e300], (None, None, None)),
     }
-    assert [(row["lat_idx"], row["centre_lat"], row["cell_key"]) for row in labels(spark, cases)] == list(cases.values())
+    found = [(row["lat_idx"], row["centre_lat"], row["cell_key"]) for row in labels(spark, cases)]
+    assert found == list(cases.values())
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -77,7 +80,12 @@ def test_totals_are_exact_and_skip_what_is_not_finite(spark):
 
 def test_great_circles(spark):
     point = "struct<latitude double, longitude double>"
-    pairs = [((0.0, 179.5), (0.0, -179.5)), ((40.7, -74.0), (-40.7, 106.0)), ((1.0, 2.0), (1.0, 2.0)), (None, (1.0, 2.0))]
+    pairs = [
+        ((0.0, 179.5), (0.0, -179.5)),
+        ((40.7, -74.0), (-40.7, 106.0)),
+        ((1.0, 2.0), (1.0, 2.0)),
+        (None, (1.0, 2.0)),
+    ]
     metres = spark.createDataFrame(pairs, f"a {point}, b {point}").select(geo.metres_between("a", "b")).collect()
     half_way = math.pi * geo.EARTH_RADIUS_METRES
     assert [row[0] for row in metres] == [pytest.approx(half_way / 180), pytest.approx(half_way), 0, None]

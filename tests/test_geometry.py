@@ -56,11 +56,13 @@ def test_components_cross_tile_borders(spark, links_per_task):
     found = regions.connected_cells(
         spark.createDataFrame([link[:2] for link in links], "source long, target long"), 2, links_per_task
     )
-    assert tuples_of(found, "cell", "root") == sorted({(cell, min(dijkstra(both_ways, cell))) for cell, *_ in both_ways})
+    expected = {(cell, min(dijkstra(both_ways, cell))) for cell, *_ in both_ways}
+    assert tuples_of(found, "cell", "root") == sorted(expected)
 
 
 def test_shortest_times_cross_tile_borders(spark):
-    links, origin = random_links(0.35, seed=2), packed(0, 0)
+    origin = packed(0, 0)
+    links = [*random_links(0.35, seed=2), (origin, packed(0, 1), 3), (origin, packed(-1, 0), 5)]
     found = network.shortest_times(
         spark.createDataFrame(links, "source long, target long, link_ms long"),
         spark.createDataFrame([(origin,)], "cell long"),
@@ -83,8 +85,9 @@ def test_flow_rank_equals_step_by_step_iteration(spark):
         for source, target, count in moves:
             received[target] += 0.85 * scores[source] * count / leaving[source]
         scores = received
-    ranked = network.flow_rank(spark.createDataFrame(moves, "source long, target long, count long"), iterations=4, tile_bits=2)
-    assert [score for *_, score in tuples_of(ranked)] == pytest.approx([scores[cell] for cell in sorted(cells)], rel=1e-12)
+    table = spark.createDataFrame(moves, "source long, target long, count long")
+    ranked = [score for *_, score in tuples_of(network.flow_rank(table, iterations=4, tile_bits=2))]
+    assert ranked == pytest.approx([scores[cell] for cell in sorted(cells)], rel=1e-12)
 
 
 def off_segment(fix, start, end):
@@ -121,7 +124,8 @@ def surplus_of_faithful_routes(simplified, data_dir):
 
 
 def test_simplified_routes_are_faithful_and_short(spark, medium_dir):
-    assert surplus_of_faithful_routes(plans.route_simplification(spark, medium_dir), medium_dir) == pytest.approx(1, abs=0.01)
+    simplified = plans.route_simplification(spark, medium_dir)
+    assert surplus_of_faithful_routes(simplified, medium_dir) == pytest.approx(1, abs=0.01)
 
 
 def test_routes_stay_faithful_across_stretches_pieces_and_batches(spark, odd_dir, cutting_keys):

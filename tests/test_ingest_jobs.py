@@ -56,12 +56,24 @@ def test_feed_health_revises_the_open_minute(spark, tmp_path):
     assert tuples_of(table.read(spark), *columns) == [(at(0), 2, 0, 1), (at(60), 1, 1, 0)]
 
 
+def test_feed_health_counts_a_partition_that_lags_by_hours(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    table = KeyedTable(feed.output, ingest.FEED_HEALTH_KEYS)
+    feed.run([record(None, 0, partition_id=1), record(None, 7_200)], ingest.start_feed_health, table)
+    feed.run([record(None, 1, partition_id=1)], ingest.start_feed_health, table)
+    assert tuples_of(table.read(spark), "partition_id", "message_count") == [(0, 1), (1, 2)]
+
+
 def test_a_copy_is_recognised_after_a_restart_however_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, STORED_REPORT)
     passed = Changelog(feed.output)
     first = [report(report_id=3, arrival=1), report(report_id=2, arrival=1), report(report_id=1, arrival=2)]
     feed.run([*first, report(None, report_id=4)], ingest.start_report_dedup, passed)
-    later = [report(report_id=5, arrival=10**7), report(None, report_id=6), report(report_id=7, event=-(10**9), arrival=10**7)]
+    later = [
+        report(report_id=5, arrival=10**7),
+        report(None, report_id=6),
+        report(report_id=7, event=-(10**9), arrival=10**7),
+    ]
     feed.run(later, ingest.start_report_dedup, passed)
     assert tuples_of(passed.read(spark), "report_id") == [(2,), (4,), (6,), (7,)]
 

@@ -24,7 +24,9 @@ from tests.support import assert_equals_sql, frame, report, rows_of, sql_rows, t
         (learning.trip_duration_estimate, "duration_s", "duration_model", 0.8),
     ],
 )
-def test_quotes_beat_the_median_and_can_be_reloaded(spark, medium_dir, tmp_path, plan, label, saved_as, share_of_naive_error):
+def test_quotes_beat_the_median_and_can_be_reloaded(
+    spark, medium_dir, tmp_path, plan, label, saved_as, share_of_naive_error
+):
     trips = [trip for trip in sql_rows(learning_sql.LABELLED_TRIPS, medium_dir) if trip[label] is not None]
     quoted = tuples_of(plan(spark, medium_dir, str(tmp_path)))
     assert [row[:2] for row in quoted] == sorted((trip["ride_id"], trip[label]) for trip in trips if trip["held_out"])
@@ -33,7 +35,8 @@ def test_quotes_beat_the_median_and_can_be_reloaded(spark, medium_dir, tmp_path,
     assert error <= share_of_naive_error * median(abs(actual - naive) for _, actual, _ in quoted)
 
     ends = "pickup_lat double, pickup_lon double, dropoff_lat double, dropoff_lon double"
-    later = spark.createDataFrame([(40.75, -73.99, 40.76, -73.99), (40.75, -73.99, 40.79, -73.97), (0.0, 0.0, 40.7, -74.0)], ends)
+    ways = [(40.75, -73.99, 40.76, -73.99), (40.75, -73.99, 40.79, -73.97), (0.0, 0.0, 40.7, -74.0)]
+    later = spark.createDataFrame(ways, ends)
     near, far, unplaced = (row.quote for row in PipelineModel.load(f"{tmp_path}/{saved_as}").transform(later).collect())
     assert 0 < near < far
     assert unplaced == pytest.approx(naive, rel=0.02)
@@ -42,7 +45,8 @@ def test_quotes_beat_the_median_and_can_be_reloaded(spark, medium_dir, tmp_path,
 def test_quotes_ignore_the_fares_of_held_out_trips(spark, medium_dir, tmp_path):
     reports = read_reports(spark, medium_dir)
     cutoff = reports.selectExpr("unix_micros(max(arrival_ts)) - 900000000").first()[0]
-    inflated = reports.withColumn("meter_reading", F.expr(f"meter_reading * if(unix_micros(arrival_ts) > {cutoff}, 9, 1)"))
+    factor = F.expr(f"if(unix_micros(arrival_ts) > {cutoff}, 9, 1)")
+    inflated = reports.withColumn("meter_reading", F.col("meter_reading") * factor)
     before, after = (
         dict(tuples_of(quotes.backtest_quotes(table, "fare", f"{tmp_path}/{name}"), "ride_id", "quote"))
         for name, table in (("before", reports), ("after", inflated))
@@ -82,7 +86,8 @@ def test_the_forecast_beats_the_naive_rules(spark, medium_dir):
     expected = sorted(tuple(row.values()) for row in sql_rows(learning_sql.HELD_OUT_CELL_MINUTES, medium_dir))
     assert [row[:4] for row in forecasts] == [row[:4] for row in expected]
     error, by_mean, by_previous = (
-        sum((row[3] - row[column]) ** 2 for row in rows) for rows, column in ((forecasts, 4), (expected, 4), (expected, 5))
+        sum((row[3] - row[column]) ** 2 for row in rows)
+        for rows, column in ((forecasts, 4), (expected, 4), (expected, 5))
     )
     assert min(row[4] for row in forecasts) >= 0
     assert error < by_mean and error <= 1.25 * by_previous
@@ -164,7 +169,8 @@ def drive(chance, ride_id, corners, steps=10, pace=1.0, tariff=1.0):
 
 def test_planted_detours_and_tampering_get_the_top_scores(spark):
     chance, way = random.Random(4), [(0, 0), (1, 0), (1, 1)]
-    usual = [[(0, 0), (side, 0), (side, chance.uniform(0.5, 2))] for side in (chance.uniform(0.5, 2) for _ in range(80))]
+    sides = (chance.uniform(0.5, 2) for _ in range(80))
+    usual = [[(0, 0), (side, 0), (side, chance.uniform(0.5, 2))] for side in sides]
     reports = [
         *(row for number, corners in enumerate(usual) for row in drive(chance, str(number), corners)),
         *drive(chance, "roundabout", [(0, 0), (3, 0), (3, 1), (1, 1)]),
@@ -185,12 +191,16 @@ def test_planted_detours_and_tampering_get_the_top_scores(spark):
 
 def test_rides_are_grouped_by_their_whole_way_and_direction(spark):
     chance = random.Random(5)
-    ways = {"north first": [(0, 0), (2, 0), (2, 2)], "east first": [(0, 0), (0, 2), (2, 2)], "back": [(2, 2), (2, 0), (0, 0)]}
+    ways = {
+        "north first": [(0, 0), (2, 0), (2, 2)],
+        "east first": [(0, 0), (0, 2), (2, 2)],
+        "back": [(2, 2), (2, 0), (0, 0)],
+    }
     reports = [
         row
         for rides, (name, corners) in zip((12, 9, 6), ways.items())
         for number in range(rides)
-        for row in drive(chance, f"{name}/{number}", corners, steps=chance.randint(15, 40), pace=chance.uniform(1, 3))
+        for row in drive(chance, f"{name}/{number}", corners, chance.randint(15, 40), pace=chance.uniform(1, 3))
     ]
     grouped = rows_of(corridors.route_groups(corridors.route_shapes(frame(spark, [*reports, report("parked")]))))
     assert Counter((row["ride_id"].split("/")[0], row["group_no"], row["group_rides"]) for row in grouped) == {
@@ -200,7 +210,9 @@ def test_rides_are_grouped_by_their_whole_way_and_direction(spark):
     }
     busiest = min(grouped, key=lambda row: row["group_no"])
     corridor = [busiest[f"{point}_{axis}"] for point in ("from", "via", "to") for axis in ("lat", "lon")]
-    assert corridor == pytest.approx([40.7, -74, 40.72, -74, 40.72, -73.98], abs=0.003)
+    # Degrees of longitude are shorter, so half the way is driven before the corner.
+    half_way = 40.7 + 0.01 * (1 + math.cos(math.radians(40.72)))
+    assert corridor == pytest.approx([40.7, -74, half_way, -74, 40.72, -73.98], abs=0.003)
     assert max(row["metres_off_corridor"] for row in grouped) < 100
 
 

@@ -50,7 +50,8 @@ def test_cut_windows_equal_plain_ones(spark, rows):
         F.sum("value").over(plain),
         F.max("id").over(plain.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    assert tuples_of(ordering.with_max_before(cut, "id", "max"), "id", "previous", "next", "sum", "max") == tuples_of(expected)
+    cut = ordering.with_max_before(cut, "id", "max")
+    assert tuples_of(cut, "id", "previous", "next", "sum", "max") == tuples_of(expected)
 
 
 def test_the_first_of_tied_rows_stays(spark, rows):
@@ -58,6 +59,18 @@ def test_the_first_of_tied_rows_stays(spark, rows):
     assert tuples_of(kept, "id") == tuples_of(rows.groupBy("key", "place").agg(F.min("id").alias("id")), "id")
 
 
+@pytest.mark.parametrize("crowded", [True, False])
+def test_neighbours_across_cuts_skip_tied_rows(spark, rows, crowded):
+    rows = rows if crowded else rows.where("place != 77")
+    ordering = balanced(spark, rows, ["place"])
+    assert ordering.group == ["key", "stretch"] and ordering.crowded == crowded
+    plain = Window.partitionBy("key").orderBy("place")
+    untied = rows.groupBy("key", "place").agg(F.min("id").alias("id"))
+    expected = untied.select("id", F.lag("id").over(plain), F.lead("id").over(plain))
+    found = ordering.with_neighbours(rows, "id", tiebreak="id")
+    assert tuples_of(found, "id", "previous", "next") == tuples_of(expected)
+
+
 @pytest.mark.parametrize("band_bits", [0, 3, 20])
 def test_banded_medians_are_exact(spark, band_bits):
     chance = random.Random(1)

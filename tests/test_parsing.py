@@ -39,12 +39,22 @@ CASES = {
     "least index": (plus('"point_idx":-2147483648'), None, {"point_idx": -(2**31)}),
     "index beyond 32 bits": (plus('"point_idx":2147483648'), "point_idx", {"point_idx": None}),
     "numeric id": (plus('"ride_id":7'), "ride_id", {"ride_id": "7"}),
+    "id that looks like a number": (plus('"ride_id":"-7.5e3"'), None, {"ride_id": "-7.5e3"}),
+    "id that looks like an object": (plus('"ride_id":"{}"'), None, {"ride_id": "{}"}),
+    "status that looks like a boolean": (plus('"ride_status":"true"'), None, {"ride_status": "true"}),
+    "array status": (plus('"ride_status":["pickup"]'), "ride_status", {"ride_status": None}),
+    "empty string for a number": (plus('"latitude":""'), "latitude", {"latitude": None}),
+    "mistyped and cut off": (plus('"latitude":"41"')[:-1], "not_json", NOTHING),
     "fractional status": (plus('"ride_status":1.0'), "ride_status", {"ride_status": "1.0"}),
     "boolean id": (plus('"ride_id":true'), "ride_id", {"ride_id": None}),
     "object id": (plus('"ride_id":{"a":1,"a":2}'), "ride_id", {"ride_id": None}),
     "boolean number": (plus('"longitude":true'), "longitude", {"longitude": None}),
     "quoted NaN": (plus('"latitude":"NaN"'), "latitude", {"latitude": None}),
-    "two nulls": (plus('"ride_status":null,"ride_id":null'), "ride_id,ride_status", {"ride_id": None, "ride_status": None}),
+    "two nulls": (
+        plus('"ride_status":null,"ride_id":null'),
+        "ride_id,ride_status",
+        {"ride_id": None, "ride_status": None},
+    ),
     "name in another case": (VALID.replace("longitude", "Longitude"), "longitude", {"longitude": None}),
     "unreadable time": (plus('"timestamp":"soon"'), None, {"event_ts": None}),
     "epoch seconds": (plus('"timestamp":1704067207'), "timestamp", {"event_ts": at(7)}),
@@ -119,7 +129,10 @@ def test_only_iso_dates_with_a_time_are_readable(spark):
 
 
 def test_optional_fields_never_reject_a_record(spark):
-    payloads = [message("a", meter_reading=2, passenger_count=3.0), message("b", meter_reading="2", passenger_count=1.5)]
+    payloads = [
+        message("a", meter_reading=2, passenger_count=3.0),
+        message("b", meter_reading="2", passenger_count=1.5),
+    ]
     reports = parsing.valid_reports(frame(spark, map(record, payloads), TOPIC_RECORD))
     assert tuples_of(reports, "ride_id", "meter_reading", "passenger_count") == [("a", 2.0, 3), ("b", None, None)]
 
@@ -127,7 +140,8 @@ def test_optional_fields_never_reject_a_record(spark):
 def test_any_flat_schema_can_be_checked(spark):
     schema = StructType().add("odd.name`s", LongType(), nullable=False).add("it's on", BooleanType())
     texts = ['{"odd.name`s":3000000000,"it\'s on":true}', '{"odd.name`s":1,"it\'s on":1}', '{"odd.name`s":null}', "["]
-    lines = frame(spark, [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts)], UPLOADED_LINE)
+    rows = [{"file_id": 1, "line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    lines = frame(spark, rows, UPLOADED_LINE)
     parsed = parsing.parse_strict(lines, "line_text", schema).drop(*UPLOADED_LINE.names)
     assert tuples_of(parsed) == [(1, None), (3_000_000_000, True)]
     assert tuples_of(profiling.schema_conformance(lines.union(lines), schema)) == [
@@ -137,5 +151,6 @@ def test_any_flat_schema_can_be_checked(spark):
 
 
 def test_nested_schemas_are_refused(spark):
+    nested = StructType().add("a", ArrayType(StringType()))
     with pytest.raises(TypeError, match="flat"):
-        parsing.parse_strict(frame(spark, [], UPLOADED_LINE), "line_text", StructType().add("a", ArrayType(StringType())))
+        parsing.parse_strict(frame(spark, [], UPLOADED_LINE), "line_text", nested)

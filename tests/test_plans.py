@@ -1,6 +1,8 @@
 """Every plan against its DuckDB statement, on ordinary, awkward and empty tables."""
 
 import importlib
+import json
+from datetime import datetime
 
 import pytest
 
@@ -35,6 +37,17 @@ def test_echo_lines_hold_the_valid_reports(spark, odd_dir):
     assert_equals_sql(feed.validated_echo_job(spark, odd_dir).drop("json_line"), feed_sql.ECHOED_REPORTS, odd_dir)
 
 
+def test_window_messages_parse_back_to_their_windows(spark, odd_dir):
+    messages = [json.loads(row.value) for row in dollars.event_dollar_messages(spark, odd_dir).collect()]
+    found = {
+        tuple(datetime.fromisoformat(sent["window"][end]) for end in ("start", "end")): sent["sum(meter_increment)"]
+        for sent in messages
+    }
+    windows = sql_rows(dollars_sql.EVENT_DOLLAR_WINDOWS, odd_dir)
+    assert len(messages) == len(windows)
+    assert found == {(row["window_start"], row["window_end"]): row["dollar_per_minute"] for row in windows}
+
+
 @pytest.mark.parametrize("plan", [dollars.event_time_dollar_job, dollars.event_time_dollar_restart])
 def test_event_time_windows_miss_only_late_reports(spark, odd_dir, plan):
     counted, punctual, everything = (

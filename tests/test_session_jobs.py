@@ -10,9 +10,8 @@ from curbflow.plans import sessions as plans
 from curbflow.plans import sessions_sql
 from curbflow.schemas import STORED_REPORT
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_reports, read_topic
-from curbflow.streaming.sessions import final_sessions, start_active_rides, start_ride_sessions
+from curbflow.sources.tables import replay_topic
+from curbflow.streaming.sessions import final_sessions, start_active_rides, start_pickup_map, start_ride_sessions
 from tests.support import START_MS, Feed, assert_equals_sql, at, message, record, report, rows_of, sql_rows, tuples_of
 
 
@@ -92,8 +91,9 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubling(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     changelog = Changelog(feed.output)
     feed.run([sent(0, "pickup", 0, 1)], start_ride_sessions, changelog)
+    unlucky = [sent(5, "enroute", 5, 2), sent(60, "enroute", 60, 3)]
     with pytest.raises(StreamingQueryException, match="lost"):
-        feed.run([sent(5, "enroute", 5, 2), sent(60, "enroute", 60, 3)], start_ride_sessions, FailingChangelog(feed.output))
+        feed.run(unlucky, start_ride_sessions, FailingChangelog(feed.output))
     feed.run([sent(70, "enroute", 70, 4)], start_ride_sessions, changelog)
     assert history(spark, changelog) == [
         (1, 0, 0, False),
@@ -106,7 +106,7 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubling(spark, tmp_path):
 
 def test_many_batches_give_the_same_sessions_and_leave_little_state(spark, odd_dir, tmp_path):
     changelog, checkpoint = Changelog(f"{tmp_path}/output"), f"{tmp_path}/checkpoint"
-    Replay(read_topic(spark, odd_dir)).run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint), 333)
+    replay_topic(spark, odd_dir).run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint), 333)
     sessions = final_sessions(changelog.read(spark)).drop("first_batch", "last_batch")
     assert_equals_sql(sessions, sessions_sql.RIDE_SESSIONS_JOB, odd_dir)
     assert len(list(Path(checkpoint, "open_sessions").iterdir())) == 2
@@ -132,6 +132,23 @@ def test_active_rides_are_upserted_and_deleted(spark, tmp_path):
     ]
 
 
+def test_the_pickup_map_follows_late_pickups_and_expiries(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    maps = Changelog(feed.output)
+    for batch in (
+        [sent(0, "pickup", 0, 1), sent(0, "enroute", 0, 2, "b"), sent(0, "pickup", 0, 999, "off the map")],
+        [sent(30, "pickup", -5, 1, "b")],
+        [record(None, 46)],
+    ):
+        feed.run(batch, start_pickup_map, maps, cell_size=1_000_000)
+    assert tuples_of(maps.read(spark), "snapshot_ts", "lat_idx", "active_count", "confirmed_count") == [
+        (at(0), 1, 1, 1),
+        (at(0), 2, 1, 0),
+        (at(30), 1, 2, 2),
+        (at(46), 1, 1, 1),
+    ]
+
+
 def test_sessions_expire_on_the_wall_clock_while_the_topic_is_idle(spark, small_dir):
     sessions = rows_of(plans.wall_clock_sessions(spark, small_dir, timeout=2))
     rides = {row["session_id"] for row in sql_rows(sessions_sql.SESSION_EVENTS, small_dir)}

@@ -11,11 +11,23 @@ from curbflow.schemas import STORED_REPORT
 from curbflow.sinks import Changelog, Folder, Sink
 from curbflow.sources.published import cell_counts_in, dollar_rates_in
 from curbflow.sources.replay import Replay
-from curbflow.sources.tables import read_topic
+from curbflow.sources.tables import read_topic, replay_topic
 from curbflow.streaming.cells import start_cell_heatmap, start_cell_surges, start_top_earning_cells
 from curbflow.streaming.dollars import start_dollar_rate, start_window_revisions
 from curbflow.streaming.fan_out import start_fan_out
-from tests.support import START, Feed, assert_equals_sql, at, frame, message, record, report, rows_of, sql_rows, tuples_of
+from tests.support import (
+    START,
+    Feed,
+    assert_equals_sql,
+    at,
+    frame,
+    message,
+    record,
+    report,
+    rows_of,
+    sql_rows,
+    tuples_of,
+)
 
 
 def test_a_heatmap_second_is_published_once_when_any_record_closes_it(spark, tmp_path):
@@ -33,7 +45,8 @@ def test_a_heatmap_second_is_published_once_when_any_record_closes_it(spark, tmp
 
 def test_the_dollar_rate_does_not_depend_on_the_batches(spark, odd_dir, tmp_path):
     topic = Folder(f"{tmp_path}/output")
-    Replay(read_topic(spark, odd_dir)).run_in_slots(lambda records: start_dollar_rate(records, topic, f"{tmp_path}/state"), 431)
+    replay = replay_topic(spark, odd_dir)
+    replay.run_in_slots(lambda records: start_dollar_rate(records, topic, f"{tmp_path}/state"), 431)
     published = dollar_rates_in(topic.read(spark)).drop("message")
     assert_equals_sql(published, dollars_sql.CLOSED_DOLLAR_WINDOWS, odd_dir)
 
@@ -61,10 +74,17 @@ def test_late_reports_revise_open_windows_and_miss_closed_ones(spark, tmp_path):
 
     Replay(frame(spark, reports)).run_in_slots(job, 1)
     revisions = {
-        (row["batch_id"], (row["window_start"] - START).total_seconds()): json.loads(row["value"])["sum(meter_increment)"]
-        for row in rows_of(changelog.read(spark))
+        (batch, (start - START).total_seconds()): json.loads(value)["sum(meter_increment)"]
+        for batch, start, value in tuples_of(changelog.read(spark), "batch_id", "window_start", "value")
     }
-    expected = [(0, -50, 0, 1), (1, 150, 200, 2), (2, -50, 0, 5), (3, 90, 100, 16), (3, 140, 140, 32), (3, 150, 190, 34)]
+    expected = [
+        (0, -50, 0, 1),
+        (1, 150, 200, 2),
+        (2, -50, 0, 5),  # Still accepted, since a watermark takes effect one batch later.
+        (3, 90, 100, 16),  # Four of this report's windows are closed by now.
+        (3, 140, 140, 32),
+        (3, 150, 190, 34),
+    ]
     assert revisions == {
         (batch, start): total for batch, first, last, total in expected for start in range(first, last + 1, 10)
     }
@@ -89,7 +109,8 @@ def test_top_cells_and_surges_span_a_restart(spark, tmp_path):
 
 def test_the_three_outputs_continue_after_a_restart(spark, tmp_path):
     feed = Feed(spark, tmp_path)
-    cells, rates, echo = Folder(f"{feed.output}/cells"), Folder(f"{feed.output}/rates"), Folder(f"{feed.output}/echo", "text")
+    cells, rates = Folder(f"{feed.output}/cells"), Folder(f"{feed.output}/rates")
+    echo = Folder(f"{feed.output}/echo", "text")
     feed.run([record(message("a"), 0), record("{}", 0.1)], start_fan_out, cells, rates, echo)
     feed.run([record(message("b"), 0.2), record(None, 3)], start_fan_out, cells, rates, echo)
     assert tuples_of(cell_counts_in(cells.read(spark)), "window_start", "rides_count") == [(at(0), 2)]
@@ -104,8 +125,9 @@ class Unreachable(Sink):
 
 def test_a_failing_output_is_reported_and_stops_the_others(spark, tmp_path):
     feed = Feed(spark, tmp_path)
+    sinks = Folder(f"{feed.output}/cells"), Unreachable(), Folder(f"{feed.output}/echo")
     with pytest.raises(StreamingQueryException, match="no broker"):
-        feed.run([record(message())], start_fan_out, Folder(f"{feed.output}/a"), Unreachable(), Folder(f"{feed.output}/b"))
+        feed.run([record(message())], start_fan_out, *sinks)
     assert spark.streams.active == []
 
 
