@@ -18,7 +18,7 @@ from curbflow.session import build_session
 from curbflow.sinks import Changelog, Console, Folder, KafkaTopic, KeyedTable, Sink
 from curbflow.sources.topic import folder_records, kafka_records, on_wall_clock
 from curbflow.streaming import cells, dollars, fan_out, ingest, sessions, trips
-from curbflow.streaming.control import AVAILABLE_NOW, await_all
+from curbflow.streaming.control import AVAILABLE_NOW, await_all, every
 
 _KAFKA = "kafka://"
 _LINES = partial(Folder, format="text")
@@ -130,7 +130,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         collected_reports(stream) if job.reads_reports else stream,
         *sinks,
         arguments.checkpoint,
-        trigger=AVAILABLE_NOW if arguments.once else {"processingTime": f"{arguments.every} seconds"},
+        trigger=AVAILABLE_NOW if arguments.once else every(arguments.every),
         **{setting.name: getattr(arguments, setting.name) for setting in job.settings()},
     )
     await_all(started if isinstance(started, list) else [started])

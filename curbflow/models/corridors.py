@@ -7,12 +7,13 @@ collects a track, and the distance between two shapes is the root mean square di
 
 from __future__ import annotations
 
+import json
 import math
 
 from numpy.polynomial import Legendre, Polynomial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.geo import EARTH_RADIUS_METRES, no_signal_sql
@@ -22,7 +23,7 @@ from curbflow.storage import checkpointed
 # Position, direction, bend and S-bend.
 TERMS = 4
 
-# Also bounds the table of corridors, which is broadcast.
+# Also bounds the table of corridors, which is collected and sent to every task.
 MAX_GROUPS = 256
 
 # Grouping stops once no corridor moves further than this.
@@ -80,15 +81,16 @@ def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) ->
     """
     rides = checkpointed(shapes.withColumn("features", array_to_vector(F.col("shape"))))
     members, centres = _clustered(rides, groups, seed)
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    corridors = (
-        members.groupBy("cluster")
-        .agg(F.count("*").alias("group_rides"))
-        .withColumn("group_no", F.row_number().over(Window.orderBy(F.desc("group_rides"), "cluster")))
-        .withColumn("centre", F.expr(f"get(cast(array({table}) AS array<array<double>>), cluster)"))
-    )
+    largest_first = members.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").collect()
+    corridors = {
+        cluster: {"group_no": number, "group_rides": size, "centre": centres[cluster]}
+        for number, (cluster, size) in enumerate(largest_first, start=1)
+    }
+    layout = "map<string, struct<group_no int, group_rides bigint, centre array<double>>>"
+    corridor = F.from_json(F.lit(json.dumps(corridors)), layout)[F.col("cluster").cast("string")]
     apart = " + ".join(f"pow(shape[{index}] - centre[{index}], 2)" for index in range(len(_AXES) * TERMS))
-    return members.join(F.broadcast(corridors), "cluster").selectExpr(
+    placed = members.withColumn("corridor", corridor).select("*", "corridor.*")
+    return placed.selectExpr(
         "ride_id",
         "group_no",
         "group_rides",

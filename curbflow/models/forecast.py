@@ -1,9 +1,15 @@
-"""Forecast each cell's reports in the next minute from its reports in the minutes before."""
+"""Forecast each cell's reports in the next minute from its reports in the minutes before.
+
+The forecast is the last minute's count, pulled towards the cell's longer means by learned weights. A gap between
+them that chance can explain is noise, and worth averaging away. A larger one is a real change, such as a crowd
+arriving or leaving, so gaps are cut down to the size of the noise, in training too. That keeps the forecast sound
+for a fleet of any size.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +19,55 @@ from curbflow.storage import checkpointed
 
 HELD_OUT_MINUTES = 15
 
-# The features are a cell's mean reports per minute over each of these numbers of minutes.
-LOOKBACKS = (1, 5, 15)
+# A cell's mean reports per minute are taken over each of these numbers of minutes.
+LOOKBACKS = (2, 5, 15)
+
+# Chance moves a count of n by up to about this many times its square root. It is more than for independent
+# reports, since a ride sends several in each cell.
+NOISE_WIDTH = 8
 
 _CELL_MINUTE = ["lat_idx", "lon_idx", "minute"]
-_FEATURES = [f"mean_{minutes}" for minutes in LOOKBACKS]
+
+
+def cell_history(counts: DataFrame, first_minute: int) -> DataFrame:
+    """Each cell's `report_count` per epoch `minute`, with its `last_count` and its means over the minutes before.
+
+    Each of the `minute_counts` is sent on to the minutes that look back on it, the minute after the last included.
+    A cell that was quiet throughout gets no row. Means reach back no further than the feed's `first_minute`.
+    """
+    means = [
+        F.expr(
+            f"""sum(if(ago >= 1 AND ago <= {minutes}, report_count, 0))
+                / least({minutes}, greatest(minute - {first_minute}, 1)) AS mean_{minutes}"""
+        )
+        for minutes in LOOKBACKS
+    ]
+    return (
+        counts.withColumn("ago", F.expr(f"explode(sequence(0, {max(LOOKBACKS)}))"))
+        .withColumn("minute", F.expr(f"unix_seconds(minute_start) div {MINUTE} + ago"))
+        .groupBy(*_CELL_MINUTE)
+        .agg(
+            F.expr("sum(if(ago = 0, report_count, 0)) AS report_count"),
+            F.expr("sum(if(ago = 1, report_count, 0)) AS last_count"),
+            *means,
+        )
+    )
+
+
+def train_forecast(history: DataFrame) -> LinearRegressionModel | None:
+    """A model of the change from the last minute, from rows of `cell_history`; None without any."""
+    if history.isEmpty():
+        return None
+    examples = history.select(_pulls().alias("features"), _gap_to("report_count").alias("label"))
+    return LinearRegression(fitIntercept=False, predictionCol="change").fit(examples)
+
+
+def with_forecast(history: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+    """Add `predicted_count` to rows of `cell_history`. Without a model, the last minute repeats."""
+    if model is None:
+        return history.withColumn("predicted_count", F.col("last_count").cast("double"))
+    changed = model.transform(history.withColumn("features", _pulls()))
+    return changed.selectExpr(*history.columns, "greatest(last_count + change, 0D) AS predicted_count")
 
 
 def backtest_forecast(reports: DataFrame, held_out_minutes: int = HELD_OUT_MINUTES) -> DataFrame:
@@ -26,47 +76,25 @@ def backtest_forecast(reports: DataFrame, held_out_minutes: int = HELD_OUT_MINUT
         *(f"coalesce(floor(unix_seconds({bound}(arrival_ts)) / {MINUTE}), 0)" for bound in ("min", "max"))
     ).first()
     cutoff = end - held_out_minutes
-    counts = minute_counts(reports).withColumn("minute", F.expr(f"unix_seconds(minute_start) div {MINUTE}"))
-    history = checkpointed(_with_lookbacks(counts, first))
+    history = checkpointed(cell_history(minute_counts(reports), first))
     training = history.where(f"minute < {cutoff}")
-    return (
+    held_out = (
         training.select("lat_idx", "lon_idx")
         .distinct()
         .withColumn("minute", F.expr(f"explode(sequence({cutoff}L, {end - 1}L))"))
         .join(history, _CELL_MINUTE, "left")
         .fillna(0)
-        .select(
-            F.expr(f"timestamp_seconds(minute * {MINUTE}) AS minute_start"),
-            "lat_idx",
-            "lon_idx",
-            "report_count",
-            _learn(training.where(f"minute > {first}")).alias("predicted_count"),
-        )
+    )
+    return with_forecast(held_out, train_forecast(training.where(f"minute > {first}"))).selectExpr(
+        f"timestamp_seconds(minute * {MINUTE}) AS minute_start", "lat_idx", "lon_idx", "report_count", "predicted_count"
     )
 
 
-def _with_lookbacks(counts: DataFrame, first_minute: int) -> DataFrame:
-    """Send each count on to the minutes that look back on it. Cells quiet throughout teach nothing, so get no row."""
-    means = [
-        F.expr(
-            f"""sum(if(ago >= 1 AND ago <= {minutes}, report_count, 0))
-                / least({minutes}, greatest(minute - {first_minute}, 1)) AS {name}"""
-        )
-        for minutes, name in zip(LOOKBACKS, _FEATURES)
-    ]
-    return (
-        counts.withColumn("ago", F.expr(f"explode(sequence(0, {max(LOOKBACKS)}))"))
-        .withColumn("minute", F.expr("minute + ago"))
-        .groupBy(*_CELL_MINUTE)
-        .agg(F.expr("sum(if(ago = 0, report_count, 0)) AS report_count"), *means)
-    )
+def _pulls() -> Column:
+    return array_to_vector(F.array([_gap_to(f"mean_{minutes}") for minutes in LOOKBACKS]))
 
 
-def _learn(training: DataFrame) -> Column:
-    """The forecast as an expression over the features. With nothing to learn from, the last minute repeats."""
-    if training.isEmpty():
-        return F.col(_FEATURES[0])
-    examples = training.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "report_count")
-    weights = LinearRegression(labelCol="report_count", fitIntercept=False).fit(examples).coefficients.toArray()
-    forecast = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), _FEATURES))
-    return F.expr(f"greatest({forecast}, 0D)")
+def _gap_to(count: str) -> Column:
+    """How far `count` is from the last minute's, but no further than chance would take it."""
+    noise = NOISE_WIDTH * F.sqrt(F.col("last_count") + 1)
+    return F.greatest(-noise, F.least(noise, F.col(count) - F.col("last_count")))

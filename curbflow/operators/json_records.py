@@ -80,6 +80,11 @@ def with_field_states(texts: DataFrame, column: str, schema: StructType) -> Data
     return _with_reading(texts, column, schema, typed, reread, "states")
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a costly column and pass it through a generator, so that later filters do not each get a copy of its code."""
+    return rows.withColumn("_costly", value).withColumn(name, F.explode(F.array("_costly"))).drop("_costly")
+
+
 def _with_reading(
     texts: DataFrame, column: str, schema: StructType, trusted: Column, reread: Column, name: str
 ) -> DataFrame:
@@ -92,13 +97,13 @@ def _with_reading(
 
 
 def _with_parsed(texts: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add a parsed column and pass it through a generator, so that filters on it are not given parses of their own.
+    """Add a column that is parsed from JSON.
 
     Spark has no option per expression that lets a repeated field's last value count, so that is set
     on the session, and stays set because the rows are computed later.
     """
     texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    return texts.withColumn(name, parsed).withColumn(name, F.explode(F.array(name)))
+    return computed_once(texts, name, parsed)
 
 
 def _as_variants(column: str, schema: StructType, read: Callable[[Column], Column], *, lenient: bool = False) -> Column:

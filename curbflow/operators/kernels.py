@@ -49,20 +49,6 @@ def fastest_arrivals(links: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.table({"tile": tile, "cell": cells, "travel_ms": best}).filter(best < _UNREACHED)
 
 
-def inflows(moves: pa.Table, damping: float, steps: int) -> pa.Table:
-    """Each `cell`'s moves, and what reaches it after 0, 1, ... `steps` steps if every cell starts with 1."""
-    cells, source, target = _numbered(moves)
-    count = moves["count"].to_numpy()
-    moves_out, moves_in = (np.bincount(end, count, len(cells)).astype(np.int64) for end in (source, target))
-    handed_on = damping * count / moves_out[source]
-    flows = [np.ones(len(cells))]
-    for _ in range(steps):
-        flows.append(np.bincount(target, flows[-1][source] * handed_on, len(cells)))
-    tile = np.full(len(cells), moves["tile"][0].as_py())
-    inflow = pa.array(list(np.column_stack(flows)))
-    return pa.table({"tile": tile, "cell": cells, "moves_out": moves_out, "moves_in": moves_in, "inflow": inflow})
-
-
 def simplify(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Thin consecutive pieces of track. A batch's last piece may be unfinished and waits for the next batch."""
     waiting = None

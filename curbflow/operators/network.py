@@ -1,22 +1,28 @@
 """The graph of the fleet's moves between touching cells.
 
-Its edges are short, so a task that holds one map tile can take many steps without a shuffle. A
-tile's share of the graph is bounded by its area, whatever the number of rides.
+A cell has at most eight links however many rides cross it, so no key of this graph is heavier than another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions import grid
 from curbflow.functions.grid import CELL_SIZE
 from curbflow.operators import kernels
 from curbflow.operators.medians import middle_values
-from curbflow.operators.regions import TILE_BITS
 from curbflow.operators.tracks import MAX_GAP_SECONDS, Tracks
 from curbflow.storage import checkpointed
 
+# Fastest ways are worked out in map tiles of 2**4 cells a side.
+TILE_BITS = 4
+
+# The lineage of an iteration is cut after this many steps.
+_STEPS_PER_CHECKPOINT = 5
+
 _TOUCHING = "greatest(abs(lat_idx - from_lat_idx), abs(lon_idx - from_lon_idx)) = 1"
 
 
@@ -30,36 +36,31 @@ def cell_moves(tracks: Tracks, cell_size: int = CELL_SIZE, max_gap: int = MAX_GA
     )
 
 
-def flow_rank(moves: DataFrame, damping: float = 0.85, iterations: int = 20, tile_bits: int = TILE_BITS) -> DataFrame:
-    """PageRank over `cell_moves` after exactly `iterations` steps, with one shuffle for all of them.
+def flow_rank(moves: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """PageRank over `cell_moves` after exactly `iterations` steps, with each cell's moves out and in.
 
-    Every step adds the same amount to all cells, from the damping and from dead ends. A score is thus a
-    weighted sum of the cell's *inflows*: what reaches it after k steps if every cell starts with 1. Inflows
-    depend only on cells within k steps, so a tile with a margin that wide finds its own. The weights
-    follow from the inflows' totals, because scores add up to 1 after every step.
+    Every step adds the same amount to all cells, from the damping and from dead ends, and finding that amount
+    would take an extra job per step. Instead a score is taken as a weighted sum of the cell's *inflows*: what
+    reaches it after k steps if every cell starts with 1. The weights follow from the inflows' totals, because
+    scores add up to 1 after every step.
     """
-    if iterations > 1 << tile_bits:
-        raise ValueError(f"tiles of {1 << tile_bits} cells are too narrow for {iterations} iterations")
-    margin = (-iterations, 0, iterations)
-    corners = [grid.packed_step(north, east) for north in margin for east in margin]
-    nearby = [grid.tile_of(f"(source + {corner}L)", tile_bits) for corner in corners]
-    cells = checkpointed(
-        moves.withColumn("tile", F.explode(F.array_distinct(F.array(*nearby))))
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: kernels.inflows(tile, damping, iterations),
-            "tile long, cell long, moves_out long, moves_in long, inflow array<double>",
+    links = checkpointed(_shares(moves))
+    cells = links.where("source = target").selectExpr("source AS cell", "moves_out", "moves_in")
+    inflows = cells.selectExpr("cell", "array(1D) AS inflow")
+    for step in range(1, iterations + 1):
+        earlier = F.expr("max(if(source = target, inflow, NULL))")
+        received = damping * F.expr("sum(element_at(inflow, -1) * share)")
+        inflows = (
+            links.join(inflows.withColumnRenamed("cell", "source").hint("shuffle_hash"), "source")
+            .groupBy(F.col("target").alias("cell"))
+            .agg(F.array_append(earlier, received).alias("inflow"))
         )
-        .where(grid.tile_of("cell", tile_bits) == F.col("tile"))
-    )
-    steps = range(iterations + 1)
-    totals = cells.selectExpr(*(f"coalesce(sum(inflow[{step}]), 1)" for step in steps)).first()
-    weights: list[float] = []
-    for _ in steps:
-        handed_on = sum(weight * total for weight, total in zip(weights, totals[1:]))
-        weights.insert(0, (1 - handed_on) / totals[0])
-    score = F.expr(" + ".join(f"inflow[{step}] * {weight!r}D" for step, weight in enumerate(weights)))
-    return cells.select(*grid.unpacked_cell("cell"), "moves_out", "moves_in", score.alias("score"))
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            inflows = checkpointed(inflows)
+    totals = inflows.selectExpr(*(f"coalesce(sum(inflow[{step}]), 1)" for step in range(iterations + 1))).first()
+    score = sum(F.col("inflow")[step] * weight for step, weight in enumerate(_inflow_weights(totals)))
+    ranked = cells.join(inflows, "cell")
+    return ranked.select(*grid.unpacked_cell("cell"), "moves_out", "moves_in", score.alias("score"))
 
 
 def travel_times_from_hub(tracks: Tracks, cell_size: int = CELL_SIZE, tile_bits: int = TILE_BITS) -> DataFrame:
@@ -111,3 +112,29 @@ def shortest_times(links: DataFrame, origins: DataFrame, tile_bits: int = TILE_B
             .agg(F.min(F.struct("travel_ms", "is_news")).alias("best"))
             .select("cell", "best.*")
         )
+
+
+def _shares(moves: DataFrame) -> DataFrame:
+    """Each link with its `share` of the moves that leave its source.
+
+    Every cell also gets a link to itself without a share, which holds its totals and keeps it in every step.
+    """
+    ends = """inline(array(struct(source, target, count AS leaving, 0L AS entering),
+                           struct(source, source AS target, 0L AS leaving, 0L AS entering),
+                           struct(target AS source, target, 0L AS leaving, count AS entering)))"""
+    return (
+        moves.selectExpr(ends)
+        .groupBy("source", "target")
+        .agg(F.sum("leaving").alias("leaving"), F.sum("entering").alias("moves_in"))
+        .withColumn("moves_out", F.sum("leaving").over(Window.partitionBy("source")))
+        .withColumn("share", F.expr("leaving / greatest(moves_out, 1)"))
+    )
+
+
+def _inflow_weights(totals: Sequence[float]) -> list[float]:
+    """What the last step, the one before it and so on back to the start each gave to every cell."""
+    weights: list[float] = []
+    for _ in totals:
+        handed_on = sum(weight * total for weight, total in zip(weights, totals[1:]))
+        weights.insert(0, (1 - handed_on) / totals[0])
+    return weights

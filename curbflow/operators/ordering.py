@@ -157,6 +157,7 @@ class Ordering:
         return rows.where(self.is_cut).groupBy(*self.group).agg(*summaries)
 
     def _across_stretches(self) -> WindowSpec:
+        """The window over the summaries. It sees one row per stretch, so it is small even if there are no keys."""
         return Window.partitionBy(*self.keys).orderBy("stretch")
 
 

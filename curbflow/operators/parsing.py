@@ -16,12 +16,12 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from curbflow.functions.json_values import is_json_document, iso_instant, utf8_text
-from curbflow.operators.json_records import with_json_value, with_lenient_record, with_strict_record
+from curbflow.operators.json_records import computed_once, with_json_value, with_lenient_record, with_strict_record
 from curbflow.schemas import DOCUMENTED_REPORT, REPORT, STORED_REPORT
 
 
@@ -67,7 +67,7 @@ def checked_reports(records: DataFrame, schema: StructType = REPORT) -> DataFram
 
 def valid_reports(records: DataFrame) -> DataFrame:
     """The topic records that pass strict validation, with their report's columns, the optional ones included."""
-    return checked_reports(records, DOCUMENTED_REPORT).where("valid").drop("valid")
+    return _valid(checked_reports(records, DOCUMENTED_REPORT))
 
 
 def lenient_reports(records: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def collected_reports(records: DataFrame) -> DataFrame:
 
 def valid_logged_reports(lines: DataFrame) -> DataFrame:
     """The lines of meter logs that pass strict validation, with their report's columns."""
-    return _as_reports(parse_strict(lines, "line_text", REPORT))
+    return _valid(_as_reports(check_strict(lines, "line_text", REPORT)))
 
 
 def lenient_logged_reports(lines: DataFrame) -> DataFrame:
@@ -120,5 +120,9 @@ def _with_payload_text(records: DataFrame) -> DataFrame:
     return records.withColumn("payload_text", utf8_text("payload"))
 
 
+def _valid(checked: DataFrame) -> DataFrame:
+    return computed_once(checked.where("valid").drop("valid"), "event_ts", F.col("event_ts"))
+
+
 def _as_reports(parsed: DataFrame) -> DataFrame:
     return parsed.withColumnRenamed("timestamp", "event_ts")

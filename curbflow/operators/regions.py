@@ -11,11 +11,11 @@ from curbflow.functions import grid
 from curbflow.operators import kernels
 from curbflow.storage import checkpointed
 
-# Tasks work on map tiles of 2**8 cells a side, which bounds what one of them can hold.
-TILE_BITS = 8
+# Tasks start on map tiles of 2**5 cells a side, so that even a single city is shared among many of them.
+TILE_BITS = 5
 
 # This many links between tiles, or fewer, are settled together instead of by ever larger tiles.
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 100_000
 
 _WHOLE_MAP_BITS = 31
 

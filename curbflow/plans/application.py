@@ -11,11 +11,11 @@ from curbflow.operators.dollars import ARRIVAL_SLIDE_SECONDS
 from curbflow.sinks import Folder
 from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.published import cell_counts_in, dollar_rates_in
-from curbflow.sources.tables import replay_topic, stream_topic
+from curbflow.sources.tables import replay_topic, streamed_topic
 from curbflow.sources.topic import on_wall_clock
 from curbflow.storage import scratch_folder
 from curbflow.streaming.cells import HEATMAP_TOPIC, start_cell_heatmap
-from curbflow.streaming.control import EVERY_SECOND, Trigger, stop_when_idle
+from curbflow.streaming.control import Trigger, every, stop_when_idle
 from curbflow.streaming.dollars import DOLLAR_TOPIC, start_dollar_rate
 from curbflow.streaming.fan_out import start_fan_out
 
@@ -69,7 +69,8 @@ def wall_clock_windows(
     Later dollar windows stay open in the checkpoint, and a run with the same `output` publishes them.
     """
     output = output or scratch_folder(spark)
-    stop_when_idle(_start_windows(on_wall_clock(stream_topic(spark, data_dir)), output, EVERY_SECOND), idle_seconds)
+    with streamed_topic(spark, data_dir) as records:
+        stop_when_idle(_start_windows(on_wall_clock(records), output, every(1)), idle_seconds)
     return _published(spark, output)
 
 

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import HOUR, floor_time
 from curbflow.functions.json_values import json_type
 from curbflow.operators import delivery, parsing, profiling
 from curbflow.schemas import RECORD_ADDRESS, REPORT, REPORT_COLUMNS, TOPIC_RECORD
-from curbflow.sinks import Folder, KeyedTable
+from curbflow.sinks import Folder, KeyedTable, Sink
 from curbflow.sources.json_lines import read_written_reports
-from curbflow.sources.tables import read_reports, read_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, streamed_topic
 from curbflow.storage import scratch_folder
 from curbflow.streaming import ingest
 from curbflow.streaming.control import AVAILABLE_NOW, start
 
+_PAYLOAD_BYTES = "bigint(octet_length(payload)) AS payload_bytes"
+
 
 def topic_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the topic from its earliest record, and list what a subscriber receives."""
     output = output or scratch_folder(spark)
-    received = stream_topic(spark, data_dir).selectExpr(
-        "topic", *RECORD_ADDRESS, "arrival_ts", "bigint(octet_length(payload)) AS payload_bytes"
-    )
     sink = Folder(f"{output}/received")
-    start(sink.writer(received), f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    with streamed_topic(spark, data_dir) as records:
+        received = records.selectExpr("topic", *RECORD_ADDRESS, "arrival_ts", _PAYLOAD_BYTES)
+        start(sink.writer(received), f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
     return sink.read(spark, received.schema)
 
 
@@ -32,15 +37,14 @@ def topic_raw_archive(spark: SparkSession, data_dir: str, output: str | None = N
     """Archive every topic record by arrival hour, and show the archive with keys and payloads as text."""
     output = output or scratch_folder(spark)
     archive = ingest.archive_folder(f"{output}/archive")
-    records = stream_topic(spark, data_dir)
-    ingest.start_raw_archive(records, archive, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    _ingest(spark, data_dir, ingest.start_raw_archive, archive, output)
     return parsing.decode_records(archive.read(spark, TOPIC_RECORD)).select(
         *RECORD_ADDRESS,
         "topic",
         "arrival_ts",
         "key_text",
         "payload_text",
-        F.expr("bigint(octet_length(payload)) AS payload_bytes"),
+        F.expr(_PAYLOAD_BYTES),
         floor_time("arrival_ts", HOUR).alias("arrival_hour"),
     )
 
@@ -64,8 +68,8 @@ def conforming_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_strict_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic's valid messages into a typed table of reports."""
     output = output or scratch_folder(spark)
-    table, records = Folder(f"{output}/reports"), stream_topic(spark, data_dir)
-    ingest.start_strict_table(records, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    table = Folder(f"{output}/reports")
+    _ingest(spark, data_dir, ingest.start_strict_table, table, output)
     return table.read(spark)
 
 
@@ -77,8 +81,7 @@ def reports_lenient_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_collector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into a table of stored reports, so that `output` can serve other plans as a data folder."""
     output = output or scratch_folder(spark)
-    table, records = Folder(f"{output}/ride_reports.parquet"), stream_topic(spark, data_dir)
-    ingest.start_collector(records, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    _ingest(spark, data_dir, ingest.start_collector, Folder(f"{output}/ride_reports.parquet"), output)
     return read_reports(spark, output)
 
 
@@ -90,8 +93,8 @@ def reports_naming_a_ride(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_echo_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Echo the topic's valid messages as JSON lines, and read the written lines back."""
     output = output or scratch_folder(spark)
-    lines, records = Folder(f"{output}/echo", "text"), stream_topic(spark, data_dir)
-    ingest.start_validated_echo(records, lines, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    lines = Folder(f"{output}/echo", "text")
+    _ingest(spark, data_dir, ingest.start_validated_echo, lines, output)
     return read_written_reports(spark, lines.path)
 
 
@@ -113,11 +116,18 @@ def feed_health_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the monitoring table of volume, rejections and delays per partition and minute."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/feed_health", ingest.FEED_HEALTH_KEYS)
-    records, checkpoint = stream_topic(spark, data_dir), f"{output}/checkpoint"
-    ingest.start_feed_health(records, table, checkpoint, grace=None, trigger=AVAILABLE_NOW).awaitTermination()
+    _ingest(spark, data_dir, partial(ingest.start_feed_health, grace=None), table, output)
     return table.read(spark)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that the stored topic lacks, to fetch again or explain while the broker still has them."""
     return delivery.offset_gaps(read_topic(spark, data_dir))
+
+
+def _ingest(
+    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], sink: Sink, output: str
+) -> None:
+    """Run a job over what the stored topic has gained since the last run with the same `output`."""
+    with streamed_topic(spark, data_dir) as records:
+        start_job(records, sink, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()

@@ -9,7 +9,7 @@ from curbflow.functions.clock import millis_between
 from curbflow.operators import delivery, rides, sketches, trips
 from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.tables import read_reports, replay_reports, stream_reports
+from curbflow.sources.tables import read_reports, replay_reports, streamed_reports
 from curbflow.storage import scratch_folder
 from curbflow.streaming.control import AVAILABLE_NOW
 from curbflow.streaming.ingest import start_report_dedup
@@ -45,8 +45,8 @@ def completed_trips_stream(spark: SparkSession, data_dir: str, output: str | Non
     """Pair pickups with dropoffs as they stream in, and show the table of completed trips."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/trips", ["ride_id"])
-    reports = stream_reports(spark, data_dir)
-    start_completed_trips(reports, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    with streamed_reports(spark, data_dir) as reports:
+        start_completed_trips(reports, table, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
     return table.read(spark)
 
 

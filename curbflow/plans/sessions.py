@@ -9,11 +9,14 @@ from curbflow.operators import parsing, rides, sessions
 from curbflow.operators.sessions import TIMEOUT_SECONDS
 from curbflow.schemas import RECORD_ADDRESS, RIDE_EVENT_COLUMNS
 from curbflow.sinks import Changelog, KeyedTable
-from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic, stream_topic
+from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic, streamed_topic
 from curbflow.sources.topic import on_wall_clock
 from curbflow.storage import scratch_folder
 from curbflow.streaming import sessions as jobs
-from curbflow.streaming.control import EVERY_SECOND, stop_when_idle
+from curbflow.streaming.control import every, stop_when_idle
+
+# On the wall clock, an expiry is published up to this many seconds after it is due.
+_LIVE_BATCH_SECONDS = 3
 
 
 def session_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +72,10 @@ def wall_clock_sessions(
     This takes at least `timeout` seconds, during which nothing but the clock moves.
     """
     output = output or scratch_folder(spark)
-    changelog, records = Changelog(f"{output}/sessions"), on_wall_clock(stream_topic(spark, data_dir))
-    query = jobs.start_ride_sessions(records, changelog, f"{output}/checkpoint", timeout=timeout, trigger=EVERY_SECOND)
+    changelog, checkpoint = Changelog(f"{output}/sessions"), f"{output}/checkpoint"
+    with streamed_topic(spark, data_dir) as records:
+        live, pace = on_wall_clock(records), every(_LIVE_BATCH_SECONDS)
+        query = jobs.start_ride_sessions(live, changelog, checkpoint, timeout=timeout, trigger=pace)
     stop_when_idle([query], timeout)
     return jobs.final_sessions(changelog.read(spark)).drop("first_batch", "last_batch")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from curbflow.functions.messages import row_message
+from curbflow.storage import cached
 
 
 class Sink(ABC):
@@ -55,9 +56,9 @@ class Console(Sink):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
         # State is saved only when a batch is read to its end, which `show` alone does not do.
-        rows.persist().count()
-        rows.show(self.rows_shown, truncate=False)
-        rows.unpersist()
+        with cached(rows):
+            rows.count()
+            rows.show(self.rows_shown, truncate=False)
 
 
 @dataclass(frozen=True)

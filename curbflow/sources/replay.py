@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import MICROS
-from curbflow.session import session_settings, shuffle_partitions
+from curbflow.session import session_settings
+from curbflow.sources.sizing import sized_streams
 from curbflow.storage import Files, scratch_folder
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
@@ -25,21 +26,19 @@ Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 # A micro-batch gives each core about this many rows.
 ROWS_PER_CORE = 1_000_000
 
-# Every state partition costs files in every micro-batch, so a small replay gets few of them.
+# While cores are idle, a further partition of streaming state pays off from about this many rows.
 ROWS_PER_PARTITION = 50_000
 
 # A task writes to this many slices at once. With more, rows are first shuffled to their slice, so that a table
 # in no particular order does not become one small file per task and slice.
 OPEN_SLICES = 8
 
-# The slices are read once and whole, so they need neither dictionaries nor statistics.
-_PLAIN_PARQUET = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
-
-# Without Hadoop's native library, Spark's default manager starts several processes per local file.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+# The slices are read once and whole, so they need neither dictionaries nor statistics. Their files are of very
+# different sizes, and small row groups let Spark split them evenly.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 2 << 20,
 }
 
 
@@ -53,11 +52,12 @@ class Replay:
     def __init__(self, table: DataFrame):
         self._table = table
         self._spark = table.sparkSession
-        self._cores = self._spark.sparkContext.defaultParallelism
         self._rows, first, last = table.selectExpr(
             "count(*)", "unix_micros(min(arrival_ts))", "unix_micros(max(arrival_ts))"
         ).first()
         self.first_micros, self.last_micros = first or 0, last or 0
+        # Read after that job, by when a cluster with dynamic allocation has grown.
+        self._cores = self._spark.sparkContext.defaultParallelism
 
     def run(self, job: Job) -> None:
         """Play the whole table, in at least two batches that never split a second."""
@@ -115,7 +115,7 @@ class Replay:
 
     def _play(self, job: Job, folder: str, numbers: list[int]) -> int:
         files = Files(self._spark, folder)
-        queries = self._start(job, f"{folder}/arrived", files.is_local())
+        queries = self._start(job, f"{folder}/arrived")
 
         def catch_up() -> None:
             for query in queries:
@@ -134,15 +134,13 @@ class Replay:
             for query in queries:
                 query.stop()
 
-    def _start(self, job: Job, path: str, local: bool) -> list[StreamingQuery]:
-        partitions = min(max(shuffle_partitions(self._spark), self._cores), self._rows // ROWS_PER_PARTITION + 1)
-        settings = {
-            "spark.sql.shuffle.partitions": partitions,
-            # Batches of Spark's own between the slices would change which rows count as late.
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-            **(_LOCAL_CHECKPOINTS if local else {}),
-        }
+    def _start(self, job: Job, path: str) -> list[StreamingQuery]:
         stream = self._spark.readStream.schema(self._table.schema).option("recursiveFileLookup", True).parquet(path)
-        with session_settings(self._spark, settings):
+        partitions = min(math.ceil(self._rows / ROWS_PER_PARTITION), max(self._cores, self._rows // ROWS_PER_CORE))
+        with (
+            sized_streams(self._spark, partitions),
+            # Batches of Spark's own between the slices would change which rows count as late.
+            session_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}),
+        ):
             started = job(stream)
         return [started] if isinstance(started, StreamingQuery) else list(started)

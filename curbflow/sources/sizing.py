@@ -1,0 +1,28 @@
+"""Settings for streams over a stored table, whose size is known in advance, unlike that of a live topic."""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from curbflow.session import session_settings, shuffle_partitions
+from curbflow.storage import Files, shared_folder
+
+# Without Hadoop's native library, Spark's default manager starts several processes per local file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+
+def sized_streams(spark: SparkSession, useful_partitions: int) -> AbstractContextManager[None]:
+    """Inside the block, streams start with a partition for every core, but no more than their input can use.
+
+    Every state partition costs files in every micro-batch, and Spark never merges small ones.
+    """
+    available = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": max(1, min(available, useful_partitions))}
+    local = Files(spark, shared_folder(spark)).is_local()
+    return session_settings(spark, settings | _LOCAL_CHECKPOINTS if local else settings)

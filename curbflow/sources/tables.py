@@ -5,12 +5,17 @@ A table can be read whole, streamed in no particular order, or replayed in the o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import RECORD_ADDRESS, STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
 from curbflow.sources.replay import Replay
+from curbflow.sources.sizing import sized_streams
 from curbflow.sources.topic import follow_folder
+from curbflow.storage import Files
 
 # A micro-batch of a streamed table gives each core about this many bytes, so that a failure loses little work.
 BYTES_PER_CORE = 256 << 20
@@ -22,10 +27,12 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(table, table)
 
 
-def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic records as a stream, for jobs that need no order."""
+@contextmanager
+def streamed_topic(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The stored topic records as a stream, for a job that needs no order. Start the job inside the block."""
     table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
-    return _spread(_stream(spark, data_dir, "ride_topic", TOPIC_RECORD), table)
+    with sized_streams(spark, _splits(table)):
+        yield _spread(_stream(spark, data_dir, "ride_topic", TOPIC_RECORD), table)
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
@@ -38,9 +45,11 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "ride_reports", STORED_REPORT)
 
 
-def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reports as a stream, for jobs that need no order."""
-    return _stream(spark, data_dir, "ride_reports", STORED_REPORT)
+@contextmanager
+def streamed_reports(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The stored reports as a stream, for a job that needs no order. Start the job inside the block."""
+    with sized_streams(spark, _splits(read_reports(spark, data_dir))):
+        yield _stream(spark, data_dir, "ride_reports", STORED_REPORT)
 
 
 def replay_reports(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
@@ -59,9 +68,16 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) ->
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The path is given as a pattern because a file stream takes a single file only in that form."""
+    path = f"{data_dir}/{name}.parquet"
+    if Files(spark, path).is_file(path):
+        # A file stream takes a single file only in the form of a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
     pace = {"maxBytesPerTrigger": str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
-    return follow_folder(spark, f"{data_dir}/{{{name}.parquet}}", schema, pace)
+    return follow_folder(spark, path, schema, pace)
+
+
+def _splits(table: DataFrame) -> int:
+    return table.rdd.getNumPartitions()
 
 
 def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -70,4 +86,4 @@ def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
     A table with a split for at least every second core is left as it is, so large ones are never shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * _splits(table) < cores else rows

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.session import session_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
@@ -36,11 +38,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. They keep their lineage, so lost parts are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """Keep `rows` on the executors for the length of a block. They keep their lineage, so lost parts are rebuilt.
+
+    For so short a time, compressing them would cost more than it saves.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 class Files:
@@ -56,6 +62,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def numbered(self, folder: str, name: str) -> list[int]:
         """The numbers n, ascending, for which `folder` has a child `name=n`."""
         found = self._system.globStatus(self._path(f"{folder}/{name}=*")) or []

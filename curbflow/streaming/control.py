@@ -15,9 +15,8 @@ from curbflow.sinks import Sink
 Trigger = Mapping[str, object] | None
 
 AVAILABLE_NOW = {"availableNow": True}
-EVERY_SECOND = {"processingTime": "1 second"}
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -27,6 +26,11 @@ _STATE_ON_DISK = {
 }
 
 
+def every(seconds: int) -> Trigger:
+    """The trigger that starts a micro-batch every so many seconds."""
+    return {"processingTime": f"{seconds} seconds"}
+
+
 def on_arrival_clock(stream: DataFrame, grace: int) -> DataFrame:
     """Close a window once any record arrives `grace` seconds after its end."""
     return stream.withWatermark("arrival_ts", f"{grace} seconds")
@@ -56,11 +60,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def stop_when_idle(queries: Sequence[StreamingQuery], seconds: float) -> None:
-    """Stop wall-clock queries once each has published what is due after `seconds` without a topic record."""
+    """Stop wall-clock queries once they have published what is due after `seconds` without a topic record.
+
+    Each is stopped as soon as its own last batch is done, when it is least likely to be inside the next.
+    """
     watches = [_IdleWatch(query, seconds) for query in queries]
     try:
-        while not all([watch.is_over() for watch in watches]):
+        while watches:
             time.sleep(_POLL_SECONDS)
+            for watch in [watch for watch in watches if watch.is_over()]:
+                watch.query.stop()
+                watches.remove(watch)
     finally:
         for query in queries:
             query.stop()
@@ -70,7 +80,7 @@ class _IdleWatch:
     """Follows the finished batches of a query whose first source is the topic."""
 
     def __init__(self, query: StreamingQuery, seconds: float):
-        self._query = query
+        self.query = query
         self._limit = timedelta(seconds=seconds)
         self._seen = -1
         self._idle_since: datetime | None = None
@@ -78,11 +88,11 @@ class _IdleWatch:
 
     def is_over(self) -> bool:
         """True after two batches past the limit, since a watermark takes effect one batch later."""
-        if not self._query.isActive:
-            return self._query.awaitTermination(1)
-        latest = self._query.lastProgress
+        if not self.query.isActive:
+            return self.query.awaitTermination(1)
+        latest = self.query.lastProgress
         if latest and latest.batchId > self._seen:
-            for batch in self._query.recentProgress if latest.batchId > self._seen + 1 else [latest]:
+            for batch in self.query.recentProgress if latest.batchId > self._seen + 1 else [latest]:
                 if batch.batchId > self._seen and "addBatch" in batch.durationMs:
                     self._note(batch.batchId, datetime.fromisoformat(batch.timestamp), batch.sources[0].numInputRows)
         return self._batches_past_limit >= 2

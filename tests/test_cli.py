@@ -42,6 +42,13 @@ def test_the_collector_builds_a_data_folder_for_other_plans(spark, small_dir, tm
     assert tuples_of(spark.read.parquet(f"{tmp_path}/rides"), "ride_id", "report_count") == tuples_of(events)
 
 
+def test_the_archive_serves_as_a_stored_topic(spark, feed, tmp_path):
+    stream(spark, feed, "raw-archive", "--sink", f"{tmp_path}/ride_topic.parquet")
+    streamed, replayed = (cli.PLANS[name](spark, str(tmp_path)) for name in ("feed_health_stream", "ride_sessions_job"))
+    assert tuples_of(streamed, "message_count") == [(2,)]
+    assert tuples_of(replayed, "session_id", "duration_ms") == [("a", 8_000)]
+
+
 def test_a_kafka_address_needs_a_topic(spark, feed):
     with pytest.raises(SystemExit, match="SERVERS/TOPIC"):
         stream(spark, feed, "dollar-rate", "--sink", "kafka://broker:9092")

@@ -1,4 +1,4 @@
-"""The tiled graph algorithms and route simplification against brute force, with tiles small enough to matter."""
+"""The graph algorithms and route simplification against brute force, with tiles small enough to matter."""
 
 import heapq
 import math
@@ -79,14 +79,14 @@ def test_flow_rank_equals_step_by_step_iteration(spark):
     for source, _, count in moves:
         leaving[source] += count
     scores = dict.fromkeys(cells, 1 / len(cells))
-    for _ in range(4):
+    for _ in range(7):
         stranded = sum(scores[cell] for cell in cells if not leaving[cell])
         received = dict.fromkeys(cells, (0.15 + 0.85 * stranded) / len(cells))
         for source, target, count in moves:
             received[target] += 0.85 * scores[source] * count / leaving[source]
         scores = received
     table = spark.createDataFrame(moves, "source long, target long, count long")
-    ranked = [score for *_, score in tuples_of(network.flow_rank(table, iterations=4, tile_bits=2))]
+    ranked = [score for *_, score in tuples_of(network.flow_rank(table, iterations=7))]
     assert ranked == pytest.approx([scores[cell] for cell in sorted(cells)], rel=1e-12)
 
 

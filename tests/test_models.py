@@ -93,6 +93,22 @@ def test_the_forecast_beats_the_naive_rules(spark, medium_dir):
     assert error < by_mean and error <= 1.25 * by_previous
 
 
+def test_a_past_crowd_does_not_spoil_the_forecast_for_a_large_fleet(spark):
+    chance = random.Random(8)
+    levels = {(cell, minute): 10_000 * (cell + 1) for cell in range(20) for minute in range(60)}
+    levels |= {(0, minute): 2_000_000 for minute in range(38, 42)}
+    counts = spark.createDataFrame(
+        [(*key, round(chance.gauss(level, 3 * math.sqrt(level)))) for key, level in levels.items()],
+        "lat_idx long, minute long, report_count long",
+    ).selectExpr("timestamp_seconds(minute * 60) AS minute_start", "lat_idx", "0L AS lon_idx", "report_count")
+    history = forecast.cell_history(counts, first_minute=0)
+    model = forecast.train_forecast(history.where("minute BETWEEN 1 AND 44"))
+    forecasts = forecast.with_forecast(history.where("minute BETWEEN 45 AND 59"), model)
+    errors = (f"sum(pow(report_count - {guess}, 2))" for guess in ("predicted_count", "last_count"))
+    error, by_previous = forecasts.selectExpr(*errors).first()
+    assert error < by_previous
+
+
 def test_the_nowcast_beats_what_was_seen(spark, large_dir):
     result = learning.dollar_nowcast(spark, large_dir)
     assert_equals_sql(result.drop("predicted_dollars"), learning_sql.HELD_OUT_WINDOWS, large_dir)
