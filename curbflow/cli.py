@@ -24,6 +24,21 @@ _KAFKA = "kafka://"
 _LINES = partial(Folder, format="text")
 _BY_RIDE = partial(KeyedTable, keys=["ride_id"])
 
+# What the jobs' keyword arguments mean as options.
+_SETTING_HELP = {
+    "timeout": "seconds of silence after which a session expires",
+    "grace": "seconds by which records may come out of arrival order",
+    "cell_size": "the side of a map cell, in millionths of a degree",
+    "window": "the length of a window, in seconds",
+    "slide": "seconds from the start of one window to the next",
+    "lateness": "seconds of event time for which a window is still revised after its end",
+    "places": "how many cells each minute's list holds",
+    "feed_start": "the arrival of the feed's first report, in ISO 8601 with an offset",
+    "history_minutes": "how many minutes a cell's minute is compared with",
+    "factor": "how many times their average makes a surge",
+    "min_reports": "the fewest reports in a minute that make a surge",
+}
+
 
 @dataclass(frozen=True)
 class Job:
@@ -109,11 +124,11 @@ def _add_job_options(options: argparse.ArgumentParser, job: Job) -> None:
     if job.clocked:
         options.add_argument("--recorded-clock", action="store_true", help="use the records' times, not the wall clock")
     for setting in job.settings():
-        flag = "--" + setting.name.replace("_", "-")
+        flag, meaning = "--" + setting.name.replace("_", "-"), _SETTING_HELP[setting.name]
         if setting.annotation == "datetime":
-            options.add_argument(flag, type=datetime.fromisoformat, required=True, help="ISO 8601, with an offset")
+            options.add_argument(flag, type=datetime.fromisoformat, required=True, help=meaning)
         else:
-            options.add_argument(flag, type=int, default=setting.default, help=f"({setting.default})")
+            options.add_argument(flag, type=int, default=setting.default, help=f"{meaning} ({setting.default})")
     options.set_defaults(run=_run_job, job=job)
 
 
