@@ -1,7 +1,7 @@
 """JSON texts read as records of a flat schema, on tables and streams alike.
 
 Spark's typed parser is fast, but it turns any value in a string field into text, and what it saves of a faulty
-record depends on where the fault lies. Variants keep every value's type, at twice the cost. So each text goes
+record depends on where the fault lies. Variants keep every value's type, but cost much more. So each text goes
 through the typed parser, and only the few whose result is in doubt are read again as variants.
 """
 
