@@ -36,7 +36,7 @@ def components(links: DataFrame, store: Store, links_per_task: int = LINKS_PER_T
 def followed(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each row's `root` by the root that it has as a node of `merged`, if any."""
     onward = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-    return rows.join(onward, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+    return rows.join(onward, "root", "left").withColumn("root", F.coalesce("new_root", "root")).select(rows.columns)
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
