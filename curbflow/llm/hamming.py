@@ -70,21 +70,19 @@ class SignatureLayout:
 
     def distance(self, one: str, other: str) -> Column:
         """The number of symbols in which the two named signature columns differ."""
-        return F.expr(" + ".join(self._chunk_distances(one, other)))
+        return F.aggregate(self._chunk_distances(one, other), F.lit(0), lambda total, errors: total + errors)
 
     def first_meet_at(self, key: str, one: str, other: str) -> Column:
         """Whether `key` belongs to the first chunk in which the two signatures share a key."""
-        errors = enumerate(self._chunk_distances(one, other))
-        cases = " ".join(f"WHEN {distance} <= {self.chunk_errors} THEN {chunk}" for chunk, distance in errors)
-        return F.expr(f"CASE {cases} END = ({key} & {_CHUNK_MASK})")
+        meets = F.transform(self._chunk_distances(one, other), lambda errors: errors <= self.chunk_errors)
+        return F.array_position(meets, True) - 1 == F.col(key).bitwiseAND(_CHUNK_MASK)
 
-    def _chunk_distances(self, one: str, other: str) -> Iterator[str]:
+    def _chunk_distances(self, one: str, other: str) -> Column:
         # Adding `low` carries into a symbol's top bit exactly if any of its lower bits is set.
         top = sum(1 << self.bits * (place + 1) - 1 for place in range(self.chunk_symbols))
         low = (1 << self.bits * self.chunk_symbols) - 1 - top
-        for chunk in range(self.chunks):
-            differing = f"({one}[{chunk}] ^ {other}[{chunk}])"
-            yield f"bit_count(((({differing} & {low}L) + {low}L) | {differing}) & {top}L)"
+        differing = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
+        return F.transform(differing, lambda x: F.bit_count((x.bitwiseAND(low) + low).bitwiseOR(x).bitwiseAND(top)))
 
 
 def shared_keys(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:

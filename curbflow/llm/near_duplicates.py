@@ -6,7 +6,8 @@ such that every pair within the signature distance shares one. The buckets are s
 1. Each node is compared with the most central node of each of its buckets, and linked to the closest. That unites a
    group of near copies, however large, with one comparison of texts per member.
 2. In a bucket that still spans several groups, the nodes outside its largest group meet the other groups' nodes.
-   Only pairs within the signature distance come out.
+   Only pairs within the signature distance come out. A passage that many otherwise different documents share
+   crowds some buckets, so those are first rid of the nodes that provably have too little in common with any other.
 
 So every pair within the distance is either compared on its full sets, or already known to be in one group.
 """
@@ -47,7 +48,7 @@ class Similarity:
     threshold: float = 0.75
     shingle_words: int = 5
     layout: SignatureLayout = SignatureLayout()
-    crowded_groups: int = 1_000
+    crowded_groups: int = 16
     links_per_task: int = LINKS_PER_TASK
 
     def reached(self, common: Column | int, union: Column | int) -> Column | bool:
@@ -99,8 +100,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         stars = united(_closest_centres(suspects, similarity))
         suspects = store(followed(suspects.withColumn("root", F.col("node")), stars))
-        unsettled = _thinned(store(_unsettled_buckets(suspects)), texts, similarity, store)
-        suspects = followed(suspects, united(_pairs_across_groups(unsettled, similarity)))
+        members = _linkable_members(store(_unsettled_buckets(suspects)), suspects, texts, similarity, store)
+        suspects = followed(suspects, united(_pairs_across_groups(store(members), similarity)))
 
         firsts = suspects.groupBy("root").agg(F.min("row").alias("first_row"))
         groups = store(
@@ -149,39 +150,43 @@ def _unsettled_buckets(suspects: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("groups"), F.max_by("root", "count").alias("largest"))
         .where("groups > 1")
     )
-    return entries.join(buckets, "key").join(suspects.select("node", "n_shingles", "signature"), "node")
+    return entries.join(buckets, "key")
 
 
-def _thinned(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Take those nodes out of crowded buckets that cannot be linked there.
+def _linkable_members(
+    entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The entries whose nodes could be linked, each with the `most_common` shingles it can have with another group.
 
-    A passage that many otherwise different documents share crowds some buckets. To be linked to another group's
-    node, a node must find the threshold's share of its shingles in other groups, which takes one count to rule out.
+    In crowded buckets, that is how many of its shingles occur in other groups of any such bucket.
     """
-    is_crowded = F.col("groups") > similarity.crowded_groups
-    crowd = members.where(is_crowded).select("node", "root", "n_shingles")
-    if crowd.isEmpty():
-        return members
-    width = similarity.shingle_words
+    is_crowded, width = F.col("groups") > similarity.crowded_groups, similarity.shingle_words
+    members = entries.join(suspects.select("node", "n_shingles", "signature"), "node")
+    if entries.where(is_crowded).isEmpty():
+        return members.withColumn("most_common", F.col("n_shingles"))
+    crowd = entries.where(is_crowded).groupBy("node").agg(F.first("root").alias("root")).join(texts, "node")
     sets = per_text(F.col("text"), lambda batch: _shingle_sets(batch, width), pa.list_(pa.int64()))
-    shingles = store(crowd.distinct().join(texts, "node").withColumn("shingle", sets).drop("text"))
-    shingles = shingles.withColumn("shingle", F.explode("shingle"))
+    shingles = store(crowd.select("node", "root", sets.alias("shingle"))).withColumn("shingle", F.explode("shingle"))
     common = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("common")).where("common")
-    linkable = (
-        shingles.join(common, "shingle", "left_semi")
-        .groupBy("node", "n_shingles")
-        .count()
-        .select("node", similarity.reached(F.col("count"), F.col("n_shingles")).alias("linkable"))
+    counts = shingles.join(common, "shingle", "left_semi").groupBy("node").count()
+    return (
+        members.join(counts, "node", "left")
+        .withColumn("most_common", F.when(is_crowded, F.col("count")).otherwise(F.col("n_shingles")))
+        .where(similarity.reached(F.col("most_common"), F.col("n_shingles")))
     )
-    return store(members.join(linkable, "node", "left").where(~is_crowded | F.col("linkable")).drop("linkable"))
 
 
 def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    outsiders = members.where("root != largest").select("key", F.col("root").alias("source"), _member().alias("one"))
-    everyone = members.select("key", "largest", F.col("root").alias("target"), _member().alias("other"))
-    once = F.expr("target = largest OR source < target")
-    first_meeting = similarity.layout.first_meet_at("key", "one.signature", "other.signature")
-    pairs = outsiders.join(everyone, "key").where(once & _may_be_linked(similarity) & first_meeting)
+    member = _member().withField("most_common", F.col("most_common"))
+    outsiders = members.where("root != largest").select("key", F.col("root").alias("source"), member.alias("one"))
+    everyone = members.select("key", "largest", F.col("root").alias("target"), member.alias("other"))
+    common = F.least("one.most_common", "other.most_common")
+    pairs = outsiders.join(everyone, "key").where(
+        F.expr("target = largest OR source < target")
+        & similarity.reached(common, F.expr("one.n_shingles + other.n_shingles") - common)
+        & _may_be_linked(similarity)
+        & similarity.layout.first_meet_at("key", "one.signature", "other.signature")
+    )
     return pairs.selectExpr("one.node AS one", "other.node AS other", "source", "target").distinct()
 
 
