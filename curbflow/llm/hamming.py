@@ -23,9 +23,6 @@ from curbflow.llm.words import mixed
 _SLICE_ENTRIES = 1_000_000
 _LEAST_SLICES = 512
 
-# A key's low bits are the number of its chunk.
-_CHUNK_MASK = 0xFF
-
 
 @dataclass(frozen=True)
 class SignatureLayout:
@@ -37,8 +34,8 @@ class SignatureLayout:
     bits: int = 12
 
     def __post_init__(self) -> None:
-        if self.chunk_symbols * self.bits > 62 or not 0 < self.chunks <= _CHUNK_MASK:
-            raise ValueError(f"a signature has 1 to {_CHUNK_MASK} chunks of at most 62 bits")
+        if self.chunk_symbols * self.bits > 62:
+            raise ValueError("a chunk holds at most 62 bits")
         if not 0 <= self.chunk_errors < self.chunk_symbols:
             raise ValueError("a chunk must keep a symbol after its errors are blanked out")
 
@@ -64,25 +61,19 @@ class SignatureLayout:
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """A row of keys for each signature."""
         masks = self.blankings()
-        hashes = mixed((signatures.astype(np.uint64)[:, :, None] & masks) + mixed(masks))
-        keys = hashes & ~np.uint64(_CHUNK_MASK) | np.arange(self.chunks, dtype=np.uint64)[:, None]
-        return keys.view(np.int64).reshape(-1, self.chunks * len(masks))
+        blanked = (signatures.astype(np.uint64)[:, :, None] & masks).reshape(-1, self.chunks * len(masks))
+        return (blanked ^ mixed(np.arange(blanked.shape[1], dtype=np.uint64))).view(np.int64)
 
     def distance(self, one: str, other: str) -> Column:
         """The number of symbols in which the two named signature columns differ."""
-        return F.aggregate(self._chunk_distances(one, other), F.lit(0), lambda total, errors: total + errors)
-
-    def first_meet_at(self, key: str, one: str, other: str) -> Column:
-        """Whether `key` belongs to the first chunk in which the two signatures share a key."""
-        meets = F.transform(self._chunk_distances(one, other), lambda errors: errors <= self.chunk_errors)
-        return F.array_position(meets, True) - 1 == F.col(key).bitwiseAND(_CHUNK_MASK)
-
-    def _chunk_distances(self, one: str, other: str) -> Column:
-        # Adding `low` carries into a symbol's top bit exactly if any of its lower bits is set.
         top = sum(1 << self.bits * (place + 1) - 1 for place in range(self.chunk_symbols))
         low = (1 << self.bits * self.chunk_symbols) - 1 - top
-        differing = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
-        return F.transform(differing, lambda x: F.bit_count((x.bitwiseAND(low) + low).bitwiseOR(x).bitwiseAND(top)))
+
+        def plus_errors(total: Column, differing: Column) -> Column:
+            # Adding `low` carries into a symbol's top bit exactly if any of its lower bits is set.
+            return total + F.bit_count((differing.bitwiseAND(low) + low).bitwiseOR(differing).bitwiseAND(top))
+
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b)), F.lit(0), plus_errors)
 
 
 def shared_keys(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:

@@ -3,13 +3,14 @@
 Documents with equal shingle sets are folded into one node first. The multi-index then files the nodes in buckets,
 such that every pair within the signature distance shares one. The buckets are settled without listing their pairs:
 
-1. Each node is compared with the most central node of each of its buckets, and linked to the closest. That unites a
-   group of near copies, however large, with one comparison of texts per member.
+1. Each node meets the most central node of each of its buckets. That unites a group of near copies, however large,
+   with at most two comparisons of texts per member.
 2. In a bucket that still spans several groups, the nodes outside its largest group meet the other groups' nodes.
-   Only pairs within the signature distance come out. A passage that many otherwise different documents share
-   crowds some buckets, so those are first rid of the nodes that provably have too little in common with any other.
+   Only pairs within the signature distance come out.
+3. A shared passage, or many copies that just miss the threshold, can crowd such a bucket. Its nodes are first dealt
+   into finer buckets by their rarest shingles, which parts no two that could be linked (Xiao et al., 2008).
 
-So every pair within the distance is either compared on its full sets, or already known to be in one group.
+So every pair within the distance is compared on its full sets, is in one group anyway, or provably cannot be linked.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.components import LINKS_PER_TASK, components, followed
@@ -42,13 +44,13 @@ class Similarity:
     finds all signatures within 49 of 125 symbols. A pair lies further apart with probability 1.4e-4 at a similarity
     of exactly 0.75, and 2e-7 at 0.8. A lower threshold needs shorter chunks or more errors.
 
-    Buckets with over `crowded_groups` groups are thinned, without losing a link, before their nodes meet.
+    Buckets of over `crowded_bucket` nodes are divided further, without losing a link, before their nodes meet.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
     layout: SignatureLayout = SignatureLayout()
-    crowded_groups: int = 16
+    crowded_bucket: int = 16
     links_per_task: int = LINKS_PER_TASK
 
     def reached(self, common: Column | int, union: Column | int) -> Column | bool:
@@ -98,12 +100,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         def united(pairs: DataFrame) -> DataFrame:
             return components(store(_confirmed(pairs, texts, similarity)), store, similarity.links_per_task)
 
-        stars = united(_closest_centres(suspects, similarity))
+        stars = united(_likely_centres(suspects, similarity, store))
         suspects = store(followed(suspects.withColumn("root", F.col("node")), stars))
-        members = _linkable_members(store(_unsettled_buckets(suspects)), suspects, texts, similarity, store)
-        suspects = followed(suspects, united(_pairs_across_groups(store(members), similarity)))
+        entries = suspects.selectExpr("node", "root", "explode(keys) AS key", "n_shingles AS most_common")
+        entries = _uncrowded(_in_unsettled_buckets(entries, store), texts, similarity, store)
+        members = store(entries.join(suspects.select("node", "n_shingles", "signature"), "node"))
+        suspects = followed(suspects, united(_pairs_across_groups(members, similarity)))
 
-        firsts = suspects.groupBy("root").agg(F.min("row").alias("first_row"))
+        firsts = store(suspects.groupBy("root").agg(F.min("row").alias("first_row")))
         groups = store(
             nodes.join(suspects.join(firsts, "root").select("node", "first_row"), "node", "left")
             .where("copies > 1 OR first_row != row")
@@ -124,56 +128,76 @@ def _may_be_linked(similarity: Similarity) -> Column:
     return similarity.reached(F.least(*sizes), F.greatest(*sizes)) & close
 
 
-def _closest_centres(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one pair per node. A bucket's centre is its member with the most shared keys, such as an original."""
-    entries = suspects.select("node", F.size("keys").alias("centrality"), F.explode("keys").alias("key"))
-    centres = entries.groupBy("key").agg(F.max(F.struct("centrality", "node")).node.alias("centre"))
-    pairs = entries.join(centres, "key").where("node != centre").select("node", "centre").distinct()
+def _likely_centres(suspects: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each node with the closest and the most central of its buckets' centres.
+
+    A bucket's centre is its member with the most shared keys, such as the original of many edited copies.
+    """
+    standing = F.struct(F.size("keys").alias("centrality"), "node").alias("standing")
+    entries = suspects.select("node", standing, F.explode("keys").alias("key"))
+    centres = store(entries.groupBy("key").agg(F.max("standing").alias("centre")))
+    pairs = entries.join(centres, "key").where("node != centre.node").select("node", "centre").distinct()
     distance = similarity.layout.distance("one.signature", "other.signature")
     return (
-        pairs.join(suspects.select(F.col("node").alias("centre"), _member().alias("other")), "centre")
+        pairs.join(suspects.select(_member().alias("other")), F.expr("centre.node = other.node"))
         .join(suspects.select("node", _member().alias("one")), "node")
         .where(_may_be_linked(similarity))
         .groupBy("node")
-        .agg(F.min(F.struct(distance, "centre")).centre.alias("centre"))
-        .selectExpr("node AS one", "centre AS other", "node AS source", "centre AS target")
+        .agg(F.array(F.min(F.struct(distance, "centre")).centre.node, F.max("centre").node).alias("centres"))
+        .selectExpr("node AS one", "explode(array_distinct(centres)) AS other")
+        .selectExpr("*", "one AS source", "other AS target")
     )
 
 
-def _unsettled_buckets(suspects: DataFrame) -> DataFrame:
-    """The members of the buckets that span several `groups`, with the root of the bucket's `largest`."""
-    entries = suspects.select("node", "root", F.explode("keys").alias("key"))
+def _in_unsettled_buckets(entries: DataFrame, store: Store) -> DataFrame:
+    """The entries whose `key` spans several groups, with its `bucket_size` and the root of its `largest` group."""
     buckets = (
         entries.groupBy("key", "root")
         .count()
         .groupBy("key")
-        .agg(F.count("*").alias("groups"), F.max_by("root", "count").alias("largest"))
-        .where("groups > 1")
+        .agg(F.count("*").alias("groups"), F.sum("count").alias("bucket_size"), F.max_by("root", "count").alias("largest"))
     )
-    return entries.join(buckets, "key")
+    return store(entries.join(store(buckets.where("groups > 1").drop("groups")), "key"))
 
 
-def _linkable_members(
-    entries: DataFrame, suspects: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The entries whose nodes could be linked, each with the `most_common` shingles it can have with another group.
+def _uncrowded(entries: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Replace the entries of crowded buckets by entries under their nodes' rarest shingles.
 
-    In crowded buckets, that is how many of its shingles occur in other groups of any such bucket.
+    Shingles are counted lot by lot first, so even one that every node has makes only a row per lot.
     """
-    is_crowded, width = F.col("groups") > similarity.crowded_groups, similarity.shingle_words
-    members = entries.join(suspects.select("node", "n_shingles", "signature"), "node")
+    is_crowded, width = F.col("bucket_size") > similarity.crowded_bucket, similarity.shingle_words
     if entries.where(is_crowded).isEmpty():
-        return members.withColumn("most_common", F.col("n_shingles"))
+        return entries
     crowd = entries.where(is_crowded).groupBy("node").agg(F.first("root").alias("root")).join(texts, "node")
-    sets = per_text(F.col("text"), lambda batch: _shingle_sets(batch, width), pa.list_(pa.int64()))
-    shingles = store(crowd.select("node", "root", sets.alias("shingle"))).withColumn("shingle", F.explode("shingle"))
-    common = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("common")).where("common")
-    counts = shingles.join(common, "shingle", "left_semi").groupBy("node").count()
-    return (
-        members.join(counts, "node", "left")
-        .withColumn("most_common", F.when(is_crowded, F.col("count")).otherwise(F.col("n_shingles")))
-        .where(similarity.reached(F.col("most_common"), F.col("n_shingles")))
+    shingles = per_text(F.col("text"), lambda batch: _shingle_sets(batch, width), pa.list_(pa.int64()))
+    sets = store(crowd.select("node", "root", shingles.alias("shingles"), F.spark_partition_id().alias("lot")))
+    recurring = (
+        sets.select("lot", F.explode("shingles").alias("shingle"))
+        .groupBy("lot", "shingle")
+        .count()
+        .withColumn("count", F.sum("count").over(Window.partitionBy("shingle")))
+        .where("count > 1")
+    )
+    lots = sets.groupBy("lot").cogroup(recurring.selectExpr("lot AS lot", "shingle", "count").groupBy("lot"))
+    rarest = lots.applyInArrow(
+        lambda own, counts: _rarest_shingles(own, counts, similarity), "node long, root long, key long, most_common long"
     )
+    return entries.where(~is_crowded).unionByName(_in_unsettled_buckets(store(rarest), store))
+
+
+def _rarest_shingles(sets: pa.Table, recurring: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each node, every shingle that could be the rarest which it has in common with a linked node.
+
+    If a shingle is that, the two have at `most_common` that one and the node's commoner ones in common.
+    """
+    recurring = recurring.sort_by([("count", "descending"), ("shingle", "ascending")])["shingle"].combine_chunks()
+    shingles = sets["shingles"].combine_chunks()
+    held = pa.table({"owner": pc.list_parent_indices(shingles), "rank": pc.index_in(shingles.flatten(), recurring)})
+    owner, rank = map(np.asarray, held.drop_null().sort_by([("owner", "ascending"), ("rank", "ascending")]).columns)
+    most_common = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1
+    entries = sets.select(["node", "root"]).take(owner).append_column("key", recurring.take(rank))
+    enough = similarity.reached(most_common, np.asarray(shingles.value_lengths(), np.int64)[owner])
+    return entries.append_column("most_common", pa.array(most_common)).filter(enough)
 
 
 def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,7 +209,6 @@ def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFram
         F.expr("target = largest OR source < target")
         & similarity.reached(common, F.expr("one.n_shingles + other.n_shingles") - common)
         & _may_be_linked(similarity)
-        & similarity.layout.first_meet_at("key", "one.signature", "other.signature")
     )
     return pairs.selectExpr("one.node AS one", "other.node AS other", "source", "target").distinct()
 

@@ -18,7 +18,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet table, and read them from there.
 
     Unlike a checkpoint, a table is read column by column and has a known size, by which Spark decides whether a
-    join may broadcast it. The shuffle files that led to it are no longer needed, and are released at once.
+    join may broadcast it. Spark also splits a join's hot keys only if neither side comes straight from an
+    aggregation, so such a side is stored first. The shuffle files that led to the table are released at once.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
