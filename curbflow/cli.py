@@ -16,9 +16,9 @@ from curbflow.operators.parsing import collected_reports
 from curbflow.plans.catalog import PLANS
 from curbflow.session import build_session
 from curbflow.sinks import Changelog, Console, Folder, KafkaTopic, KeyedTable, Sink
-from curbflow.sources.topic import folder_records, kafka_records, on_wall_clock
+from curbflow.sources.topic import archived_hours, folder_records, is_archive, kafka_records, on_wall_clock
 from curbflow.streaming import cells, dollars, fan_out, ingest, sessions, trips
-from curbflow.streaming.control import AVAILABLE_NOW, await_all, every
+from curbflow.streaming.control import AVAILABLE_NOW, Trigger, await_all, every
 
 _KAFKA = "kafka://"
 _LINES = partial(Folder, format="text")
@@ -28,6 +28,7 @@ _BY_RIDE = partial(KeyedTable, keys=["ride_id"])
 _SETTING_HELP = {
     "timeout": "seconds of silence after which a session expires",
     "grace": "seconds by which records may come out of arrival order",
+    "buckets": "how many buckets of rides hold the open sessions; fixed by the first run",
     "cell_size": "the side of a map cell, in millionths of a degree",
     "window": "the length of a window, in seconds",
     "slide": "seconds from the start of one window to the next",
@@ -71,6 +72,7 @@ JOBS = {
     "collector": Job(ingest.start_collector, {"sink": Folder}),
     "strict-table": Job(ingest.start_strict_table, {"sink": Folder}),
     "quarantine": Job(ingest.start_quarantine, {"sink": Folder}),
+    "redrive": Job(ingest.start_redrive, {"repaired": Changelog, "quarantine": Changelog}),
     "feed-health": Job(ingest.start_feed_health, {"sink": partial(KeyedTable, keys=ingest.FEED_HEALTH_KEYS)}),
     "report-dedup": Job(ingest.start_report_dedup, {"sink": Changelog}, reads_reports=True),
     "completed-trips": Job(trips.start_completed_trips, {"sink": _BY_RIDE}, reads_reports=True),
@@ -112,7 +114,7 @@ def _described(function: Callable) -> dict[str, str]:
 
 
 def _add_job_options(options: argparse.ArgumentParser, job: Job) -> None:
-    options.add_argument("--source", required=True, help=f"{_KAFKA}SERVERS/TOPIC, or a folder of topic records")
+    options.add_argument("--source", required=True, help=f"{_KAFKA}SERVERS/TOPIC, an archive, or a folder of records")
     options.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE", help="for the reader")
     for name in job.sinks:
         options.add_argument(f"--{name}", required=True, help=f"{_KAFKA}SERVERS/TOPIC, a folder, or 'console'")
@@ -134,21 +136,24 @@ def _add_job_options(options: argparse.ArgumentParser, job: Job) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job: Job = arguments.job
-    stream = _open_source(spark, arguments.source, _pairs(arguments.source_option))
-    if job.clocked and not (arguments.once or arguments.recorded_clock):
-        stream = on_wall_clock(stream)
     sinks = [
         _open_sink(getattr(arguments, name), in_folder, _pairs(arguments.sink_option))
         for name, in_folder in job.sinks.items()
     ]
-    started = job.start(
-        collected_reports(stream) if job.reads_reports else stream,
-        *sinks,
-        arguments.checkpoint,
-        trigger=AVAILABLE_NOW if arguments.once else every(arguments.every),
-        **{setting.name: getattr(arguments, setting.name) for setting in job.settings()},
-    )
-    await_all(started if isinstance(started, list) else [started])
+    settings = {setting.name: getattr(arguments, setting.name) for setting in job.settings()}
+
+    def run(stream: DataFrame, trigger: Trigger) -> None:
+        stream = collected_reports(stream) if job.reads_reports else stream
+        await_all(job.start(stream, *sinks, arguments.checkpoint, trigger=trigger, **settings))
+
+    stream = _open_source(spark, arguments.source, _pairs(arguments.source_option))
+    if job.clocked and not (arguments.once or arguments.recorded_clock):
+        stream = on_wall_clock(stream)
+    elif not arguments.source.startswith(_KAFKA) and is_archive(spark, arguments.source):
+        # What an archive already holds is paced by its hours, whatever the reader's options say.
+        for hour in archived_hours(spark, arguments.source):
+            run(hour, AVAILABLE_NOW)
+    run(stream, AVAILABLE_NOW if arguments.once else every(arguments.every))
 
 
 def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:

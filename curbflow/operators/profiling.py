@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.functions import grid
 from curbflow.functions.clock import MICROS, MINUTE, micros_between, time_window
 from curbflow.functions.json_values import json_type
+from curbflow.functions.money import exact
 from curbflow.operators.json_records import FIELD_STATES, with_field_states
 from curbflow.operators.parsing import decode_records, parse_json
 from curbflow.schemas import DOCUMENTED_REPORT
@@ -62,3 +64,25 @@ def feed_health(checked: DataFrame, delay_limit: int = MINUTE) -> DataFrame:
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "minute_start")
     )
+
+
+def value_ranges(reports: DataFrame) -> DataFrame:
+    """Per coordinate and amount: its largest magnitude, and how many values are beyond what the jobs can represent.
+
+    A report with such a coordinate is in no heatmap cell. One with such an amount is counted, but adds no dollars.
+    """
+    usable = {axis: grid.cell_index(axis) for axis in ("latitude", "longitude")}
+    usable["meter_increment"] = exact("meter_increment")
+    values = [
+        F.struct(F.lit(name).alias("field_name"), F.abs(name).alias("magnitude"), form.isNull().alias("beyond"))
+        for name, form in usable.items()
+    ]
+    return (
+        reports.select(F.inline(F.array(values)))
+        .groupBy("field_name")
+        .agg(
+            F.expr("count(*) AS report_count"),
+            F.expr("count_if(beyond) AS out_of_range_count"),
+            F.expr("max(magnitude) AS largest_magnitude"),
+        )
+    )

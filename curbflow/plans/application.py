@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.money import dollars_or_zero, exact_sum
-from curbflow.operators.dollars import ARRIVAL_SLIDE_SECONDS
+from curbflow.operators.dollars import WINDOW_SECONDS
 from curbflow.sinks import Folder
 from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.published import cell_counts_in, dollar_rates_in
@@ -23,25 +23,10 @@ from curbflow.streaming.fan_out import start_fan_out
 def fan_out_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed the heatmap, the dollar rate and the echo from one validated stream, and list what each sink holds."""
     output = output or scratch_folder(spark)
-    cells, dollars = _topics(output)
-    echo = Folder(f"{output}/echo", "text")
-    replay_topic(spark, data_dir).run(
-        lambda records: start_fan_out(records, cells, dollars, echo, f"{output}/checkpoint")
-    )
-    window = "unix_millis(window_start) AS window_start_ms"
-    counts = cell_counts_in(cells.read(spark)).selectExpr(
-        "'cells' AS sink", window, "cell_key AS label", "double(rides_count) AS amount"
-    )
-    rates = dollar_rates_in(dollars.read(spark)).selectExpr(
-        "'dollars' AS sink", window, "'' AS label", "dollar_per_minute AS amount"
-    )
-    lines = (
-        read_written_reports(spark, echo.path)
-        .groupBy("ride_id")
-        .count()
-        .selectExpr("'echo' AS sink", "0L AS window_start_ms", "ride_id AS label", "double(count) AS amount")
+    replay_topic(spark, data_dir, output).run(
+        lambda records: start_fan_out(records, *_topics(output), _echo(output), f"{output}/checkpoint")
     )
-    return counts.unionByName(rates).unionByName(lines)
+    return _sink_contents(spark, output)
 
 
 def fan_out_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,33 +41,77 @@ def fan_out_totals(spark: SparkSession, data_dir: str, output: str | None = None
 def replayed_arrival_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the heatmap and dollar jobs publish on the recorded arrival clock."""
     output = output or scratch_folder(spark)
-    replay_topic(spark, data_dir).run(lambda records: _start_windows(records, output))
+    replay_topic(spark, data_dir, output).run(lambda records: _start_windows(records, output))
     return _published(spark, output)
 
 
 def wall_clock_windows(
-    spark: SparkSession, data_dir: str, output: str | None = None, idle_seconds: int = ARRIVAL_SLIDE_SECONDS
+    spark: SparkSession, data_dir: str, output: str | None = None, window: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Run the heatmap and dollar jobs on real time until the topic has been idle a while, and list their messages.
+    """Run the heatmap and dollar jobs on real time until the last window with a report has closed; list their messages.
 
-    After one slide of silence every record has been published in its heatmap second and in a dollar window.
-    Later dollar windows stay open in the checkpoint, and a run with the same `output` publishes them.
+    This takes at least `window` seconds, during which nothing but the clock moves.
     """
     output = output or scratch_folder(spark)
     with streamed_topic(spark, data_dir) as records:
-        stop_when_idle(_start_windows(on_wall_clock(records), output, every(1)), idle_seconds)
+        queries = _start_windows(on_wall_clock(records), output, window, every(1))
+    stop_when_idle(queries, window)
     return _published(spark, output)
 
 
+def wall_clock_fan_out(
+    spark: SparkSession, data_dir: str, output: str | None = None, window: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Run the three outputs on real time until the last window with a report has closed, and add up each sink.
+
+    Counts are added per cell, lines per ride, and dollars per second of the minute at which their windows start.
+    None of these totals depends on when the records came. This takes at least `window` seconds.
+    """
+    output = output or scratch_folder(spark)
+    sinks = *_topics(output), _echo(output)
+
+    def live(records: DataFrame) -> list[StreamingQuery]:
+        return start_fan_out(on_wall_clock(records), *sinks, f"{output}/checkpoint", window=window, trigger=every(1))
+
+    replay_topic(spark, data_dir, output).run_live(live, window)
+    label = F.expr(f"if(sink = 'dollars', string(window_start_ms div 1000 % {window}), label) AS label")
+    return _sink_contents(spark, output).groupBy("sink", label).agg(dollars_or_zero(exact_sum("amount")).alias("amount"))
+
+
 def _topics(output: str) -> tuple[Folder, Folder]:
     return Folder(f"{output}/{HEATMAP_TOPIC}"), Folder(f"{output}/{DOLLAR_TOPIC}")
 
 
-def _start_windows(records: DataFrame, output: str, trigger: Trigger = None) -> list[StreamingQuery]:
+def _echo(output: str) -> Folder:
+    return Folder(f"{output}/echo", "text")
+
+
+def _sink_contents(spark: SparkSession, output: str) -> DataFrame:
+    """Each published cell count and dollar window, and the echoed lines of each ride."""
+    cells, dollars = _topics(output)
+    window = "unix_millis(window_start) AS window_start_ms"
+    counts = cell_counts_in(cells.read(spark)).selectExpr(
+        "'cells' AS sink", window, "cell_key AS label", "double(rides_count) AS amount"
+    )
+    rates = dollar_rates_in(dollars.read(spark)).selectExpr(
+        "'dollars' AS sink", window, "'' AS label", "dollar_per_minute AS amount"
+    )
+    lines = (
+        read_written_reports(spark, _echo(output).path)
+        .groupBy("ride_id")
+        .count()
+        .selectExpr("'echo' AS sink", "0L AS window_start_ms", "ride_id AS label", "double(count) AS amount")
+    )
+    return counts.unionByName(rates).unionByName(lines)
+
+
+def _start_windows(
+    records: DataFrame, output: str, window: int = WINDOW_SECONDS, trigger: Trigger = None
+) -> list[StreamingQuery]:
     cells, dollars = _topics(output)
     return [
         start_cell_heatmap(records, cells, f"{output}/checkpoint/cells", trigger=trigger),
-        start_dollar_rate(records, dollars, f"{output}/checkpoint/dollars", trigger=trigger),
+        start_dollar_rate(records, dollars, f"{output}/checkpoint/dollars", window=window, trigger=trigger),
     ]
 
 

@@ -12,6 +12,14 @@ FAN_OUT_JOB = f"""
 FAN_OUT_TOTALS = f"""SELECT sink, count(*) AS row_count, sum({money("amount")})::DOUBLE AS total
                      FROM ({FAN_OUT_JOB}) GROUP BY sink"""
 
+# What the three sinks add up to on any clock, for dollar windows of `$window` seconds.
+FAN_OUT_SUMS = f"""
+    SELECT 'cells' AS sink, cell_key AS label, sum(rides_count)::DOUBLE AS amount
+    FROM ({cells_sql.CELL_COUNTS_BY_SECOND}) GROUP BY cell_key
+    UNION ALL SELECT 'dollars', unnest(range(0, $window, 3))::VARCHAR, sum({money()})::DOUBLE
+    FROM ({feed_sql.ECHOED_REPORTS})
+    UNION ALL SELECT 'echo', ride_id, count(*) FROM ({feed_sql.ECHOED_REPORTS}) GROUP BY ride_id"""
+
 REPLAYED_ARRIVAL_WINDOWS = f"""
     SELECT 'taxi-data' AS topic, window_start, window_end, cell_key, rides_count::DOUBLE AS amount, message
     FROM ({cells_sql.CELL_HEATMAP_JOB})

@@ -12,7 +12,7 @@ from curbflow.operators import heatmap, parsing, sketches
 from curbflow.sinks import Changelog, Folder
 from curbflow.sources.published import cell_counts_in
 from curbflow.sources.tables import read_reports, read_topic, replay_reports, replay_topic
-from curbflow.storage import scratch_folder
+from curbflow.storage import publishing, scratch_folder
 from curbflow.streaming import cells
 
 
@@ -47,7 +47,9 @@ def published_heatmap(spark: SparkSession, data_dir: str, output: str | None = N
     """Replay the topic through the heatmap job, and list the messages in the folder that stands in for its topic."""
     output = output or scratch_folder(spark)
     topic = Folder(f"{output}/{cells.HEATMAP_TOPIC}")
-    replay_topic(spark, data_dir).run(lambda records: cells.start_cell_heatmap(records, topic, f"{output}/checkpoint"))
+    replay_topic(spark, data_dir, output).run(
+        lambda records: cells.start_cell_heatmap(records, topic, f"{output}/checkpoint")
+    )
     return topic.read(spark)
 
 
@@ -78,7 +80,7 @@ def top_earning_cells_stream(spark: SparkSession, data_dir: str, output: str | N
     """Publish the ten best-earning cells of each minute as it closes."""
     output = output or scratch_folder(spark)
     lists = Changelog(f"{output}/top_cells")
-    replay_reports(spark, data_dir, "latitude", "longitude", "meter_increment").run(
+    replay_reports(spark, data_dir, output, "latitude", "longitude", "meter_increment").run(
         lambda reports: cells.start_top_earning_cells(reports, lists, f"{output}/checkpoint")
     )
     return lists.read(spark).drop("batch_id")
@@ -87,8 +89,8 @@ def top_earning_cells_stream(spark: SparkSession, data_dir: str, output: str | N
 def cell_surge_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish an alert whenever a cell suddenly gets much busier than in the five minutes before."""
     output = output or scratch_folder(spark)
-    alerts, replay = Folder(f"{output}/alerts"), replay_reports(spark, data_dir, "latitude", "longitude")
-    feed_start = datetime.fromtimestamp(replay.first_micros // MICROS, UTC)
+    alerts, replay = Folder(f"{output}/alerts"), replay_reports(spark, data_dir, output, "latitude", "longitude")
+    feed_start = datetime.fromtimestamp(replay.extent.first_micros // MICROS, UTC)
     replay.run(lambda reports: cells.start_cell_surges(reports, alerts, f"{output}/checkpoint", feed_start=feed_start))
     return alerts.read(spark)
 
@@ -97,5 +99,6 @@ def approx_rides_per_cell(spark: SparkSession, data_dir: str, output: str | None
     """Store a sketch of the rides per cell and minute, and estimate minutes and hours from the stored sketches."""
     path = f"{output or scratch_folder(spark)}/ride_sketches"
     minutes = sketches.cell_ride_sketches(read_reports(spark, data_dir))
-    minutes.write.parquet(path)
+    with publishing(spark, path) as draft:
+        minutes.write.parquet(draft)
     return sketches.rides_per_cell(spark.read.schema(minutes.schema).parquet(path))

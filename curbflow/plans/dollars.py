@@ -20,6 +20,8 @@ from curbflow.streaming import dollars as jobs
 
 _WINDOW = ["window_start", "window_end"]
 _TOTALS = [*_WINDOW, "report_count", "dollar_per_minute"]
+
+# Where batches end decides which reports are late, so event-time jobs are replayed in fixed slots of arrival time.
 _BATCH_SECONDS = 10 * MINUTE
 
 
@@ -62,7 +64,9 @@ def dollar_rate_job(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish the last minute's dollars every three seconds of arrival time, and read the messages back."""
     output = output or scratch_folder(spark)
     topic = Folder(f"{output}/{jobs.DOLLAR_TOPIC}")
-    replay_topic(spark, data_dir).run(lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint"))
+    replay_topic(spark, data_dir, output).run(
+        lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint")
+    )
     return dollar_rates_in(topic.read(spark)).select(*_WINDOW, "dollar_per_minute", "message")
 
 
@@ -70,28 +74,32 @@ def dollar_rate_restart(spark: SparkSession, data_dir: str, output: str | None =
     """Stop the dollar-rate job halfway and restart it from its checkpoint; list each window with its run."""
     output = output or scratch_folder(spark)
     topic = Changelog(f"{output}/{jobs.DOLLAR_TOPIC}")
-    stopped_after = replay_topic(spark, data_dir).run_with_restart(
+    stopped_after = replay_topic(spark, data_dir, output).run_with_restart(
         lambda records: jobs.start_dollar_rate(records, topic, f"{output}/checkpoint")
     )
     return dollar_rates_in(topic.read(spark)).selectExpr(*_TOTALS, f"if(batch_id <= {stopped_after}, 1, 2) AS run_no")
 
 
-def event_time_dollar_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def event_time_dollar_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_seconds: int = _BATCH_SECONDS
+) -> DataFrame:
     """Keep the topic's event-time dollars up to date in a changelog, and list each window's last revision."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
-    replay_topic(spark, data_dir).run(
-        lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint")
+    replay_topic(spark, data_dir, output).run_in_slots(
+        lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint"), batch_seconds
     )
     return keep_last(changelog.read(spark), _WINDOW, ["batch_id"]).selectExpr(*_TOTALS, "value AS message")
 
 
-def event_time_dollar_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def event_time_dollar_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_seconds: int = _BATCH_SECONDS
+) -> DataFrame:
     """Stop the event-time job halfway and restart it. Open windows and the watermark come back from the checkpoint."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
-    stopped_after = replay_topic(spark, data_dir).run_with_restart(
-        lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint")
+    stopped_after = replay_topic(spark, data_dir, output).run_with_restart(
+        lambda records: jobs.start_event_time_dollars(records, changelog, f"{output}/checkpoint"), batch_seconds
     )
     final = keep_last(changelog.read(spark), _WINDOW, ["batch_id"])
     return final.selectExpr(*_TOTALS, f"if(batch_id <= {stopped_after}, 1, 2) AS last_revised_in_run")
@@ -99,29 +107,30 @@ def event_time_dollar_restart(spark: SparkSession, data_dir: str, output: str |
 
 def late_data_changelog_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the stored reports in ten-minute batches, and record how late ones revise the windows still open."""
-    replay = replay_reports(spark, data_dir, "event_ts", "meter_increment")
+    output = output or scratch_folder(spark)
+    replay = replay_reports(spark, data_dir, output, "event_ts", "meter_increment")
     return _revisions_by_batch(spark, replay, jobs.start_window_revisions, output)
 
 
 def late_data_topic_changelog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the topic in ten-minute batches, and record how late messages revise the windows still open."""
-    return _revisions_by_batch(spark, replay_topic(spark, data_dir), jobs.start_event_time_dollars, output)
+    output = output or scratch_folder(spark)
+    return _revisions_by_batch(spark, replay_topic(spark, data_dir, output), jobs.start_event_time_dollars, output)
 
 
 def approx_active_rides_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the dollar rate together with about how many rides earned it."""
     output = output or scratch_folder(spark)
     estimates = Folder(f"{output}/active_rides")
-    replay_reports(spark, data_dir, "ride_id", "meter_increment").run(
+    replay_reports(spark, data_dir, output, "ride_id", "meter_increment").run(
         lambda reports: jobs.start_active_ride_estimates(reports, estimates, f"{output}/checkpoint")
     )
     return estimates.read(spark)
 
 
 def _revisions_by_batch(
-    spark: SparkSession, replay: Replay, start_job: Callable[..., StreamingQuery], output: str | None
+    spark: SparkSession, replay: Replay, start_job: Callable[..., StreamingQuery], output: str
 ) -> DataFrame:
-    output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/revisions")
     slots = replay.run_in_slots(lambda stream: start_job(stream, changelog, f"{output}/checkpoint"), _BATCH_SECONDS)
     starts = f"cast(array({', '.join(map(str, slots))}) AS array<bigint>)"

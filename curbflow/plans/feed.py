@@ -13,10 +13,10 @@ from curbflow.functions.clock import HOUR, floor_time
 from curbflow.functions.json_values import json_type
 from curbflow.operators import delivery, parsing, profiling
 from curbflow.schemas import RECORD_ADDRESS, REPORT, REPORT_COLUMNS, TOPIC_RECORD
-from curbflow.sinks import Folder, KeyedTable, Sink
+from curbflow.sinks import Changelog, Folder, KeyedTable, Sink
 from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.tables import read_reports, read_topic, streamed_topic
-from curbflow.storage import scratch_folder
+from curbflow.storage import publishing, scratch_folder
 from curbflow.streaming import ingest
 from curbflow.streaming.control import AVAILABLE_NOW, start
 
@@ -102,11 +102,33 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     """Store the records that strict validation rejects, bytes and all, and list them with their reasons."""
     path = f"{output or scratch_folder(spark)}/quarantine"
     rejected = parsing.rejected_records(read_topic(spark, data_dir), REPORT)
-    rejected.write.parquet(path)
+    with publishing(spark, path) as draft:
+        rejected.write.parquet(draft)
     stored = spark.read.schema(rejected.schema).parquet(path)
     return stored.select(*RECORD_ADDRESS, "arrival_ts", "reason", "bad_fields")
 
 
+def quarantine_redrive_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair and publish the rejected messages that only misname or mistype fields, and quarantine the others.
+
+    Lists every rejected record, with the report that a consumer reads from it if it was `repaired`.
+    """
+    output = output or scratch_folder(spark)
+    topic, quarantine = Changelog(f"{output}/repaired"), Changelog(f"{output}/quarantine")
+    with streamed_topic(spark, data_dir) as records:
+        ingest.start_redrive(records, topic, quarantine, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+    record = [*RECORD_ADDRESS, "arrival_ts"]
+    published = parsing.checked_reports(topic.read(spark).withColumn("payload", F.col("value").cast("binary")))
+    return published.selectExpr(*record, "valid AS repaired", *REPORT_COLUMNS).unionByName(
+        quarantine.read(spark).selectExpr(*record, "false AS repaired"), allowMissingColumns=True
+    )
+
+
+def value_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid reports hold a coordinate too large for any map cell, or an amount too large to add up."""
+    return profiling.value_ranges(parsing.valid_reports(read_topic(spark, data_dir)))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types senders really use, how often and since when."""
     return profiling.field_profile(read_topic(spark, data_dir))

@@ -99,3 +99,14 @@ TOPIC_OFFSET_GAPS = statement(
               make_timestamp(lead(arrival_us) OVER log) AS next_arrival_ts
        FROM texts WINDOW log AS (PARTITION BY partition_id ORDER BY msg_offset) QUALIFY missing_count > 0""",
 )
+
+VALUE_RANGE_AUDIT = statement(
+    TOPIC_TEXTS,
+    STRICT,
+    """SELECT field_name, count(*) AS report_count,
+              count(*) FILTER (abs(number) >= if(field_name = 'meter_increment', 1e19, 9e9)) AS out_of_range_count,
+              max(abs(number)) AS largest_magnitude
+       FROM (SELECT unnest(['latitude', 'longitude', 'meter_increment']) AS field_name,
+                    unnest([latitude, longitude, meter_increment]) AS number FROM accepted)
+       GROUP BY field_name""",
+)

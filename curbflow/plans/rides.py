@@ -54,7 +54,7 @@ def report_dedup_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Stream the stored reports into a table without their resent copies."""
     output = output or scratch_folder(spark)
     passed = Changelog(f"{output}/reports")
-    replay = replay_reports(spark, data_dir, "report_id", *REPORT_IDENTITY, *REPORT_VALUES)
+    replay = replay_reports(spark, data_dir, output, "report_id", *REPORT_IDENTITY, *REPORT_VALUES)
     replay.run(lambda reports: start_report_dedup(reports, passed, f"{output}/checkpoint"))
     return passed.read(spark).select("report_id", *REPORT_IDENTITY, "arrival_ts", *REPORT_VALUES)
 

@@ -51,7 +51,7 @@ def ride_sessions_restart(spark: SparkSession, data_dir: str, output: str | None
     """Stop the session job halfway and restart it; list each session with the runs in which it opened and expired."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    stopped_after = replay_topic(spark, data_dir).run_with_restart(
+    stopped_after = replay_topic(spark, data_dir, output).run_with_restart(
         lambda records: jobs.start_ride_sessions(records, changelog, f"{output}/checkpoint")
     )
     return jobs.final_sessions(changelog.read(spark)).selectExpr(
@@ -84,7 +84,7 @@ def session_changelog_stream(spark: SparkSession, data_dir: str, output: str | N
     """Replay the stored reports, and list the whole history of session updates and expiries."""
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "point_idx").run(
+    replay_reports(spark, data_dir, output, *RIDE_EVENT_COLUMNS, "point_idx").run(
         lambda reports: jobs.start_session_changelog(reports, changelog, f"{output}/checkpoint")
     )
     return changelog.read(spark).selectExpr(
@@ -102,7 +102,7 @@ def live_pickup_map_stream(spark: SparkSession, data_dir: str, output: str | Non
     """Replay the topic by quarter hours, and list the map of active rides per pickup cell published after each."""
     output = output or scratch_folder(spark)
     maps = Changelog(f"{output}/pickup_maps")
-    replay_topic(spark, data_dir).run_in_slots(
+    replay_topic(spark, data_dir, output).run_in_slots(
         lambda records: jobs.start_pickup_map(records, maps, f"{output}/checkpoint"), 15 * MINUTE
     )
     return maps.read(spark).drop("batch_id")
@@ -112,7 +112,7 @@ def active_rides_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the table of active rides by upserts and deletes, and show it as it stands at the end."""
     output = output or scratch_folder(spark)
     table = KeyedTable(f"{output}/active_rides", ["ride_id"])
-    replay_reports(spark, data_dir, *RIDE_EVENT_COLUMNS, "meter_increment").run(
+    replay_reports(spark, data_dir, output, *RIDE_EVENT_COLUMNS, "meter_increment").run(
         lambda reports: jobs.start_active_rides(reports, table, f"{output}/checkpoint")
     )
     return table.read(spark)
@@ -141,7 +141,7 @@ def active_pickup_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_topic_sessions(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     output = output or scratch_folder(spark)
     changelog = Changelog(f"{output}/sessions")
-    replay_topic(spark, data_dir).run(
+    replay_topic(spark, data_dir, output).run(
         lambda records: jobs.start_ride_sessions(records, changelog, f"{output}/checkpoint")
     )
     return changelog.read(spark)

@@ -7,10 +7,13 @@ only adds tuning.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The number of partitions in which the plans' streams keep their state. A checkpoint keeps its first number for good.
+STATE_PARTITIONS_SETTING = "spark.curbflow.statePartitions"
+
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -47,3 +50,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, streams start with the set number of state partitions, or else with one for every core."""
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.shuffle.partitions": partitions})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from curbflow.functions.messages import row_message
 from curbflow.storage import cached
 
+_NO_BATCHES = "this job writes batch by batch: give it a Changelog instead of a Folder"
+
 
 class Sink(ABC):
     """The destination of a streaming job. Rows that are messages carry their text in the column `value`."""
@@ -25,6 +27,10 @@ class Sink(ABC):
         """A writer that delivers a whole stream."""
         return stream.writeStream.foreachBatch(self.write)
 
+    def batch_writer(self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        """A writer that delivers what `finish` makes of each whole micro-batch."""
+        return stream.writeStream.foreachBatch(lambda rows, batch_id: self.write(finish(rows), batch_id))
+
 
 @dataclass(frozen=True)
 class KafkaTopic(Sink):
@@ -74,7 +80,10 @@ class Folder(Sink):
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        raise TypeError("this job writes batch by batch: give it a Changelog instead of a Folder")
+        raise TypeError(_NO_BATCHES)
+
+    def batch_writer(self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        raise TypeError(_NO_BATCHES)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = _values(stream) if self.format == "text" else stream

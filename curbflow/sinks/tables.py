@@ -68,6 +68,16 @@ class KeyedTable(Sink):
         """Apply `rows` as the next batch, from outside a stream."""
         self.write(rows, max(self._batch_ids(rows.sparkSession, "changes"), default=-1) + 1)
 
+    def match(self, rows: DataFrame) -> None:
+        """Make the table equal to `rows` in one batch, which holds only the keys that differ."""
+        values = [column for column in rows.columns if column not in self.keys]
+        wanted, held = (
+            table.select(*self.keys, F.struct(*values).alias(name))
+            for name, table in (("wanted", rows), ("held", self.read(rows.sparkSession)))
+        )
+        differing = wanted.join(held, list(self.keys), "full").where("NOT wanted <=> held")
+        self.upsert(differing.selectExpr(*self.keys, "wanted.*", "wanted IS NULL AS deleted"))
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch has been written."""
         return bool(self._batch_ids(spark, "changes"))

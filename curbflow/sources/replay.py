@@ -1,34 +1,36 @@
 """Run a streaming job over a stored table, in the order in which its rows arrived.
 
-One pass cuts the table into consecutive slices of arrival time. The slices then appear one by one
-in a folder that the job follows, each as one micro-batch, so state, watermarks and checkpoints
-work as they do on the live topic.
+An archive is already laid out by arrival, and is read in place hour by hour. Any other table is cut once into
+consecutive slices of arrival time. These are moved one by one into a folder that the job follows, each as one
+micro-batch, so state, watermarks and checkpoints work as they do on the live topic.
+
+The slices keep their paths. A replay that was stopped therefore continues with the first slice that its job has not
+finished, and one that has ended does nothing more.
 """
 
 from __future__ import annotations
 
+import json
 import math
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import MICROS
-from curbflow.session import session_settings
-from curbflow.sources.sizing import sized_streams
-from curbflow.storage import Files, scratch_folder
+from curbflow.session import session_settings, state_partitions
+from curbflow.storage import Files, publishing
+from curbflow.streaming.control import await_idle, catch_up, running, stop_when_idle
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 # A micro-batch gives each core about this many rows.
 ROWS_PER_CORE = 1_000_000
 
-# While cores are idle, a further partition of streaming state pays off from about this many rows.
-ROWS_PER_PARTITION = 50_000
-
 # A task writes to this many slices at once. With more, rows are first shuffled to their slice, so that a table
 # in no particular order does not become one small file per task and slice.
 OPEN_SLICES = 8
@@ -41,106 +43,131 @@ _PLAIN_PARQUET = {
     "parquet.block.size": 2 << 20,
 }
 
+# Batches of Spark's own between the slices would change which rows count as late.
+_SLICES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+
+
+class Extent(NamedTuple):
+    rows: int
+    first_micros: int
+    last_micros: int
+
 
 class Replay:
     """A table with an `arrival_ts` column, ready to be played to a job.
 
-    A job is a function that takes the stream and starts one query or several. If one query feeds
-    another, it must come before it in the list.
+    A job is a function that takes the stream and starts one query or several. `folder` holds the replay's progress,
+    and belongs with the job's checkpoint. `ranges` are streams over consecutive parts of the table, if it has any.
     """
 
-    def __init__(self, table: DataFrame):
-        self._table = table
+    def __init__(self, table: DataFrame, folder: str, ranges: Iterable[DataFrame] | None = None):
+        self._table, self._folder, self._ranges = table, folder, ranges
         self._spark = table.sparkSession
-        self._rows, first, last = table.selectExpr(
-            "count(*)", "unix_micros(min(arrival_ts))", "unix_micros(max(arrival_ts))"
-        ).first()
-        self.first_micros, self.last_micros = first or 0, last or 0
-        # Read after that job, by when a cluster with dynamic allocation has grown.
-        self._cores = self._spark.sparkContext.defaultParallelism
+        self._files = Files(self._spark, folder)
+
+    @cached_property
+    def extent(self) -> Extent:
+        ends = (f"coalesce(unix_micros({end}(arrival_ts)), 0)" for end in ("min", "max"))
+        return Extent(*self._table.selectExpr("count(*)", *ends).first())
 
     def run(self, job: Job) -> None:
-        """Play the whole table, in at least two batches that never split a second."""
-        with self._staged(*self._even_slices(at_least=2)) as (folder, numbers):
-            self._play(job, folder, numbers)
+        """Play the table in batches of convenient size that never split a second.
+
+        This is for jobs whose results do not depend on where batches end. Others take `run_in_slots`.
+        """
+        if self._ranges is None:
+            with self._staged(*self._even_slices(at_least=2)) as numbers:
+                self._play(job, numbers, "end")
+            return
+        for stream in self._ranges:
+            with state_partitions(self._spark), running(job(stream)) as queries:
+                catch_up(queries)
 
     def run_in_slots(self, job: Job, seconds: int) -> list[int]:
         """Play one batch per non-empty slot of `seconds`, aligned to the epoch.
 
         Returns the start of each batch's slot in epoch seconds.
         """
-        slots = math.ceil((self.last_micros - self.first_micros) / (seconds * MICROS)) + 1
-        with self._staged(self._slices(0, seconds), slots) as (folder, numbers):
-            self._play(job, folder, numbers)
+        with self._staged(*self._slots(seconds)) as numbers:
+            self._play(job, numbers, "end")
         return [number * seconds for number in numbers]
 
-    def run_with_restart(self, job: Job) -> int:
+    def run_with_restart(self, job: Job, seconds: int | None = None) -> int:
         """Play the table up to the midpoint of its arrivals, stop the job, and start it again for the rest.
 
-        Returns the id of the last micro-batch before the stop.
+        Batches are slots of `seconds`, if given. Returns the id of the last micro-batch before the stop.
         """
-        midpoint = (self.first_micros + self.last_micros) // 2
+        midpoint = (self.extent.first_micros + self.extent.last_micros) // 2
         after_stop = F.expr(f"cast(unix_micros(arrival_ts) > {midpoint} AS int)")
-        slices, count = self._even_slices(at_least=1)
-        with self._staged(2 * slices + after_stop, count + 1) as (folder, numbers):
-            last_batch = self._play(job, folder, [number for number in numbers if number % 2 == 0])
-            self._play(job, folder, [number for number in numbers if number % 2 == 1])
-        return last_batch
+        slices, count = self._slots(seconds) if seconds else self._even_slices(at_least=1)
+        with self._staged(2 * slices + after_stop, count + 1) as numbers:
+            first_run = [number for number in numbers if number % 2 == 0]
+            self._play(job, first_run, "stop")
+            self._play(job, numbers[len(first_run) :], "end")
+        return len(first_run)
+
+    def run_live(self, job: Job, idle_seconds: int) -> None:
+        """Feed a job on the wall clock in at least three batches, and stop it after `idle_seconds` of silence."""
+        with self._staged(*self._even_slices(at_least=3)) as numbers:
+            if not self._files.exists(f"{self._folder}/end"):
+                with running(self._start(job)) as queries:
+                    self._deliver(numbers, lambda: await_idle(queries))
+                    stop_when_idle(queries, idle_seconds)
+                self._files.make_empty_file(f"{self._folder}/end")
 
     def _even_slices(self, at_least: int) -> tuple[Column, int]:
         """Each row's slice among equally long ones of about a batch each, and their number."""
-        count = max(at_least, math.ceil(self._rows / (ROWS_PER_CORE * self._cores)))
-        first, last = self.first_micros // MICROS, self.last_micros // MICROS
-        return self._slices(first, math.ceil((last - first + 1) / count)), count
+        count = max(at_least, math.ceil(self.extent.rows / ROWS_PER_CORE / self._spark.sparkContext.defaultParallelism))
+        first, last = self.extent.first_micros // MICROS, self.extent.last_micros // MICROS
+        return F.expr(f"(unix_seconds(arrival_ts) - {first}) div {math.ceil((last - first + 1) / count)}"), count
 
-    @staticmethod
-    def _slices(origin: int, seconds: int) -> Column:
-        return F.expr(f"floor((unix_seconds(arrival_ts) - {origin}) / {seconds})")
+    def _slots(self, seconds: int) -> tuple[Column, int]:
+        count = math.ceil((self.extent.last_micros - self.extent.first_micros) / (seconds * MICROS)) + 1
+        return F.expr(f"floor(unix_seconds(arrival_ts) / {seconds})"), count
 
     @contextmanager
-    def _staged(self, slices: Column, count: int) -> Iterator[tuple[str, list[int]]]:
-        """A copy of the table with a folder for each of at most `count` slices, which lasts as long as the block."""
-        folder = scratch_folder(self._spark)
-        files = Files(self._spark, folder)
-        sliced = self._table.withColumn("slice", slices)
-        if count > OPEN_SLICES:
-            sliced = sliced.hint("rebalance", "slice")
-        try:
-            with session_settings(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_SLICES + 1}):
-                sliced.write.options(**_PLAIN_PARQUET).partitionBy("slice").parquet(f"{folder}/waiting")
-            files.make_folder(f"{folder}/arrived")
-            yield folder, files.numbered(f"{folder}/waiting", "slice")
-        finally:
-            files.remove(folder)
-
-    def _play(self, job: Job, folder: str, numbers: list[int]) -> int:
-        files = Files(self._spark, folder)
-        queries = self._start(job, f"{folder}/arrived")
-
-        def catch_up() -> None:
-            for query in queries:
-                query.processAllAvailable()
-
-        try:
-            for number in numbers:
-                files.rename(f"{folder}/waiting/slice={number}", f"{folder}/arrived/slice-{number}")
-                catch_up()
-            if not numbers or any(query.lastProgress.eventTime for query in queries):
-                # A watermark takes effect one batch later, so a last batch without rows closes what it can.
-                files.make_empty_file(f"{folder}/arrived/end-{uuid.uuid4().hex}")
-                catch_up()
-            return queries[0].lastProgress.batchId
-        finally:
-            for query in queries:
-                query.stop()
-
-    def _start(self, job: Job, path: str) -> list[StreamingQuery]:
-        stream = self._spark.readStream.schema(self._table.schema).option("recursiveFileLookup", True).parquet(path)
-        partitions = min(math.ceil(self._rows / ROWS_PER_PARTITION), max(self._cores, self._rows // ROWS_PER_CORE))
-        with (
-            sized_streams(self._spark, partitions),
-            # Batches of Spark's own between the slices would change which rows count as late.
-            session_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}),
-        ):
-            started = job(stream)
-        return [started] if isinstance(started, StreamingQuery) else list(started)
+    def _staged(self, slices: Column, count: int) -> Iterator[list[int]]:
+        """The numbers of the table's at most `count` slices, which are cut unless an earlier call did that.
+
+        Slices that this call cut are removed once the block has played them all. Otherwise they stay.
+        """
+        is_new = not self._files.exists(self._folder)
+        if is_new:
+            sliced = self._table.withColumn("slice", slices)
+            sliced = sliced.hint("rebalance", "slice") if count > OPEN_SLICES else sliced
+            writers = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_SLICES + 1}
+            with publishing(self._spark, self._folder) as draft, session_settings(self._spark, writers):
+                sliced.write.options(**_PLAIN_PARQUET).partitionBy("slice").parquet(f"{draft}/slices/waiting")
+                self._files.make_folder(f"{draft}/slices/arrived")
+                record = {"table": self.extent, "slices": self._files.numbered(f"{draft}/slices/waiting", "slice")}
+                self._files.write_text(f"{draft}/record.json", json.dumps(record))
+        record = json.loads(self._files.read_text(f"{self._folder}/record.json"))
+        if Extent(*record["table"]) != self.extent:
+            raise ValueError(f"the table has changed since the replay in {self._folder} began; give it a new folder")
+        yield record["slices"]
+        if is_new:
+            self._files.remove(f"{self._folder}/slices")
+
+    def _play(self, job: Job, numbers: list[int], until: str) -> None:
+        """Run the job over some slices, unless an earlier call reached the point that `until` names."""
+        if self._files.exists(f"{self._folder}/{until}"):
+            return
+        with running(self._start(job)) as queries:
+            self._deliver(numbers, lambda: catch_up(queries))
+            # A watermark takes effect one batch later, so a last batch without rows closes what it can.
+            self._files.make_empty_file(f"{self._folder}/slices/arrived/{until}")
+            catch_up(queries)
+        self._files.make_empty_file(f"{self._folder}/{until}")
+
+    def _deliver(self, numbers: list[int], wait: Callable[[], None]) -> None:
+        waiting = set(self._files.numbered(f"{self._folder}/slices/waiting", "slice"))
+        if not waiting.issuperset(numbers):
+            wait()
+        for number in sorted(waiting.intersection(numbers)):
+            self._files.rename(f"{self._folder}/slices/waiting/slice={number}", f"{self._folder}/slices/arrived/{number}")
+            wait()
+
+    def _start(self, job: Job) -> StreamingQuery | Sequence[StreamingQuery]:
+        reader = self._spark.readStream.schema(self._table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        with state_partitions(self._spark), session_settings(self._spark, _SLICES_ONLY):
+            return job(reader.parquet(f"{self._folder}/slices/arrived"))

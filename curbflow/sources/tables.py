@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import RECORD_ADDRESS, STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
+from curbflow.session import state_partitions
 from curbflow.sources.replay import Replay
-from curbflow.sources.sizing import sized_streams
-from curbflow.sources.topic import follow_folder
+from curbflow.sources.topic import archived_hours, follow_folder, is_archive
 from curbflow.storage import Files
 
 # A micro-batch of a streamed table gives each core about this many bytes, so that a failure loses little work.
@@ -31,13 +31,15 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_topic(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The stored topic records as a stream, for a job that needs no order. Start the job inside the block."""
     table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
-    with sized_streams(spark, _splits(table)):
+    with state_partitions(spark):
         yield _spread(_stream(spark, data_dir, "ride_topic", TOPIC_RECORD), table)
 
 
-def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
-    """The stored payloads with their addresses, ready to be streamed in arrival order."""
-    return Replay(read_topic(spark, data_dir).select(*RECORD_ADDRESS, "arrival_ts", "payload"))
+def replay_topic(spark: SparkSession, data_dir: str, output: str) -> Replay:
+    """The stored payloads with their addresses, ready to be streamed in arrival order to a job kept in `output`."""
+    path, columns = f"{data_dir}/ride_topic.parquet", [*RECORD_ADDRESS, "arrival_ts", "payload"]
+    hours = (hour.select(columns) for hour in archived_hours(spark, path)) if is_archive(spark, path) else None
+    return Replay(read_topic(spark, data_dir).select(columns), f"{output}/replay", hours)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +50,13 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 @contextmanager
 def streamed_reports(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The stored reports as a stream, for a job that needs no order. Start the job inside the block."""
-    with sized_streams(spark, _splits(read_reports(spark, data_dir))):
+    with state_partitions(spark):
         yield _stream(spark, data_dir, "ride_reports", STORED_REPORT)
 
 
-def replay_reports(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    """The given columns of the stored reports, ready to be streamed in arrival order."""
-    return Replay(read_reports(spark, data_dir).select(*columns, "arrival_ts"))
+def replay_reports(spark: SparkSession, data_dir: str, output: str, *columns: str) -> Replay:
+    """The given columns of the stored reports, ready to be streamed in arrival order to a job kept in `output`."""
+    return Replay(read_reports(spark, data_dir).select(*columns, "arrival_ts"), f"{output}/replay")
 
 
 def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +78,10 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -
     return follow_folder(spark, path, schema, pace)
 
 
-def _splits(table: DataFrame) -> int:
-    return table.rdd.getNumPartitions()
-
-
 def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Give every core a share of `rows` if their table has too few splits: parsing JSON costs more than moving it.
 
     A table with a split for at least every second core is left as it is, so large ones are never shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * _splits(table) < cores else rows
+    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else rows

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbflow.schemas import TOPIC_RECORD
+from curbflow.storage import Files
+
+# The raw archive has a folder `utc_hour=<date>_<hour>` for each hour of arrival.
+ARCHIVE_HOUR = "utc_hour"
 
 
 def kafka_records(
@@ -40,6 +45,29 @@ def folder_records(spark: SparkSession, path: str, options: Mapping[str, str] |
     return follow_folder(spark, path, TOPIC_RECORD, options)
 
 
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of topic records is laid out by arrival hour."""
+    return bool(Files(spark, path).names(f"{path}/{ARCHIVE_HOUR}=*"))
+
+
+def archived_hours(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """A stream for each hour of an archive, in order, which delivers the hour in place as one micro-batch.
+
+    The files within an hour are in no order, so any smaller batch would move a job's clock past records that it has
+    yet to see. Run the job over each stream in turn with the same checkpoint, which remembers the files already read.
+    """
+    reader, finished = spark.read.schema(TOPIC_RECORD), defaultdict(list)
+    for file in reader.parquet(path).inputFiles():
+        *_, hour, name = file.split("/")
+        finished[hour].append(name)
+    for hour, names in sorted(finished.items()):
+        options = {"recursiveFileLookup": "true"}
+        # Only the archive as a whole knows which files a failed or running batch has left unfinished.
+        if len(reader.parquet(f"{path}/{hour}").inputFiles()) > len(names):
+            options["pathGlobFilter"] = f"{{{','.join(names)}}}"
+        yield folder_records(spark, f"{path}/{hour}", options)
+
+
 def follow_folder(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write to, which becomes `path` at the end of the block, so a failed write can be repeated.
+
+    What an earlier run left at `path` is kept beside it, as `<path>.earlier=<n>`.
+    """
+    files, (parent, _, name) = Files(spark, path), path.rpartition("/")
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    yield draft
+    if files.exists(path):
+        files.rename(path, f"{path}.earlier={max(files.numbered(parent or '.', f'{name}.earlier'), default=0) + 1}")
+    files.rename(draft, path)
+
+
 class Files:
     """The few folder operations that the library needs, on the Hadoop file system holding `path`."""
 
@@ -56,9 +70,6 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_local(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
-
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -67,8 +78,19 @@ class Files:
 
     def numbered(self, folder: str, name: str) -> list[int]:
         """The numbers n, ascending, for which `folder` has a child `name=n`."""
-        found = self._system.globStatus(self._path(f"{folder}/{name}=*")) or []
-        return sorted(int(status.getPath().getName().split("=")[1]) for status in found)
+        return sorted(int(child.rpartition("=")[2]) for child in self.names(f"{folder}/{name}=*"))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a pattern, sorted."""
+        return sorted(status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or [])
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

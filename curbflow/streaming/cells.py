@@ -53,11 +53,7 @@ def start_top_earning_cells(
     All cells of a minute close in the same micro-batch, so ranking that batch ranks the whole minute.
     """
     earnings = heatmap.cell_earnings(on_arrival_clock(reports, grace), cell_size)
-
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        sink.write(heatmap.top_earners(closed, places), batch_id)
-
-    return start(earnings.writeStream.foreachBatch(publish), checkpoint, trigger)
+    return start(sink.batch_writer(earnings, lambda closed: heatmap.top_earners(closed, places)), checkpoint, trigger)
 
 
 def start_cell_surges(

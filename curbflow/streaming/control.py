@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbflow.session import session_settings
-from curbflow.sinks import Sink
 
 Trigger = Mapping[str, object] | None
 
 AVAILABLE_NOW = {"availableNow": True}
 
 _POLL_SECONDS = 0.05
+# Begins the name of a query that is meant to drop late rows.
+_ON_EVENT_TIME = "on event time: "
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -26,6 +29,10 @@ _STATE_ON_DISK = {
 }
 
 
+class RecordsOutOfOrder(RuntimeError):
+    """A job on the arrival clock got records after it had closed their windows."""
+
+
 def every(seconds: int) -> Trigger:
     """The trigger that starts a micro-batch every so many seconds."""
     return {"processingTime": f"{seconds} seconds"}
@@ -42,60 +49,108 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger, mode: str
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def start_with_lasting_state(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Start an update stream that never forgets a key. Its state goes to RocksDB unless the session names a store."""
-    spark = rows.sparkSession
-    with session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
-        return start(sink.writer(rows), checkpoint, trigger, "update")
+def start_on_event_time(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start an update stream for which dropping late rows is no error."""
+    return start(writer.queryName(_ON_EVENT_TIME + checkpoint), checkpoint, trigger, "update")
+
 
+def lasting_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """For streams that never forget a key: started in the block, they use RocksDB unless the session names a store."""
+    return session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK)
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+
+@contextmanager
+def running(started: StreamingQuery | Sequence[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """What a job started, as a list. All its queries are stopped at the end of the block."""
+    queries = [started] if isinstance(started, StreamingQuery) else list(started)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails or loses records, stop the others and raise its error."""
+    with running(started) as queries:
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            _refuse_losses(queries)
+
+
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have taken all that their sources hold."""
+    for query in queries:
+        query.processAllAvailable()
+        if not query.isActive:
+            raise InterruptedError("a query was stopped before it had caught up")
+    _refuse_losses(queries)
+
+
+def await_idle(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until wall-clock queries have taken all that the topic holds."""
+    for _ in _gone_idle(queries, 0, batches=0):
+        pass
+
+
 def stop_when_idle(queries: Sequence[StreamingQuery], seconds: float) -> None:
     """Stop wall-clock queries once they have published what is due after `seconds` without a topic record.
 
-    Each is stopped as soon as its own last batch is done, when it is least likely to be inside the next.
+    That takes two more batches, since a watermark takes effect one batch later. Each query is stopped as soon as
+    its own last batch is done, when it is least likely to be inside the next.
     """
-    watches = [_IdleWatch(query, seconds) for query in queries]
-    try:
-        while watches:
-            time.sleep(_POLL_SECONDS)
-            for watch in [watch for watch in watches if watch.is_over()]:
-                watch.query.stop()
-                watches.remove(watch)
-    finally:
-        for query in queries:
+    with running(queries):
+        for query in _gone_idle(queries, seconds, batches=2):
             query.stop()
 
 
+def _gone_idle(queries: Sequence[StreamingQuery], seconds: float, batches: int) -> Iterator[StreamingQuery]:
+    watches = [_IdleWatch(query, seconds) for query in queries]
+    while watches:
+        time.sleep(_POLL_SECONDS)
+        for watch in [watch for watch in watches if watch.has_run(batches)]:
+            watches.remove(watch)
+            yield watch.query
+
+
+def _refuse_losses(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        if (query.name or "").startswith(_ON_EVENT_TIME):
+            continue
+        # As JSON, a batch's report takes one call to the JVM instead of one per field.
+        for batch in (json.loads(progress.json()) for progress in query._jsq.recentProgress()):
+            if any(state["numRowsDroppedByWatermark"] for state in batch["stateOperators"]):
+                raise RecordsOutOfOrder(
+                    f"batch {batch['batchId']} held records whose windows had closed, and they were not counted; "
+                    "give the job more grace, or feed it in arrival order"
+                )
+
+
 class _IdleWatch:
     """Follows the finished batches of a query whose first source is the topic."""
 
     def __init__(self, query: StreamingQuery, seconds: float):
         self.query = query
         self._limit = timedelta(seconds=seconds)
-        self._seen = -1
+        # The batch now under way may have looked at the topic before its newest records came.
+        self._seen = query.lastProgress.batchId + 1 if query.lastProgress else None
         self._idle_since: datetime | None = None
         self._batches_past_limit = 0
 
-    def is_over(self) -> bool:
-        """True after two batches past the limit, since a watermark takes effect one batch later."""
+    def has_run(self, batches: int) -> bool:
+        """Whether the topic is idle, and so many batches have finished since it has been for the whole limit."""
         if not self.query.isActive:
-            return self.query.awaitTermination(1)
+            self.query.awaitTermination(1)
+            raise InterruptedError("a query was stopped before the topic had gone idle")
         latest = self.query.lastProgress
+        if latest and self._seen is None:
+            self._seen = latest.batchId
         if latest and latest.batchId > self._seen:
             for batch in self.query.recentProgress if latest.batchId > self._seen + 1 else [latest]:
                 if batch.batchId > self._seen and "addBatch" in batch.durationMs:
                     self._note(batch.batchId, datetime.fromisoformat(batch.timestamp), batch.sources[0].numInputRows)
-        return self._batches_past_limit >= 2
+        return self._idle_since is not None and self._batches_past_limit >= batches
 
     def _note(self, batch_id: int, started: datetime, topic_rows: int) -> None:
         self._seen = batch_id

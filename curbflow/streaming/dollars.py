@@ -9,7 +9,7 @@ from curbflow.functions.messages import dollar_message, window_message
 from curbflow.operators import dollars, parsing, sketches
 from curbflow.operators.dollars import ARRIVAL_SLIDE_SECONDS, EVENT_SLIDE_SECONDS, WINDOW_SECONDS
 from curbflow.sinks import Sink
-from curbflow.streaming.control import Trigger, on_arrival_clock, start
+from curbflow.streaming.control import Trigger, on_arrival_clock, start, start_on_event_time
 
 # The topic that consumers of the dollar rate read.
 DOLLAR_TOPIC = "taxi-dollar"
@@ -57,7 +57,7 @@ def start_window_revisions(
     """
     timed = reports.withWatermark("event_ts", f"{lateness} seconds")
     revisions = dollars.event_dollars(timed, window, slide).withColumn("value", window_message())
-    return start(sink.writer(revisions), checkpoint, trigger, "update")
+    return start_on_event_time(sink.writer(revisions), checkpoint, trigger)
 
 
 def start_event_time_dollars(

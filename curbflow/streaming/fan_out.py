@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from curbflow.functions.grid import CELL_SIZE
 from curbflow.operators import parsing
 from curbflow.operators.dollars import ARRIVAL_SLIDE_SECONDS, WINDOW_SECONDS
-from curbflow.schemas import REPORT_COLUMNS
-from curbflow.sinks import Folder, Sink
+from curbflow.sinks import Sink
 from curbflow.streaming.cells import heatmap_messages
-from curbflow.streaming.control import AVAILABLE_NOW, Trigger, start
+from curbflow.streaming.control import Trigger, start
 from curbflow.streaming.dollars import dollar_messages
 from curbflow.streaming.ingest import echo_messages
 
@@ -31,22 +30,17 @@ def start_fan_out(
 ) -> list[StreamingQuery]:
     """Feed the heatmap topic, the dollar topic and the JSON echo from one validation of the input.
 
-    Streaming queries share no work, and parsing is most of it. So a first query reads and validates the
-    topic once, into a Parquet table under `checkpoint`, and the three outputs follow that table, each with
-    only the columns it needs. Pass the queries to `await_all`, which reports a failure of any.
+    Each output is a query of its own on the same validated stream, so nothing is stored between them and none holds
+    up another. Pass the queries to `await_all`, which reports a failure of any.
     """
-    checked = parsing.checked_reports(records).select("arrival_ts", "valid", *REPORT_COLUMNS)
-    landing = Folder(f"{checkpoint}/checked_reports")
-    queries = [start(landing.writer(checked), f"{checkpoint}/validation", trigger)]
+    checked = parsing.checked_reports(records)
+    outputs = {
+        "cells": cells.writer(heatmap_messages(checked, cell_size, grace)),
+        "dollars": dollars.writer(dollar_messages(checked, window, slide, grace)),
+        "echo": echo.writer(echo_messages(checked)),
+    }
+    queries = []
     try:
-        if trigger == AVAILABLE_NOW:
-            queries[0].awaitTermination()
-        landed = records.sparkSession.readStream.schema(checked.schema).parquet(landing.path)
-        outputs = {
-            "cells": cells.writer(heatmap_messages(landed, cell_size, grace)),
-            "dollars": dollars.writer(dollar_messages(landed, window, slide, grace)),
-            "echo": echo.writer(echo_messages(landed)),
-        }
         for name, writer in outputs.items():
             queries.append(start(writer, f"{checkpoint}/{name}", trigger))
     except BaseException:

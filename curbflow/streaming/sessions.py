@@ -1,38 +1,35 @@
 """Jobs that follow rides as live sessions, which expire after a silence on the arrival clock.
 
-Spark's session windows cannot report a session that is still open, and its per-key state functions would
-call Python once per ride and send all reports of a shared ride id to one task. So each micro-batch is
-handled with DataFrame operations: it is folded into spans, the sessions left open by the batch before join
-it as one more span each, and the sessions still open afterwards are stored in the checkpoint.
-
-A batch's results depend only on its rows and on what the batch before stored, so it can be repeated.
+Spark's session windows cannot report a session that is still open, so sessions are kept in its keyed state, in
+`buckets` of rides. A checkpoint keeps its number of buckets, which should be well above the number of cores.
+No report is ever dropped as late.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections import deque
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from curbflow.functions import grid
 from curbflow.functions.clock import MICROS, add_seconds, floor_time
 from curbflow.functions.grid import CELL_SIZE
-from curbflow.functions.money import dollars_or_zero, exact_sum
+from curbflow.functions.money import exact
 from curbflow.operators import parsing
-from curbflow.operators.rides import starting_report
-from curbflow.operators.sessions import TIMEOUT_SECONDS, session_so_far, silent_until, spans, with_sessions
+from curbflow.operators.sessions import TIMEOUT_SECONDS
 from curbflow.schemas import RECORD_ADDRESS
 from curbflow.sinks import Sink
-from curbflow.sinks.tables import write_once
-from curbflow.storage import Files, cached
 from curbflow.streaming.control import Trigger, start
+from curbflow.streaming.session_state import CHANGES, HISTORY, OPEN, STATE, SessionState
+
+BUCKETS = 1_024
 
-_STILL_OPEN = "next_arrival IS NULL AND NOT expired"
+# The columns that a session can carry, with what stands in for null there: pandas cannot tell null from NaN.
+_POSITION = {"latitude": 0.0, "longitude": 0.0}
+_STATUS = {"ride_status": ""}
 
 
 def start_ride_sessions(
@@ -42,13 +39,12 @@ def start_ride_sessions(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
+    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Follow every ride on the topic as a live session with its pickup point, start, duration and expiry."""
-    reports = parsing.lenient_reports(records)
-    return start_session_changelog(
-        reports, sink, checkpoint, timeout=timeout, grace=grace, tiebreak=RECORD_ADDRESS, trigger=trigger
-    )
+    settings = {"timeout": timeout, "grace": grace, "buckets": buckets, "tiebreak": RECORD_ADDRESS, "trigger": trigger}
+    return start_session_changelog(parsing.lenient_reports(records), sink, checkpoint, **settings)
 
 
 def start_session_changelog(
@@ -58,6 +54,7 @@ def start_session_changelog(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
+    buckets: int = BUCKETS,
     tiebreak: Sequence[str] = ("report_id",),
     trigger: Trigger = None,
 ) -> StreamingQuery:
@@ -67,7 +64,22 @@ def start_session_changelog(
     `openedAt`, which tells a ride's sessions apart, and `emittedAt`. If a micro-batch ends in the middle
     of a second, the next one emits that second again, complete.
     """
-    return _PickupTracker(sink, checkpoint, timeout, grace, tiebreak).start(reports, trigger)
+    changelog = (
+        _pickup_sessions(reports, tiebreak, HISTORY, timeout, grace, buckets)
+        .withColumn("second", floor_time("last_arrival_ts", 1))
+        .withColumn("emittedAt", F.when(F.col("expired"), add_seconds("second", timeout)).otherwise(F.col("second")))
+        .selectExpr(
+            "ride_id AS sessionId",
+            "latitude",
+            "longitude",
+            "start_ms AS startTimestamp",
+            "end_ms - start_ms AS durationMs",
+            "expired",
+            "opened_at AS openedAt",
+            "emittedAt",
+        )
+    )
+    return start(sink.writer(changelog), checkpoint, trigger)
 
 
 def start_pickup_map(
@@ -78,14 +90,23 @@ def start_pickup_map(
     cell_size: int = CELL_SIZE,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
+    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """After every micro-batch, publish how many rides are under way per cell in which they were picked up.
 
     This is the map of the busiest pickup places, for consumers that cannot keep up with a row per ride.
     """
-    tracker = _PickupMapTracker(sink, checkpoint, timeout, grace, RECORD_ADDRESS, cell_size)
-    return tracker.start(parsing.lenient_reports(records), trigger)
+
+    def counted(sessions: DataFrame) -> DataFrame:
+        return (
+            sessions.where(grid.on_map())
+            .groupBy(F.expr("timestamp_micros(now) AS snapshot_ts"), *grid.cell_of(cell_size))
+            .agg(F.expr("count(*) AS active_count"), F.expr("count_if(NOT unconfirmed) AS confirmed_count"))
+        )
+
+    under_way = _pickup_sessions(parsing.lenient_reports(records), RECORD_ADDRESS, OPEN, timeout, grace, buckets)
+    return start(sink.batch_writer(under_way, counted), checkpoint, trigger)
 
 
 def start_active_rides(
@@ -95,10 +116,25 @@ def start_active_rides(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
+    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep a table keyed by `ride_id` of the rides active now, with their latest position and running fare."""
-    return _ActiveRideTracker(sink, checkpoint, timeout, grace).start(reports, trigger)
+    newest_first = {"age": F.expr("-unix_micros(event_ts)"), "seniority": F.expr("~report_id")}
+    sums = {"report_count": F.lit(1).cast("long"), "total": F.zeroifnull(exact("meter_increment")).cast("decimal(38, 9)")}
+    changes = _sessions(reports, newest_first, _POSITION | _STATUS, sums, CHANGES, timeout, grace, buckets).selectExpr(
+        "ride_id",
+        "opened_at",
+        "last_arrival_ts",
+        "timestamp_micros(-age) AS event_ts",
+        "latitude",
+        "longitude",
+        "ride_status",
+        "report_count",
+        "double(total) AS dollars",
+        "expired AS deleted",
+    )
+    return start(sink.writer(changes), checkpoint, trigger)
 
 
 def final_sessions(changelog: DataFrame) -> DataFrame:
@@ -115,179 +151,66 @@ def final_sessions(changelog: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class _Tracker(ABC):
-    """Carries open sessions from one micro-batch to the next. Subclasses say what a session remembers."""
-
-    sink: Sink
-    checkpoint: str
-    timeout: int
-    grace: int
-    _written: deque[str] = field(default_factory=deque, init=False)
-
-    @abstractmethod
-    def columns(self) -> list[str]:
-        """What `fold` needs of a report besides its ride and its two times."""
+def _pickup_sessions(
+    reports: DataFrame, tiebreak: Sequence[str], emits: str, timeout: int, grace: int, buckets: int
+) -> DataFrame:
+    """Sessions placed at the first pickup of the latest second that had one, or else at their first report."""
+    unconfirmed, second = F.expr("NOT ride_status <=> 'pickup'"), F.unix_seconds("arrival_ts")
+    ranking = {
+        "unconfirmed": unconfirmed,
+        "turn": F.when(unconfirmed, second).otherwise(-second),
+        "event_micros": F.unix_micros("event_ts"),
+        "point": F.coalesce("point_idx", F.lit(1 << 32)),
+        **{name: F.col(name) for name in tiebreak},
+    }
+    return _sessions(reports, ranking, _POSITION, {}, emits, timeout, grace, buckets)
 
-    @abstractmethod
-    def fold(self, reports: DataFrame) -> DataFrame:
-        """The batch's reports as spans."""
 
-    @abstractmethod
-    def merge(self, session_spans: DataFrame) -> DataFrame:
-        """Spans that sum up their session from its opening. `is_new` marks those that the batch changed."""
-
-    @abstractmethod
-    def publish(self, states: DataFrame) -> DataFrame:
-        """The sink's rows, from merged spans marked `expired` where their session ends."""
-
-    def start(self, reports: DataFrame, trigger: Trigger) -> StreamingQuery:
+def _sessions(
+    reports: DataFrame,
+    ranking: Mapping[str, Column],
+    carried: Mapping[str, object],
+    sums: Mapping[str, Column],
+    emits: str,
+    timeout: int,
+    grace: int,
+    buckets: int,
+) -> DataFrame:
+    """The sessions of a stream, with the `carried` columns of the report that is first by `ranking`, and `sums`."""
+    nulls = sum(F.isnull(name).cast("int") * (1 << bit) for bit, name in enumerate(carried))
+    remembered = {**ranking, "nulls": nulls, **{name: F.coalesce(name, F.lit(blank)) for name, blank in carried.items()}}
+    events = reports.select(
         # Unusable rows stay, without a ride, because they move the clock too.
-        ride = F.when(F.isnotnull("event_ts"), F.col("ride_id")).alias("ride_id")
-        events = reports.select(ride, "arrival_ts", "event_ts", *self.columns())
-        return start(events.writeStream.foreachBatch(self._advance), self.checkpoint, trigger)
-
-    @property
-    def _folder(self) -> str:
-        return f"{self.checkpoint}/open_sessions"
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.fold(batch)
-        everything = fresh.withColumn("is_new", F.lit(True))
-        if batch_id > 0:
-            carried = batch.sparkSession.read.schema(fresh.schema).parquet(f"{self._folder}/batch_id={batch_id - 1}")
-            everything = everything.unionByName(carried.withColumn("is_new", F.lit(False)))
-        # A span ends its session if the silence after it, up to the ride's next report or else now, is too long.
-        expired = silent_until("last_arrival", "coalesce(next_arrival, now)", self.timeout)
-        with cached(self.merge(with_sessions(everything, self.timeout))) as merged:
-            rides = merged.where("ride_id IS NOT NULL")
-            states = rides.withColumn("now", self._now(merged)).withColumn("expired", expired)
-            self.sink.write(self.publish(states), batch_id)
-            still_open = states.where(_STILL_OPEN).withColumn("first_arrival", F.col("opened_at"))
-            self._store(still_open.select(fresh.columns), batch_id)
-
-    def _now(self, merged: DataFrame) -> Column:
-        """The instant up to which all records are taken to have arrived."""
-        latest = merged.selectExpr("coalesce(unix_micros(max(last_arrival)), 0)").first()[0]
-        return F.timestamp_micros(F.lit(latest - self.grace * MICROS))
-
-    def _store(self, still_open: DataFrame, batch_id: int) -> None:
-        """Store the open sessions, and remove this run's copies that not even a repeat of this batch can need."""
-        name = f"batch_id={batch_id}"
-        if write_once(still_open, self._folder, name):
-            self._written.append(f"{self._folder}/{name}")
-        while len(self._written) > 2:
-            Files(still_open.sparkSession, self._folder).remove(self._written.popleft())
-
-
-@dataclass
-class _PickupTracker(_Tracker):
-    """Remembers a session's pickup point, start and end, second by second of arrival.
-
-    The point is the first pickup of the latest second that had one, or else the first second's first report.
-    The start is the first second's least event time, and is never lowered later. Both are kept in structs
-    that sort by those rules, so merging spans is taking their minimum.
-    """
-
-    tiebreak: Sequence[str]
-
-    def columns(self) -> list[str]:
-        return ["point_idx", "ride_status", "latitude", "longitude", *self.tiebreak]
-
-    def fold(self, reports: DataFrame) -> DataFrame:
-        event_times = F.expr("unix_millis(min(event_ts)) AS start_ms"), F.expr("unix_millis(max(event_ts)) AS end_ms")
-        second = "unix_seconds(first_arrival)"
-        return spans(reports, floor_time("arrival_ts", 1), starting_report(self.tiebreak), *event_times).selectExpr(
-            "ride_id",
-            "first_arrival",
-            "last_arrival",
-            f"struct(start.unconfirmed, if(start.unconfirmed, {second}, -{second}) AS rank, start AS report) AS point",
-            f"struct({second} AS second, start_ms) AS opening",
-            "end_ms",
-        )
-
-    def merge(self, session_spans: DataFrame) -> DataFrame:
-        so_far = session_so_far()
-        return session_spans.withColumns(
-            {
-                "point": F.min("point").over(so_far),
-                "opening": F.min("opening").over(so_far),
-                "end_ms": F.max("end_ms").over(so_far),
-                "last_arrival": F.max("last_arrival").over(so_far),
-            }
-        )
-
-    def publish(self, states: DataFrame) -> DataFrame:
-        emitted_at = F.when(F.col("closing"), add_seconds("second", self.timeout)).otherwise(F.col("second"))
-        return (
-            states.withColumn("second", floor_time("last_arrival", 1))
-            .withColumn("closing", F.explode(F.lit([False, True])))
-            .where("if(closing, expired, is_new)")
-            .withColumn("emittedAt", emitted_at)
-            .selectExpr(
-                "ride_id AS sessionId",
-                "point.report.latitude",
-                "point.report.longitude",
-                "opening.start_ms AS startTimestamp",
-                "end_ms - opening.start_ms AS durationMs",
-                "closing AS expired",
-                "opened_at AS openedAt",
-                "emittedAt",
-            )
-        )
-
-
-@dataclass
-class _PickupMapTracker(_PickupTracker):
-    """Publishes the open sessions as counts per pickup cell."""
-
-    cell_size: int
-
-    def publish(self, states: DataFrame) -> DataFrame:
-        return (
-            states.where(_STILL_OPEN)
-            .selectExpr("now AS snapshot_ts", "point.unconfirmed", "point.report.latitude", "point.report.longitude")
-            .where(grid.on_map())
-            .groupBy("snapshot_ts", *grid.cell_of(self.cell_size))
-            .agg(F.expr("count(*) AS active_count"), F.expr("count_if(NOT unconfirmed) AS confirmed_count"))
-        )
-
-
-class _ActiveRideTracker(_Tracker):
-    """Remembers a session's newest report by event time, its number of reports and its dollars."""
-
-    def columns(self) -> list[str]:
-        return ["report_id", "ride_status", "latitude", "longitude", "meter_increment"]
-
-    def fold(self, reports: DataFrame) -> DataFrame:
-        return spans(
-            reports,
-            floor_time("arrival_ts", self.timeout),
-            F.expr("max(struct(event_ts, report_id, latitude, longitude, ride_status)) AS newest"),
-            F.count("*").alias("report_count"),
-            exact_sum().alias("total"),
-        )
-
-    def merge(self, session_spans: DataFrame) -> DataFrame:
-        return session_spans.groupBy("ride_id", "opened_at").agg(
-            F.expr("max(last_arrival) AS last_arrival"),
-            F.expr("if(every(next_arrival IS NOT NULL), max(next_arrival), NULL) AS next_arrival"),
-            F.expr("max(newest) AS newest"),
-            F.expr("sum(report_count) AS report_count"),
-            F.expr("sum(total) AS total"),
-            F.expr("any(is_new) AS is_new"),
-        )
-
-    def publish(self, states: DataFrame) -> DataFrame:
-        return states.where("next_arrival IS NULL AND (is_new OR expired)").select(
-            "ride_id",
-            "opened_at",
-            F.col("last_arrival").alias("last_arrival_ts"),
-            "newest.event_ts",
-            "newest.latitude",
-            "newest.longitude",
-            "newest.ride_status",
-            "report_count",
-            dollars_or_zero(F.col("total")).alias("dollars"),
-            F.col("expired").alias("deleted"),
+        F.expr("if(event_ts IS NULL, NULL, ride_id) AS ride_id"),
+        F.expr("unix_seconds(arrival_ts) AS second"),
+        *(F.unix_micros("arrival_ts").alias(name) for name in ("first_arrival", "last_arrival")),
+        *(F.unix_millis("event_ts").alias(name) for name in ("start_ms", "end_ms")),
+        *(column.alias(name) for name, column in {**remembered, **sums}.items()),
+    )
+    fields = {name: f"{name} {kind}" for name, kind in events.dtypes}
+    state = SessionState([*ranking], ["nulls", *carried], [*sums], emits, timeout * MICROS, grace * MICROS, buckets)
+
+    # Only spans without a ride carry the watermark, and they go no further, so Spark finds nothing to drop as late.
+    # To list all open sessions, a copy of each also wakes every bucket.
+    clock_buckets = f"sequence(-1, {buckets - 1 if emits == OPEN else -1})"
+    sessions = (
+        events.mapInArrow(state.fold, ", ".join(fields.values()))
+        .fillna(0, [name for name, kind in events.dtypes if kind in ("int", "bigint")])
+        .selectExpr("*", f"explode(if(ride_id IS NULL, {clock_buckets}, array(pmod(hash(ride_id), {buckets})))) AS bucket")
+        .selectExpr("*", "if(bucket < 0, timestamp_micros(last_arrival), NULL) AS clock")
+        .withWatermark("clock", f"{grace} seconds")
+        .where("clock IS NULL")
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            lambda key, frames, entry: state.advance(frames, entry),
+            ", ".join([*map(fields.get, state.published), "expired boolean", "now bigint"]),
+            STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
+    )
+    times = {"opened_at": F.timestamp_micros("first_arrival"), "last_arrival_ts": F.timestamp_micros("last_arrival")}
+    values = {
+        name: F.expr(f"if(getbit(nulls, {bit}) = 0, coalesce({name}, 'NaN'), NULL)") for bit, name in enumerate(carried)
+    }
+    return sessions.withColumns(times | values)

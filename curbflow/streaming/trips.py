@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.operators.trips import trips
 from curbflow.sinks import Sink
-from curbflow.streaming.control import Trigger, start_with_lasting_state
+from curbflow.streaming.control import Trigger, lasting_state, start
 
 
 def start_completed_trips(
@@ -17,4 +17,5 @@ def start_completed_trips(
 
     An earlier pickup or a later dropoff replaces the row.
     """
-    return start_with_lasting_state(trips(reports).drop("completed_at"), sink, checkpoint, trigger)
+    with lasting_state(reports.sparkSession):
+        return start(sink.writer(trips(reports).drop("completed_at")), checkpoint, trigger, "update")

@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from curbflow.operators import parsing
 from curbflow.schemas import STORED_REPORT, TOPIC_RECORD
+from curbflow.session import session_settings
 from curbflow.sinks import Changelog, Folder, KeyedTable
 from curbflow.sources.topic import folder_records
 from curbflow.streaming import ingest
@@ -12,6 +14,8 @@ from curbflow.streaming.control import AVAILABLE_NOW
 from curbflow.streaming.trips import start_completed_trips
 from tests.support import Feed, at, frame, message, record, report, tuples_of
 
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.mark.parametrize(
     ("start_job", "rows"),
@@ -89,3 +93,43 @@ def test_a_trip_appears_with_its_second_end_and_grows(spark, tmp_path):
     assert after(("dropoff", 50), ("pickup", 50)) == []
     assert after(("pickup", 20)) == [(at(20), at(50))]
     assert after(("pickup", 10), ("dropoff", 90), ("dropoff", 70)) == [(at(10), at(90))]
+
+
+def test_the_dedup_state_holds_keys_and_counts_only(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STORED_REPORT)
+    passed, unmatched = Changelog(feed.output), report(None, report_id=2)
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": DEFAULT_STATE_STORE}):
+        feed.run([report(report_id=1)] * 3 + [unmatched] * 2, ingest.start_report_dedup, passed)
+        (entry,) = spark.read.format("statestore").load(feed.checkpoint).collect()
+    assert (len(entry.key), tuple(entry.value)) == (3, (3,))
+    assert tuples_of(passed.read(spark), "report_id") == [(1,), (2,), (2,)]
+
+
+def test_only_renamed_and_mistyped_fields_are_repaired_and_each_record_once(spark, tmp_path):
+    # Messages corrupted on purpose, each with the ride id, point index, latitude and time that it is repaired to.
+    usual = ("a", 0, 40.7512, at(0))
+    cases = [
+        (message().replace("ride_id", "rideId").replace("latitude", "lat").replace("longitude", "Longitude"), usual),
+        (message(point_idx="3.0", latitude="-4e1") + " and more", ("a", 3, -40.0, at(0))),
+        (message(10**40, timestamp=1_704_067_205), (str(10**40), 0, 40.7512, at(5))),
+        (message(7).replace('"ride_id"', '"rideId":"first","rideId"'), ("7", *usual[1:])),
+        (message(latitude="1", timestamp="soon", lat=2), ("a", 0, 1.0, None)),
+        *((message(**fault), None) for fault in ({"latitude": None, "lat": 1}, {"latitude": " 1"}, {"latitude": "01"})),
+        *((message(**fault), None) for fault in ({"ride_id": -7}, {"ride_id": 7.0}, {"point_idx": "1.5"})),
+        *((message(**fault), None) for fault in ({"timestamp": 10**10}, {"timestamp": 1.5}, {"ride_status": 1})),
+        *((text, None) for text in (None, b"\xff", "[1]", "7", "{", message(7).replace('"', "'"))),
+    ]
+    records = [record(payload, msg_offset=number) for number, (payload, _) in enumerate(cases)]
+    feed = Feed(spark, tmp_path)
+    topic, quarantine = Changelog(f"{feed.output}/repaired"), Changelog(f"{feed.output}/quarantine")
+    feed.run([*records[:3], record(message())], ingest.start_redrive, topic, quarantine)
+    feed.run(records[3:], ingest.start_redrive, topic, quarantine)
+
+    published = parsing.valid_reports(topic.read(spark).selectExpr("binary(value) AS payload"))
+    offset = "int(get_json_object(payload_text, '$.msg_offset'))"
+    assert tuples_of(published, offset, "ride_id", "point_idx", "latitude", "event_ts") == [
+        (number, *values) for number, (_, values) in enumerate(cases) if values
+    ]
+    assert tuples_of(quarantine.read(spark), "msg_offset", "payload") == [
+        (number, records[number]["payload"]) for number, (_, values) in enumerate(cases) if not values
+    ]

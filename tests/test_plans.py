@@ -8,7 +8,8 @@ import pytest
 
 from curbflow.plans import dollars, dollars_sql, feed, feed_sql
 from curbflow.plans.catalog import PLANS
-from tests.support import assert_equals_sql, rows_of, sql_rows
+from curbflow.sources import replay
+from tests.support import assert_equals_sql, message, record, rows_of, sql_rows, tuples_of, write_tables
 
 STATEMENTS = {
     name: statement
@@ -62,3 +63,15 @@ def test_event_time_windows_miss_only_late_reports(spark, odd_dir, plan):
     for window, totals in counted.items():
         least, most = punctual.get(window, (0, None)), everything[window]
         assert totals in (least, most) or least[0] < totals[0] < most[0]
+
+
+@pytest.mark.parametrize("plan", [dollars.event_time_dollar_job, dollars.event_time_dollar_restart])
+@pytest.mark.parametrize("rows_per_core", [1, 10**6])
+def test_a_late_report_is_dropped_whatever_the_cluster_and_across_a_restart(
+    spark, tmp_path, monkeypatch, plan, rows_per_core
+):
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", rows_per_core)
+    sent = [(0, 0, 1.0), (500, 500, 2.0), (700, 700, 4.0), (0, 2_000, 8.0), (700, 2_000, 16.0)]
+    records = [record(message(event=event, meter_increment=amount), arrival) for event, arrival, amount in sent]
+    totals = tuples_of(plan(spark, write_tables(tmp_path, records=records * 3)), "dollar_per_minute / 3")
+    assert totals == [(1.0,)] * 6 + [(2.0,)] * 6 + [(20.0,)] * 6

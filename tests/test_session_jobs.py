@@ -1,16 +1,21 @@
 """The session jobs, batch by batch. Every `Feed.run` is a restart from the checkpoint."""
 
+import pickle
 import time
-from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.plans import sessions as plans
 from curbflow.plans import sessions_sql
 from curbflow.schemas import STORED_REPORT
-from curbflow.sinks import Changelog, KeyedTable
+from curbflow.sinks import Changelog, Folder, KeyedTable
 from curbflow.sources.tables import replay_topic
+from curbflow.sources.topic import on_wall_clock
+from curbflow.streaming.control import await_idle, every, running, stop_when_idle
+from curbflow.streaming.session_state import HISTORY, SessionState
 from curbflow.streaming.sessions import final_sessions, start_active_rides, start_pickup_map, start_ride_sessions
 from tests.support import START_MS, Feed, assert_equals_sql, at, message, record, report, rows_of, sql_rows, tuples_of
 
@@ -66,9 +71,9 @@ def test_expiry_takes_more_than_the_timeout_and_frees_the_state(spark, tmp_path)
     changelog = Changelog(feed.output)
     feed.run([sent(0, "pickup", 0, 1), sent(10, "pickup", 0, 1, "b")], start_ride_sessions, changelog, timeout=10)
     assert history(spark, changelog) == [(1, 0, 0, False)]
-    feed.run([record(None, 10.001)], start_ride_sessions, changelog, timeout=10)
+    query = feed.run([record(None, 10.001)], start_ride_sessions, changelog, timeout=10)
     assert history(spark, changelog) == [(1, 0, 0, False), (1, 0, 0, True)]
-    assert tuples_of(spark.read.parquet(f"{feed.checkpoint}/open_sessions/batch_id=1"), "ride_id") == [("b",)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_grace_waits_for_a_lagging_partition(spark, tmp_path):
@@ -106,10 +111,36 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubling(spark, tmp_path):
 
 def test_many_batches_give_the_same_sessions_and_leave_little_state(spark, odd_dir, tmp_path):
     changelog, checkpoint = Changelog(f"{tmp_path}/output"), f"{tmp_path}/checkpoint"
-    replay_topic(spark, odd_dir).run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint), 333)
+    replay = replay_topic(spark, odd_dir, str(tmp_path))
+    replay.run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint, buckets=5), 333)
     sessions = final_sessions(changelog.read(spark)).drop("first_batch", "last_batch")
     assert_equals_sql(sessions, sessions_sql.RIDE_SESSIONS_JOB, odd_dir)
-    assert len(list(Path(checkpoint, "open_sessions").iterdir())) == 2
+    state = spark.read.format("statestore").load(checkpoint).select("value.groupState.sessions").collect()
+    still_open = [(ride_id,) for row in state for ride_id in pickle.loads(row.sessions)]
+    assert sorted(still_open) == tuples_of(sessions.where("NOT expired"), "session_id")
+
+
+def test_a_batch_writes_only_the_state_of_the_rides_that_it_changes(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    updates = Folder(feed.output)
+    feed.run([sent(0, "pickup", 0, 1, str(ride)) for ride in range(300)], start_ride_sessions, updates)
+    batches = feed.run([sent(1, "enroute", 1, 2, "7")], start_ride_sessions, updates).recentProgress
+    assert batches[-1].stateOperators[0].numRowsTotal > 200
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in batches) == 1
+    assert updates.read(spark).count() == 301
+    with pytest.raises(StreamingQueryException, match="1024 buckets"):
+        feed.run([record(None, 99)], start_ride_sessions, updates, buckets=8)
+
+
+def test_a_shared_id_is_folded_before_the_shuffle():
+    arrivals = np.arange(30_000) * 100
+    times = {"first_arrival": arrivals, "last_arrival": arrivals, "start_ms": arrivals, "end_ms": arrivals}
+    reports = pa.table({"ride_id": ["shared"] * 30_000, "second": arrivals // 10**6, **times, "rank": -arrivals})
+    folded = SessionState(["rank"], [], [], HISTORY, 0, 0, 1).fold(reports.to_batches(1_000))
+    assert [tuple(span.values()) for batch in folded for span in batch.to_pylist()] == [
+        *(("shared", second, *[second * 10**6, end] * 2, -end) for second, end in enumerate(arrivals[9_999::10_000])),
+        (None, None, None, 2_999_900, None, None, None),
+    ]
 
 
 def test_active_rides_are_upserted_and_deleted(spark, tmp_path):
@@ -154,3 +185,18 @@ def test_sessions_expire_on_the_wall_clock_while_the_topic_is_idle(spark, small_
     rides = {row["session_id"] for row in sql_rows(sessions_sql.SESSION_EVENTS, small_dir)}
     assert sorted(row["session_id"] for row in sessions) == sorted(rides)
     assert all(row["expired"] and 2 < time.time() - row["opened_at"].timestamp() < 600 for row in sessions)
+
+
+def test_a_later_report_restarts_the_timer_on_the_wall_clock(spark, tmp_path):
+    feed, timeout = Feed(spark, tmp_path), 10
+    changelog = Changelog(feed.output)
+    live = start_ride_sessions(on_wall_clock(feed.stream), changelog, feed.checkpoint, timeout=timeout, trigger=every(1))
+    with running(live) as queries:
+        await_idle(queries)
+        feed.add([sent(0, "pickup", 0, 1), sent(0, "pickup", 0, 1, "silent")])
+        await_idle(queries)
+        feed.add([sent(0, "enroute", 5, 2)])
+        stop_when_idle(queries, timeout)
+    expired_in = dict(changelog.read(spark).where("expired").select("sessionId", "batch_id").collect())
+    assert history(spark, changelog) == [(1, 0, 0, False), (1, 0, 5, False), (1, 0, 5, True)]
+    assert expired_in["a"] > expired_in["silent"]

@@ -1,12 +1,13 @@
 """The windowed jobs, batch by batch. Every `Feed.run` is a restart from the checkpoint."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from curbflow.operators import dollars, parsing
-from curbflow.plans import application, dollars_sql, feed_sql
+from curbflow.plans import application, application_sql, dollars_sql, feed_sql
 from curbflow.schemas import STORED_REPORT
 from curbflow.sinks import Changelog, Folder, Sink
 from curbflow.sources.published import cell_counts_in, dollar_rates_in
@@ -45,7 +46,7 @@ def test_a_heatmap_second_is_published_once_when_any_record_closes_it(spark, tmp
 
 def test_the_dollar_rate_does_not_depend_on_the_batches(spark, odd_dir, tmp_path):
     topic = Folder(f"{tmp_path}/output")
-    replay = replay_topic(spark, odd_dir)
+    replay = replay_topic(spark, odd_dir, str(tmp_path))
     replay.run_in_slots(lambda records: start_dollar_rate(records, topic, f"{tmp_path}/state"), 431)
     published = dollar_rates_in(topic.read(spark)).drop("message")
     assert_equals_sql(published, dollars_sql.CLOSED_DOLLAR_WINDOWS, odd_dir)
@@ -72,7 +73,7 @@ def test_late_reports_revise_open_windows_and_miss_closed_ones(spark, tmp_path):
         queries.append(start_window_revisions(stream, changelog, f"{tmp_path}/checkpoint"))
         return queries
 
-    Replay(frame(spark, reports)).run_in_slots(job, 1)
+    Replay(frame(spark, reports), f"{tmp_path}/replay").run_in_slots(job, 1)
     revisions = {
         (batch, (start - START).total_seconds()): json.loads(value)["sum(meter_increment)"]
         for batch, start, value in tuples_of(changelog.read(spark), "batch_id", "window_start", "value")
@@ -116,6 +117,7 @@ def test_the_three_outputs_continue_after_a_restart(spark, tmp_path):
     assert tuples_of(cell_counts_in(cells.read(spark)), "window_start", "rides_count") == [(at(0), 2)]
     assert tuples_of(dollar_rates_in(rates.read(spark)), "window_end", "dollar_per_minute") == [(at(3), 2.0)]
     assert sorted(json.loads(row.value)["ride_id"] for row in echo.read(spark).collect()) == ["a", "b"]
+    assert not list(Path(feed.checkpoint).rglob("*.parquet"))
 
 
 class Unreachable(Sink):
@@ -131,9 +133,22 @@ def test_a_failing_output_is_reported_and_stops_the_others(spark, tmp_path):
     assert spark.streams.active == []
 
 
-def test_windows_close_on_the_wall_clock_while_the_topic_is_idle(spark, small_dir):
-    published = rows_of(application.wall_clock_windows(spark, small_dir))
+def test_a_job_that_writes_batch_by_batch_refuses_a_folder_at_the_start(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STORED_REPORT)
+    with pytest.raises(TypeError, match="Changelog"):
+        start_top_earning_cells(feed.stream, Folder(feed.output), feed.checkpoint)
+
+
+def test_every_window_closes_on_the_wall_clock_while_the_topic_is_idle(spark, small_dir):
+    published = rows_of(application.wall_clock_windows(spark, small_dir, window=9))
     valid = sql_rows(feed_sql.ECHOED_REPORTS, small_dir)
     assert sum(row["amount"] for row in published if row["topic"] == "taxi-data") == len(valid)
-    rates = {row["amount"] for row in published if row["topic"] == "taxi-dollar"}
-    assert list(rates) == [pytest.approx(sum(row["meter_increment"] for row in valid))]
+    rates = [row["amount"] for row in published if row["topic"] == "taxi-dollar"]
+    assert rates == [pytest.approx(sum(row["meter_increment"] for row in valid))] * 3
+
+
+def test_the_three_outputs_run_on_the_wall_clock_over_several_batches(spark, small_dir, tmp_path):
+    for _ in range(2):
+        totals = application.wall_clock_fan_out(spark, small_dir, str(tmp_path), window=6)
+        assert_equals_sql(totals, application_sql.FAN_OUT_SUMS.replace("$window", "6"), small_dir)
+    assert spark.read.parquet(f"{tmp_path}/taxi-data").select("window_start").distinct().count() == 3
