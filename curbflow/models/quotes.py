@@ -13,7 +13,7 @@ from curbflow.functions.money import finite
 from curbflow.models.regression import fit_robustly
 from curbflow.operators.sessions import latest_arrival
 from curbflow.operators.trips import trips
-from curbflow.storage import checkpointed
+from curbflow.storage import checkpointed, publishing
 
 HELD_OUT_SECONDS = 15 * MINUTE
 
@@ -59,5 +59,6 @@ def backtest_quotes(
     model = train_quotes(labelled.where("NOT held_out"), label)
     if model is None:
         return labelled.withColumn("quote", F.lit(None).cast("double"))
-    model.save(model_path)
+    with publishing(reports.sparkSession, model_path) as draft:
+        model.save(draft)
     return model.transform(labelled.where("held_out"))

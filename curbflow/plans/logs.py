@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.functions.messages import report_message
@@ -10,7 +13,7 @@ from curbflow.schemas import DOCUMENTED_REPORT, REPORT_COLUMNS, REPORT_IDENTITY
 from curbflow.sinks import KeyedTable
 from curbflow.sources.json_lines import read_log_folder, read_written_reports, write_log_folder
 from curbflow.sources.tables import read_reports, read_uploaded_lines
-from curbflow.storage import scratch_folder
+from curbflow.storage import checkpointed, publishing, scratch_folder
 
 
 def strict_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +31,8 @@ def lenient_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def scanned_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the uploads out as text files, and read that folder with the fixed schema, one row per line."""
     folder = f"{output or scratch_folder(spark)}/logs"
-    write_log_folder(read_uploaded_lines(spark, data_dir), folder)
+    with publishing(spark, folder) as draft:
+        write_log_folder(read_uploaded_lines(spark, data_dir), draft)
     return parsing.lenient_logged_reports(read_log_folder(spark, folder)).select("file_id", *REPORT_COLUMNS)
 
 
@@ -36,14 +40,16 @@ def json_lines_load(spark: SparkSession, data_dir: str, output: str | None = Non
     """Load a folder of meter logs into a table, keeping the rows that name a ride."""
     output = output or scratch_folder(spark)
     reports = parsing.naming_a_ride(scanned_log_files(spark, data_dir, output))
-    reports.write.parquet(f"{output}/reports")
+    with publishing(spark, f"{output}/reports") as draft:
+        reports.write.parquet(draft)
     return spark.read.schema(reports.schema).parquet(f"{output}/reports")
 
 
 def json_lines_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored reports that name a ride as JSON lines, and read them back."""
     folder = f"{output or scratch_folder(spark)}/lines"
-    parsing.naming_a_ride(read_reports(spark, data_dir)).select(report_message()).write.text(folder)
+    with publishing(spark, folder) as draft:
+        parsing.naming_a_ride(read_reports(spark, data_dir)).select(report_message()).write.text(draft)
     return read_written_reports(spark, folder).drop("json_line")
 
 
@@ -55,10 +61,8 @@ def documented_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the uploaded logs into a table of the stored reports, filling in lost points and applying corrections."""
     table = KeyedTable(f"{output or scratch_folder(spark)}/reports", REPORT_IDENTITY)
-    if not table.exists(spark):
-        table.upsert(uploads.stored_versions(read_reports(spark, data_dir)))
     uploaded = uploads.uploaded_versions(read_uploaded_lines(spark, data_dir))
-    table.upsert(uploads.merge_changes(uploaded, table.read(spark)))
+    _amend(table, uploads.stored_versions(read_reports(spark, data_dir)), partial(uploads.merge_changes, uploaded))
     return table.read(spark)
 
 
@@ -66,10 +70,8 @@ def dollar_restatement(spark: SparkSession, data_dir: str, output: str | None =
     """Restate the stored dollar windows for which uploads bring reports that never arrived, and list those windows."""
     reports = read_reports(spark, data_dir)
     ledger = KeyedTable(f"{output or scratch_folder(spark)}/dollar_windows", ["window_start"])
-    if not ledger.exists(spark):
-        ledger.upsert(uploads.window_ledger(reports))
     uploaded = uploads.uploaded_versions(read_uploaded_lines(spark, data_dir))
-    ledger.upsert(uploads.restated_windows(uploaded, reports, ledger.read(spark)))
+    _amend(ledger, uploads.window_ledger(reports), partial(uploads.restated_windows, uploaded, reports))
     restated = ledger.read(spark).where("recovered_count > 0")
     return restated.selectExpr(
         "window_start",
@@ -78,3 +80,18 @@ def dollar_restatement(spark: SparkSession, data_dir: str, output: str | None =
         "double(reported) AS old_dollars",
         "double(reported + recovered) AS new_dollars",
     )
+
+
+def _amend(table: KeyedTable, base: DataFrame, amendments: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring `table` to the rows of `base` with their amendments laid over them.
+
+    A later run works both out anew, since either can have changed, and writes only the rows that then differ.
+    """
+    spark = base.sparkSession
+    if table.exists(spark):
+        base = checkpointed(base)
+        amended = checkpointed(amendments(base))
+        table.match(base.join(amended, list(table.keys), "left_anti").unionByName(amended))
+    else:
+        table.upsert(base)
+        table.upsert(amendments(table.read(spark)))

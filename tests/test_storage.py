@@ -9,12 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from curbflow.plans import cells, feed, logs, logs_sql
+from curbflow.plans import cells, logs_sql
+from curbflow.plans.catalog import PLANS
 from curbflow.schemas import TOPIC_RECORD, UPLOADED_LINE
 from curbflow.sinks import Changelog, KafkaTopic, KeyedTable
 from curbflow.sources.json_lines import read_log_folder, write_log_folder
 from curbflow.sources.topic import kafka_records
 from curbflow.storage import shared_folder
+from tests import odd_data
 from tests.support import assert_equals_sql, at, frame, report, tuples_of, write_tables
 
 
@@ -51,15 +53,14 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples_of(table.read(spark)) == [(key, 2) for key in range(4)]
 
 
-def test_merging_the_same_uploads_again_changes_no_value(spark, odd_dir, tmp_path):
-    first, second = (logs.upload_merge(spark, odd_dir, str(tmp_path)) for _ in range(2))
-    assert tuples_of(second.drop("outcome")) == tuples_of(first.drop("outcome"))
-    assert tuples_of(second.select("outcome").distinct()) == [("confirmed",), ("kept",)]
-
-
-def test_restating_again_adds_nothing_twice(spark, odd_dir, tmp_path):
-    logs.dollar_restatement(spark, odd_dir, str(tmp_path))
-    assert_equals_sql(logs.dollar_restatement(spark, odd_dir, str(tmp_path)), logs_sql.DOLLAR_RESTATEMENT, odd_dir)
+@pytest.mark.parametrize("name", ["upload_merge", "dollar_restatement"])
+def test_a_rerun_on_changed_reports_equals_a_fresh_run(spark, odd_dir, tmp_path, name):
+    tables, output = odd_data.tables(seed=7), str(tmp_path / "output")
+    earlier = [*tables["reports"][::2], report("since withdrawn", 10**6)]
+    PLANS[name](spark, write_tables(tmp_path / "earlier", earlier, lines=tables["lines"]), output)
+    for _ in range(2):
+        assert_equals_sql(PLANS[name](spark, odd_dir, output), getattr(logs_sql, name.upper()), odd_dir)
+    assert spark.read.parquet(f"{output}/*/changes/batch_id=3").count() == 0
 
 
 def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
@@ -85,8 +86,10 @@ def test_a_replay_leaves_no_copy_and_no_settings_behind(spark, small_dir, tmp_pa
         return set(Path(shared_folder(spark)).iterdir()), settings
 
     before = surroundings()
-    feed.feed_health_stream(spark, small_dir, str(tmp_path))
+    for name in ("feed_health_stream", "dollar_rate_job"):
+        PLANS[name](spark, small_dir, str(tmp_path / name))
     assert surroundings() == before
+    assert not list(tmp_path.glob("*/replay/slices"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
