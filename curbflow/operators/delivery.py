@@ -12,7 +12,7 @@ from curbflow.functions.money import dollars_or_zero, exact_sum
 from curbflow.operators.dollars import EVENT_SLIDE_SECONDS, WINDOW_SECONDS
 from curbflow.operators.ordering import Ordering
 from curbflow.operators.rides import ride_events
-from curbflow.schemas import RECORD_ADDRESS
+from curbflow.schemas import RECORD_ADDRESS, REPORT_IDENTITY
 from curbflow.storage import checkpointed
 
 CANDIDATE_ALLOWANCES = (0, 10, 30, 60, 120, 300, 900)
@@ -20,7 +20,7 @@ CANDIDATE_ALLOWANCES = (0, 10, 30, 60, 120, 300, 900)
 
 def delivery_disorder(reports: DataFrame) -> DataFrame:
     """Per ride: how many reports a later one overtook and by how much, how many were resent, and the worst delay."""
-    events = ride_events(reports).withColumn("event_ms", F.unix_millis("event_ts"))
+    events = ride_events(reports).selectExpr(*REPORT_IDENTITY, "report_id", "arrival_ts", "unix_millis(event_ts) event_ms")
     by_arrival = Ordering.balanced(events, ["ride_id"], ["arrival_ts", "report_id"])
     return (
         by_arrival.with_max_before(events, "event_ms", "newest_ms")
@@ -37,7 +37,7 @@ def delivery_disorder(reports: DataFrame) -> DataFrame:
 
 def missing_point_ranges(reports: DataFrame) -> DataFrame:
     """The runs of point indexes, from 0 up to a ride's greatest, for which no report arrived."""
-    numbered = reports.where("ride_id IS NOT NULL AND point_idx >= 0")
+    numbered = reports.where("ride_id IS NOT NULL AND point_idx >= 0").select("ride_id", "point_idx", "report_id")
     by_index = Ordering.balanced(numbered, ["ride_id"], ["point_idx", "report_id"])
     return (
         by_index.with_neighbours(numbered, "point_idx")

@@ -4,13 +4,18 @@ A plain window sends all rows of a key to one task, and unconfigured meters shar
 `Ordering` cuts the rows of such a key into consecutive *stretches*. The window runs inside each
 stretch, and one summary row per stretch carries the missing context across the cuts. Results are
 exactly those of the plain window, wherever the cuts fall.
+
+The rows of cut keys are picked out by a filter that reaches the scan, and stored once. All other rows have no
+stretch, and the optimiser leaves them with one scan, one plain window and no join.
 """
 
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +24,7 @@ from pyspark.sql.types import TimestampType
 
 from curbflow.operators.picking import keep_first
 from curbflow.session import shuffle_partitions
-from curbflow.storage import cached
+from curbflow.storage import cached, checkpointed
 
 # A key with more rows than this session setting allows is cut into stretches.
 MAX_KEY_ROWS_SETTING = "spark.curbflow.maxRowsPerKey"
@@ -32,6 +37,8 @@ _HITS_PER_STRETCH = 10
 # Stretches are placed by hash, so each task needs several for the load to even out.
 _STRETCHES_PER_TASK = 8
 
+_CUT, _WHOLE = "stretch IS NOT NULL", "stretch IS NULL"
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -58,19 +65,17 @@ class Ordering:
         max_rows = int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
         most = _STRETCHES_PER_TASK * shuffle_partitions(spark)
         fraction = min(1.0, _HITS_PER_KEY / max_rows)
-        fingerprint = f"xxhash64({', '.join(keys)})"
         times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
         position = F.array(*(F.unix_micros(name) if name in times else F.col(name).cast("bigint") for name in order))
-        sample = rows.sample(fraction, seed=1).select(F.expr(fingerprint).alias("key"), position.alias("position"))
+        sample = rows.sample(fraction, seed=1).select(*keys, position.alias("position"))
         with cached(sample):
-            hits = _heavy_keys(sample, max_rows * fraction, most)
+            hits = _heavy_keys(sample, keys, max_rows * fraction, most)
             if not hits:
                 return cls(keys, order)
-            heavy = ", ".join(f"{key}L" for key in hits)
-            cuts = _quantiles(sample.where(f"key IN ({heavy})"), sum(hits.values()), most)
-        is_cut = F.expr(f"{fingerprint} IN ({heavy})")
-        stretch = F.when(is_cut, _rank_among(cuts, position)).otherwise(0)
-        return cls(keys, order, stretch, is_cut, crowded=any(cut == after for cut, after in pairwise(cuts)))
+            is_cut = reduce(operator.and_, (F.col(key).isin(*values) for key, values in zip(keys, zip(*hits))))
+            cuts = _quantiles(sample.where(is_cut), sum(hits.values()), most)
+        crowded = any(cut == after for cut, after in pairwise(cuts))
+        return cls(keys, order, _rank_among(cuts, position), is_cut, crowded)
 
     @classmethod
     def by_stretch(cls, keys: Sequence[str], order: str, stretch: Column) -> Ordering:
@@ -88,20 +93,22 @@ class Ordering:
 
     def without_ties(self, rows: DataFrame, tiebreak: str) -> DataFrame:
         """Of the rows that share a key and a place in the order, keep the one least in `tiebreak`."""
+        rows = self._with_stretch(rows)
         if self.crowded:
             # No cut can separate tied rows, so those of heavy keys are thinned before the shuffle.
-            thinned = keep_first(rows.where(self.is_cut), [*self.keys, *self.order], [tiebreak])
-            rows = rows.where(~self.is_cut).unionByName(thinned)
+            thinned = keep_first(rows.where(_CUT), [*self.group, *self.order], [tiebreak])
+            rows = rows.where(_WHOLE).unionByName(thinned)
         place = F.struct(*self.order)
         tied = F.lag(place).over(Window.partitionBy(*self.group).orderBy(*self.order, tiebreak)).eqNullSafe(place)
-        return self._with_stretch(rows).withColumn("tied", tied).where("NOT tied").drop("tied")
+        return rows.withColumn("tied", tied).where("NOT tied").drop("tied")
 
     def with_neighbours(self, rows: DataFrame, value: str, tiebreak: str | None = None) -> DataFrame:
         """Add `previous` and `next`: the column `value`, which is never null, of the adjacent rows of the key.
 
         With a `tiebreak`, which is a whole number, the rows are taken `without_ties`.
         """
-        untied = self.without_ties(rows, tiebreak) if tiebreak else self._with_stretch(rows)
+        rows = self._with_stretch(rows)
+        untied = self.without_ties(rows, tiebreak) if tiebreak else rows
         window, across = self.window(), self._across_stretches()
         local = untied.withColumns({"previous": F.lag(value).over(window), "next": F.lead(value).over(window)})
         if self.stretch is None:
@@ -109,15 +116,16 @@ class Ordering:
         # The ends of a stretch are picked from the rows as they came, which takes no second shuffle of them.
         among_ties = F.col(tiebreak) if tiebreak else F.lit(0)
         ends = self._per_stretch(
-            self._with_stretch(rows),
+            rows,
             F.min_by(value, F.struct(*self.order, among_ties)).alias("head"),
             F.max_by(value, F.struct(*self.order, F.bitwise_not(among_ties))).alias("tail"),
         )
         beyond = ends.select(
             *self.group, F.lag("tail").over(across).alias("before"), F.lead("head").over(across).alias("after")
         )
-        return (
-            local.join(beyond, self.group, "left")
+        return local.where(_WHOLE).unionByName(
+            local.where(_CUT)
+            .join(beyond, self.group)
             .withColumns({"previous": F.coalesce("previous", "before"), "next": F.coalesce("next", "after")})
             .drop("before", "after")
         )
@@ -147,27 +155,31 @@ class Ordering:
         earlier = self._across_stretches().rowsBetween(Window.unboundedPreceding, -1)
         totals = self._per_stretch(rows, aggregate(value).alias("total"))
         carried = totals.select(*self.group, aggregate("total").over(earlier).alias("carried"))
-        joined = local.join(carried, self.group, "left")
-        return joined.withColumn(name, combine(F.col(name), F.col("carried"))).drop("carried")
+        joined = local.where(_CUT).join(carried, self.group).withColumn(name, combine(F.col(name), F.col("carried")))
+        return local.where(_WHOLE).unionByName(joined.drop("carried"))
 
     def _with_stretch(self, rows: DataFrame) -> DataFrame:
-        return rows if self.stretch is None or "stretch" in rows.columns else rows.withColumn("stretch", self.stretch)
+        if self.stretch is None or "stretch" in rows.columns:
+            return rows
+        # A stretch that cannot be null lets the optimiser tell which half of the union a filter on it selects.
+        cut = checkpointed(rows.where(self.is_cut).withColumn("stretch", F.coalesce(self.stretch.cast("long"), F.lit(0))))
+        return rows.where(~self.is_cut).unionByName(cut, allowMissingColumns=True)
 
     def _per_stretch(self, rows: DataFrame, *summaries: Column) -> DataFrame:
-        return rows.where(self.is_cut).groupBy(*self.group).agg(*summaries)
+        return rows.where(_CUT).groupBy(*self.group).agg(*summaries)
 
     def _across_stretches(self) -> WindowSpec:
         """The window over the summaries. It sees one row per stretch, so it is small even if there are no keys."""
         return Window.partitionBy(*self.keys).orderBy("stretch")
 
 
-def _heavy_keys(sample: DataFrame, allowed_hits: float, most: int) -> dict[int, int]:
+def _heavy_keys(sample: DataFrame, keys: Sequence[str], allowed_hits: float, most: int) -> dict[tuple, int]:
     """The keys with over `allowed_hits` rows in the sample, and how many they have.
 
     Only the `most` heaviest are listed: any other holds less than a `most`-th of the rows, which is
     a fraction of one task's share, and goes through the window uncut.
     """
-    heavy = sample.groupBy("key").count().where(F.col("count") > allowed_hits)
+    heavy = sample.groupBy(F.struct(*keys).alias("key")).count().where(F.col("count") > allowed_hits)
     return dict(heavy.orderBy(F.desc("count"), "key").limit(most).collect())
 
 

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.operators import sessions
+from curbflow.operators import ordering, sessions
 from curbflow.operators.ordering import MAX_KEY_ROWS_SETTING
 from curbflow.operators.tracks import Tracks
 from curbflow.plans.catalog import PLANS
-from curbflow.session import session_settings
+from curbflow.session import STATE_PARTITIONS_SETTING, session_settings
 
 ROWS = 60_000
 
@@ -48,6 +48,30 @@ def test_plan_scans_once_shuffles_little_and_stays_in_the_jvm(explained, name, s
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("name", "shuffles"), {"cell_visits": 12, "ride_stops": 12, "ride_distances": 6}.items())
+def test_a_cut_key_costs_one_filtered_scan_besides_the_sample(spark, small_dir, monkeypatch, name, shuffles):
+    stored = []
+    for step in ("cached", "checkpointed"):
+        keep = getattr(ordering, step)
+        monkeypatch.setattr(ordering, step, lambda rows, keep=keep: stored.append(rows) or keep(rows))
+    with session_settings(spark, {MAX_KEY_ROWS_SETTING: 150, "spark.sql.maxMetadataStringLength": 10_000}):
+        result = PLANS[name](spark, small_dir)
+        sample, heavy, rest = (rows._jdf.queryExecution().executedPlan().toString() for rows in (*stored, result))
+    assert [plan.count("FileScan") for plan in (sample, heavy, rest)] == [1, 1, 1]
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(ride_id", heavy)
+    assert rest.count("Exchange") <= shuffles
+    light = rest[rest.index("Union") : rest.index("FileScan")]
+    assert (light.count("Exchange"), light.count("Join")) == (1, 0)
+
+
+def test_state_partitions_follow_the_cluster_or_the_setting_and_not_the_table(spark, small_dir, tmp_path):
+    PLANS["feed_health_stream"](spark, small_dir, f"{tmp_path}/usual")
+    with session_settings(spark, {STATE_PARTITIONS_SETTING: 6}):
+        PLANS["feed_health_stream"](spark, small_dir, f"{tmp_path}/set")
+    found = [len(list(tmp_path.glob(f"{name}/checkpoint/state/0/[0-9]*"))) for name in ("usual", "set")]
+    assert found == [spark.sparkContext.defaultParallelism, 6]
+
+
 def test_columns_and_filters_reach_the_scan(explained):
     plan = explained("heatmap_smoothed")
     assert "ReadSchema: struct<latitude:double,longitude:double,arrival_ts:timestamp>" in plan
