@@ -1,7 +1,6 @@
 """The NumPy steps that tasks run on one map tile, or on a batch of track pieces.
 
-These are the only places where Python touches rows. Each repeats a step until it settles, which as
-DataFrame operations would cost a shuffle per repetition.
+Each repeats a step until it settles, which as DataFrame operations would cost a shuffle per repetition.
 """
 
 from __future__ import annotations
@@ -57,9 +56,20 @@ def simplify(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa
         last_start = _piece_starts(fixes)[-1]
         finished, waiting = fixes.slice(0, last_start), fixes.slice(last_start)
         if finished.num_rows:
-            yield finished.filter(_needed(finished, tolerance))
+            yield _thinned(finished, tolerance)
     if waiting is not None:
-        yield waiting.filter(_needed(waiting, tolerance))
+        yield _thinned(waiting, tolerance)
+
+
+def _thinned(fixes: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    """The needed fixes, those inside a piece as its `corner`s. A track `in_pieces` also keeps all outside them."""
+    needed, starts = _needed(fixes, tolerance), _piece_starts(fixes)
+    corner = needed.copy()
+    corner[starts] = corner[starts - 1] = False
+    passed, sizes = np.cumsum(corner), np.diff(starts, append=len(corner))
+    outside = (passed == np.repeat(passed[starts], sizes)) | (passed == np.repeat(passed[starts + sizes - 1], sizes))
+    marked = fixes.drop_columns("corner").append_column("corner", pa.array(corner))
+    return marked.filter(needed | outside & np.asarray(fixes["in_pieces"]))
 
 
 def _needed(fixes: pa.RecordBatch, tolerance: float) -> np.ndarray:

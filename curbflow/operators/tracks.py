@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions import grid
@@ -19,6 +20,7 @@ from curbflow.functions.grid import CELL_SIZE
 from curbflow.operators import kernels
 from curbflow.operators.ordering import Ordering
 from curbflow.operators.rides import ride_events
+from curbflow.storage import checkpointed
 
 # In metres a second. Anything faster is taken for a position error.
 TOP_SPEED = 60
@@ -34,6 +36,12 @@ SIMPLIFY_TOLERANCE_DEGREES = 0.0002
 # Simplifying n fixes can take n passes over them, so a track is taken in pieces of at most this many.
 PIECE_FIXES = 4_096
 
+# Segments that span pieces are split at their farthest fix this often, and then halved, which bounds the rounds.
+_FARTHEST_ROUNDS = 16
+
+_FIX_COLUMNS = ["report_id", "ride_id", "event_ts", "latitude", "longitude"]
+_INSIDE = "(a.event_ts < fix.event_ts AND fix.event_ts < b.event_ts)"
+
 
 @dataclass(frozen=True)
 class Tracks:
@@ -47,7 +55,7 @@ class Tracks:
         """The tracks in stored reports. Their fixes keep the further columns named in `carrying`."""
         placed = ride_events(reports).where(grid.on_map())
         ordering = Ordering.balanced(placed, ["ride_id"], ["event_ts"])
-        return cls(placed.select("report_id", "ride_id", "event_ts", "latitude", "longitude", *carrying), ordering)
+        return cls(placed.select(*_FIX_COLUMNS, *carrying), ordering)
 
     def fixes(self) -> DataFrame:
         """The first received position of each ride and instant."""
@@ -195,14 +203,48 @@ def simplified_routes(
 ) -> DataFrame:
     """The few fixes that draw each track to within `tolerance` degrees (Douglas and Peucker, 1973).
 
-    Very long tracks are simplified piece by piece, which keeps at most two more fixes per piece.
+    A very long track is simplified piece by piece. A piece's ends are no corners of the track, so the fixes from the
+    last corner of one piece to the first of a later one are then simplified together, however many pieces they span.
     """
-    columns = ["report_id", "ride_id", "event_ts", "latitude", "longitude"]
-    starts_piece = (F.row_number().over(tracks.ordering.window()) - 1) % piece_fixes == 0
+    window = tracks.ordering.window()
+    is_long = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > piece_fixes
     pieces = (
         tracks.fixes()
-        .withColumn("starts_piece", starts_piece)
+        .withColumn("starts_piece", (F.row_number().over(window) - 1) % piece_fixes == 0)
+        .withColumn("in_pieces", is_long if tracks.ordering.is_cut is None else is_long | tracks.ordering.is_cut)
         .sortWithinPartitions(*tracks.ordering.group, "event_ts")
-        .select(*columns, "starts_piece")
+        .select(*_FIX_COLUMNS, "starts_piece", "in_pieces", F.lit(True).alias("corner"))
     )
-    return pieces.mapInArrow(lambda batches: kernels.simplify(batches, tolerance), pieces.schema).select(columns)
+    thinned = checkpointed(pieces.mapInArrow(lambda batches: kernels.simplify(batches, tolerance), pieces.schema))
+    whole, pieced = thinned.where("NOT in_pieces").select(_FIX_COLUMNS), thinned.where("in_pieces")
+    return whole if pieced.isEmpty() else whole.unionByName(_across_pieces(pieced, tracks.ordering, tolerance))
+
+
+def _across_pieces(fixes: DataFrame, ordering: Ordering, tolerance: float) -> DataFrame:
+    """Each ride's ends and corners, and those fixes between them that are needed. No task holds a whole segment."""
+    fixes = fixes.selectExpr("ride_id", "event_ts", "struct(event_ts, report_id, latitude, longitude) AS fix", "corner")
+    fixes = ordering.with_max_before(fixes.withColumn("corner", F.expr("if(corner, fix, NULL)")), "corner", "before")
+    fixes = checkpointed(fixes.selectExpr("struct(ride_id, before) AS segment", "fix"))
+    ends = fixes.groupBy("segment").agg(F.expr("coalesce(segment.before, min(fix)) AS a"), F.expr("max(fix) AS b"))
+    fixes = checkpointed(fixes.join(ends, "segment").select("segment.ride_id", "a", "b", "fix"))
+    kept = [fixes.where(f"NOT {_INSIDE}").select("ride_id", "fix")]
+    while not (inside := fixes.where(_INSIDE)).isEmpty():
+        off_middle = "abs(2 * unix_micros(fix.event_ts) - unix_micros(a.event_ts) - unix_micros(b.event_ts))"
+        preference = "-distance" if len(kept) <= _FARTHEST_ROUNDS else off_middle
+        splits = checkpointed(
+            inside.withColumn("distance", _distance_to_segment())
+            .groupBy("ride_id", "a")
+            .agg(F.expr("max(distance) AS distance"), F.expr(f"min(struct({preference}, fix)).fix AS split"))
+            .where(F.col("distance") > tolerance)
+        )
+        kept.append(splits.selectExpr("ride_id", "split AS fix"))
+        halves = "if(fix > split, split, a) AS a", "if(fix > split, b, split) AS b"
+        fixes = checkpointed(inside.join(splits, ["ride_id", "a"]).selectExpr("ride_id", *halves, "fix"))
+    return reduce(DataFrame.union, kept).select("ride_id", "fix.*")
+
+
+def _distance_to_segment() -> Column:
+    """The planar distance in degrees of `fix` from the segment between `a` and `b`."""
+    x, y, dx, dy = (F.expr(f"{end}.{axis} - a.{axis}") for end in ("fix", "b") for axis in ("longitude", "latitude"))
+    along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    return F.hypot(x - along * dx, y - along * dy)

@@ -10,6 +10,7 @@ import pytest
 
 from curbflow.functions import grid
 from curbflow.operators import network, regions, tracks
+from curbflow.operators.ordering import MAX_KEY_ROWS_SETTING
 from curbflow.operators.tracks import Tracks
 from curbflow.plans import tracks as plans
 from curbflow.plans import tracks_sql
@@ -138,3 +139,17 @@ def test_a_route_keeps_its_turning_point_and_drops_its_standstill(spark):
     way = [0, 1, 2, 3, 3, 3, 2, 1, 0]
     reports = frame(spark, [report(report_id=n, event=n, latitude=40 + north / 100) for n, north in enumerate(way)])
     assert tuples_of(tracks.simplified_routes(Tracks.of(reports)), "report_id") == [(0,), (3,), (8,)]
+
+
+@pytest.mark.parametrize("max_rows_per_key", [100_000, 1_000])
+def test_pieces_add_no_fixes_to_a_long_plain_track(spark, max_rows_per_key):
+    reports = spark.range(40_000).selectExpr(
+        "id AS report_id",
+        "if(id < 20000, 'parked', 'one turn') AS ride_id",
+        "timestamp_seconds(id) AS event_ts",
+        "40 + greatest(least(id, 31000), 20000) / 1e5 AS latitude",
+        "-74 + greatest(id, 31000) / 1e5 AS longitude",
+    )
+    with session_settings(spark, {MAX_KEY_ROWS_SETTING: max_rows_per_key}):
+        kept = tuples_of(tracks.simplified_routes(Tracks.of(reports)), "report_id")
+    assert kept == [(0,), (19_999,), (20_000,), (31_000,), (39_999,)]
