@@ -16,19 +16,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions import grid
 from curbflow.functions.geo import EARTH_RADIUS_METRES, no_signal_sql
+from curbflow.operators.rides import ride_events
 from curbflow.operators.tracks import TOP_SPEED, Tracks
 from curbflow.storage import checkpointed
 
 # Position, direction, bend and S-bend.
 TERMS = 4
 
-# Also bounds the table of corridors, which is collected and sent to every task.
-MAX_GROUPS = 256
+GROUPS = 50
 
 # Grouping stops once no corridor moves further than this.
 _SETTLED_METRES = 25.0
 
+_NO_SHAPE = """CASE WHEN path_metres IS NULL THEN 'no_signal' WHEN impossible >= 0.5 THEN 'impossible_legs'
+                    WHEN path_metres < 1 THEN 'never_moved' END"""
+
 _AXES = {
     "x": "cos(radians({0}.latitude)) * cos(radians({0}.longitude))",
     "y": "cos(radians({0}.latitude)) * sin(radians({0}.longitude))",
@@ -43,8 +47,10 @@ _BASIS = [
 
 
 def route_shapes(reports: DataFrame) -> DataFrame:
-    """The `path_metres` and `shape` of each ride that moved and whose legs are mostly possible."""
-    tracks = Tracks.of(reports.where(f"NOT {no_signal_sql('latitude', 'longitude')}"))
+    """The `path_metres` and `shape` of each ride with a fix, or the `reason` why it has no shape."""
+    no_signal = F.expr(no_signal_sql("latitude", "longitude"))
+    unplaced = ride_events(reports).where(grid.on_map() & no_signal).select("ride_id").distinct()
+    tracks = Tracks.of(reports.where(~no_signal))
     legs = tracks.legs().withColumn("driven", F.expr(f"if(metres / seconds <= {TOP_SPEED}, metres, 0)"))
     middles = {
         axis: F.expr(f"{EARTH_RADIUS_METRES / 2}D * ({unit.format('previous')} + {unit.format('fix')})")
@@ -69,17 +75,20 @@ def route_shapes(reports: DataFrame) -> DataFrame:
         .withColumns(middles)
         .groupBy("ride_id")
         .agg(F.max("reached").alias("path_metres"), F.expr("avg(double(driven < metres)) AS impossible"), *moments)
-        .where("path_metres >= 1 AND impossible < 0.5")
-        .selectExpr("ride_id", "path_metres", f"array({', '.join(coefficients)}) AS shape")
+        .join(unplaced, "ride_id", "full")
+        .withColumn("reason", F.expr(_NO_SHAPE))
+        .selectExpr("ride_id", "path_metres", f"if(reason IS NULL, array({', '.join(coefficients)}), NULL) shape", "reason")
     )
 
 
-def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) -> DataFrame:
+def route_groups(shapes: DataFrame, groups: int = GROUPS, seed: int = 1) -> DataFrame:
     """Each ride's group, numbered from the largest, with the group's corridor and the ride's distance from it.
 
-    The corridor is given by its start, middle and end. By default n rides form about sqrt(n / 2) groups.
+    The corridor is given by its start, middle and end. There are `groups` groups, unless there are fewer different
+    shapes; their corridors are collected and sent to every task. A ride without a shape keeps just its `reason`.
     """
-    rides = checkpointed(shapes.withColumn("features", array_to_vector(F.col("shape"))))
+    shapes = checkpointed(shapes)
+    rides = shapes.where("reason IS NULL").withColumn("features", array_to_vector(F.col("shape")))
     members, centres = _clustered(rides, groups, seed)
     largest_first = members.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").collect()
     corridors = {
@@ -99,16 +108,16 @@ def route_groups(shapes: DataFrame, groups: int | None = None, seed: int = 1) ->
         *_corridor_point("from", 0.0),
         *_corridor_point("via", 0.5),
         *_corridor_point("to", 1.0),
-    )
+    ).unionByName(shapes.where("reason IS NOT NULL").drop("shape"), allowMissingColumns=True)
 
 
-def _clustered(rides: DataFrame, groups: int | None, seed: int) -> tuple[DataFrame, list[list[float]]]:
+def _clustered(rides: DataFrame, groups: int, seed: int) -> tuple[DataFrame, list[list[float]]]:
     """The rides with their `cluster`, and the clusters' centres. Spark's k-means needs two different shapes."""
     count, least, greatest = rides.selectExpr("count(*)", "min(shape)", "max(shape)").first()
-    if least == greatest:
-        return rides.withColumn("cluster", F.lit(0)), [least] if count else []
-    wanted = min(MAX_GROUPS, max(2, groups or math.isqrt(count // 2)))
-    model = KMeans(k=wanted, seed=seed, tol=_SETTLED_METRES, predictionCol="cluster").fit(rides)
+    if least == greatest or groups == 1:
+        mean = rides.select(F.array(*(F.avg(F.col("shape")[index]) for index in range(len(_AXES) * TERMS)))).first()
+        return rides.withColumn("cluster", F.lit(0)), list(mean) if count else []
+    model = KMeans(k=groups, seed=seed, tol=_SETTLED_METRES, predictionCol="cluster").fit(rides)
     return model.transform(rides), [centre.tolist() for centre in model.clusterCenters()]
 
 

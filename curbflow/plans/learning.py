@@ -49,6 +49,6 @@ def unusual_ride_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_rides(anomalies.ride_measures(read_reports(spark, data_dir)))
 
 
-def common_route_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_route_groups(spark: SparkSession, data_dir: str, groups: int = corridors.GROUPS) -> DataFrame:
     """Rides grouped by the shape of their whole track, with the corridor that each group drives."""
-    return corridors.route_groups(corridors.route_shapes(read_reports(spark, data_dir)))
+    return corridors.route_groups(corridors.route_shapes(read_reports(spark, data_dir)), groups)

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from curbflow.models import anomalies, corridors, forecast, nowcast, quotes, stands
-from curbflow.plans import learning, learning_sql
+from curbflow.plans import learning, learning_sql, tracks_sql
 from curbflow.plans.catalog import PLANS
 from curbflow.sources.tables import read_reports
 from tests.support import assert_equals_sql, frame, report, rows_of, sql_rows, tuples_of, write_tables
@@ -218,7 +218,15 @@ def test_rides_are_grouped_by_their_whole_way_and_direction(spark):
         for number in range(rides)
         for row in drive(chance, f"{name}/{number}", corners, chance.randint(15, 40), pace=chance.uniform(1, 3))
     ]
-    grouped = rows_of(corridors.route_groups(corridors.route_shapes(frame(spark, [*reports, report("parked")]))))
+    reports += [report("parked"), report("lost", latitude=0.0, longitude=0.0)]
+    reports += [report("jumping", event=second, latitude=40.0 + second % 2) for second in range(4)]
+    result = corridors.route_groups(corridors.route_shapes(frame(spark, reports)), groups=3)
+    assert tuples_of(result.where("group_no IS NULL"), "ride_id", "reason") == [
+        ("jumping", "impossible_legs"),
+        ("lost", "no_signal"),
+        ("parked", "never_moved"),
+    ]
+    grouped = rows_of(result.where("reason IS NULL"))
     assert Counter((row["ride_id"].split("/")[0], row["group_no"], row["group_rides"]) for row in grouped) == {
         ("north first", 1, 12): 12,
         ("east first", 2, 9): 9,
@@ -232,6 +240,14 @@ def test_rides_are_grouped_by_their_whole_way_and_direction(spark):
     assert max(row["metres_off_corridor"] for row in grouped) < 100
 
 
+@pytest.mark.parametrize("groups", [1, 300])
+def test_the_number_of_route_groups_is_obeyed(spark, medium_dir, groups):
+    grouped = rows_of(learning.common_route_groups(spark, medium_dir, groups))
+    assert {row["group_no"] for row in grouped} - {None} == set(range(1, groups + 1))
+    rides = {fix["ride_id"] for fix in sql_rows(tracks_sql.FIXES, medium_dir)}
+    assert sorted(row["ride_id"] for row in grouped) == sorted(rides)
+
+
 def test_a_shape_does_not_depend_on_where_a_track_is_cut(spark, request):
     reports = frame(spark, drive(random.Random(6), "long", [(0, 0), (2, 0), (2, 2)], steps=100))
     whole = corridors.route_shapes(reports).first().shape
