@@ -1,6 +1,6 @@
-"""Audits of offsets, clocks and stops, on cases worked out by hand."""
+"""Audits of the feed, the meters and their tracks, on cases worked out by hand."""
 
-from curbflow.operators import delivery, tracks
+from curbflow.operators import delivery, profiling, regions, rides, tracks
 from curbflow.operators.tracks import Tracks
 from curbflow.schemas import TOPIC_RECORD
 from tests.support import at, frame, record, report, tuples_of
@@ -37,3 +37,57 @@ def test_a_stop_ends_with_a_move_or_a_silence(spark, cutting_keys):
         (at(250), 40.77, 45),
         (at(341), 40.77, 30),
     ]
+
+
+def test_an_allowance_decides_how_many_windows_a_late_report_misses(spark):
+    # Behind a frontier of 200 s, the report at 135 s has windows that end at 140 to 190 s, and that at 5 s at 10 to 60 s.
+    late = [report(event=135, arrival=1, meter_increment=2.0), report(event=5, arrival=1, meter_increment=4.0)]
+    reports = frame(spark, [report(event=200, arrival=0), report(event=0, arrival=0.9), *late])
+    assert tuples_of(delivery.lateness_curve(reports, (10, 60, 61, 140, 191))) == [
+        (10, 2, 0, 2, 6.0),
+        (60, 2, 1, 1, 4.0),
+        (61, 3, 0, 1, 4.0),
+        (140, 3, 0, 1, 4.0),
+        (191, 4, 0, 0, 0.0),
+    ]
+
+
+def test_increments_are_reconciled_with_the_last_reading_without_resends(spark):
+    readings = {"cent off": 2.01, "lost one": 3.0, "restarted": 0.5, "silent": None}
+    reports = [report(ride_id) for ride_id in readings] + [report("cent off", arrival=9, meter_increment=7.0)]
+    reports += [report(ride_id, 5, point_idx=1, meter_reading=reading) for ride_id, reading in readings.items()]
+    assert tuples_of(rides.meter_reconciliation(frame(spark, reports))) == [
+        ("cent off", 2.0, 7.0, 2.01, 0.01, "balanced"),
+        ("lost one", 2.0, 0.0, 3.0, 1.0, "undercounted"),
+        ("restarted", 2.0, 0.0, 0.5, -1.5, "overcounted"),
+        ("silent", 2.0, 0.0, None, None, "no_reading"),
+    ]
+
+
+def test_only_a_lone_stray_position_is_a_jump(spark):
+    ways = {"there and back": [40, 41, 40], "moved for good": [40, 41, 41], "two strays": [40, 41, 42, 40]}
+    reports = [report(name, 10 * n, latitude=float(north)) for name, way in ways.items() for n, north in enumerate(way)]
+    jumps = tracks.position_jumps(Tracks.of(frame(spark, reports)))
+    assert tuples_of(jumps, "ride_id", "event_ts", "round(metres_in)", "round(metres_out)") == [
+        ("there and back", at(10), 111_195, 111_195)
+    ]
+
+
+def test_dense_pickups_form_a_cluster_with_a_border(spark):
+    # In units of which five make neighbours: the point at 5 has five, that at 10 two, and that at 16 only itself.
+    units = [0, 0, 0, 5, 10, 16]
+    points = [report(str(n), report_id=n, latitude=40 + unit / 1e4) for n, unit in enumerate(units)]
+    assert tuples_of(regions.density_clusters(frame(spark, points)), "report_id", "role", "cluster_id") == [
+        *((n, "core", 0) for n in range(4)),
+        (4, "border", 0),
+        (5, "noise", None),
+    ]
+
+
+def test_values_too_large_for_the_jobs_are_counted(spark):
+    reports = [report(), report(latitude=-9e9, meter_increment=9e18), report(meter_increment=1e19)]
+    assert tuples_of(profiling.value_ranges(frame(spark, reports))) == [
+        ("latitude", 3, 1, 9e9),
+        ("longitude", 3, 0, 73.9871),
+        ("meter_increment", 3, 1, 1e19),
+    ]
