@@ -78,11 +78,11 @@ def mix(sized: DataFrame, targets: Mapping[Source, float], *, block_tokens: int
         .where(F.col("size") > 0)
         .join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+        .withColumn("reading", _reading(seed))
         .drop("name", "epochs")
     )
     with workspace(spark) as store:
-        order = ["source_block", "epoch", "draw", "doc_id", "size"]
+        order = ["source_block", "reading", "size"]
         pieces = _pieces(with_total_before(readings, order, "size", "before", store), block_tokens)
         return stored(_schedule(spark, first_blocks, store).join(pieces, "block").drop("block"))
 
@@ -92,16 +92,32 @@ def tokens_taken(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("doc_id").agg(F.sum("n_tokens").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The mix in whole documents: each row of `docs` once for every epoch that takes at least half of it.
+def mixed_documents(docs: DataFrame, pieces: DataFrame, *, seed: int = 0) -> DataFrame:
+    """The mix in whole documents: each row once for every epoch that takes at least half of it.
 
-    Only the last document of a source can be taken in part. Rows that share an id, or lack one, share their epochs.
+    `docs` are those that have tokens, and `seed` is that of the mix. A source is read in the order of its draws, so
+    its last reading tells which others came before it, and no document is shuffled. Only that last one can be taken
+    in part. Rows of a source that share an id, or lack one, share their epochs.
     """
-    readings = pieces.groupBy("doc_id", "epoch").agg((2 * F.sum("n_tokens") >= F.max("size")).alias("taken"))
-    copies = readings.where("taken").groupBy("doc_id").agg(F.count("*").cast("int").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-    return joined.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    ends = (
+        pieces.groupBy("source", "epoch", "doc_id")
+        .agg((2 * F.sum("n_tokens") >= F.max("size")).alias("taken"))
+        .where("taken")
+        .groupBy(F.col("source").alias("name"))
+        .agg(F.max(_reading(seed)).alias("last"))
+    )
+    return (
+        docs.select("doc_id", "source", F.struct("*").alias("columns"))
+        .join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+        .where(_reading(seed) <= F.col("last"))
+        .select("columns.*")
+    )
+
+
+def _reading(seed: int) -> Column:
+    """Sorts a source's documents epoch by epoch, in a new random order each time."""
+    return F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id").alias("draw"), "doc_id")
 
 
 def _size() -> Column:

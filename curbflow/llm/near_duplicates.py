@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.components import LINKS_PER_TASK, components, followed
 from curbflow.llm.hamming import SignatureLayout, shared_keys
-from curbflow.llm.words import NON_BLANK, Words, mixed, per_text, row_key
+from curbflow.llm.words import NON_BLANK, Words, mixed, per_text
 from curbflow.llm.workspace import Store, stored, workspace
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.list_(pa.int64()))])
@@ -77,13 +77,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, even if rows repeat, with all its columns."""
     firsts = _grouped_rows(docs, similarity).where(F.col("row") == F.col("first_row")).select("row")
-    keyed = docs.select(row_key().alias("row"), F.struct("*").alias("columns"))
-    return keyed.join(firsts, "row", "left_semi").dropDuplicates(["row"]).select("columns.*")
+    keyed = docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
+    return keyed.join(firsts.distinct(), "row").dropDuplicates(["row"]).select("columns.*")
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's `row` key and `n_shingles`, with the least key of its group as `first_row`."""
-    docs = docs.select(row_key().alias("row"), "text")
+    docs = docs.select(_row_key().alias("row"), "text")
     with workspace(docs.sparkSession) as store:
         sketch = per_text(F.col("text"), lambda texts: _sketches(texts, similarity), _SKETCH)
         sketches = store(docs.select("row", sketch.alias("sketch")).select("row", "sketch.*"))
@@ -117,6 +117,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return stored(grouped.select("row", "n_shingles", F.coalesce("first_row", "row").alias("first_row")))
 
 
+def _row_key() -> Column:
+    """A document's id with a hash of its text. It joins null ids and sorts them last, and tells apart reused ids."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def _member() -> Column:
     return F.struct("node", "n_shingles", "signature")
 
@@ -155,7 +160,7 @@ def _in_unsettled_buckets(entries: DataFrame, store: Store) -> DataFrame:
         entries.groupBy("key", "root")
         .count()
         .groupBy("key")
-        .agg(F.count("*").alias("groups"), F.sum("count").alias("bucket_size"), F.max_by("root", "count").alias("largest"))
+        .agg(*map(F.expr, ("count(*) AS groups", "sum(count) AS bucket_size", "max_by(root, count) AS largest")))
     )
     return store(entries.join(store(buckets.where("groups > 1").drop("groups")), "key"))
 
@@ -179,9 +184,8 @@ def _uncrowded(entries: DataFrame, texts: DataFrame, similarity: Similarity, sto
         .where("count > 1")
     )
     lots = sets.groupBy("lot").cogroup(recurring.selectExpr("lot AS lot", "shingle", "count").groupBy("lot"))
-    rarest = lots.applyInArrow(
-        lambda own, counts: _rarest_shingles(own, counts, similarity), "node long, root long, key long, most_common long"
-    )
+    schema = "node long, root long, key long, most_common long"
+    rarest = lots.applyInArrow(lambda own, counts: _rarest_shingles(own, counts, similarity), schema)
     return entries.where(~is_crowded).unionByName(_in_unsettled_buckets(store(rarest), store))
 
 

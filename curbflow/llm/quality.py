@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.urls import host_of, section_of
-from curbflow.llm.words import NON_BLANK, Words, per_text, row_key
+from curbflow.llm.words import NON_BLANK, Words, per_text
 from curbflow.llm.workspace import Store, stored, workspace
 
 MAX_TRAINING_ROWS = 50_000
@@ -54,12 +55,14 @@ def rate_quality(
     for some ids. The text model is fitted on at most `max_training_rows` of them, drawn by a hash of the id; labels
     play no other part. The site statistics cover every document. A score of at least `threshold` is kept.
 
-    A null or wordless text has no evidence and scores 0. Null is a site like any other, and texts are measured
-    whole. Null labels are ignored, and contradictory ones averaged. Without any labels every text scores 0.5. Each
-    row is returned, repeated or not, an empty table gives no rows, and further columns are ignored.
+    A null or wordless text has no evidence or prior, and scores 0. Null is a site like any other, and texts are
+    measured whole. Null labels are ignored, and contradictory ones averaged. Without any labels every text scores 0.5.
+    Each row is returned, repeated or not, an empty table gives no rows, and further columns are ignored.
     """
-    rated = _rated(docs, labels, levels, max_training_rows)
-    return rated.select("row.doc_id", "evidence", "prior", "score", (F.col("score") >= threshold).alias("keep"))
+    with workspace(docs.sparkSession) as store:
+        described = store(docs.select("doc_id", *_description(levels)))
+        rated = _fitted(described, labels, len(levels), max_training_rows, store).applied(described)
+        return stored(rated.select("doc_id", "evidence", "prior", "score", (F.col("score") >= threshold).alias("keep")))
 
 
 def without_low_quality(
@@ -70,47 +73,68 @@ def without_low_quality(
     threshold: float = 0.5,
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
-    """The rows that `rate_quality` keeps, with all their columns. Rows equal in id and text go if any is rejected."""
-    rejected = _rated(docs, labels, levels, max_training_rows).where(F.col("score") < threshold).select("row")
-    keyed = docs.select(row_key().alias("row"), F.struct("*").alias("columns"))
-    return keyed.join(stored(rejected), "row", "left_anti").select("columns.*")
+    """The rows that `rate_quality` keeps, with all their columns.
+
+    Texts are measured a second time, which costs less than shuffling them to meet their ratings.
+    """
+    with workspace(docs.sparkSession) as store:
+        described = store(docs.select("doc_id", *_description(levels)))
+        model = _fitted(described, labels, len(levels), max_training_rows, store)
+    rated = model.applied(docs.select(F.struct("*").alias("columns"), *_description(levels)))
+    return rated.where(F.col("score") >= threshold).select("columns.*")
+
+
+@dataclass(frozen=True)
+class _Model:
+    """A document's prior leaves its own `belief` out: it is its site's `pooled` mean less `own_share` times that."""
+
+    evidence: Column
+    belief: Column
+    sites: DataFrame
 
+    def applied(self, described: DataFrame) -> DataFrame:
+        prior = F.least(F.greatest(F.expr("pooled - own_share * belief"), F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
+        score = _sigmoid(F.col("evidence") + F.log(F.col("prior") / (1 - F.col("prior"))))
+        return (
+            described.withColumn("evidence", self.evidence)
+            .withColumn("belief", self.belief)
+            .join(self.sites, "site", "left")
+            .withColumn("prior", F.when(F.isnotnull("belief"), prior))
+            .withColumn("score", F.coalesce(score, F.lit(0.0)))
+        )
 
-def _rated(docs: DataFrame, labels: DataFrame, levels: Sequence[Column | str], max_training_rows: int) -> DataFrame:
+
+def _description(levels: Sequence[Column | str]) -> tuple[Column, Column]:
     site = F.array(*((F.col(level) if isinstance(level, str) else level).cast("string") for level in levels))
     features = per_text(F.col("text"), _text_features, pa.list_(pa.float32()))
-    with workspace(docs.sparkSession) as store:
-        described = store(
-            docs.select(row_key().alias("row"), site.cast("array<string>").alias("site"), features.alias("features"))
-        )
-        evidence, base_odds = _fitted_evidence(described, labels, max_training_rows)
-        rows = described.select("row", "site", F.when(F.col("features").isNotNull(), evidence).alias("evidence"))
-        rows = _with_prior(rows.withColumn("belief", _sigmoid(F.col("evidence") + base_odds)), len(levels), store)
-        score = _sigmoid(F.col("evidence") + F.log(F.col("prior") / (1 - F.col("prior"))))
-        return stored(rows.select("row", "evidence", "prior", F.coalesce(score, F.lit(0.0)).alias("score")))
+    return site.cast("array<string>").alias("site"), features.alias("features")
 
 
 def _sigmoid(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def _with_prior(rows: DataFrame, depth: int, store: Store) -> DataFrame:
-    """Add each row's `prior`: the posterior mean of `belief` at its `site`, leaving the row itself out."""
+def _fitted(described: DataFrame, labels: DataFrame, depth: int, max_training_rows: int, store: Store) -> _Model:
+    """Fit the text model, and then shrink each site's mean belief towards its parent's, from the corpus down."""
+    evidence, base_odds = _fitted_evidence(described, labels, max_training_rows)
+    evidence, belief = F.when(F.isnotnull("features"), evidence), _sigmoid(F.col("evidence") + base_odds)
+    beliefs = described.withColumn("evidence", evidence).select("site", belief.alias("total")).dropna()
     sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
-    beliefs = rows.where("belief IS NOT NULL").selectExpr("site", "1 n", "belief total", "belief * belief squares")
-    finest = store(beliefs.groupBy("site").agg(*sums))
+    finest = store(beliefs.selectExpr("*", "1 AS n", "total * total AS squares").groupBy("site").agg(*sums))
     n, total, _ = finest.agg(*sums).first()
-    rows = rows.withColumn("prior", F.lit(total / n if n else 0.5))
-    others = F.expr("coalesce(n, 0) - int(belief IS NOT NULL)")
-    others_total = F.expr("coalesce(total, 0) - coalesce(belief, 0)")
+    sites = finest.select("site", F.lit(total / n if n else 0.5).alias("pooled"), F.lit(0.0).alias("own_share"))
     for level in range(1, depth + 1):
-        group = F.slice("site", 1, level)
-        groups = store(finest.groupBy(group.alias("group")).agg(*sums))
+        group = F.slice("site", 1, level).alias("group")
+        groups = store(finest.groupBy(group).agg(*sums))
         weight = _document_weight(groups, level)
-        posterior = (F.col("prior") + weight * others_total) / (1 + weight * others)
-        rows = rows.withColumn("group", group).join(groups, "group", "left").withColumn("prior", posterior)
-        rows = rows.drop(*groups.columns)
-    return rows.withColumn("prior", F.least(F.greatest("prior", F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR)))
+        strength = 1 + weight * (F.col("n") - 1)
+        sites = sites.select("*", group).join(groups, "group")
+        sites = sites.select(
+            "site",
+            ((F.col("pooled") + weight * F.col("total")) / strength).alias("pooled"),
+            ((F.col("own_share") + weight) / strength).alias("own_share"),
+        )
+    return _Model(evidence, belief, stored(sites))
 
 
 def _document_weight(groups: DataFrame, level: int) -> float:
@@ -137,8 +161,8 @@ def _fitted_evidence(described: DataFrame, labels: DataFrame, max_rows: int) ->
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("good")).dropna()
     sample = (
         described.where(F.col("features").isNotNull())
-        .join(known.orderBy(F.xxhash64("doc_id")).limit(max_rows), F.col("row.doc_id") == F.col("doc_id"))
-        .orderBy("row")
+        .join(known.orderBy(F.xxhash64("doc_id")).limit(max_rows), "doc_id")
+        .orderBy("doc_id", "features")
         .limit(max_rows)
         .select("features", "good")
         .toArrow()

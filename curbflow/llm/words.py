@@ -111,8 +111,3 @@ def per_text(text: Column, kernel: Callable[[list[bytes]], Iterable], result: pa
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for null."""
     return per_text(text, lambda texts: Words(texts, NON_BLANK).counts, pa.int64())
-
-
-def row_key() -> Column:
-    """A document's id with a hash of its text. It joins null ids and sorts them last, and tells apart reused ids."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
