@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.llm import decontamination, mixing, near_duplicates, plans, quality, sharding
 from curbflow.llm.workspace import stored
@@ -33,9 +34,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat a document up to three times, or leave it out, so that each source comes to its target."""
+    """Repeat a document up to three times, or leave it out, so that each source comes to its target.
+
+    Null and wordless texts add nothing to any source, and go.
+    """
     sized = plans.document_sizes(docs)
-    return mixing.mixed_documents(docs, mixing.mix(sized, plans.source_targets(mixing.source_sizes(sized))))
+    pieces = mixing.mix(sized, plans.source_targets(mixing.source_sizes(sized)))
+    return mixing.mixed_documents(docs.where(F.col("text").rlike(r"\S")), pieces)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
