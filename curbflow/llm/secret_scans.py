@@ -115,7 +115,7 @@ def scan_secrets(
         .groupBy("blob")
         .agg(F.transform(F.sort_array(F.collect_set(F.struct("start", "order", "end"))), described).alias("findings"))
     )
-    reported = addresses.join(findings, "blob", "left")
+    reported = addresses.join(stored(findings), "blob", "left")
     return reported.select("keys.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
 
