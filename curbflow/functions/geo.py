@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000
 
+# The coordinates on the unit sphere of `{0}`, a struct with `latitude` and `longitude`, as SQL text.
+UNIT_AXES = {
+    "x": "cos(radians({0}.latitude)) * cos(radians({0}.longitude))",
+    "y": "cos(radians({0}.latitude)) * sin(radians({0}.longitude))",
+    "z": "sin(radians({0}.latitude))",
+}
+
 
 def metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """The great-circle distance of two positions as SQL text, which a saved model can carry."""

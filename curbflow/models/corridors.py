@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions import grid
-from curbflow.functions.geo import EARTH_RADIUS_METRES, no_signal_sql
+from curbflow.functions.geo import EARTH_RADIUS_METRES, UNIT_AXES, no_signal_sql
 from curbflow.operators.rides import ride_events
 from curbflow.operators.tracks import TOP_SPEED, Tracks
 from curbflow.storage import checkpointed
@@ -33,12 +33,6 @@ _SETTLED_METRES = 25.0
 _NO_SHAPE = """CASE WHEN path_metres IS NULL THEN 'no_signal' WHEN impossible >= 0.5 THEN 'impossible_legs'
                     WHEN path_metres < 1 THEN 'never_moved' END"""
 
-_AXES = {
-    "x": "cos(radians({0}.latitude)) * cos(radians({0}.longitude))",
-    "y": "cos(radians({0}.latitude)) * sin(radians({0}.longitude))",
-    "z": "sin(radians({0}.latitude))",
-}
-
 # Orthonormal polynomials on [0, 1].
 _BASIS = [
     Legendre.basis(degree, domain=[0, 1]).convert(kind=Polynomial) * math.sqrt(2 * degree + 1)
@@ -54,12 +48,12 @@ def route_shapes(reports: DataFrame) -> DataFrame:
     legs = tracks.legs().withColumn("driven", F.expr(f"if(metres / seconds <= {TOP_SPEED}, metres, 0)"))
     middles = {
         axis: F.expr(f"{EARTH_RADIUS_METRES / 2}D * ({unit.format('previous')} + {unit.format('fix')})")
-        for axis, unit in _AXES.items()
+        for axis, unit in UNIT_AXES.items()
     }
     # The integral of position times distance**(power - 1), with each leg placed at its middle.
     moments = [
         F.expr(f"sum({axis} * (pow(reached, {power}) - pow(reached - driven, {power}))) / {power} AS {axis}{power}")
-        for axis in _AXES
+        for axis in UNIT_AXES
         for power in range(1, TERMS + 1)
     ]
     coefficients = [
@@ -67,7 +61,7 @@ def route_shapes(reports: DataFrame) -> DataFrame:
             f"{factor!r}D * {axis}{power} / pow(path_metres, {power})"
             for power, factor in enumerate(term.coef.tolist(), start=1)
         )
-        for axis in _AXES
+        for axis in UNIT_AXES
         for term in _BASIS
     ]
     return (
@@ -77,7 +71,8 @@ def route_shapes(reports: DataFrame) -> DataFrame:
         .agg(F.max("reached").alias("path_metres"), F.expr("avg(double(driven < metres)) AS impossible"), *moments)
         .join(unplaced, "ride_id", "full")
         .withColumn("reason", F.expr(_NO_SHAPE))
-        .selectExpr("ride_id", "path_metres", f"if(reason IS NULL, array({', '.join(coefficients)}), NULL) shape", "reason")
+        .withColumn("shape", F.expr(f"if(reason IS NULL, array({', '.join(coefficients)}), NULL)"))
+        .select("ride_id", "path_metres", "shape", "reason")
     )
 
 
@@ -97,7 +92,7 @@ def route_groups(shapes: DataFrame, groups: int = GROUPS, seed: int = 1) -> Data
     }
     layout = "map<string, struct<group_no int, group_rides bigint, centre array<double>>>"
     corridor = F.from_json(F.lit(json.dumps(corridors)), layout)[F.col("cluster").cast("string")]
-    apart = " + ".join(f"pow(shape[{index}] - centre[{index}], 2)" for index in range(len(_AXES) * TERMS))
+    apart = " + ".join(f"pow(shape[{index}] - centre[{index}], 2)" for index in range(len(UNIT_AXES) * TERMS))
     placed = members.withColumn("corridor", corridor).select("*", "corridor.*")
     return placed.selectExpr(
         "ride_id",
@@ -115,7 +110,7 @@ def _clustered(rides: DataFrame, groups: int, seed: int) -> tuple[DataFrame, lis
     """The rides with their `cluster`, and the clusters' centres. Spark's k-means needs two different shapes."""
     count, least, greatest = rides.selectExpr("count(*)", "min(shape)", "max(shape)").first()
     if least == greatest or groups == 1:
-        mean = rides.select(F.array(*(F.avg(F.col("shape")[index]) for index in range(len(_AXES) * TERMS)))).first()
+        mean = rides.select(F.array(*(F.avg(F.col("shape")[index]) for index in range(len(UNIT_AXES) * TERMS)))).first()
         return rides.withColumn("cluster", F.lit(0)), list(mean) if count else []
     model = KMeans(k=groups, seed=seed, tol=_SETTLED_METRES, predictionCol="cluster").fit(rides)
     return model.transform(rides), [centre.tolist() for centre in model.clusterCenters()]
@@ -125,6 +120,6 @@ def _corridor_point(name: str, along: float) -> list[str]:
     """The latitude and longitude of the shape `centre` at a share of its length."""
     x, y, z = (
         " + ".join(f"centre[{axis * TERMS + degree}] * {float(term(along))!r}D" for degree, term in enumerate(_BASIS))
-        for axis in range(len(_AXES))
+        for axis in range(len(UNIT_AXES))
     )
     return [f"degrees(atan2({z}, hypot({x}, {y}))) AS {name}_lat", f"degrees(atan2({y}, {x})) AS {name}_lon"]

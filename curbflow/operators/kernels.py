@@ -1,4 +1,4 @@
-"""The NumPy steps that tasks run on one map tile, or on a batch of track pieces.
+"""The NumPy steps that tasks run on one map tile, or on a batch of points or track pieces.
 
 Each repeats a step until it settles, which as DataFrame operations would cost a shuffle per repetition.
 """
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors need not have the package installed.
@@ -48,6 +49,17 @@ def fastest_arrivals(links: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.table({"tile": tile, "cell": cells, "travel_ms": best}).filter(best < _UNREACHED)
 
 
+def earliest_linked_points(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each point's `start` from `id` to `id` as far as its batch allows, taking `settled` along."""
+    for points in batches:
+        found = pc.index_in(points["start"], points["id"]).fill_null(-1).to_numpy()
+        reached = np.where(found < 0, np.arange(len(found)), found)
+        while (reached[reached] != reached).any():
+            reached = reached[reached]
+        moved = {name: points[name].take(reached) for name in ("start", "settled")}
+        yield pa.record_batch([moved.get(name, points[name]) for name in points.column_names], schema=points.schema)
+
+
 def simplify(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Thin consecutive pieces of track. A batch's last piece may be unfinished and waits for the next batch."""
     waiting = None

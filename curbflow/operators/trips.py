@@ -33,6 +33,7 @@ def trips(reports: DataFrame) -> DataFrame:
         .where("dropoff.event_ts > pickup.event_ts")
         .selectExpr(
             "ride_id",
+            "pickup.report_id AS pickup_id",
             "pickup.event_ts AS pickup_ts",
             "pickup.latitude AS pickup_lat",
             "pickup.longitude AS pickup_lon",

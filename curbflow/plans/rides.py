@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import millis_between
-from curbflow.operators import delivery, rides, sketches, trips
+from curbflow.operators import delivery, pairing, rides, sketches, trips
 from curbflow.schemas import REPORT_IDENTITY, REPORT_VALUES
 from curbflow.sinks import Changelog, KeyedTable
 from curbflow.sources.tables import read_reports, replay_reports, streamed_reports
@@ -41,6 +41,11 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.origin_destination_flows(trips.trips(read_reports(spark, data_dir)))
 
 
+def ride_pooling_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trip, the closest other one that could have shared its taxi, to show how much demand could be pooled."""
+    return pairing.pooling_partners(trips.trips(read_reports(spark, data_dir)))
+
+
 def completed_trips_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair pickups with dropoffs as they stream in, and show the table of completed trips."""
     output = output or scratch_folder(spark)

@@ -1,6 +1,6 @@
 """The results of the ride plans in DuckDB's SQL."""
 
-from curbflow.plans.shared_sql import ON_MAP, PICKUP_FIRST, REPORTS, cell, down, money, statement
+from curbflow.plans.shared_sql import ON_MAP, PICKUP_FIRST, REPORTS, cell, down, metres, money, statement
 
 _EVENTS = "events AS (SELECT * FROM reports WHERE ride_id IS NOT NULL AND event_us IS NOT NULL)"
 
@@ -159,3 +159,20 @@ REPORTS_PER_RIDE_AND_SLOT = statement(
         FROM (SELECT make_timestamp({down("arrival_us", 600)}) AS slot_start, ride_id, count(*) AS reports
               FROM reports WHERE ride_id IS NOT NULL GROUP BY ALL)""",
 )
+
+_PICKUPS_APART, _DROPOFFS_APART = (
+    metres(f"a.{end}.latitude", f"a.{end}.longitude", f"b.{end}.latitude", f"b.{end}.longitude") for end in "pd"
+)
+
+RIDE_POOLING_PARTNERS = statement(
+    REPORTS,
+    TRIPS,
+    f"""partners AS (
+        SELECT a.ride_id, b.ride_id AS partner_id, round({_PICKUPS_APART})::BIGINT AS pickup_metres,
+               round({_DROPOFFS_APART})::BIGINT AS dropoff_metres
+        FROM trips a JOIN trips b ON a.ride_id != b.ride_id AND abs(a.p.event_us - b.p.event_us) <= 120000000
+        WHERE pickup_metres <= 300 AND dropoff_metres <= 300
+        QUALIFY row_number() OVER (
+            PARTITION BY a.ride_id ORDER BY pickup_metres + dropoff_metres, b.p.report_id) = 1)""",
+    "SELECT * FROM (SELECT ride_id FROM trips) LEFT JOIN partners USING (ride_id)",
+)

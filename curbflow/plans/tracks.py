@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.operators import network, regions, tracks, trips
+from curbflow.operators import network, pairing, regions, tracks, trips
 from curbflow.operators.tracks import Tracks
 from curbflow.sources.tables import read_reports
 
@@ -39,6 +39,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.position_jumps(Tracks.of(read_reports(spark, data_dir)))
 
 
+def shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point with the track of the single taxi that sent it, also where several meters share a ride id."""
+    return pairing.untangled_tracks(read_reports(spark, data_dir))
+
+
 def route_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track reduced to the few points needed to draw it."""
     return tracks.simplified_routes(Tracks.of(read_reports(spark, data_dir)))

@@ -170,3 +170,25 @@ PICKUP_DENSITY_CLUSTERS = statement(
                    WHEN min(label) IS NULL THEN 'noise' ELSE 'border' END AS role, min(label) AS cluster_id
        FROM points m LEFT JOIN components n ON (m.y - n.y) ** 2 + (m.x - n.x) ** 2 <= 25 GROUP BY ride_id, report_id""",
 )
+
+SHARED_ID_TRACKS = statement(
+    REPORTS,
+    f"""points AS MATERIALIZED (
+        SELECT *, {cell("latitude", 1)} AS y, {cell("longitude", 1)} AS x FROM placed
+        WHERE ride_id IS NOT NULL AND point_idx IS NOT NULL AND event_us IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY ride_id, point_idx, event_us, y, x ORDER BY report_id) = 1)""",
+    """steps AS (
+        SELECT a.report_id AS earlier, b.report_id AS later, b.point_idx::BIGINT - a.point_idx AS step,
+               (a.y - b.y) * (a.y - b.y) + (a.x - b.x) * (a.x - b.x) AS squared
+        FROM points a
+        JOIN points b ON a.ride_id = b.ride_id AND a.passenger_count IS NOT DISTINCT FROM b.passenger_count
+        WHERE step BETWEEN 1 AND 3 AND b.event_us - a.event_us BETWEEN 0 AND 45000000 AND squared <= 25000000)""",
+    """links AS MATERIALIZED (
+        SELECT * FROM steps
+        QUALIFY row_number() OVER (PARTITION BY earlier ORDER BY step, squared, later) = 1
+            AND row_number() OVER (PARTITION BY later ORDER BY step, squared, earlier) = 1)""",
+    """tracks(report_id, ride_id, track_id) AS (
+        SELECT report_id, ride_id, report_id FROM points ANTI JOIN links ON report_id = later
+        UNION ALL SELECT later, ride_id, track_id FROM tracks JOIN links ON report_id = earlier)""",
+    "SELECT *, count(*) OVER (PARTITION BY track_id) AS track_points FROM tracks",
+)

@@ -18,4 +18,4 @@ def start_completed_trips(
     An earlier pickup or a later dropoff replaces the row.
     """
     with lasting_state(reports.sparkSession):
-        return start(sink.writer(trips(reports).drop("completed_at")), checkpoint, trigger, "update")
+        return start(sink.writer(trips(reports).drop("pickup_id", "completed_at")), checkpoint, trigger, "update")
