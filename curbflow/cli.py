@@ -28,7 +28,6 @@ _BY_RIDE = partial(KeyedTable, keys=["ride_id"])
 _SETTING_HELP = {
     "timeout": "seconds of silence after which a session expires",
     "grace": "seconds by which records may come out of arrival order",
-    "buckets": "how many buckets of rides hold the open sessions; fixed by the first run",
     "cell_size": "the side of a map cell, in millionths of a degree",
     "window": "the length of a window, in seconds",
     "slide": "seconds from the start of one window to the next",

@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What a batch emits: every state that a session went through, each changed ride's last state, or all open sessions.
 HISTORY, CHANGES, OPEN = "history", "changes", "open"
 
-STATE = "buckets int, sessions binary"
+STATE = "sessions binary"
 
 # A task folds this many reports at a time.
 _FOLD_ROWS = 500_000
@@ -48,7 +48,6 @@ class SessionState:
     emits: str
     timeout_micros: int
     grace_micros: int
-    buckets: int
 
     @property
     def published(self) -> list[str]:
@@ -65,10 +64,7 @@ class SessionState:
 
     def advance(self, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Apply a batch's spans to a bucket's sessions, and expire those that have been silent for too long."""
-        buckets, stored = state.get if state.exists else (self.buckets, None)
-        if buckets != self.buckets:
-            raise ValueError(f"this checkpoint was made with {buckets} buckets")
-        sessions: dict[str, Span] = pickle.loads(stored) if stored else {}
+        sessions: dict[str, Span] = pickle.loads(state.get[0]) if state.exists else {}
         spans, latest = self._spans(() if state.hasTimedOut else frames)
         now = max(state.getCurrentWatermarkMs() * 1_000, latest - self.grace_micros)
 
@@ -81,7 +77,7 @@ class SessionState:
         if not sessions:
             state.remove()
         elif history:
-            state.update((buckets, pickle.dumps(sessions, protocol=5)))
+            state.update((pickle.dumps(sessions, protocol=5),))
         if self.emits == OPEN:
             history = [(ride_id, False, session) for ride_id, session in sessions.items()]
         elif sessions:
@@ -102,13 +98,11 @@ class SessionState:
         ordered = reports.append_column("ride", rides).sort_by(order)
         ride, second = ordered["ride"].to_numpy(), ordered["second"].to_numpy()
         starts = np.flatnonzero(np.diff(ride, prepend=-1) | np.diff(second, prepend=0))
-        reducers = {"first_arrival": np.minimum, "last_arrival": np.maximum, "start_ms": np.minimum, "end_ms": np.maximum}
-        reducers |= dict.fromkeys(self.summed, np.add)
-        columns = [
-            reducers[name].reduceat(ordered[name].to_numpy(), starts) if name in reducers else ordered[name].take(starts)
-            for name in reports.column_names
-        ]
-        return pa.table(columns, schema=reports.schema)
+        reducers = dict.fromkeys(("first_arrival", "start_ms"), np.minimum)
+        reducers |= dict.fromkeys(("last_arrival", "end_ms"), np.maximum) | dict.fromkeys(self.summed, np.add)
+        reduced = {name: reducer.reduceat(ordered[name].to_numpy(), starts) for name, reducer in reducers.items()}
+        firsts = ordered.take(starts)
+        return pa.table([reduced.get(name, firsts[name]) for name in reports.column_names], schema=reports.schema)
 
     def _spans(self, frames: Iterable[pd.DataFrame]) -> tuple[dict[tuple[str, int], Span], int]:
         """One span per ride and second from those of all tasks, and the latest arrival."""

@@ -1,15 +1,14 @@
 """Jobs that follow rides as live sessions, which expire after a silence on the arrival clock.
 
 Spark's session windows cannot report a session that is still open, so sessions are kept in its keyed state, in
-`buckets` of rides. A checkpoint keeps its number of buckets, which should be well above the number of cores.
-No report is ever dropped as late.
+buckets of rides. No report is ever dropped as late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -21,11 +20,14 @@ from curbflow.functions.money import exact
 from curbflow.operators import parsing
 from curbflow.operators.sessions import TIMEOUT_SECONDS
 from curbflow.schemas import RECORD_ADDRESS
+from curbflow.session import shuffle_partitions
 from curbflow.sinks import Sink
+from curbflow.storage import Files
 from curbflow.streaming.control import Trigger, start
 from curbflow.streaming.session_state import CHANGES, HISTORY, OPEN, STATE, SessionState
 
-BUCKETS = 1_024
+# More buckets mean less state to rewrite for a report, and more calls to Python for a full batch.
+BUCKETS_PER_PARTITION = 32
 
 # The columns that a session can carry, with what stands in for null there: pandas cannot tell null from NaN.
 _POSITION = {"latitude": 0.0, "longitude": 0.0}
@@ -39,11 +41,10 @@ def start_ride_sessions(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
-    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Follow every ride on the topic as a live session with its pickup point, start, duration and expiry."""
-    settings = {"timeout": timeout, "grace": grace, "buckets": buckets, "tiebreak": RECORD_ADDRESS, "trigger": trigger}
+    settings = {"timeout": timeout, "grace": grace, "tiebreak": RECORD_ADDRESS, "trigger": trigger}
     return start_session_changelog(parsing.lenient_reports(records), sink, checkpoint, **settings)
 
 
@@ -54,7 +55,6 @@ def start_session_changelog(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
-    buckets: int = BUCKETS,
     tiebreak: Sequence[str] = ("report_id",),
     trigger: Trigger = None,
 ) -> StreamingQuery:
@@ -65,7 +65,7 @@ def start_session_changelog(
     of a second, the next one emits that second again, complete.
     """
     changelog = (
-        _pickup_sessions(reports, tiebreak, HISTORY, timeout, grace, buckets)
+        _pickup_sessions(reports, tiebreak, HISTORY, timeout, grace, checkpoint)
         .withColumn("second", floor_time("last_arrival_ts", 1))
         .withColumn("emittedAt", F.when(F.col("expired"), add_seconds("second", timeout)).otherwise(F.col("second")))
         .selectExpr(
@@ -90,7 +90,6 @@ def start_pickup_map(
     cell_size: int = CELL_SIZE,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
-    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """After every micro-batch, publish how many rides are under way per cell in which they were picked up.
@@ -105,7 +104,7 @@ def start_pickup_map(
             .agg(F.expr("count(*) AS active_count"), F.expr("count_if(NOT unconfirmed) AS confirmed_count"))
         )
 
-    under_way = _pickup_sessions(parsing.lenient_reports(records), RECORD_ADDRESS, OPEN, timeout, grace, buckets)
+    under_way = _pickup_sessions(parsing.lenient_reports(records), RECORD_ADDRESS, OPEN, timeout, grace, checkpoint)
     return start(sink.batch_writer(under_way, counted), checkpoint, trigger)
 
 
@@ -116,13 +115,14 @@ def start_active_rides(
     *,
     timeout: int = TIMEOUT_SECONDS,
     grace: int = 0,
-    buckets: int = BUCKETS,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep a table keyed by `ride_id` of the rides active now, with their latest position and running fare."""
     newest_first = {"age": F.expr("-unix_micros(event_ts)"), "seniority": F.expr("~report_id")}
-    sums = {"report_count": F.lit(1).cast("long"), "total": F.zeroifnull(exact("meter_increment")).cast("decimal(38, 9)")}
-    changes = _sessions(reports, newest_first, _POSITION | _STATUS, sums, CHANGES, timeout, grace, buckets).selectExpr(
+    amount = F.zeroifnull(exact("meter_increment")).cast("decimal(38, 9)")
+    sums = {"report_count": F.lit(1).cast("long"), "total": amount}
+    sessions = _sessions(reports, newest_first, _POSITION | _STATUS, sums, CHANGES, timeout, grace, checkpoint)
+    changes = sessions.selectExpr(
         "ride_id",
         "opened_at",
         "last_arrival_ts",
@@ -152,7 +152,7 @@ def final_sessions(changelog: DataFrame) -> DataFrame:
 
 
 def _pickup_sessions(
-    reports: DataFrame, tiebreak: Sequence[str], emits: str, timeout: int, grace: int, buckets: int
+    reports: DataFrame, tiebreak: Sequence[str], emits: str, timeout: int, grace: int, checkpoint: str
 ) -> DataFrame:
     """Sessions placed at the first pickup of the latest second that had one, or else at their first report."""
     unconfirmed, second = F.expr("NOT ride_status <=> 'pickup'"), F.unix_seconds("arrival_ts")
@@ -163,7 +163,7 @@ def _pickup_sessions(
         "point": F.coalesce("point_idx", F.lit(1 << 32)),
         **{name: F.col(name) for name in tiebreak},
     }
-    return _sessions(reports, ranking, _POSITION, {}, emits, timeout, grace, buckets)
+    return _sessions(reports, ranking, _POSITION, {}, emits, timeout, grace, checkpoint)
 
 
 def _sessions(
@@ -174,29 +174,31 @@ def _sessions(
     emits: str,
     timeout: int,
     grace: int,
-    buckets: int,
+    checkpoint: str,
 ) -> DataFrame:
     """The sessions of a stream, with the `carried` columns of the report that is first by `ranking`, and `sums`."""
     nulls = sum(F.isnull(name).cast("int") * (1 << bit) for bit, name in enumerate(carried))
-    remembered = {**ranking, "nulls": nulls, **{name: F.coalesce(name, F.lit(blank)) for name, blank in carried.items()}}
+    filled = {name: F.coalesce(name, F.lit(blank)) for name, blank in carried.items()}
     events = reports.select(
         # Unusable rows stay, without a ride, because they move the clock too.
         F.expr("if(event_ts IS NULL, NULL, ride_id) AS ride_id"),
         F.expr("unix_seconds(arrival_ts) AS second"),
         *(F.unix_micros("arrival_ts").alias(name) for name in ("first_arrival", "last_arrival")),
         *(F.unix_millis("event_ts").alias(name) for name in ("start_ms", "end_ms")),
-        *(column.alias(name) for name, column in {**remembered, **sums}.items()),
+        *(column.alias(name) for name, column in {**ranking, "nulls": nulls, **filled, **sums}.items()),
     )
     fields = {name: f"{name} {kind}" for name, kind in events.dtypes}
-    state = SessionState([*ranking], ["nulls", *carried], [*sums], emits, timeout * MICROS, grace * MICROS, buckets)
+    state = SessionState([*ranking], ["nulls", *carried], [*sums], emits, timeout * MICROS, grace * MICROS)
+    buckets = _bucket_count(reports.sparkSession, checkpoint)
 
     # Only spans without a ride carry the watermark, and they go no further, so Spark finds nothing to drop as late.
     # To list all open sessions, a copy of each also wakes every bucket.
     clock_buckets = f"sequence(-1, {buckets - 1 if emits == OPEN else -1})"
+    own_buckets = f"if(ride_id IS NULL, {clock_buckets}, array(pmod(hash(ride_id), {buckets})))"
     sessions = (
         events.mapInArrow(state.fold, ", ".join(fields.values()))
         .fillna(0, [name for name, kind in events.dtypes if kind in ("int", "bigint")])
-        .selectExpr("*", f"explode(if(ride_id IS NULL, {clock_buckets}, array(pmod(hash(ride_id), {buckets})))) AS bucket")
+        .selectExpr("*", f"explode({own_buckets}) AS bucket")
         .selectExpr("*", "if(bucket < 0, timestamp_micros(last_arrival), NULL) AS clock")
         .withWatermark("clock", f"{grace} seconds")
         .where("clock IS NULL")
@@ -214,3 +216,11 @@ def _sessions(
         name: F.expr(f"if(getbit(nulls, {bit}) = 0, coalesce({name}, 'NaN'), NULL)") for bit, name in enumerate(carried)
     }
     return sessions.withColumns(times | values)
+
+
+def _bucket_count(spark: SparkSession, checkpoint: str) -> int:
+    """Like the number of state partitions, this is fixed by a checkpoint's first run."""
+    files = Files(spark, checkpoint)
+    if not files.numbered(checkpoint, "buckets"):
+        files.make_empty_file(f"{checkpoint}/buckets={BUCKETS_PER_PARTITION * shuffle_partitions(spark)}")
+    return files.numbered(checkpoint, "buckets")[0]

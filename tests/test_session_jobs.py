@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from curbflow.plans import sessions as plans
 from curbflow.plans import sessions_sql
 from curbflow.schemas import STORED_REPORT
+from curbflow.session import session_settings
 from curbflow.sinks import Changelog, Folder, KeyedTable
 from curbflow.sources.tables import replay_topic
 from curbflow.sources.topic import on_wall_clock
@@ -112,7 +113,7 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubling(spark, tmp_path):
 def test_many_batches_give_the_same_sessions_and_leave_little_state(spark, odd_dir, tmp_path):
     changelog, checkpoint = Changelog(f"{tmp_path}/output"), f"{tmp_path}/checkpoint"
     replay = replay_topic(spark, odd_dir, str(tmp_path))
-    replay.run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint, buckets=5), 333)
+    replay.run_in_slots(lambda records: start_ride_sessions(records, changelog, checkpoint), 333)
     sessions = final_sessions(changelog.read(spark)).drop("first_batch", "last_batch")
     assert_equals_sql(sessions, sessions_sql.RIDE_SESSIONS_JOB, odd_dir)
     state = spark.read.format("statestore").load(checkpoint).select("value.groupState.sessions").collect()
@@ -125,18 +126,26 @@ def test_a_batch_writes_only_the_state_of_the_rides_that_it_changes(spark, tmp_p
     updates = Folder(feed.output)
     feed.run([sent(0, "pickup", 0, 1, str(ride)) for ride in range(300)], start_ride_sessions, updates)
     batches = feed.run([sent(1, "enroute", 1, 2, "7")], start_ride_sessions, updates).recentProgress
-    assert batches[-1].stateOperators[0].numRowsTotal > 200
+    assert batches[-1].stateOperators[0].numRowsTotal > 100
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in batches) == 1
     assert updates.read(spark).count() == 301
-    with pytest.raises(StreamingQueryException, match="1024 buckets"):
-        feed.run([record(None, 99)], start_ride_sessions, updates, buckets=8)
+
+
+def test_sessions_survive_a_restart_with_other_shuffle_partitions(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    changelog = Changelog(feed.output)
+    for second, partitions in enumerate((3, 7)):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            reports = [sent(second, "enroute", second, 1, str(ride)) for ride in range(20)]
+            feed.run(reports, start_ride_sessions, changelog)
+    assert tuples_of(final_sessions(changelog.read(spark)), "duration_ms") == [(1_000,)] * 20
 
 
 def test_a_shared_id_is_folded_before_the_shuffle():
     arrivals = np.arange(30_000) * 100
     times = {"first_arrival": arrivals, "last_arrival": arrivals, "start_ms": arrivals, "end_ms": arrivals}
     reports = pa.table({"ride_id": ["shared"] * 30_000, "second": arrivals // 10**6, **times, "rank": -arrivals})
-    folded = SessionState(["rank"], [], [], HISTORY, 0, 0, 1).fold(reports.to_batches(1_000))
+    folded = SessionState(["rank"], [], [], HISTORY, 0, 0).fold(reports.to_batches(1_000))
     assert [tuple(span.values()) for batch in folded for span in batch.to_pylist()] == [
         *(("shared", second, *[second * 10**6, end] * 2, -end) for second, end in enumerate(arrivals[9_999::10_000])),
         (None, None, None, 2_999_900, None, None, None),
@@ -189,8 +198,8 @@ def test_sessions_expire_on_the_wall_clock_while_the_topic_is_idle(spark, small_
 
 def test_a_later_report_restarts_the_timer_on_the_wall_clock(spark, tmp_path):
     feed, timeout = Feed(spark, tmp_path), 10
-    changelog = Changelog(feed.output)
-    live = start_ride_sessions(on_wall_clock(feed.stream), changelog, feed.checkpoint, timeout=timeout, trigger=every(1))
+    changelog, records = Changelog(feed.output), on_wall_clock(feed.stream)
+    live = start_ride_sessions(records, changelog, feed.checkpoint, timeout=timeout, trigger=every(1))
     with running(live) as queries:
         await_idle(queries)
         feed.add([sent(0, "pickup", 0, 1), sent(0, "pickup", 0, 1, "silent")])
