@@ -20,7 +20,8 @@ CANDIDATE_ALLOWANCES = (0, 10, 30, 60, 120, 300, 900)
 
 def delivery_disorder(reports: DataFrame) -> DataFrame:
     """Per ride: how many reports a later one overtook and by how much, how many were resent, and the worst delay."""
-    events = ride_events(reports).selectExpr(*REPORT_IDENTITY, "report_id", "arrival_ts", "unix_millis(event_ts) event_ms")
+    events = ride_events(reports).select(*REPORT_IDENTITY, "report_id", "arrival_ts")
+    events = events.withColumn("event_ms", F.unix_millis("event_ts"))
     by_arrival = Ordering.balanced(events, ["ride_id"], ["arrival_ts", "report_id"])
     return (
         by_arrival.with_max_before(events, "event_ms", "newest_ms")

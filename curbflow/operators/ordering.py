@@ -162,7 +162,8 @@ class Ordering:
         if self.stretch is None or "stretch" in rows.columns:
             return rows
         # A stretch that cannot be null lets the optimiser tell which half of the union a filter on it selects.
-        cut = checkpointed(rows.where(self.is_cut).withColumn("stretch", F.coalesce(self.stretch.cast("long"), F.lit(0))))
+        stretch = F.coalesce(self.stretch.cast("long"), F.lit(0))
+        cut = checkpointed(rows.where(self.is_cut).withColumn("stretch", stretch))
         return rows.where(~self.is_cut).unionByName(cut, allowMissingColumns=True)
 
     def _per_stretch(self, rows: DataFrame, *summaries: Column) -> DataFrame:

@@ -36,8 +36,8 @@ SIMPLIFY_TOLERANCE_DEGREES = 0.0002
 # Simplifying n fixes can take n passes over them, so a track is taken in pieces of at most this many.
 PIECE_FIXES = 4_096
 
-# Segments that span pieces are split at their farthest fix this often, and then halved, which bounds the rounds.
-_FARTHEST_ROUNDS = 16
+# Segments that span pieces are split at their farthest fix this often, and then halved, which bounds the passes.
+_FARTHEST_PASSES = 16
 
 _FIX_COLUMNS = ["report_id", "ride_id", "event_ts", "latitude", "longitude"]
 _INSIDE = "(a.event_ts < fix.event_ts AND fix.event_ts < b.event_ts)"
@@ -230,7 +230,7 @@ def _across_pieces(fixes: DataFrame, ordering: Ordering, tolerance: float) -> Da
     kept = [fixes.where(f"NOT {_INSIDE}").select("ride_id", "fix")]
     while not (inside := fixes.where(_INSIDE)).isEmpty():
         off_middle = "abs(2 * unix_micros(fix.event_ts) - unix_micros(a.event_ts) - unix_micros(b.event_ts))"
-        preference = "-distance" if len(kept) <= _FARTHEST_ROUNDS else off_middle
+        preference = "-distance" if len(kept) <= _FARTHEST_PASSES else off_middle
         splits = checkpointed(
             inside.withColumn("distance", _distance_to_segment())
             .groupBy("ride_id", "a")

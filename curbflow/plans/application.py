@@ -75,7 +75,8 @@ def wall_clock_fan_out(
 
     replay_topic(spark, data_dir, output).run_live(live, window)
     label = F.expr(f"if(sink = 'dollars', string(window_start_ms div 1000 % {window}), label) AS label")
-    return _sink_contents(spark, output).groupBy("sink", label).agg(dollars_or_zero(exact_sum("amount")).alias("amount"))
+    total = dollars_or_zero(exact_sum("amount")).alias("amount")
+    return _sink_contents(spark, output).groupBy("sink", label).agg(total)
 
 
 def _topics(output: str) -> tuple[Folder, Folder]:

@@ -18,7 +18,7 @@ from curbflow.sources.json_lines import read_written_reports
 from curbflow.sources.tables import read_reports, read_topic, streamed_topic
 from curbflow.storage import publishing, scratch_folder
 from curbflow.streaming import ingest
-from curbflow.streaming.control import AVAILABLE_NOW, start
+from curbflow.streaming.control import AVAILABLE_NOW, await_all, start
 
 _PAYLOAD_BYTES = "bigint(octet_length(payload)) AS payload_bytes"
 
@@ -116,7 +116,7 @@ def quarantine_redrive_job(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_folder(spark)
     topic, quarantine = Changelog(f"{output}/repaired"), Changelog(f"{output}/quarantine")
     with streamed_topic(spark, data_dir) as records:
-        ingest.start_redrive(records, topic, quarantine, f"{output}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
+        await_all(ingest.start_redrive(records, topic, quarantine, f"{output}/checkpoint", trigger=AVAILABLE_NOW))
     record = [*RECORD_ADDRESS, "arrival_ts"]
     published = parsing.checked_reports(topic.read(spark).withColumn("payload", F.col("value").cast("binary")))
     return published.selectExpr(*record, "valid AS repaired", *REPORT_COLUMNS).unionByName(

@@ -23,12 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import MICROS
 from curbflow.session import session_settings, state_partitions
+from curbflow.sources.topic import follow_folder
 from curbflow.storage import Files, publishing
 from curbflow.streaming.control import await_idle, catch_up, running, stop_when_idle
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
-# A micro-batch gives each core about this many rows.
+# A micro-batch gives each core about as many rows as this session setting says.
+ROWS_PER_CORE_SETTING = "spark.curbflow.replayRowsPerCore"
 ROWS_PER_CORE = 1_000_000
 
 # A task writes to this many slices at once. With more, rows are first shuffled to their slice, so that a table
@@ -62,6 +64,7 @@ class Replay:
 
     def __init__(self, table: DataFrame, folder: str, ranges: Iterable[DataFrame] | None = None):
         self._table, self._folder, self._ranges = table, folder, ranges
+        self._waiting, self._arrived = f"{folder}/slices/waiting", f"{folder}/slices/arrived"
         self._spark = table.sparkSession
         self._files = Files(self._spark, folder)
 
@@ -117,7 +120,8 @@ class Replay:
 
     def _even_slices(self, at_least: int) -> tuple[Column, int]:
         """Each row's slice among equally long ones of about a batch each, and their number."""
-        count = max(at_least, math.ceil(self.extent.rows / ROWS_PER_CORE / self._spark.sparkContext.defaultParallelism))
+        per_core = int(self._spark.conf.get(ROWS_PER_CORE_SETTING, str(ROWS_PER_CORE)))
+        count = max(at_least, math.ceil(self.extent.rows / per_core / self._spark.sparkContext.defaultParallelism))
         first, last = self.extent.first_micros // MICROS, self.extent.last_micros // MICROS
         return F.expr(f"(unix_seconds(arrival_ts) - {first}) div {math.ceil((last - first + 1) / count)}"), count
 
@@ -155,19 +159,19 @@ class Replay:
         with running(self._start(job)) as queries:
             self._deliver(numbers, lambda: catch_up(queries))
             # A watermark takes effect one batch later, so a last batch without rows closes what it can.
-            self._files.make_empty_file(f"{self._folder}/slices/arrived/{until}")
+            self._files.make_empty_file(f"{self._arrived}/{until}")
             catch_up(queries)
         self._files.make_empty_file(f"{self._folder}/{until}")
 
     def _deliver(self, numbers: list[int], wait: Callable[[], None]) -> None:
-        waiting = set(self._files.numbered(f"{self._folder}/slices/waiting", "slice"))
+        waiting = set(self._files.numbered(self._waiting, "slice"))
         if not waiting.issuperset(numbers):
             wait()
         for number in sorted(waiting.intersection(numbers)):
-            self._files.rename(f"{self._folder}/slices/waiting/slice={number}", f"{self._folder}/slices/arrived/{number}")
+            self._files.rename(f"{self._waiting}/slice={number}", f"{self._arrived}/{number}")
             wait()
 
     def _start(self, job: Job) -> StreamingQuery | Sequence[StreamingQuery]:
-        reader = self._spark.readStream.schema(self._table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        stream = follow_folder(self._spark, self._arrived, self._table.schema, {"recursiveFileLookup": "true"})
         with state_partitions(self._spark), session_settings(self._spark, _SLICES_ONLY):
-            return job(reader.parquet(f"{self._folder}/slices/arrived"))
+            return job(stream)

@@ -57,7 +57,11 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     files, (parent, _, name) = Files(spark, path), path.rpartition("/")
     draft = f"{path}.draft-{uuid.uuid4().hex}"
-    yield draft
+    try:
+        yield draft
+    except BaseException:
+        files.remove(draft)
+        raise
     if files.exists(path):
         files.rename(path, f"{path}.earlier={max(files.numbered(parent or '.', f'{name}.earlier'), default=0) + 1}")
     files.rename(draft, path)

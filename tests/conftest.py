@@ -18,9 +18,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
-        # Every plan runs several times. These two let the runs, streams included, share their generated code.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -40,7 +40,7 @@ def test_a_stop_ends_with_a_move_or_a_silence(spark, cutting_keys):
 
 
 def test_an_allowance_decides_how_many_windows_a_late_report_misses(spark):
-    # Behind a frontier of 200 s, the report at 135 s has windows that end at 140 to 190 s, and that at 5 s at 10 to 60 s.
+    # The frontier is at 200 s. The late reports' windows end at 140 to 190 s, and at 10 to 60 s.
     late = [report(event=135, arrival=1, meter_increment=2.0), report(event=5, arrival=1, meter_increment=4.0)]
     reports = frame(spark, [report(event=200, arrival=0), report(event=0, arrival=0.9), *late])
     assert tuples_of(delivery.lateness_curve(reports, (10, 60, 61, 140, 191))) == [

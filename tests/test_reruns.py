@@ -89,7 +89,7 @@ def test_a_plan_can_run_twice(spark, small_dir, tmp_path, name):
 
 @pytest.fixture(scope="module")
 def archived_dir(spark, small_dir, tmp_path_factory):
-    """A data folder whose topic is an archive with several unordered files per hour, and one that a task left behind."""
+    """A data folder whose topic is an archive with unordered files in each hour, and one left by a failed task."""
     folder = tmp_path_factory.mktemp("archived")
     PLANS["topic_raw_archive"](spark, small_dir, str(folder))
     (folder / "ride_topic.parquet").symlink_to(folder / "archive")
@@ -101,8 +101,9 @@ def archived_dir(spark, small_dir, tmp_path_factory):
 
 def test_a_paced_job_loses_nothing_of_an_archive(spark, small_dir, archived_dir, tmp_path):
     source = ["--source", f"{archived_dir}/archive", "--source-option", "maxFilesPerTrigger=1", "--once"]
+    stores = ["--sink", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/state"]
     for _ in range(2):
-        cli.main(["stream", "cell-heatmap", *source, "--sink", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/state"], spark)
+        cli.main(["stream", "cell-heatmap", *source, *stores], spark)
         assert_equals_sql(cell_counts_in(Folder(f"{tmp_path}/out").read(spark)), cells_sql.CELL_HEATMAP_JOB, small_dir)
 
 
