@@ -65,7 +65,7 @@ def learn_style_trees(pages: DataFrame, *, min_support: float = 0.01, path: str
     with workspace(pages.sparkSession) as store:
         nodes = store(nodes.where("pages > 1"))
         sites = nodes.where("depth = 0").select("site", F.col("pages").alias("site_pages"))
-        templates = nodes.join(sites, "site").where(F.col("pages") >= min_support * F.col("site_pages"))
+        templates = store(nodes.join(sites, "site").where(F.col("pages") >= min_support * F.col("site_pages")))
         return stored(templates.groupBy("site").applyInArrow(_weighed_tree, from_arrow_schema(_TREE)), path)
 
 

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     bad = [(n, f"BUY{n}$$$ " * 90) for n in range(100, 120)] + [(120, None), (121, "")]
     copies = [(200, clean[0][1]), (201, edited(clean[1][1], 50)), clean[2]]
     leaks = [(300, f"{prose(300, 108)} {prose(-1, 12)}")]
-    rows = [(n, text, None, ["a", "b", None][n % 3], text and len(text) or None) for n, text in clean + bad + copies + leaks]
+    rows = [(n, text, None, ["a", "b", None][n % 3], len(text or "")) for n, text in clean + bad + copies + leaks]
     data_dir = data_folder(spark, tmp_path, rows)
 
     docs, seen = plans.read_table(spark, data_dir, "documents"), []

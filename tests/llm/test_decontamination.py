@@ -47,7 +47,8 @@ def test_hits_ignore_case_and_punctuation_and_never_span_documents(spark):
 @pytest.mark.parametrize("broadcast_text_bytes", [1 << 20, 200])
 def test_equals_brute_force_in_one_part_or_several(spark, broadcast_text_bytes):
     draw = random.Random(3)
-    texts, items = ([draw.choices("abcd", k=draw.randint(2, most)) for _ in range(n)] for n, most in ((60, 40), (12, 8)))
+    texts = [draw.choices("abcd", k=draw.randint(2, 40)) for _ in range(60)]
+    items = [draw.choices("abcd", k=draw.randint(2, 8)) for _ in range(12)]
     table = benchmark(spark, *((n, " ".join(item)) for n, item in enumerate(items)))
     docs = documents(spark, map(" ".join, texts))
     found = overlaps(docs, table, window_words=4, broadcast_text_bytes=broadcast_text_bytes)

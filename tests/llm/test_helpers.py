@@ -22,7 +22,8 @@ TEXTS = st.lists(st.text("abAB1 \n\t\x00.É ", max_size=60).map(str.encode), ma
 
 
 @pytest.mark.parametrize(
-    "alphabet, pattern", [(NON_BLANK, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")],
+    "alphabet, pattern",
+    [(NON_BLANK, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")],
     ids=["non-blank", "alphanumeric"],
 )
 @settings(deadline=None, database=None)

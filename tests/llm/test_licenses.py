@@ -53,7 +53,7 @@ def test_notices_and_tags_are_found_anywhere_in_a_text(spark):
         (["apache"], 0.9),
         (["mit"], 0.9),
     ]
-    assert [notice["word"] for each in (found[0], found[5]) for notice in each["notices"]] == [2, 5, 5, 100_000, 100_002]
+    assert [notice["word"] for notice in found[0]["notices"] + found[5]["notices"]] == [2, 5, 5, 100_000, 100_002]
     assert found[2]["expressions"] == ["(MIT OR CC-BY-NC-4.0)"]
 
 

@@ -16,7 +16,8 @@ PAGE = "page_id long, url string, html string"
 
 
 def extracted(pages, **options):
-    return {n: row["text"] for n, row in by_id(main_texts(pages, learn_style_trees(pages), **options), "page_id").items()}
+    texts = main_texts(pages, learn_style_trees(pages), **options)
+    return {n: row["text"] for n, row in by_id(texts, "page_id").items()}
 
 
 def paragraphs(seed):
@@ -62,14 +63,15 @@ def test_entropy_alone_finds_the_furniture_of_each_site(spark):
 
 def test_markup_decides_where_repetition_cannot(spark):
     around = (
-        f"<header><h1>Site</h1></header><nav>Home</nav><div class=cookieNotice>Accept</div>{{}}<aside>{prose(1)}</aside>"
+        "<header><h1>Site</h1></header><nav>Home</nav><div class=cookieNotice>Accept</div>{}"
+        f"<aside>{prose(1)}</aside>"
         f"<section id=comments><article>{prose(2, 900)}</article></section><form>Name</form><footer>End</footer>"
     )
     story = "<h1>Title</h1><p>Body with <a href=x>a link</a>.<div class='ad-300'>Buy</div><ul><li>Point</ul>"
     pages = [
         around.format(f"<div>Stray</div><article><header>{story}</header><footer>Tags</footer></article>"),
         around.format(f"<div><a href=a>One</a> <a href=b>Two</a></div><div class=x>{story}</div>"),
-        f"<body class=has-sidebar><form><div class='page with-sidebar'>{story}<div class=sidebar>More</div></div></form>",
+        f"<body class=has-sidebar><form><div class='page with-sidebar'>{story}<div class=sidebar>More</form>",
     ]
     rows = [(n, f"http://site{n}.example/", markup) for n, markup in enumerate(pages)]
     rows += [(n, "http://copies.example/", pages[1]) for n in range(3, 9)]
