@@ -90,7 +90,7 @@ class SessionState:
                 (ride_id, first, last, opening[1], end_ms, chosen[0], *chosen[len(self.ranked) :], *sums, expired, now)
                 for ride_id, expired, (first, last, opening, end_ms, chosen, sums) in history
             ]
-            yield pd.DataFrame(rows, columns=[*self.published, "expired", "now"])
+            yield pd.DataFrame(rows, columns=[*self.published, "expired", "now"], dtype=object)
 
     def _folded(self, reports: pa.Table) -> pa.Table:
         rides = reports["ride_id"].combine_chunks().dictionary_encode().indices
