@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.llm.sequences import borders_reached, long_array, with_position, with_total_before
-from curbflow.llm.workspace import Store, stored, workspace
+from curbflow.llm.workspace import Store, workspace
+from curbflow.storage import stored
 
 # A mixture is a recipe with a weight for each source. It is held in memory and broadcast, so its size is checked.
 MAX_SOURCES = 1_000_000

@@ -25,8 +25,7 @@ from curbflow.llm import (
     web_archives,
 )
 from curbflow.llm.words import word_count
-from curbflow.llm.workspace import stored
-from curbflow.storage import scratch_folder
+from curbflow.storage import scratch_folder, stored
 
 SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")

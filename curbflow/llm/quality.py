@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.urls import host_of, section_of
 from curbflow.llm.words import NON_BLANK, Words, per_text
-from curbflow.llm.workspace import Store, stored, workspace
+from curbflow.llm.workspace import Store, workspace
+from curbflow.storage import stored
 
 MAX_TRAINING_ROWS = 50_000
 

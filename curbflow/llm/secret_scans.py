@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbflow.llm.workspace import stored, workspace
-from curbflow.storage import Files
+from curbflow.llm.workspace import workspace
+from curbflow.storage import Files, stored
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.workspace import Store, stored
+from curbflow.llm.workspace import Store
+from curbflow.storage import stored
 
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbflow.llm.workspace import stored, workspace
+from curbflow.llm.workspace import workspace
 from curbflow.llm.zip_directory import STORED, ArchiveError, read_directory
+from curbflow.storage import stored
 
 # Records that start within the same so many bytes of a package are read by one task.
 STRETCH_BYTES = 4 << 20

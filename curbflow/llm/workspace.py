@@ -8,26 +8,11 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.session import session_settings
-from curbflow.storage import Files, scratch_folder
+from curbflow.storage import Files, scratch_folder, stored
 
 Store = Callable[[DataFrame], DataFrame]
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute `rows` once into a new Parquet table, and read them from there.
-
-    Unlike a checkpoint, a table is read column by column and has a known size, by which Spark decides whether a
-    join may broadcast it. Spark also splits a join's hot keys only if neither side comes straight from an
-    aggregation, so such a side is stored first. The shuffle files that led to the table are released at once.
-    """
-    spark = rows.sparkSession
-    path = path or scratch_folder(spark)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like `stored` whose tables are removed at the end of the block."""

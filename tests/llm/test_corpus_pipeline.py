@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from curbflow.llm import plans
-from curbflow.llm.workspace import stored
+from curbflow.storage import stored
 from tests.llm.support import edited, prose, with_columns_named
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
