@@ -1,6 +1,6 @@
 """Exact nearest neighbours within a window of time, however densely the points lie.
 
-The search starts with a radius at which no grid cell is crowded, and widens it only for the probes that found
+Each probe starts with the widest radius at which its grid cell is not crowded, and widens it only if it finds
 nothing so close. Targets at the very same place are one *spot* per period, so they never form pairs.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.ordering import Ordering
-from curbflow.storage import checkpointed
+from curbflow.storage import checkpointed, stored
 
-# The search starts with cells of at most this many spots, if its least radius allows.
+# A probe starts in a cell of at most this many spots, if the least radius allows.
 SPOTS_PER_CELL = 64
 
 # A cell's side in radii. Larger cells mean fewer copies of a probe, and more spots to compare it with.
@@ -36,84 +36,99 @@ class Search:
     latest: int
     distance: str
     axes: Sequence[str]
-    radii: Sequence[int]
+    radii: list[int]
 
     def period_of(self, micros: str) -> str:
         """The number of the period, as long as a probe's window, that holds a time, as SQL text."""
-        return f"floor({micros} / {self.latest - self.earliest})"
-
-
-def nearest(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    """For rows of `key`, `id`, `place` and `micros`: the nearest `target` of the same key, other than the probe itself.
-
-    Returns `key`, `id`, `distance` and `target` for each probe that has one. Ties go to the least id.
-    """
-    targets = targets.selectExpr("key", "id", "place AS other", "micros", f"{search.period_of('micros')} AS period")
-    targets = checkpointed(targets)
-    summaries = "min(struct(id, micros)) least", "min(micros) first", "max(micros) last", "count(*) > 1 shared"
-    spots = targets.groupBy("key", "other", "period").agg(*map(F.expr, summaries))
-    spots = checkpointed(spots.withColumn("spot", F.monotonically_increasing_id()))
-    window = f"micros + {search.earliest} AS since", f"micros + {search.latest} AS until"
-    probes = probes.selectExpr("key", "id", "place", *window)
-    found = []
-    for radius in _useful_radii(spots, search):
-        best = _best_within(probes, spots, targets, search, radius)
-        found.append(checkpointed(best if radius == search.radii[-1] else best.where(F.col("distance") <= radius)))
-        probes = probes.join(found[-1], ["key", "id"], "left_anti")
-    return reduce(DataFrame.union, found)
-
-
-def _cell(axis: str, place: str, radius: int | str, shift: float = 0) -> str:
-    return f"floor(({axis.format(place)} + {shift}D) / ({_CELL_RADII} * {radius}))"
-
-
-def _useful_radii(spots: DataFrame, search: Search) -> list[int]:
-    cells = [F.expr(_cell(axis, "other", "radius")) for axis in search.axes]
-    sizes = spots.withColumn("radius", F.explode(F.lit(list(search.radii)))).groupBy("radius", "key", "period", *cells)
-    roomy = sizes.count().groupBy("radius").max("count").where(F.col("max(count)") <= SPOTS_PER_CELL)
-    start = max((row.radius for row in roomy.collect()), default=0 if spots.head() else search.radii[-1])
-    return [radius for radius in search.radii if radius >= start]
-
-
-def _best_within(probes: DataFrame, spots: DataFrame, targets: DataFrame, search: Search, radius: int) -> DataFrame:
-    """Each probe's best target among all within `radius`, and perhaps some further ones."""
-    probes = probes.selectExpr("*", "explode(array(-1, 1)) AS side")
-    probes = probes.selectExpr("*", f"{search.period_of('if(side < 0, since, until)')} AS period")
-    cells = [f"cell_{number}" for number in range(len(search.axes))]
-    for name, axis in zip(cells, search.axes):
-        ends = (_cell(axis, "place", radius, side * (radius + 0.501)) for side in (-1, 1))
-        probes = probes.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS {name}")
-        spots = spots.selectExpr("*", f"{_cell(axis, 'other', radius)} AS {name}")
-    met = (
-        probes.join(spots, ["key", "period", *cells])
-        .where("first <= until AND last >= since AND (shared OR least.id != id)")
-        .withColumn("distance", F.expr(search.distance))
-        .where("distance IS NOT NULL")
-    )
-    least_fits = "least.id != id AND least.micros BETWEEN since AND until"
-    choices = met.where(least_fits).selectExpr("key", "id", "distance", "least.id AS target")
-    choices = choices.unionByName(_least_in_window(met.where(f"NOT ({least_fits})"), spots, targets))
-    best = choices.groupBy("key", "id").agg(F.expr("min(struct(distance, target)) AS best"))
-    return best.select("key", "id", "best.*")
-
-
-def _least_in_window(met: DataFrame, spots: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each probe and spot, the spot's least `target` in the probe's window, other than the probe itself.
-
-    A window is as long as a period, so it covers either the start of a spot's period or its end. Sorted from that
-    side, probes and targets together, the answer is a running minimum, or else the running second least.
-    """
-    edge = "if(side < 0, -since, until) AS at"
-    asking = checkpointed(met.selectExpr("key", "id", "distance", "spot", "side", edge, "1 AS asks"))
-    if asking.isEmpty():
-        return asking.selectExpr("key", "id", "distance", "id AS target")
-    offered = targets.join(spots.where("shared"), ["key", "other", "period"])
-    offered = offered.selectExpr("*", "explode(array(-1, 1)) AS side")
-    # The complement of an id turns the least into the greatest.
-    offered = offered.selectExpr("spot", "side", "side * micros AS at", "0 AS asks", "id", "~id AS merit")
-    rows = checkpointed(asking.unionByName(offered, allowMissingColumns=True))
-    ordering = Ordering.balanced(rows, ["spot", "side"], ["at", "asks", "id"])
-    rows = ordering.with_max_before(rows, "merit", "best")
-    rows = rows.withColumn("beaten", F.expr("if(merit IS NULL OR best IS NULL, NULL, least(merit, best))"))
-    rows = ordering.with_max_before(rows, "beaten", "second").where("asks = 1")
-    return rows.selectExpr("key", "id", "distance", "~if(best = ~id, second, best) AS target").dropna(subset="target")
+        return f"floor(({micros}) / {self.latest - self.earliest})"
+
+    def cell_of(self, place: str, radius: int | str, shift: float = 0) -> list[str]:
+        """A place's cell along each axis, after moving it by `shift`, as SQL texts."""
+        return [f"floor(({axis.format(place)} + {shift}D) / ({_CELL_RADII} * {radius}))" for axis in self.axes]
+
+
+class Targets:
+    """Rows of `key`, `id`, `place` and `micros`, made ready to be searched."""
+
+    def __init__(self, rows: DataFrame, search: Search):
+        self._search = search
+        period = f"{search.period_of('micros')} AS period"
+        self._rows = rows.selectExpr("key", "id", "place AS other", "micros", period)
+        summaries = "min(struct(id, micros)) least", "min(micros) first", "max(micros) last", "count(*) > 1 shared"
+        spots = self._rows.groupBy("key", "other", "period").agg(*map(F.expr, summaries))
+        self._spots = checkpointed(spots.withColumn("spot", F.monotonically_increasing_id()))
+        sizes = self._in_cells(self._spots, "other", "period").groupBy("cell").count()
+        self._crowded = stored(sizes.where(F.col("count") > SPOTS_PER_CELL).select("cell"))
+
+    def nearest(self, probes: DataFrame) -> DataFrame:
+        """For rows like the targets: the nearest `target` of the same key, other than the probe itself.
+
+        Returns `key`, `id`, `distance` and `target` for each probe that has one. Ties go to the least id.
+        """
+        radii = self._search.radii
+        window = f"micros + {self._search.earliest} AS since", f"micros + {self._search.latest} AS until"
+        probes = checkpointed(self._with_first_radius(probes.selectExpr("key", "id", "place", *window)))
+        least = probes.agg(F.min("radius")).first()[0] or radii[-1]
+        waiting, found = probes.limit(0), []
+        for radius in radii[radii.index(least) :]:
+            waiting = waiting.unionByName(probes.where(F.col("radius") == radius))
+            found.append(checkpointed(self._best_within(waiting, radius)))
+            if radius < radii[-1]:
+                waiting = checkpointed(waiting.join(found[-1], ["key", "id"], "left_anti"))
+        return reduce(DataFrame.union, found)
+
+    def _in_cells(self, rows: DataFrame, place: str, period: str) -> DataFrame:
+        """Each row once per `level` of radius, with a hash of its `cell` there."""
+        cell = ", ".join(self._search.cell_of(place, "radius"))
+        rows = rows.select("*", F.posexplode(F.lit(self._search.radii)).alias("level", "radius"))
+        return rows.selectExpr("*", f"xxhash64(level, key, {period}, {cell}) AS cell")
+
+    def _with_first_radius(self, probes: DataFrame) -> DataFrame:
+        """Add the `radius` below all those at which the probe's cell is crowded. Any choice gives the same result."""
+        cells = self._in_cells(probes, "place", self._search.period_of("(since + until) div 2"))
+        levels = cells.join(self._crowded, "cell").groupBy("key", "id").agg(F.min("level").alias("level"))
+        level = F.expr(f"greatest(coalesce(level, {len(self._search.radii)}) - 1, 0)")
+        return probes.join(levels, ["key", "id"], "left").withColumn("radius", F.lit(self._search.radii)[level])
+
+    def _best_within(self, probes: DataFrame, radius: int) -> DataFrame:
+        """Each probe's best target within `radius`. The last radius takes in all targets that are not too far."""
+        search, cells = self._search, [f"cell_{number}" for number in range(len(self._search.axes))]
+        spots = self._spots.withColumns(dict(zip(cells, map(F.expr, search.cell_of("other", radius)))))
+        probes = probes.selectExpr("*", "explode(array(-1, 1)) AS side")
+        probes = probes.selectExpr("*", f"{search.period_of('if(side < 0, since, until)')} AS period")
+        reach = radius + 0.501
+        for name, low, high in zip(cells, *(search.cell_of("place", radius, shift) for shift in (-reach, reach))):
+            probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
+        met = checkpointed(
+            probes.join(spots, ["key", "period", *cells])
+            .where("first <= until AND last >= since AND (shared OR least.id != id)")
+            .withColumn("distance", F.expr(search.distance))
+            .where(f"distance <= {radius}" if radius < search.radii[-1] else "distance IS NOT NULL")
+            .withColumn("fits", F.expr("least.id != id AND least.micros BETWEEN since AND until"))
+            .withColumn("doubt", F.expr("if(fits, NULL, struct(spot, side, if(side < 0, -since, until) AS at))"))
+            .groupBy("key", "id", "doubt")
+            .agg(F.expr("min(struct(distance, least.id AS target)) AS best"))
+        )
+        sure = met.where("doubt IS NULL").select("key", "id", "best.*")
+        doubts = met.where("doubt IS NOT NULL").select("key", "id", "best.distance", "doubt.*")
+        if doubts.isEmpty():
+            return sure
+        choices = sure.union(self._least_in_window(doubts)).groupBy("key", "id")
+        return choices.agg(F.expr("min(struct(distance, target)) AS best")).select("key", "id", "best.*")
+
+    def _least_in_window(self, doubts: DataFrame) -> DataFrame:
+        """Where a spot's least target is the probe itself or outside its window: the least that is neither.
+
+        A window is as long as a period, so it covers either the start of a spot's period or its end. Sorted from that
+        side, probes and targets together, the answer is a running minimum, or else the running second least.
+        """
+        offered = self._rows.join(self._spots.where("shared"), ["key", "other", "period"])
+        offered = offered.selectExpr("*", "explode(array(-1, 1)) AS side")
+        # The complement of an id turns the least into the greatest.
+        offered = offered.selectExpr("spot", "side", "side * micros AS at", "0 AS asks", "id", "~id AS merit")
+        rows = checkpointed(doubts.withColumn("asks", F.lit(1)).unionByName(offered, allowMissingColumns=True))
+        ordering = Ordering.balanced(rows, ["spot", "side"], ["at", "asks", "id"])
+        rows = ordering.with_max_before(rows, "merit", "best")
+        rows = rows.withColumn("beaten", F.expr("if(merit IS NULL OR best IS NULL, NULL, least(merit, best))"))
+        rows = ordering.with_max_before(rows, "beaten", "second").where("asks = 1")
+        return rows.selectExpr("key", "id", "distance", "~if(best = ~id, second, best) AS target").dropna()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from curbflow.functions import grid
 from curbflow.functions.clock import MICROS
 from curbflow.functions.geo import EARTH_RADIUS_METRES, UNIT_AXES, metres_sql
 from curbflow.operators import kernels
-from curbflow.operators.nearest import Search, nearest
+from curbflow.operators.nearest import Search, Targets
 from curbflow.operators.rides import ride_events
 from curbflow.operators.tracks import MAX_GAP_SECONDS
-from curbflow.storage import checkpointed
+from curbflow.storage import checkpointed, stored
 
 # A ride with at most this many points per index is paired by a plain join on the index.
 POINTS_PER_INDEX = 8
@@ -43,7 +45,7 @@ def pooling_partners(trips: DataFrame, *, max_seconds: int = 120, max_metres: in
     point = "0 AS key", "pickup_id AS id", f"struct({place}) AS place", "unix_micros(pickup_ts) AS micros"
     trips = checkpointed(trips.selectExpr(*point, "ride_id"))
     others = trips.selectExpr("id AS target", "ride_id AS partner_id", "place AS other")
-    paired = trips.join(nearest(trips, trips, search).join(others, "target"), "id", "left")
+    paired = trips.join(Targets(trips, search).nearest(trips).join(others, "target"), "id", "left")
     metres = (f"if(other IS NULL, NULL, {distance}) AS {end}_metres" for end, distance in zip(ends, apart))
     return paired.selectExpr("ride_id", "partner_id", *metres)
 
@@ -64,8 +66,10 @@ def untangled_tracks(reports: DataFrame) -> DataFrame:
         .agg(F.expr("min(report_id) AS id"), F.expr("min_by(passenger_count, report_id) AS passengers"))
     )
     sizes = points.groupBy("ride_id", "idx").count()
-    shared_ids = checkpointed(sizes.where(F.col("count") > POINTS_PER_INDEX).select("ride_id").distinct())
-    plain, shared = (points.join(shared_ids, "ride_id", how) for how in ("left_anti", "left_semi"))
+    shared_ids = sizes.where(F.col("count") > POINTS_PER_INDEX).select("ride_id").distinct()
+    shared_ids = stored(shared_ids.withColumn("number", F.monotonically_increasing_id()))
+    plain = points.join(shared_ids, "ride_id", "left_anti")
+    shared = points.join(shared_ids, "ride_id").withColumn("ride_id", F.col("number")).drop("number")
     options = _plain_options(plain) if shared_ids.isEmpty() else _plain_options(plain).union(_nearest_options(shared))
     links = (
         options.groupBy("id", F.expr("step > 0 AS forward"))
@@ -94,7 +98,7 @@ def _plain_options(points: DataFrame) -> DataFrame:
 
 
 def _nearest_options(points: DataFrame) -> DataFrame:
-    """The nearest `target` for each point and `step`. Looking back is looking ahead with time reversed."""
+    """Each point's nearest `target` at the least `step` with any. Looking back is looking ahead with time reversed."""
     search = Search(
         earliest=0,
         latest=MAX_GAP_SECONDS * MICROS,
@@ -102,11 +106,14 @@ def _nearest_options(points: DataFrame) -> DataFrame:
         axes=["{0}.north", "{0}.east"],
         radii=sorted(_MAX_UNITS >> halvings for halvings in range(0, _MAX_UNITS.bit_length(), 2)),
     )
-    columns = f"struct(side, {_KEY} AS stop) AS key", "id", "place", "side * micros AS micros"
-    points = checkpointed(points).selectExpr("*", "explode(array(-1, 1)) AS side")
-    probes = points.selectExpr("*", f"explode(sequence(side, side * {_MAX_STEP})) AS step").selectExpr(*columns)
-    found = nearest(probes, points.selectExpr("*", "0 AS step").selectExpr(*columns), search)
-    return found.join(points.where("side > 0"), "id").selectExpr("id", "int(key.stop.idx - idx)", "distance", "target")
+    columns = "struct(side, ride_id, passengers, idx + step AS idx) AS key", "id", "place", "side * micros AS micros"
+    waiting = points = checkpointed(points).selectExpr("*", "explode(array(-1, 1)) AS side")
+    nearest, found = Targets(points.selectExpr("*", "0 AS step").selectExpr(*columns), search).nearest, []
+    for step in range(1, _MAX_STEP + 1):
+        best = nearest(waiting.selectExpr("*", f"side * {step} AS step").selectExpr(*columns))
+        found.append(best.selectExpr("id", f"key.side * {step}", "distance", "target"))
+        waiting = waiting.join(best.select("id", "key.side"), ["id", "side"], "left_anti")
+    return reduce(DataFrame.union, found)
 
 
 def _with_track_starts(points: DataFrame) -> DataFrame:
