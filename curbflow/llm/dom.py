@@ -49,11 +49,17 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Numbers in ids, and long ones in classes, tend to count posts. Short ones in classes tend to name columns.
+_ID_NUMBER, _CLASS_NUMBER = re.compile(r"\d+"), re.compile(r"\d{3,}")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A layout element. Its `label` is its tag with its class and id, or else with its place among its siblings."""
+    """A layout element. Its `label` is its tag with its class and id.
+
+    `place` tells it from siblings with that label. It counts from the nearer end, from 0 up or from -1 down, so that
+    the first and last of them line up between pages however many stand in between.
+    """
 
     parent: Element | None
     label: str
@@ -61,6 +67,7 @@ class Element:
     named: bool = False
     in_content: bool = False
     has_headline: bool = False
+    place: int = 0
     style: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     own_chars: int = 0
@@ -86,6 +93,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if element.parent:
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline
+            if 2 * element.place >= (siblings := builder.siblings[element.parent, element.label]):
+                element.place -= siblings
     return builder.elements, builder.blocks
 
 
@@ -96,7 +105,7 @@ class _TreeBuilder:
         # The open tags, each with the element that takes the text inside it, or None if that is not shown.
         self._open: list[tuple[str, Element | None]] = [("", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
-        self._siblings: Counter[tuple[Element, str]] = Counter()
+        self.siblings: Counter[tuple[Element, str]] = Counter()
         self._holder, self._pieces, self._in_link = self.elements[0], [], False
 
     def add_text(self, text: str) -> None:
@@ -123,7 +132,7 @@ class _TreeBuilder:
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self.add_text(" ")
-        elif not attributes.endswith("/") and (not self._open[-1][1] or _described(tag, attributes)[1] == HIDDEN):
+        elif not attributes.endswith("/") and (not self._open[-1][1] or _described(tag, attributes)[2] == HIDDEN):
             self._push(tag, None)
 
     def end(self, tag: str) -> None:
@@ -136,21 +145,20 @@ class _TreeBuilder:
                 pass
 
     def _start_block(self, parent: Element, tag: str, attributes: str) -> Element | None:
-        words, hint = _described(tag, attributes)
+        name, words, hint = _described(tag, attributes)
         if hint == HIDDEN:
             return None
         self.end_block()
-        label = ".".join([tag, *words])
+        label = f"{tag}.{name}" if name else tag
         parent.style.append(label)
         element = parent
-        if words or hint or tag in _LAYOUT:
-            if not words:
-                self._siblings[parent, tag] += 1
-                label += str(self._siblings[parent, tag])
+        if name or hint or tag in _LAYOUT:
             # Within the content, a header is the article's own.
             if not parent.in_content and not hint:
                 hint = FURNITURE if tag == "header" else SUSPECT if "header" in words else None
-            element = Element(parent, label, hint, bool(words), parent.in_content or hint == CONTENT)
+            element = Element(parent, label, hint, bool(name), parent.in_content or hint == CONTENT)
+            element.place = self.siblings[parent, label]
+            self.siblings[parent, label] += 1
             self.elements.append(element)
         element.has_headline |= tag in ("h1", "main")
         return element
@@ -166,16 +174,17 @@ class _TreeBuilder:
         return tag
 
 
-def _described(tag: str, attributes: str) -> tuple[list[str], str | None]:
-    """The words of an element's class and id, without their numbers, and what its markup says of it."""
+def _described(tag: str, attributes: str) -> tuple[str, list[str], str | None]:
+    """An element's name made of its class and id, the words in that, and what its markup says of it."""
     if not attributes:
-        return [], _TAG_HINTS.get(tag)
+        return "", [], _TAG_HINTS.get(tag)
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     style = values.get("style", "").replace(" ", "").lower()
     if tag in ("html", "body"):
-        return [], None
+        return "", [], None
     if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
-        return [], HIDDEN
-    words = [word.lower() for word in _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")]
+        return "", [], HIDDEN
+    name = f"{_CLASS_NUMBER.sub('0', values.get('class', ''))} {_ID_NUMBER.sub('0', values.get('id', ''))}".strip()
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
     hint = _ROLE_HINTS.get(values.get("role")) or _TAG_HINTS.get(tag)
-    return words, SUSPECT if hint in (None, CONTENT) and not _FURNITURE_WORDS.isdisjoint(words) else hint
+    return name, words, SUSPECT if hint in (None, CONTENT) and not _FURNITURE_WORDS.isdisjoint(words) else hint

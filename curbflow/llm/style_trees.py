@@ -9,8 +9,9 @@ and content does not, so a node's importance comes from two entropies:
   its characters, scaled to be 0 if all its pages agree and 1 if none do.
 
 A branch's importance is the mean over all text in it, raised by varied presentation. Unimportant branches are then
-removed from every page. Repetition cannot expose rotating adverts, reader comments or anything on a host with a
-single page, so importance is also weighted by what a branch's markup says of it.
+removed from every page, and so are blocks that a node has on nearly all its pages. Repetition cannot expose rotating
+adverts, reader comments or anything on a host with a single page, so importance is also weighted by what a branch's
+markup says of it.
 """
 
 from __future__ import annotations
@@ -30,43 +31,47 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbflow.llm.dom import CONTENT, FURNITURE, SUSPECT, Element, parse
 from curbflow.llm.urls import host_of
-from curbflow.llm.workspace import stored, workspace
+from curbflow.llm.workspace import workspace
+from curbflow.storage import stored
 
 # With l layouts, a node's presentation counts by 1 - ATTENUATION ** (l - 1).
 ATTENUATION = 0.9
 # Text of which at least this share is links reads like a menu.
 _MENU_LINK_SHARE = 0.7
+# Importances count as at least this, so that they can be compared on a page that is repeated whole.
+_FLOOR = 1e-3
+# A block is a fixed part of its node if it is on this share of the node's pages, and on so many.
+_FIXED_SHARE, _FIXED_PAGES = 0.8, 5
 
 _OBSERVATION = pa.schema([(name, pa.int64()) for name in ("node", "site", "parent", "depth", "feature", "chars")])
-_NODE = pa.struct([("node", pa.int64()), ("branch", pa.float64()), ("text", pa.float64())])
+_NODE = pa.struct({"node": pa.int64(), "branch": pa.float64(), "text": pa.float64(), "fixed": pa.list_(pa.int64())})
 _TREE = pa.schema([("site", pa.int64()), ("nodes", pa.list_(_NODE))])
 
 
 def learn_style_trees(pages: DataFrame, *, min_support: float = 0.01, path: str | None = None) -> DataFrame:
     """Merge all rows of `url` and `html` into a table at `path`, with a row of `nodes` for each `site`.
 
-    Each node has the importance of its `branch` and of its own `text`. A node is part of a site's template if it is
-    on two pages and on the share `min_support` of them; all others are fully important. A tree thus has at most
-    1 / `min_support` times the nodes of the site's average page, however many pages there are. All counts are
-    aggregated by node and feature, so a large host burdens no single task.
+    Each node has the importance of its `branch` and of its own `text`, and its `fixed` blocks. A node is part of a
+    site's template if it is on two pages and on the share `min_support` of them; all others are fully important. A
+    tree thus has at most 1 / `min_support` times the nodes of the site's average page, however many pages there are.
+    All counts are aggregated by node and feature, so a large host burdens no single task.
     """
     hosted = pages.select(_site(), _html()).where(F.col("site").isNotNull())
     seen = hosted.mapInArrow(_observations, from_arrow_schema(_OBSERVATION))
     features = seen.groupBy(_OBSERVATION.names[:-1]).agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    nodes = features.groupBy("node").agg(
-        *(F.max(name).alias(name) for name in ("site", "parent", "depth")),
-        F.expr("count(site) AS layouts"),
-        F.expr("sum(if(site IS NULL, 0, n)) AS pages"),
-        F.expr("sum(if(site IS NULL, 0, n * ln(n))) AS layout_mass"),
-        F.expr("sum(if(site IS NULL, 0, chars)) AS chars"),
-        F.expr("sum(if(site IS NULL, chars, 0)) AS own_chars"),
-        F.expr("sum(if(site IS NULL, chars / n, 0)) AS rare_chars"),
-    )
     with workspace(pages.sparkSession) as store:
-        nodes = store(nodes.where("pages > 1"))
+        features = store(features)
+        nodes = store(_node_totals(features).where("pages > 1"))
+        fixed = (
+            features.where(f"site IS NULL AND n >= {_FIXED_PAGES}")
+            .join(nodes.select("node", "pages"), "node")
+            .where(f"n >= {_FIXED_SHARE} * pages")
+        )
+        fixed = store(fixed.select("node", "feature")).groupBy("node").agg(F.collect_list("feature").alias("fixed"))
         sites = nodes.where("depth = 0").select("site", F.col("pages").alias("site_pages"))
-        templates = store(nodes.join(sites, "site").where(F.col("pages") >= min_support * F.col("site_pages")))
-        return stored(templates.groupBy("site").applyInArrow(_weighed_tree, from_arrow_schema(_TREE)), path)
+        templates = nodes.join(sites, "site").where(F.col("pages") >= min_support * F.col("site_pages"))
+        templates = templates.join(fixed, "node", "left")
+        return stored(store(templates).groupBy("site").applyInArrow(_weighed_tree, from_arrow_schema(_TREE)), path)
 
 
 def main_texts(pages: DataFrame, trees: DataFrame, *, threshold: float = 0.3, markup_weight: float = 0.25) -> DataFrame:
@@ -99,13 +104,18 @@ def _hash(data: bytes, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(data, seed) >> 1
 
 
+def _block(text: str) -> int:
+    """Blocks that differ only in their digits, such as dates and counters, are the same feature."""
+    return _hash(text.encode().translate(None, b"0123456789"))
+
+
 def _parsed(html: pa.Scalar, site: int) -> tuple[dict[Element, int], list[tuple[Element, str]]]:
     """A page's elements that hold any text, parents first, with their nodes in the site's tree; and its blocks."""
     elements, blocks = parse(html.as_py().decode("utf-8-sig", errors="replace"))
     nodes: dict[Element, int] = {}
     for element in elements:
         if element.chars:
-            nodes[element] = _hash(element.label.encode(), nodes.get(element.parent, site))
+            nodes[element] = _hash(f"{element.label} {element.place}".encode(), nodes.get(element.parent, site))
     return nodes, blocks
 
 
@@ -125,12 +135,24 @@ def _page_observations(html: pa.Scalar, site: int) -> Iterator[tuple]:
         layouts[node] = _hash(" ".join(element.style).encode(), layouts.get(node, 0))
         chars[node] += element.chars
     for element, text in blocks:
-        # Blocks that differ only in their digits, such as dates and counters, are the same block.
-        block_chars[nodes[element], _hash(text.encode().translate(None, b"0123456789"))] += len(text)
+        block_chars[nodes[element], _block(text)] += len(text)
     yield from ((node, site, *places[node], layout, chars[node]) for node, layout in layouts.items())
     yield from ((node, None, None, None, block, size) for (node, block), size in block_chars.items())
 
 
+def _node_totals(features: DataFrame) -> DataFrame:
+    """Per node, the sums over its layouts and its blocks from which the two entropies follow."""
+    return features.groupBy("node").agg(
+        *(F.max(name).alias(name) for name in ("site", "parent", "depth")),
+        F.expr("count(site) AS layouts"),
+        F.expr("sum(if(site IS NULL, 0, n)) AS pages"),
+        F.expr("sum(if(site IS NULL, 0, n * ln(n))) AS layout_mass"),
+        F.expr("sum(if(site IS NULL, 0, chars)) AS chars"),
+        F.expr("sum(if(site IS NULL, chars, 0)) AS own_chars"),
+        F.expr("sum(if(site IS NULL, chars / n, 0)) AS rare_chars"),
+    )
+
+
 def _weighed_tree(template: pa.Table) -> pa.Table:
     """Work out the importances of one site's nodes from the leaves up."""
     repeated_chars: Counter[int] = Counter()
@@ -143,7 +165,7 @@ def _weighed_tree(template: pa.Table) -> pa.Table:
         in_branch = (repeated + repeated_chars[node["node"]]) * sameness
         repeated_chars[node["parent"]] += in_branch
         importances = 1 - in_branch / node["chars"], 1 - repeated * sameness / max(own_chars, 1)
-        weighed.append((node["node"], *(round(importance, 6) for importance in importances)))
+        weighed.append((node["node"], *(round(importance, 6) for importance in importances), node["fixed"]))
     return pa.table([template["site"][:1], pa.array([weighed], _TREE.field("nodes").type)], schema=_TREE)
 
 
@@ -154,39 +176,53 @@ def _cleaned_pages(
         trees, texts = {}, []
         for site, html, tree in zip(batch["site"].to_pylist(), batch["html"], batch["nodes"]):
             if site not in trees:
-                trees[site] = {node["node"]: (node["branch"], node["text"]) for node in tree.as_py() or ()}
-            nodes, blocks = _parsed(html, site or 0)
-            importance = {element: trees[site].get(node, (1.0, 1.0)) for element, node in nodes.items()}
-            kept = _important_elements(importance, threshold, markup_weight)
-            texts.append("\n".join(text for element, text in blocks if element in kept))
+                trees[site] = {node["node"]: node for node in tree.as_py() or ()}
+            texts.append(_cleaned(*_parsed(html, site or 0), trees[site], threshold, markup_weight))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _important_elements(
-    importance: Mapping[Element, tuple[float, float]], threshold: float, markup_weight: float
-) -> set[Element]:
-    """The elements whose own text stays, given the importance of each one's branch and text, parents first."""
-    furniture, doubtful = _marked_as_furniture(list(importance))
-    likely = [element for element in importance if element.own_chars and element not in doubtful]
-    main = max(likely, key=lambda element: element.own_chars * (importance[element][1] + 1e-3), default=None)
-    least = threshold * max(importance[main][1] if main else 1.0, 1e-3)
-    spine = set()
+def _cleaned(
+    nodes: Mapping[Element, int],
+    blocks: list[tuple[Element, str]],
+    tree: Mapping[int, dict],
+    threshold: float,
+    markup_weight: float,
+) -> str:
+    unseen = {"branch": 1.0, "text": 1.0, "fixed": None}
+    weights = {element: tree.get(node, unseen) for element, node in nodes.items()}
+    kept = _important_elements(weights, threshold, markup_weight)
+
+    def is_fixed(element: Element, text: str) -> bool:
+        return not element.in_content and weights[element]["fixed"] and _block(text) in weights[element]["fixed"]
+
+    blocks = [block for block in blocks if block[0] in kept]
+    return "\n".join(text for _, text in [block for block in blocks if not is_fixed(*block)] or blocks)
+
+
+def _important_elements(weights: Mapping[Element, dict], threshold: float, markup_weight: float) -> set[Element]:
+    """The elements whose own text stays, given the importance of each one's `branch` and `text`, parents first."""
+    furniture, doubtful = _marked_as_furniture(list(weights))
+    likely = [element for element in weights if element.own_chars and element not in doubtful]
+    main = max(likely, key=lambda element: element.own_chars * (weights[element]["text"] + _FLOOR), default=None)
+    full = max(weights[main]["text"] if main else 1.0, _FLOOR)
+    spine = []
     while main:
-        spine.add(main)
+        spine.append(main)
         main = main.parent
+    doubtful |= _beside_the_story(list(weights), spine)
 
-    def suffices(value: float, marked: bool) -> bool:
-        return min(max(value, 1e-3), least / threshold) * (markup_weight if marked else 1) >= least
+    def suffices(importance: float, marked: bool) -> bool:
+        return min(max(importance, _FLOOR) / full, 1) * (markup_weight if marked else 1) >= threshold
 
-    standing, kept = {None}, set()
-    for element, (branch, text) in importance.items():
+    standing, kept = {None, *spine}, set()
+    for element, weight in weights.items():
         # Nameless lists and tables in an article are its own, even if other articles have the same.
-        if element.in_content and not element.named and element not in furniture:
-            branch = text = 1.0
-        if element in spine or element.parent in standing and suffices(branch, element in furniture):
+        is_own = element.in_content and not element.named and element not in furniture
+        branch, text = (1.0, 1.0) if is_own else (weight["branch"], weight["text"])
+        if element.parent in standing and suffices(branch, element in furniture):
             standing.add(element)
-            if suffices(text, element in doubtful):
-                kept.add(element)
+        if element in standing and suffices(text, element in doubtful):
+            kept.add(element)
     return kept
 
 
@@ -195,8 +231,7 @@ def _marked_as_furniture(elements: list[Element]) -> tuple[set[Element], set[Ele
     furniture: set[Element] = set()
     for element in elements:
         # Names can mislead: a form, or a class such as `has-sidebar`, may wrap the article.
-        page_chars = elements[0].chars
-        wraps_article = element.has_headline and 3 * element.chars >= page_chars
+        wraps_article = element.has_headline and 3 * element.chars >= elements[0].chars
         if element.parent in furniture or element.hint == FURNITURE or element.hint == SUSPECT and not wraps_article:
             furniture.add(element)
     rest = [element for element in elements if element not in furniture]
@@ -211,3 +246,15 @@ def _marked_as_furniture(elements: list[Element]) -> tuple[set[Element], set[Ele
         return is_menu or is_marked
 
     return furniture, furniture.union(filter(is_doubtful, rest))
+
+
+def _beside_the_story(elements: list[Element], spine: list[Element]) -> set[Element]:
+    """What lies outside the smallest box that holds both the main text and a headline, and its like-named siblings."""
+    box = next((element for element in spine if element.has_headline), None)
+    if box is None:
+        return set()
+    inside, has_parts = {box}, box.named or box.label == "section"
+    for element in elements:
+        if element.parent in inside or has_parts and (element.parent, element.label) == (box.parent, box.label):
+            inside.add(element)
+    return {element for element in elements if element not in inside and not element.in_content}

@@ -48,9 +48,12 @@ def test_no_markup_breaks_the_parser(pieces):
 
 
 def test_entropy_alone_finds_the_furniture_of_each_site(spark):
+    def story(n):
+        return ["In short"] * (n % 4 < 2) + paragraphs(n)
+
     def page(n, first, second):
         boxes = {
-            first: "".join(f"<p>{text}" for text in ["In short", *paragraphs(n)]) + "<div class=z>Pass this on</div>",
+            first: "".join(f"<p>{text}" for text in story(n)) + "<p>Follow us<div class=z>Pass this on</div>",
             second: f"<p>{prose(-1, 200)}<div class=y>{prose(-2 - n % 3, 10)}</div>",
         }
         counter = f"<div>Visitor {n * 7919} of {first}</div>"
@@ -58,7 +61,28 @@ def test_entropy_alone_finds_the_furniture_of_each_site(spark):
 
     rows = [(n, f"http://{host}.example/{n}", page(n, *host)) for n, host in enumerate(["uv", "vu"] * 20)]
     found = extracted(spark.createDataFrame(rows, PAGE), markup_weight=1)
-    assert found == {n: "\n".join(["In short", *paragraphs(n)]) for n in range(40)}
+    assert found == {n: "\n".join(story(n)) for n in range(40)}
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=c1>{menu}</div><div class=c2>{story}</div><div class=c3>{remarks}</div><div class=c4>{legal}</div>",
+        "<table><tr><td>{menu}<td>{story}<td>{remarks}<tr><td>{legal}</table>",
+        "<p>{menu}{story}<p>{legal}",
+        "<div>{menu}</div>{boxed}<div>{legal}</div>",
+    ],
+    ids=["numbered classes", "table", "flat", "boxes of varying number"],
+)
+def test_layouts_without_telling_names(spark, layout):
+    def page(n):
+        title, *body = [prose(-n - 9, 4), *paragraphs(n)]
+        parts = {"menu": prose(-1, 9), "legal": f"{prose(-2, 150)} {n}", "remarks": f"<div>{prose(n + 0.5, 9)}</div>"}
+        boxed = "".join(f"<div>{text}</div>" for text in body)
+        return layout.format(story=f"<h1>{title}</h1><p>" + "<p>".join(body), boxed=f"<h1>{title}</h1>{boxed}", **parts)
+
+    found = extracted(spark.createDataFrame([(n, f"http://site.example/{n}", page(n)) for n in range(12)], PAGE))
+    assert found == {n: "\n".join([prose(-n - 9, 4), *paragraphs(n)]) for n in range(12)}
 
 
 def test_markup_decides_where_repetition_cannot(spark):
