@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.workspace import stored
+from curbflow.storage import stored
 
 # So many of a segment's vectors serve as trial queries, to set how many leaves a search opens.
 TRIAL_QUERIES = 64
@@ -64,29 +64,22 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, *, k: int = 20, blo
     """
 
     def search(segment: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids, ids, scores = [], [], []
+        scores: dict[tuple[int, int], float] = {}
         if segment.num_rows and block.num_rows:
             forest = _Forest.from_bytes(segment["forest"][0].as_py())
             for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block)):
-                found = forest.nearest(query, query_id, k)
-                query_ids += [query_id] * len(found)
-                ids += found
-                scores += found.values()
-        columns = pa.array(query_ids, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+                for vec_id, score in forest.nearest(query, query_id, k):
+                    scores[query_id, vec_id] = max(score, scores.get((query_id, vec_id), score))
+        query_ids, ids = np.array(list(scores), np.int64).reshape(-1, 2).T
+        return pa.table({"query_id": query_ids, "vec_id": ids, "score": pa.array(scores.values(), pa.float64())})
 
     blocks = _dealt(_usable(queries), "block", str(block_queries))
     visit = ["dimensions", "segment", "block"]
     hosts, visitors = _repeated(index, blocks, "block"), _repeated(blocks, index, "segment")
     found = hosts.groupBy(visit).cogroup(visitors.groupBy(visit))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double").repartition("query_id")
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    found = found.applyInArrow(search, "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -182,8 +175,8 @@ class _Forest:
                 heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
             yield self.members[tree, (node - leaves) * size // leaves : (node - leaves + 1) * size // leaves]
 
-    def nearest(self, query: np.ndarray, own_id: int, k: int) -> dict[int, float]:
-        """The scores of the best `k` ids in the opened leaves."""
+    def nearest(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, float]]:
+        """The best `k` ids in the opened leaves, with their scores."""
         opened = np.zeros(len(self.vectors), bool)
         opened[np.concatenate(list(islice(self.leaves(query), int(self.budget))))] = True
         candidates, query = np.flatnonzero(opened), query.astype(np.float64)
@@ -198,7 +191,7 @@ class _Forest:
             for vec_id in self.ids[self.id_starts[vector] : self.id_starts[vector + 1]][: k + 1].tolist()
             if vec_id != own_id
         )
-        return {vec_id: -loss for loss, vec_id in reversed(heapq.nsmallest(k, rows))}
+        return [(vec_id, -loss) for loss, vec_id in heapq.nsmallest(k, rows)]
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := io.BytesIO(), **vars(self))
