@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # Without Hadoop's native library, the default manager starts several processes for every local file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
