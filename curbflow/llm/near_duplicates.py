@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from curbflow.llm.components import LINKS_PER_TASK, components, followed
 from curbflow.llm.hamming import SignatureLayout, shared_keys
 from curbflow.llm.words import NON_BLANK, Words, mixed, per_text
-from curbflow.llm.workspace import Store, stored, workspace
+from curbflow.llm.workspace import Store, workspace
+from curbflow.storage import stored
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.list_(pa.int64()))])
 
@@ -78,7 +79,7 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     """Exactly one row of each group of `near_duplicate_groups`, even if rows repeat, with all its columns."""
     firsts = _grouped_rows(docs, similarity).where(F.col("row") == F.col("first_row")).select("row")
     keyed = docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
-    return keyed.join(firsts.distinct(), "row").dropDuplicates(["row"]).select("columns.*")
+    return _one_each(firsts.distinct(), keyed).select("columns.*")
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,7 +96,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         keys = shared_keys(nodes, similarity.layout).groupBy("node").agg(F.collect_list("key").alias("keys"))
         suspects = store(nodes.join(keys, "node"))
-        texts = store(docs.join(suspects.select("row", "node"), "row").dropDuplicates(["row"]).drop("row"))
+        texts = store(_one_each(suspects.select("row", "node"), docs).drop("row"))
 
         def united(pairs: DataFrame) -> DataFrame:
             return components(store(_confirmed(pairs, texts, similarity)), store, similarity.links_per_task)
@@ -122,6 +123,11 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _one_each(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """One document for each wanted `row` key. With the stored key on the left, join and pick share one shuffle."""
+    return wanted.join(docs, "row").dropDuplicates(["row"])
+
+
 def _member() -> Column:
     return F.struct("node", "n_shingles", "signature")
 
