@@ -1,29 +1,44 @@
 """Approximate search for the largest inner products, with forests of random-projection trees.
 
-The vectors are dealt into segments of bounded size, each with a forest of its own. A block of queries visits every
-segment. There, one priority queue over all trees picks the most promising leaves, their vectors are scored exactly,
-and the best of all segments are merged. Each forest measures on its own vectors how many leaves the wanted recall
-takes, so clustered vectors are searched quickly and shapeless ones thoroughly.
+One tree, the crown, divides the vectors into regions by their direction. A region is dealt into segments of bounded
+size, each with a forest of its own. A query visits the segments of its most promising regions. There, one priority
+queue over all trees picks the most promising leaves, their vectors are reranked exactly, and the best of all segments
+are merged. The crown and each forest measure on their own vectors how many leaves the wanted recall takes, so
+clustered vectors are searched quickly and shapeless ones thoroughly.
 """
 
 from __future__ import annotations
 
 import heapq
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import islice, pairwise
+from functools import cached_property
+from itertools import islice
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbflow.llm.workspace import Store, workspace
 from curbflow.storage import stored
 
-# So many of a segment's vectors serve as trial queries, to set how many leaves a search opens.
+# The crowns are fitted on a sample of about this many numbers in all.
+SAMPLE_VALUES = 1 << 23
+# So many of a forest's vectors serve as trial queries, to set how many leaves a search opens.
 TRIAL_QUERIES = 64
 
+# A region holds at least so many sampled vectors, which makes the crowns that much smaller than their sample.
+_REGION_SAMPLE = 32
+# A node's direction is drawn from at most so many of its points.
+_SPLIT_POINTS = 512
+# A search holds about so many scores of candidates at a time.
+_SCORES_AT_ONCE = 1 << 23
+_REGION = ["dimensions", "region"]
+_INDEX = "dimensions int, region int, segment long, trees binary"
+
 
 def build_index(
     vectors: DataFrame,
@@ -33,25 +48,39 @@ def build_index(
     trees: int = 24,
     leaf_size: int = 48,
     segment_values: int = 1 << 20,
+    sample_values: int = SAMPLE_VALUES,
     seed: int = 0,
     path: str | None = None,
 ) -> DataFrame:
     """Index every row of `vec_id` and `embedding` for searches of up to `k` neighbours, as a table at `path`.
 
-    A segment holds about `segment_values` numbers. Segments are drawn by id, so copies of one vector do not crowd
-    any. Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or non-finite number.
+    The table has a row for each `segment` of each `region`, and one without either for each crown. Only the regions'
+    borders come from a sample, of about `sample_values` numbers. A segment holds about `segment_values` numbers, and a
+    region at least two segments' worth. Segments are drawn by id, so copies of one vector do not crowd any.
+
+    Rows with a null id take no part, nor do vectors that are null, zero, or hold a null or non-finite number.
     Vectors of different lengths never meet. A repeated row counts once, and further columns are ignored.
     """
 
     def plant(rows: pa.Table) -> pa.Table:
-        random = np.random.default_rng([seed, rows["segment"][0].as_py()])
+        random = np.random.default_rng([seed, rows["region"][0].as_py(), rows["segment"][0].as_py()])
         forest = _Forest.grown(rows["vec_id"].to_numpy(), _matrix(rows), trees, max(leaf_size, k + 1), random)
-        saved = pa.array([forest.tuned(k, recall, random).to_bytes()])
-        return rows.select(["dimensions", "segment"]).slice(0, 1).append_column("forest", saved)
+        return _index_row(rows, forest.tuned(k, recall, random))
 
-    dealt = _dealt(_usable(vectors), "segment", f"greatest({segment_values} div dimensions, 1)")
-    forests = dealt.groupBy("dimensions", "segment").applyInArrow(plant, "dimensions int, segment long, forest binary")
-    return stored(forests, path)
+    def plant_crown(sample: pa.Table) -> pa.Table:
+        random = np.random.default_rng(seed)
+        leaf = max(len(sample) // sample["regions"][0].as_py(), _REGION_SAMPLE, k + 1)
+        forest = _Forest.grown(np.arange(len(sample)), _matrix(sample), 1, leaf, random, points_of=_unit)
+        # What the crown misses no forest can find, so it is allowed only a third of their misses.
+        budget = forest.tuned(k, 1 - (1 - recall) / 3, random).budget
+        return _index_row(sample, _Trees(directions=forest.directions, offsets=forest.offsets, budget=budget))
+
+    vectors = _usable(vectors)
+    with workspace(vectors.sparkSession) as store:
+        sample = _crown_sample(vectors, segment_values, sample_values, store)
+        crowns = store(sample.groupBy("dimensions").applyInArrow(plant_crown, _INDEX))
+        dealt = _dealt(store(_routed(vectors, crowns, _Trees.homes)), "segment", _rows_in(segment_values), store)
+        return stored(dealt.groupBy(*_REGION, "segment").applyInArrow(plant, _INDEX).unionByName(crowns), path)
 
 
 def nearest_neighbours(index: DataFrame, queries: DataFrame, *, k: int = 20, block_queries: int = 1024) -> DataFrame:
@@ -64,24 +93,29 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, *, k: int = 20, blo
     """
 
     def search(segment: pa.Table, block: pa.Table) -> pa.Table:
-        scores: dict[tuple[int, int], float] = {}
+        found = []
         if segment.num_rows and block.num_rows:
-            forest = _Forest.from_bytes(segment["forest"][0].as_py())
-            for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block)):
-                for vec_id, score in forest.nearest(query, query_id, k):
-                    scores[query_id, vec_id] = max(score, scores.get((query_id, vec_id), score))
-        query_ids, ids = np.array(list(scores), np.int64).reshape(-1, 2).T
-        return pa.table({"query_id": query_ids, "vec_id": ids, "score": pa.array(scores.values(), pa.float64())})
-
-    blocks = _dealt(_usable(queries), "block", str(block_queries))
-    visit = ["dimensions", "segment", "block"]
-    hosts, visitors = _repeated(index, blocks, "block"), _repeated(blocks, index, "segment")
+            forest, matrix = _Forest.from_bytes(segment["trees"][0].as_py()), _matrix(block).astype(np.float64)
+            for query_id, query, best in zip(block["vec_id"].to_pylist(), matrix, forest.shortlists(matrix, k + 1)):
+                found += [(query_id, *neighbour) for neighbour in forest.reranked(best, query, query_id, k)]
+        row = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+        return pa.Table.from_struct_array(pa.array(found, row))
+
+    segments, visit = index.where("segment IS NOT NULL"), [*_REGION, "segment", "block"]
+    blocks = _dealt(stored(visited_regions(index, queries)), "block", str(block_queries), stored)
+    hosts, visitors = _repeated(segments, blocks, "block"), _repeated(blocks, segments, "segment")
     found = hosts.groupBy(visit).cogroup(visitors.groupBy(visit))
     found = found.applyInArrow(search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def visited_regions(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each usable query once for every `region` that it searches, which tells what a search will cost."""
+    return _routed(_usable(queries), index.where("segment IS NULL"), _Trees.promising)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -89,101 +123,217 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding", dimensions)
 
 
-def _dealt(vectors: DataFrame, name: str, rows_each: str) -> DataFrame:
-    """Deal the vectors of each length by id into numbered groups of about `rows_each`."""
-    counts = vectors.groupBy("dimensions").count()
+def _rows_in(values: int) -> str:
+    return f"greatest({values} div dimensions, 1)"
+
+
+def _crown_sample(vectors: DataFrame, segment_values: int, sample_values: int, store: Store) -> DataFrame:
+    """Distinct vectors, drawn by their hash, of the lengths that fill several `regions`."""
+    counts = store(vectors.groupBy("dimensions").count())
+    values = counts.agg(F.expr("sum(count * dimensions)")).first()[0] or 1
+    regions = counts.selectExpr("dimensions", f"((count - 1) div {_rows_in(segment_values)} + 1) div 2 AS regions")
+    return (
+        vectors.where(F.xxhash64("embedding") % -(-values // sample_values) == 0)
+        .join(regions.where("regions > 1"), "dimensions")
+        .selectExpr("dimensions", "int(NULL) AS region", "bigint(NULL) AS segment", "regions", "embedding")
+        .distinct()
+    )
+
+
+def _routed(vectors: DataFrame, crowns: DataFrame, choose: Callable[[_Trees, np.ndarray], np.ndarray]) -> DataFrame:
+    """Each vector once for every `region` that `choose` gives it. A length without a crown has only region 0."""
+    saved = {row.dimensions: bytes(row.trees) for row in crowns.collect()}
+    if not saved:
+        return vectors.withColumn("region", F.lit(0))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = {length: _Trees.from_bytes(data) for length, data in saved.items()}
+        for batch in batches:
+            lengths = batch["dimensions"].to_numpy()
+            for length in np.unique(lengths).tolist():
+                rows = pa.table(batch.filter(lengths == length))
+                regions = choose(trees[length], _matrix(rows)) if length in trees else np.zeros((len(rows), 1))
+                rows = rows.take(np.arange(len(rows)).repeat(regions.shape[1]))
+                yield from rows.append_column("region", pa.array(regions.ravel().astype(np.int32))).to_batches()
+
+    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, region int")
+
+
+def _dealt(vectors: DataFrame, name: str, rows_each: str, store: Store) -> DataFrame:
+    """Deal the vectors of each region by id into numbered groups of about `rows_each`."""
+    counts = vectors.groupBy(_REGION).count()
     group = F.expr(f"pmod(xxhash64(vec_id), (count - 1) div {rows_each} + 1)")
-    return vectors.join(stored(counts), "dimensions").withColumn(name, group).drop("count")
+    return vectors.join(store(counts), _REGION).withColumn(name, group).drop("count")
 
 
 def _repeated(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """Each row once for every number in column `name` of the `others` with vectors of its length."""
-    last = stored(others.groupBy("dimensions").agg(F.max(name).alias(name)))
-    return rows.join(last, "dimensions").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+    """Each row once for every number in column `name` of the `others` in its region."""
+    last = stored(others.groupBy(_REGION).agg(F.max(name).alias(name)))
+    return rows.join(last, _REGION).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+
+
+def _index_row(rows: pa.Table, trees: _Trees) -> pa.Table:
+    return rows.select([*_REGION, "segment"]).slice(0, 1).append_column("trees", pa.array([trees.to_bytes()]))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Each vector scaled to length 1, without overflow."""
+    vectors = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
+    return (vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)).astype(np.float32)
+
+
 def _shrunk(vectors: np.ndarray) -> np.ndarray:
     """The vectors scaled so that the longest has length 1, without overflow."""
     vectors = vectors / np.float64(np.abs(vectors).max())
     return (vectors / np.linalg.norm(vectors, axis=-1).max()).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class _Forest:
-    """Balanced trees over the distinct `vectors` of a segment. Vector v has the `ids[id_starts[v]:id_starts[v + 1]]`.
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    """One more coordinate puts all vectors on a sphere, where the largest inner product is the shortest distance."""
+    points = _shrunk(vectors)
+    return np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Trees:
+    """Balanced trees, of which a search opens `budget` leaves.
 
     Node n of tree t splits at `offsets[t, n]` along `directions[t, n]` into nodes 2n and 2n + 1; the root is node 1.
-    `members[t]` lists the vectors leaf by leaf. A search opens `budget` leaves.
+    Leaves are numbered from 0 through all trees.
+    """
+
+    directions: np.ndarray
+    offsets: np.ndarray
+    budget: int = 1
+
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
+        """The leaves of all trees, by the sum of the squared margins by which a unit query lies outside them."""
+        trees, leaves = self.offsets.shape
+        margins = memoryview((self.directions.reshape(-1, len(query)) @ query).reshape(trees, leaves) - self.offsets)
+        queue = [(0.0, tree, 1) for tree in range(trees)]
+        while queue:
+            distance, tree, node = heapq.heappop(queue)
+            while node < leaves:
+                margin = margins[tree, node]
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
+            yield (tree - 1) * leaves + node
+
+    def promising(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the row of leaves that its search opens."""
+        return np.array([list(islice(self.leaves(query), int(self.budget))) for query in _unit(queries)])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, a row with the one leaf of the first tree in which its direction lies."""
+        points, nodes, leaves = _unit(vectors), np.ones(len(vectors), np.int64), self.offsets.shape[1]
+        while nodes[0] < leaves:
+            nodes = 2 * nodes + (np.vecdot(points, self.directions[0, nodes]) > self.offsets[0, nodes])
+        return nodes[:, None] - leaves
+
+    def to_bytes(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), **{name: getattr(self, name) for name in self.__dataclass_fields__})
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(data)))
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Forest(_Trees):
+    """Trees over the distinct `vectors` of a segment, which `members[t]` lists leaf by leaf.
+
+    Vector v has the `ids[id_starts[v]:id_starts[v + 1]]`.
     """
 
     vectors: np.ndarray
     ids: np.ndarray
     id_starts: np.ndarray
-    directions: np.ndarray
-    offsets: np.ndarray
     members: np.ndarray
-    budget: int = 1
 
     @classmethod
-    def grown(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf: int, random: np.random.Generator) -> _Forest:
-        vectors, vector_of = np.unique(vectors, axis=0, return_inverse=True)
+    def grown(
+        cls,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        trees: int,
+        leaf: int,
+        random: np.random.Generator,
+        points_of: Callable[[np.ndarray], np.ndarray] = _lifted,
+    ) -> _Forest:
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, vector_of = np.unique(as_bytes, return_index=True, return_inverse=True)
         vector_of, ids = np.unique(np.column_stack([vector_of, ids]), axis=0).T
-        # One more coordinate puts all points on a sphere, where the largest inner product is the shortest distance.
-        points = _shrunk(vectors)
-        points = np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
-
-        leaves = 1 << max((len(points) // leaf).bit_length() - 1, 0)
-        directions = np.zeros((trees, leaves, vectors.shape[1]), np.float32)
-        offsets = np.zeros((trees, leaves), np.float32)
-        members = np.tile(np.arange(len(points), dtype=np.int32), (trees, 1))
-        for tree, width in ((tree, 1 << level) for tree in range(trees) for level in range(leaves.bit_length() - 1)):
-            for node, (start, end) in enumerate(pairwise(np.arange(width + 1) * len(points) // width), width):
-                own = members[tree, start:end]
-                direction, offsets[tree, node], order = _median_split(points[own], random)
-                directions[tree, node], own[:] = direction[:-1], own[order]
-        return cls(vectors, ids, np.searchsorted(vector_of, np.arange(len(vectors) + 1)), directions, offsets, members)
+        points = points_of(vectors := vectors[firsts])
+
+        depth = max((len(points) // leaf).bit_length() - 1, 0)
+        directions = np.zeros((trees, 1 << depth, points.shape[1]), np.float32)
+        offsets = np.zeros((trees, 1 << depth), np.float32)
+        members = random.permuted(np.tile(np.arange(len(points), dtype=np.int32), (trees, 1)), axis=1)
+        for tree, width in ((tree, 1 << level) for tree in range(trees) for level in range(depth)):
+            nodes = tree, slice(width, 2 * width)
+            directions[nodes], offsets[nodes], members[tree] = _median_splits(points, members[tree], width, random)
+        return cls(
+            directions=directions[:, :, : vectors.shape[1]].copy(),
+            offsets=offsets,
+            vectors=vectors,
+            ids=ids,
+            id_starts=np.searchsorted(vector_of, np.arange(len(vectors) + 1)),
+            members=members,
+        )
+
+    @cached_property
+    def _leaf_members(self) -> np.ndarray:
+        places, _ = _node_places(len(self.vectors), self.offsets.shape[1])
+        return self.members[:, places].reshape(-1, places.shape[1]).astype(np.intp)
 
     def tuned(self, k: int, recall: float, random: np.random.Generator) -> _Forest:
         """With the budget at which trial queries find the share `recall` of their true `k` nearest."""
-        found_at = []
+        found_at, nearest = [], min(k + 1, len(self.vectors))
         for trial in random.permutation(len(self.vectors))[:TRIAL_QUERIES]:
-            query, missing = self.vectors[trial], np.zeros(len(self.vectors), bool)
-            missing[np.argsort(self.vectors @ _shrunk(query).astype(np.float64))[-k - 1 :]] = True
+            query, missing = _unit(self.vectors[trial]), np.zeros(len(self.vectors), bool)
+            missing[np.argpartition(self.vectors @ query, -nearest)[-nearest:]] = True
             missing[trial] = False
             wanted = len(found_at) + missing.sum()
             for opened, leaf in enumerate(self.leaves(query), 1):
-                found_at += [opened] * np.count_nonzero(missing[leaf])
-                missing[leaf] = False
+                members = self._leaf_members[leaf]
+                if (hits := members[missing[members]]).size:
+                    found_at += [opened] * len(set(hits))
+                    missing[hits] = False
                 if len(found_at) == wanted:
                     break
         return replace(self, budget=int(np.quantile(found_at or [1], recall, method="higher")))
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the sum of the squared margins by which the query lies outside them."""
-        margins = memoryview(self.directions @ _shrunk(query) - self.offsets)
-        (trees, leaves), size = self.offsets.shape, len(self.vectors)
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            distance, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = margins[tree, node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            yield self.members[tree, (node - leaves) * size // leaves : (node - leaves + 1) * size // leaves]
-
-    def nearest(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, float]]:
-        """The best `k` ids in the opened leaves, with their scores."""
-        opened = np.zeros(len(self.vectors), bool)
-        opened[np.concatenate(list(islice(self.leaves(query), int(self.budget))))] = True
-        candidates, query = np.flatnonzero(opened), query.astype(np.float64)
-        scores = self.vectors[candidates] @ query
-        cut = np.sort(scores)[-k - 1 :][0]
-        best = candidates[~(scores < cut - abs(cut) * 1e-9)]
-        # Summed again from left to right: a matrix product may round equal vectors differently, which would break ties.
+    def shortlists(self, queries: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        """For each query, the vectors in its opened leaves that can be among the `length` best of those.
+
+        Single precision rules out only the ones that trail by more than its rounding can explain.
+        """
+        rounding, last = (queries.shape[1] + 4) * np.finfo(np.float32).eps, max(len(self.vectors) - length, 0)
+        at_once = max(_SCORES_AT_ONCE // (int(self.budget) * self._leaf_members.shape[1]), 1)
+        for start in range(0, len(queries), at_once):
+            opened = self.promising(some := queries[start : start + at_once])
+            for leaves, scores in zip(opened, self._leaf_scores(_unit(some), opened)):
+                rough = np.full(len(self.vectors), -np.inf, np.float32)
+                rough[self._leaf_members[leaves].ravel()] = scores
+                yield np.flatnonzero(rough > np.partition(rough, last)[last] - rounding)
+
+    def _leaf_scores(self, queries: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """Each query's rough scores in its opened leaves. A leaf is fetched once for all its visitors."""
+        points, visits = _shrunk(self.vectors), np.argsort(opened, axis=None)
+        leaves, starts = np.unique(opened.ravel()[visits], return_index=True)
+        scores = np.empty((opened.size, self._leaf_members.shape[1]), np.float32)
+        for members, own in zip(self._leaf_members[leaves], np.split(visits, starts[1:])):
+            scores[own] = queries.take(own // opened.shape[1], axis=0) @ points.take(members, axis=0).T
+        return scores.reshape(len(queries), -1)
+
+    def reranked(self, best: np.ndarray, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, float]]:
+        """The `k` nearest ids of the `best` vectors, with their exact scores."""
+        # Summed from left to right: a matrix product may round equal vectors differently, which would break ties.
         scores = np.cumsum(self.vectors[best] * query, axis=1)[:, -1]
         rows = (
             (-score, vec_id)
@@ -193,26 +343,32 @@ class _Forest:
         )
         return [(vec_id, -loss) for loss, vec_id in heapq.nsmallest(k, rows)]
 
-    def to_bytes(self) -> bytes:
-        np.savez(buffer := io.BytesIO(), **vars(self))
-        return buffer.getvalue()
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> _Forest:
-        forest = cls(**np.load(io.BytesIO(data)))
-        return replace(forest, vectors=forest.vectors.astype(np.float64))
+def _node_places(size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of places for each of `width` nodes that share `size` points, and which only repeat a node's last."""
+    borders = np.arange(width + 1) * size // width
+    places = borders[:-1, None] + np.arange(-(-size // width))
+    return np.minimum(places, borders[1:, None] - 1), places >= borders[1:, None]
 
 
-def _median_split(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray]:
-    """A random direction, the points' median along it, and their order.
+def _median_splits(
+    points: np.ndarray, members: np.ndarray, width: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a level of `width` nodes: a random direction each, their points' median along it, and the members in order.
 
-    The direction is drawn from the points' own spread and turned towards its longer axes, so that it parts clusters.
+    A direction is drawn from the node's own spread and turned towards its longer axes, so that it parts clusters.
     """
-    centred = points - points.mean(axis=0)
-    along = random.standard_normal(len(points), np.float32)
-    for _ in range(3):
-        direction = along @ centred
-        direction /= np.linalg.norm(direction) or 1
-        along = centred @ direction
-    order = np.argsort(along)
-    return direction, points[order[len(order) // 2]] @ direction, order
+    places, padding = _node_places(len(members), width)
+    nodes = points.take(members[places], axis=0)
+    drawn = nodes[:, :: -(-nodes.shape[1] // _SPLIT_POINTS)]
+    centred = drawn - drawn.mean(axis=1, keepdims=True)
+    along = random.standard_normal((width, 1, centred.shape[1]), np.float32)
+    for spread in (centred, centred, nodes):
+        directions = along @ centred
+        directions /= np.maximum(np.linalg.norm(directions, axis=2, keepdims=True), 1e-18)
+        along = directions @ spread.mT
+    along = np.where(padding, np.inf, along[:, 0])
+    node, order = np.arange(width)[:, None], np.argsort(along, axis=1)
+    middle = (2 * node + 1) * len(members) // (2 * width) - places[:, :1]
+    medians = along[node, order[node, middle + [-1, 0]]].mean(axis=1)
+    return directions[:, 0], medians, members[places][node, order][~padding]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from curbflow.llm import neighbours, plans
-from curbflow.llm.neighbours import build_index, nearest_neighbours
+from curbflow.llm.neighbours import build_index, nearest_neighbours, visited_regions
 from tests.llm.support import table_rows, with_columns_named
 
 VECTOR = "vec_id long, embedding array<double>"
@@ -56,6 +56,33 @@ def test_several_segments_and_blocks_reach_the_recall_by_inner_product(spark):
     assert recall(found, vectors, 10) >= 0.9
 
 
+def test_queries_of_clustered_vectors_skip_most_regions(spark):
+    vectors = clustered(12_000)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR)
+    index = build_index(table, k=10, trees=4, leaf_size=16, segment_values=2_160, sample_values=96_000)
+    queries, segments = table.where("vec_id % 20 = 0"), index.where("segment IS NOT NULL").collect()
+    indexed = np.concatenate([neighbours._Forest.from_bytes(row.trees).ids for row in segments])
+    assert (len({row.region for row in segments}), sorted(indexed)) == (64, list(range(12_000)))
+    assert visited_regions(index, queries).count() <= 600 * 64 / 3
+    assert recall(ranked(nearest_neighbours(index, queries, k=10)), vectors, 10) >= 0.9
+
+
+def test_shapeless_vectors_of_which_a_third_are_copies_reach_the_recall_in_even_segments(spark):
+    vectors = np.random.default_rng(0).normal(size=(6_000, 24))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([*enumerate(vectors.tolist()), (6_001, [1.0])], VECTOR)
+    index = build_index(table, k=10, leaf_size=16, segment_values=7_200)
+    sizes = [len(neighbours._Forest.from_bytes(row.trees).ids) for row in index.where("segment >= 0").collect()]
+    assert sum(sizes) == 6_001 and max(sizes) < 1.25 * 300
+    assert recall(ranked(nearest_neighbours(index, table.where("vec_id % 20 = 0"), k=10)), vectors, 10) >= 0.9
+
+
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark):
+    table = spark.createDataFrame([(n, [1.0 + n * 1e-13, 0.5]) for n in range(40)], VECTOR)
+    found = ranked(nearest_neighbours(build_index(table, k=3), table.where("vec_id = 0"), k=3))
+    assert [vec_id for vec_id, _ in found[0]] == [39, 38, 37]
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_leaves():
     draw = np.random.default_rng(0)
     forest = neighbours._Forest.grown(np.arange(8_192), clustered(8_192), 8, 32, draw).tuned(10, 0.97, draw)
