@@ -1,4 +1,4 @@
-"""Run a streaming job, or a plan over stored tables."""
+"""Run a streaming job or a plan over stored tables, or compact the raw archive."""
 
 from __future__ import annotations
 
@@ -16,7 +16,9 @@ from curbflow.operators.parsing import collected_reports
 from curbflow.plans.catalog import PLANS
 from curbflow.session import build_session
 from curbflow.sinks import Changelog, Console, Folder, KafkaTopic, KeyedTable, Sink
-from curbflow.sources.topic import archived_hours, folder_records, is_archive, kafka_records, on_wall_clock
+from curbflow.sinks.compaction import RECORDS_PER_FILE, compact_archive
+from curbflow.sources.archive import archived_hours, is_archive, list_hours
+from curbflow.sources.topic import folder_records, kafka_records, on_wall_clock
 from curbflow.streaming import cells, dollars, fan_out, ingest, sessions, trips
 from curbflow.streaming.control import AVAILABLE_NOW, Trigger, await_all, every
 
@@ -104,6 +106,12 @@ def _parser() -> argparse.ArgumentParser:
         if "output" in inspect.signature(plan).parameters:
             options.add_argument("--output", help="the folder for the plan's tables, models and checkpoints")
         options.set_defaults(run=_run_plan, plan=plan)
+
+    options = commands.add_parser("compact", **_described(compact_archive))
+    options.add_argument("archive", help="a folder written by the raw-archive job")
+    options.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="file size (%(default)s)")
+    options.add_argument("--list-superseded", action="store_true", help="print the replaced files, not the summary")
+    options.set_defaults(run=_run_compaction)
     return parser
 
 
@@ -164,6 +172,16 @@ def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    summary = compact_archive(spark, arguments.archive, arguments.records_per_file)
+    if arguments.list_superseded:
+        for hour in list_hours(spark, arguments.archive):
+            for name in hour.superseded:
+                print(f"{hour.folder}/{name}")
+    else:
+        summary.select("arrival_hour", "closed", "files_before", "files_after").distinct().show(truncate=False)
+
+
 def _open_source(spark: SparkSession, address: str, options: dict[str, str]) -> DataFrame:
     if address.startswith(_KAFKA):
         return kafka_records(spark, *_servers_and_topic(address), options)

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from curbflow.schemas import RECORD_ADDRESS, STORED_REPORT, TOPIC_RECORD, UPLOADED_LINE
 from curbflow.session import state_partitions
+from curbflow.sources.archive import archived_hours, has_merged_hours, is_archive, read_archive
 from curbflow.sources.replay import Replay
-from curbflow.sources.topic import archived_hours, follow_folder, is_archive
+from curbflow.sources.topic import follow_folder
 from curbflow.storage import Files
 
 # A micro-batch of a streamed table gives each core about this many bytes, so that a failure loses little work.
@@ -23,7 +24,10 @@ BYTES_PER_CORE = 256 << 20
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of the input topic."""
-    table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
+    if has_merged_hours(spark, path := f"{data_dir}/ride_topic.parquet"):
+        table = read_archive(spark, path)
+    else:
+        table = _read(spark, data_dir, "ride_topic", TOPIC_RECORD)
     return _spread(table, table)
 
 
@@ -38,8 +42,9 @@ def streamed_topic(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
 def replay_topic(spark: SparkSession, data_dir: str, output: str) -> Replay:
     """The stored payloads with their addresses, ready to be streamed in arrival order to a job kept in `output`."""
     path, columns = f"{data_dir}/ride_topic.parquet", [*RECORD_ADDRESS, "arrival_ts", "payload"]
-    hours = (hour.select(columns) for hour in archived_hours(spark, path)) if is_archive(spark, path) else None
-    return Replay(read_topic(spark, data_dir).select(columns), f"{output}/replay", hours)
+    hours = (hour.select(columns) for hour in archived_hours(spark, path, f"{output}/archive_versions"))
+    table = read_topic(spark, data_dir).select(columns)
+    return Replay(table, f"{output}/replay", hours if is_archive(spark, path) else None)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
