@@ -36,6 +36,8 @@ _REGION_SAMPLE = 32
 _SPLIT_POINTS = 512
 # A search holds about so many scores of candidates at a time.
 _SCORES_AT_ONCE = 1 << 23
+# Distances from a leaf are counted in whole steps, so many to a unit.
+_DISTANCE_STEPS = 2.0**32
 _REGION = ["dimensions", "region"]
 _INDEX = "dimensions int, region int, segment long, trees binary"
 
@@ -73,7 +75,7 @@ def build_index(
         forest = _Forest.grown(np.arange(len(sample)), _matrix(sample), 1, leaf, random, points_of=_unit)
         # What the crown misses no forest can find, so it is allowed only a third of their misses.
         budget = forest.tuned(k, 1 - (1 - recall) / 3, random).budget
-        return _index_row(sample, _Trees(directions=forest.directions, offsets=forest.offsets, budget=budget))
+        return _index_row(sample, _Trees(trees=1, directions=forest.directions, offsets=forest.offsets, budget=budget))
 
     vectors = _usable(vectors)
     with workspace(vectors.sparkSession) as store:
@@ -117,8 +119,10 @@ def visited_regions(index: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    least, greatest, infinity = F.array_min("embedding"), F.array_max("embedding"), F.lit(np.inf).cast("float")
+    # NaN is greater than infinity, and a search that finds nothing in an array with a null gives null.
+    finite = (greatest < infinity) & ~F.array_contains("embedding", -infinity)
+    usable = F.col("vec_id").isNotNull() & finite & ((least != 0) | (greatest != 0))
     dimensions = F.size("embedding").alias("dimensions")
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding", dimensions)
 
@@ -200,28 +204,31 @@ def _lifted(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, kw_only=True)
 class _Trees:
-    """Balanced trees, of which a search opens `budget` leaves.
+    """A number of balanced `trees`, of which a search opens `budget` leaves.
 
-    Node n of tree t splits at `offsets[t, n]` along `directions[t, n]` into nodes 2n and 2n + 1; the root is node 1.
-    Leaves are numbered from 0 through all trees.
+    Node n splits at `offsets[n]` along `directions[n]` into nodes 2n and 2n + 1. The root of tree t is node
+    `trees + t`. The nodes that do not split are the leaves, which are numbered from 0 through all trees.
     """
 
+    trees: int
     directions: np.ndarray
     offsets: np.ndarray
     budget: int = 1
 
     def leaves(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the sum of the squared margins by which a unit query lies outside them."""
-        trees, leaves = self.offsets.shape
-        margins = memoryview((self.directions.reshape(-1, len(query)) @ query).reshape(trees, leaves) - self.offsets)
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        margins, inner, nodes = self.directions @ query - self.offsets, len(self.offsets), 2 * len(self.offsets)
+        near = np.arange(0, nodes, 2) + (margins > 0)
+        # An entry of the queue is distance * nodes + node: one integer compares much faster than a pair.
+        far = (np.square(margins) * _DISTANCE_STEPS).astype(np.int64) * nodes + (near ^ 1)
+        queue, near, far = list(range(self.trees, 2 * self.trees)), memoryview(near), memoryview(far)
         while queue:
-            distance, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = margins[tree, node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * leaves + node
+            node = (entry := heapq.heappop(queue)) % nodes
+            distance = entry - node
+            while node < inner:
+                heapq.heappush(queue, distance + far[node])
+                node = near[node]
+            yield node - inner
 
     def promising(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the row of leaves that its search opens."""
@@ -229,10 +236,10 @@ class _Trees:
 
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, a row with the one leaf of the first tree in which its direction lies."""
-        points, nodes, leaves = _unit(vectors), np.ones(len(vectors), np.int64), self.offsets.shape[1]
-        while nodes[0] < leaves:
-            nodes = 2 * nodes + (np.vecdot(points, self.directions[0, nodes]) > self.offsets[0, nodes])
-        return nodes[:, None] - leaves
+        points, nodes = _unit(vectors), np.full(len(vectors), self.trees)
+        while nodes[0] < len(self.offsets):
+            nodes = 2 * nodes + (np.vecdot(points, self.directions[nodes]) > self.offsets[nodes])
+        return nodes[:, None] - len(self.offsets)
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := io.BytesIO(), **{name: getattr(self, name) for name in self.__dataclass_fields__})
@@ -271,14 +278,15 @@ class _Forest(_Trees):
         points = points_of(vectors := vectors[firsts])
 
         depth = max((len(points) // leaf).bit_length() - 1, 0)
-        directions = np.zeros((trees, 1 << depth, points.shape[1]), np.float32)
-        offsets = np.zeros((trees, 1 << depth), np.float32)
+        directions = np.zeros((trees << depth, points.shape[1]), np.float32)
+        offsets = np.zeros(trees << depth, np.float32)
         members = random.permuted(np.tile(np.arange(len(points), dtype=np.int32), (trees, 1)), axis=1)
         for tree, width in ((tree, 1 << level) for tree in range(trees) for level in range(depth)):
-            nodes = tree, slice(width, 2 * width)
+            nodes = slice((trees + tree) * width, (trees + tree + 1) * width)
             directions[nodes], offsets[nodes], members[tree] = _median_splits(points, members[tree], width, random)
         return cls(
-            directions=directions[:, :, : vectors.shape[1]].copy(),
+            trees=trees,
+            directions=directions[:, : vectors.shape[1]].copy(),
             offsets=offsets,
             vectors=vectors,
             ids=ids,
@@ -288,7 +296,7 @@ class _Forest(_Trees):
 
     @cached_property
     def _leaf_members(self) -> np.ndarray:
-        places, _ = _node_places(len(self.vectors), self.offsets.shape[1])
+        places, _ = _node_places(len(self.vectors), len(self.offsets) // self.trees)
         return self.members[:, places].reshape(-1, places.shape[1]).astype(np.intp)
 
     def tuned(self, k: int, recall: float, random: np.random.Generator) -> _Forest:

@@ -94,7 +94,7 @@ def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     nan, infinity = float("nan"), float("inf")
     rows = [(n, [1.0, 0.1]) for n in range(300)] + [(0, [1.0, 0.1]), (300, [-1.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(401, None), (402, []), (403, [0.0, -0.0]), (404, [9.0, None]), (405, [nan, 9.0]), (406, [infinity, 1.0])]
-    rows += [(500, [1.0, 2.0, 3.0]), (501, [1.0, 1.0, -2.0]), (502, [5.0])]
+    rows += [(407, [1.0, -infinity]), (500, [1.0, 2.0, 3.0]), (501, [1.0, 1.0, -2.0]), (502, [5.0])]
     table = with_columns_named(spark.createDataFrame(rows, VECTOR), "dimensions", "segment", "count", "score")
     found = ranked(nearest_neighbours(build_index(table, k=3, segment_values=200), table, k=3))
     assert set(found) == {*range(301), 500, 501}
