@@ -24,6 +24,7 @@ from curbflow.llm import (
     style_trees,
     web_archives,
 )
+from curbflow.llm.sequences import with_position
 from curbflow.llm.words import word_count
 from curbflow.storage import scratch_folder, stored
 
@@ -126,15 +127,20 @@ def secret_report(spark: SparkSession, data_dir: str, ledger: str | None = None)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn.
+
+    Rows are mixed by their place in the sorted table, so those that repeat or lack an id each get a share of their own.
+    """
     sized = document_sizes(read_table(spark, data_dir, "documents"))
+    sized = with_position(sized, sized.columns, "place")
     sizes = mixing.source_sizes(sized)
     targets = source_targets(sizes)
     recipe = [(source, size, targets[source]) for source, size in sizes.items()]
     recipe = spark.createDataFrame(recipe, "name string, source_size long, target double")
+    taken = mixing.tokens_taken(mixing.mix(sized.withColumn("doc_id", F.col("place")), targets))
     return (
         sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name")))
-        .join(mixing.tokens_taken(mixing.mix(sized, targets)), "doc_id", "left")
+        .join(taken.withColumnRenamed("doc_id", "place"), "place", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
 

@@ -76,6 +76,17 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(empty, TARGETS).count() == 0
 
 
+def test_rows_that_repeat_or_lack_an_id_are_each_reported_with_their_own_share(spark, tmp_path):
+    rows = [(1, "one two", "a")] * 3 + [(1, "word " * 12, "b"), (None, "word " * 30, "b"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found, taken = plans.source_mixture(spark, str(tmp_path)).collect(), Counter()
+    for row in found:
+        assert row.taken <= 3 * row.size
+        taken[row.source] += row.taken
+    assert (len(found), taken) == (len(rows), {"a": 18, "b": 30, None: 0})
+
+
 def test_stored_sources_reach_their_targets(spark, medium_dir):
     found, docs = by_id(plans.source_mixture(spark, medium_dir)), table_rows(medium_dir, "documents")
     sizes, taken = Counter(), Counter()
