@@ -179,7 +179,8 @@ def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
             for name in hour.superseded:
                 print(f"{hour.folder}/{name}")
     else:
-        summary.select("arrival_hour", "closed", "files_before", "files_after").distinct().show(truncate=False)
+        hours = summary.select("arrival_hour", "closed", "files_before", "files_after").distinct()
+        hours.orderBy("arrival_hour", ascending=False).show(truncate=False)
 
 
 def _open_source(spark: SparkSession, address: str, options: dict[str, str]) -> DataFrame:
