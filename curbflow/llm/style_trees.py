@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbflow.llm.dom import CONTENT, FURNITURE, SUSPECT, Element, parse
 from curbflow.llm.urls import host_of
-from curbflow.llm.workspace import workspace
+from curbflow.llm.workspace import Store, workspace
 from curbflow.storage import stored
 
 # With l layouts, a node's presentation counts by 1 - ATTENUATION ** (l - 1).
@@ -44,17 +44,15 @@ _FLOOR = 1e-3
 _FIXED_SHARE, _FIXED_PAGES = 0.8, 5
 
 _OBSERVATION = pa.schema([(name, pa.int64()) for name in ("node", "site", "parent", "depth", "feature", "chars")])
-_NODE = pa.struct({"node": pa.int64(), "branch": pa.float64(), "text": pa.float64(), "fixed": pa.list_(pa.int64())})
-_TREE = pa.schema([("site", pa.int64()), ("nodes", pa.list_(_NODE))])
+_PAGE_NODES = pa.schema([("site", pa.int64()), ("digest", pa.binary()), ("nodes", pa.list_(pa.int64()))])
 
 
-def learn_style_trees(pages: DataFrame, *, min_support: float = 0.01, path: str | None = None) -> DataFrame:
-    """Merge all rows of `url` and `html` into a table at `path`, with a row of `nodes` for each `site`.
+def learn_style_trees(pages: DataFrame, *, path: str | None = None) -> DataFrame:
+    """Merge all rows of `url` and `html` into a table at `path`, with a row for each `site` and `node`.
 
-    Each node has the importance of its `branch` and of its own `text`, and its `fixed` blocks. A node is part of a
-    site's template if it is on two pages and on the share `min_support` of them; all others are fully important. A
-    tree thus has at most 1 / `min_support` times the nodes of the site's average page, however many pages there are.
-    All counts are aggregated by node and feature, so a large host burdens no single task.
+    Each node has the importance of its `branch` and of its own `text`, and its `fixed` blocks. Every node that is on
+    two or more pages is listed, however large its site; one on a single page repeats nothing, and is fully important.
+    All counts and sums are aggregated by node and feature, so a large host burdens no single task.
     """
     hosted = pages.select(_site(), _html()).where(F.col("site").isNotNull())
     seen = hosted.mapInArrow(_observations, from_arrow_schema(_OBSERVATION))
@@ -68,10 +66,8 @@ def learn_style_trees(pages: DataFrame, *, min_support: float = 0.01, path: str
             .where(f"n >= {_FIXED_SHARE} * pages")
         )
         fixed = store(fixed.select("node", "feature")).groupBy("node").agg(F.collect_list("feature").alias("fixed"))
-        sites = nodes.where("depth = 0").select("site", F.col("pages").alias("site_pages"))
-        templates = nodes.join(sites, "site").where(F.col("pages") >= min_support * F.col("site_pages"))
-        templates = templates.join(fixed, "node", "left")
-        return stored(store(templates).groupBy("site").applyInArrow(_weighed_tree, from_arrow_schema(_TREE)), path)
+        trees = _weighed_nodes(nodes, store).join(fixed, "node", "left")
+        return stored(trees.select("site", "node", "branch", "text", "fixed"), path)
 
 
 def main_texts(pages: DataFrame, trees: DataFrame, *, threshold: float = 0.3, markup_weight: float = 0.25) -> DataFrame:
@@ -85,8 +81,12 @@ def main_texts(pages: DataFrame, trees: DataFrame, *, threshold: float = 0.3, ma
     Null or empty html gives an empty text. A page without a url, or of a host without a tree, is judged by its
     markup. Pages of any length and depth are read whole. Every row is returned, repeated or not, an empty table
     gives no rows, and further columns are ignored.
+
+    A page is joined to its own nodes only, so a tree may be of any size. They are looked up when this is called.
     """
-    pages = pages.select("page_id", "url", _site(), _html()).join(trees, "site", "left")
+    # Ids may repeat or be null, so a page is known by its site and content.
+    pages = pages.select("page_id", "url", _site(), _html()).withColumn("digest", F.unhex(F.sha2("html", 256)))
+    pages = pages.join(stored(_own_nodes(pages, trees)), ["site", "digest"], "left")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])
     return pages.mapInArrow(partial(_cleaned_pages, threshold=threshold, markup_weight=markup_weight), schema)
 
@@ -153,31 +153,71 @@ def _node_totals(features: DataFrame) -> DataFrame:
     )
 
 
-def _weighed_tree(template: pa.Table) -> pa.Table:
-    """Work out the importances of one site's nodes from the leaves up."""
-    repeated_chars: Counter[int] = Counter()
-    weighed = []
-    for node in template.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist():
-        pages, own_chars = node["pages"], node["own_chars"]
-        presentation = 1 - node["layout_mass"] / (pages * math.log(pages))
-        sameness = 1 - presentation * (1 - ATTENUATION ** (node["layouts"] - 1))
-        repeated = (own_chars - node["rare_chars"]) * pages / (pages - 1)
-        in_branch = (repeated + repeated_chars[node["node"]]) * sameness
-        repeated_chars[node["parent"]] += in_branch
-        importances = 1 - in_branch / node["chars"], 1 - repeated * sameness / max(own_chars, 1)
-        weighed.append((node["node"], *(round(importance, 6) for importance in importances), node["fixed"]))
-    return pa.table([template["site"][:1], pa.array([weighed], _TREE.field("nodes").type)], schema=_TREE)
+def _weighed_nodes(nodes: DataFrame, store: Store) -> DataFrame:
+    """The importance of each node's `branch` and `text`: the share of their characters that is not repeated."""
+    presentation = F.expr("1 - layout_mass / (pages * ln(pages))")
+    nodes = nodes.withColumn("sameness", 1 - presentation * (1 - ATTENUATION ** (F.col("layouts") - 1)))
+    nodes = nodes.withColumn("repeated", F.expr("(own_chars - rare_chars) * pages / (pages - 1)"))
+    return nodes.join(_repeated_in_branches(nodes, store), "node").selectExpr(
+        "site",
+        "node",
+        "round(1 - in_branch * sameness / chars, 6) AS branch",
+        "round(1 - repeated * sameness / greatest(own_chars, 1), 6) AS text",
+    )
+
+
+def _repeated_in_branches(nodes: DataFrame, store: Store) -> DataFrame:
+    """Per node, `in_branch`: its own `repeated` characters, plus each child's `in_branch` times its `sameness`.
+
+    In each step a node hands a `share` of its sum to an `ancestor`, and then points to one twice as far up. The
+    number of steps thus grows only with the logarithm of the depth.
+    """
+    sums = nodes.selectExpr("node", "parent AS ancestor", "sameness AS share", "repeated AS in_branch")
+    depth = nodes.agg(F.max("depth")).first()[0] or 0
+    for _ in range(depth.bit_length()):
+        handed = sums.where("ancestor IS NOT NULL").selectExpr("ancestor AS node", "share * in_branch AS in_branch")
+        onward = sums.selectExpr("node AS ancestor", "ancestor AS next_ancestor", "share AS next_share")
+        sums = store(
+            sums.where("ancestor IS NOT NULL")
+            .join(onward, "ancestor")
+            .selectExpr("node", "next_ancestor AS ancestor", "share * next_share AS share")
+            .unionByName(sums.select("node", "in_branch").union(handed), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.max(name).alias(name) for name in ("ancestor", "share")), F.sum("in_branch").alias("in_branch"))
+        )
+    return sums.select("node", "in_branch")
+
+
+def _own_nodes(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per `site` and `digest` of a page, those `nodes` of the site's tree that are on it."""
+    hosted = pages.select("site", "digest", "html").where(F.col("site").isNotNull())
+    listed = hosted.mapInArrow(_listed_nodes, from_arrow_schema(_PAGE_NODES)).distinct()
+    return (
+        listed.select("site", "digest", F.explode("nodes").alias("node"))
+        .join(trees, ["site", "node"])
+        .groupBy("site", "digest")
+        .agg(F.collect_list(F.struct("node", "branch", "text", "fixed")).alias("nodes"))
+    )
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (whole.slice(start, 1_000) for whole in batches for start in range(0, whole.num_rows, 1_000))
+
+
+def _listed_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        nodes = [list(_parsed(html, site)[0].values()) for html, site in zip(batch["html"], batch["site"].to_pylist())]
+        yield pa.record_batch([batch["site"], batch["digest"], nodes], schema=_PAGE_NODES)
 
 
 def _cleaned_pages(
     batches: Iterator[pa.RecordBatch], threshold: float, markup_weight: float
 ) -> Iterator[pa.RecordBatch]:
-    for batch in (whole.slice(start, 1_000) for whole in batches for start in range(0, whole.num_rows, 1_000)):
-        trees, texts = {}, []
-        for site, html, tree in zip(batch["site"].to_pylist(), batch["html"], batch["nodes"]):
-            if site not in trees:
-                trees[site] = {node["node"]: node for node in tree.as_py() or ()}
-            texts.append(_cleaned(*_parsed(html, site or 0), trees[site], threshold, markup_weight))
+    for batch in _slices(batches):
+        texts = []
+        for site, html, nodes in zip(batch["site"].to_pylist(), batch["html"], batch["nodes"]):
+            tree = {node["node"]: node for node in nodes.as_py() or ()}
+            texts.append(_cleaned(*_parsed(html, site or 0), tree, threshold, markup_weight))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -64,6 +64,37 @@ def test_entropy_alone_finds_the_furniture_of_each_site(spark):
     assert found == {n: "\n".join(story(n)) for n in range(40)}
 
 
+def test_small_sections_of_a_large_site_lose_their_furniture(spark):
+    def page(n, section):
+        story = "<p>".join(paragraphs(n)) + "<p>Follow us" * (section != "pair")
+        return f"<div class={section}><div class=u>{story}</div><div class=v>{prose(section, 200)}</div></div>"
+
+    sections = ["pair"] * 2 + ["few"] * 7 + ["most"] * 991
+    rows = [(n, f"http://site.example/{n}", page(n, section)) for n, section in enumerate(sections)]
+    found = extracted(spark.createDataFrame(rows, PAGE))
+    assert [n for n in range(1_000) if found[n] != "\n".join(paragraphs(n))] == []
+
+
+@pytest.mark.parametrize("depth", [1, 1_024])
+def test_repetition_adds_up_through_branches_of_any_depth(spark, depth):
+    rows = [(0, "http://site.example/", "<div>" * depth + f"<p>the same<p>{own * 24}") for own in "ab"]
+    trees = learn_style_trees(spark.createDataFrame(rows, PAGE))
+    assert [row["branch"] for row in by_id(trees, "node").values()] == [0.75] * (depth + 1)
+
+
+def test_pages_that_share_an_id_or_their_markup_are_judged_by_their_own_nodes(spark):
+    def page(u, v):
+        return f"<div class=u>{prose(u, 20)}</div><div class=v>{prose(v + 0.5, 20)}</div>"
+
+    seeds = [*range(20), 0]
+    rows = [(None, "http://u.example/", page(n, 0)) for n in seeds]
+    rows += [(1, "http://v.example/", page(0, n)) for n in seeds]
+    pages = spark.createDataFrame(rows, PAGE)
+    found = main_texts(pages, learn_style_trees(pages)).select("page_id", "text").collect()
+    texts = [(None, prose(n, 20)) for n in seeds] + [(1, prose(n + 0.5, 20)) for n in seeds]
+    assert sorted(map(tuple, found), key=str) == sorted(texts, key=str)
+
+
 @pytest.mark.parametrize(
     "layout",
     [
