@@ -56,15 +56,15 @@ def source_targets(sizes: Mapping[mixing.Source, int]) -> dict[mixing.Source, fl
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shards of equally many rows, clustered by language, source and length."""
+    """Each document's place in 40 shards of equally many rows, clustered by language, source and length.
+
+    Whole documents are sharded, so `size` and `text_crc32` describe the texts as the shards hold them.
+    """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    described = read_table(spark, data_dir, "documents").select(
-        "doc_id", *SHARD_DIMENSIONS, (F.length(text).cast("long") + 16).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.hilbert_shards(stored(described), SHARD_DIMENSIONS, SHARDS).select(
+    return sharding.hilbert_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.length(text).cast("long") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

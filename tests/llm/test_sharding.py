@@ -73,3 +73,15 @@ def test_stored_documents_fill_forty_equal_shards_without_python(spark, medium_d
         raw, row = (doc["text"] or "").encode(), found[doc["doc_id"]]
         assert (row["size"], row["text_crc32"]) == (len(raw) + 16, zlib.crc32(raw))
     assert "Python" not in physical_plan(result)
+
+
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, small_dir, monkeypatch):
+    def altering_shards(rows, *arguments):
+        return hilbert_shards(rows, *arguments).withColumn("text", F.concat_ws("", "text", F.lit("é")))
+
+    # The damage to the sharded texts is made up for the test.
+    monkeypatch.setattr(plans.sharding, "hilbert_shards", altering_shards)
+    found = by_id(plans.document_shards(spark, small_dir))
+    for doc in table_rows(small_dir, "documents"):
+        raw, row = ((doc["text"] or "") + "é").encode(), found[doc["doc_id"]]
+        assert (row["size"], row["text_crc32"]) == (len(raw) + 16, zlib.crc32(raw))
