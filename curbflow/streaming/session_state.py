@@ -4,15 +4,20 @@ Reports are folded into *spans*, one per ride and arrival second, before they ar
 meters share sends few rows. Rides are hashed into buckets, and a bucket's open sessions are one entry of state with
 one timer. Python is thus called once per bucket in which a ride reports or expires, however many rides there are,
 and no other bucket is read or written.
+
+A task holds one lot of reports, or one bucket's spans of the batch as Arrow columns. Only the bucket's open sessions
+and the few rows on their way in or out are Python objects.
 """
 
 from __future__ import annotations
 
 import pickle
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, repeat
+from heapq import merge
+from itertools import batched, groupby, repeat
 from operator import add, itemgetter
 
 import numpy as np
@@ -30,13 +35,19 @@ HISTORY, CHANGES, OPEN = "history", "changes", "open"
 
 STATE = "sessions binary"
 
-# A task folds this many reports at a time.
-_FOLD_ROWS = 500_000
+# A task folds this many rows at a time. Sorting them takes several copies, whose memory its Python worker keeps.
+_FOLD_ROWS = 30_000
+
+# Spans become Python objects, and sessions are emitted, this many at a time.
+_OBJECT_ROWS = 2_000
 
 # Spans and sessions alike are tuples of the first and last arrival in microseconds, the opening second with its
 # least event time, the greatest event time, the chosen report and the sums.
 Span = tuple[int, int, tuple[int, int], int, tuple, tuple]
 
+# A ride's id, whether its session has expired, and the session.
+Change = tuple[str, bool, Span]
+
 
 @dataclass(frozen=True)
 class SessionState:
@@ -56,45 +67,46 @@ class SessionState:
         return ["ride_id", *times, self.ranked[0], *self.carried, *self.summed]
 
     def fold(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Fold a task's reports into spans. Each lot ends with a span without a ride that holds its latest arrival."""
+        """Fold a task's reports into spans. The last span has no ride, and holds the task's latest arrival."""
+        arrivals = []
         for reports in _lots(batches):
-            clock = [{"last_arrival": pc.max(reports["last_arrival"]).as_py()}]
-            yield from self._folded(reports.filter(pc.is_valid(reports["ride_id"]))).to_batches()
+            arrivals.append(pc.max(reports["last_arrival"]).as_py())
+            yield from self._folded(reports).to_batches()
+        if arrivals:
+            clock = [{"last_arrival": pc.max(pa.array(arrivals, pa.int64())).as_py()}]
             yield pa.RecordBatch.from_pylist(clock, reports.schema)
 
-    def advance(self, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Apply a batch's spans to a bucket's sessions, and expire those that have been silent for too long."""
+    def advance(self, frames: Iterable[pd.DataFrame], state: GroupState, schema: pa.Schema) -> Iterator[pd.DataFrame]:
+        """Apply a batch's spans, which have `schema`, to a bucket's sessions, and expire those silent for too long."""
         sessions: dict[str, Span] = pickle.loads(state.get[0]) if state.exists else {}
-        spans, latest = self._spans(() if state.hasTimedOut else frames)
+        spans, latest = self._gathered(() if state.hasTimedOut else frames, schema)
         now = max(state.getCurrentWatermarkMs() * 1_000, latest - self.grace_micros)
 
-        history = []
-        for ride_id, own in groupby(sorted(spans.items()), lambda entry: entry[0][0]):
-            history += self._followed(ride_id, [span for _, span in own], sessions)
-        silent = [ride_id for ride_id, session in sessions.items() if now - session[1] > self.timeout_micros]
-        history += [(ride_id, True, sessions.pop(ride_id)) for ride_id in silent]
+        open_before = len(sessions)
+        changes = self._changes(spans, sessions, now)
+        if self.emits == OPEN:
+            deque(changes, maxlen=0)
+            changes = ((ride_id, False, session) for ride_id, session in sessions.items())
+        for some in batched(changes, _OBJECT_ROWS):
+            rows = [
+                (ride_id, first, last, opening[1], end_ms, chosen[0], *chosen[len(self.ranked) :], *sums, expired, now)
+                for ride_id, expired, (first, last, opening, end_ms, chosen, sums) in some
+            ]
+            yield pd.DataFrame(rows, columns=[*self.published, "expired", "now"], dtype=object)
 
         if not sessions:
             state.remove()
-        elif history:
+        elif spans or len(sessions) < open_before:
             state.update((pickle.dumps(sessions, protocol=5),))
-        if self.emits == OPEN:
-            history = [(ride_id, False, session) for ride_id, session in sessions.items()]
-        elif sessions:
+        if sessions and self.emits != OPEN:
             due = min(session[1] for session in sessions.values()) + self.timeout_micros
             state.setTimeoutTimestamp(max(due // 1_000, 1))
-        if self.emits == CHANGES:
-            history = {change[0]: change for change in history}.values()
-        if history:
-            rows = [
-                (ride_id, first, last, opening[1], end_ms, chosen[0], *chosen[len(self.ranked) :], *sums, expired, now)
-                for ride_id, expired, (first, last, opening, end_ms, chosen, sums) in history
-            ]
-            yield pd.DataFrame(rows, columns=[*self.published, "expired", "now"], dtype=object)
 
     def _folded(self, reports: pa.Table) -> pa.Table:
+        """One span per ride and second, in that order, from reports or from spans of parts of a second."""
+        reports = reports.filter(pc.is_valid(reports["ride_id"])).combine_chunks()
         rides = reports["ride_id"].combine_chunks().dictionary_encode().indices
-        order = [(name, "ascending") for name in ("ride", "second", *self.ranked)]
+        order = [(name, "ascending") for name in ("ride", "second", *self.ranked, *self.carried)]
         ordered = reports.append_column("ride", rides).sort_by(order)
         ride, second = ordered["ride"].to_numpy(), ordered["second"].to_numpy()
         starts = np.flatnonzero(np.diff(ride, prepend=-1) | np.diff(second, prepend=0))
@@ -104,34 +116,53 @@ class SessionState:
         firsts = ordered.take(starts)
         return pa.table([reduced.get(name, firsts[name]) for name in reports.column_names], schema=reports.schema)
 
-    def _spans(self, frames: Iterable[pd.DataFrame]) -> tuple[dict[tuple[str, int], Span], int]:
-        """One span per ride and second from those of all tasks, and the latest arrival."""
-        spans, latest = {}, 0
+    def _gathered(self, frames: Iterable[pd.DataFrame], schema: pa.Schema) -> tuple[list[pa.RecordBatch], int]:
+        """One span per ride and second from those of all tasks, and the latest arrival.
+
+        A shared id sends the same seconds again and again, so the spans are folded whenever they have doubled.
+        """
+        held, waiting, folded, latest = [], 0, 0, 0
         for frame in frames:
-            columns = {name: values.tolist() for name, values in frame.items()}
+            if waiting >= max(folded, _FOLD_ROWS):
+                held = [self._folded(pa.concat_tables(held))]
+                waiting, folded = 0, held[0].num_rows
+            held.append(pa.table([frame[name].to_numpy() for name in schema.names], schema=schema))
+            waiting += len(frame)
+            latest = max(latest, int(frame["last_arrival"].max()))
+        return self._folded(pa.concat_tables(held)).to_batches(_OBJECT_ROWS) if held else [], latest
+
+    def _spans(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Span]]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in batch.column_names}
 
             def tuples(*names: str) -> Iterator[tuple]:
                 return zip(*(columns[name] for name in names)) if names else repeat(())
 
-            latest = max(latest, *columns["last_arrival"])
             times = columns["first_arrival"], columns["last_arrival"], tuples("second", "start_ms"), columns["end_ms"]
-            parts = zip(*times, tuples(*self.ranked, *self.carried), tuples(*self.summed))
-            for key, span in zip(tuples("ride_id", "second"), parts):
-                if isinstance(key[0], str):
-                    spans[key] = _merged(spans[key], span) if key in spans else span
-        return spans, latest
-
-    def _followed(self, ride_id: str, spans: list[Span], sessions: dict[str, Span]) -> Iterator[tuple[str, bool, Span]]:
-        """The ride's session after each new span, and once more as expired before each gap that is too long."""
-        carried, session = sessions.get(ride_id), None
-        for span in sorted([carried, *spans], key=itemgetter(0)) if carried else spans:
+            yield from zip(columns["ride_id"], zip(*times, tuples(*self.ranked, *self.carried), tuples(*self.summed)))
+
+    def _changes(self, spans: Iterable[pa.RecordBatch], sessions: dict[str, Span], now: int) -> Iterator[Change]:
+        """Bring `sessions` up to `now` ride by ride, so that a ride which is over is forgotten at once."""
+        for ride_id, own in groupby(self._spans(spans), itemgetter(0)):
+            history = self._followed(ride_id, map(itemgetter(1), own), sessions, now)
+            yield from deque(history, maxlen=1) if self.emits == CHANGES else history
+        for ride_id in [ride_id for ride_id, session in sessions.items() if now - session[1] > self.timeout_micros]:
+            yield ride_id, True, sessions.pop(ride_id)
+
+    def _followed(self, ride_id: str, spans: Iterable[Span], sessions: dict[str, Span], now: int) -> Iterator[Change]:
+        """The ride's session after each new span, and once more as expired before each silence that is too long."""
+        carried, session = sessions.pop(ride_id, None), None
+        for span in merge([carried], spans, key=itemgetter(0)) if carried else spans:
             if session and span[0] - session[1] > self.timeout_micros:
                 yield ride_id, True, session
                 session = None
             session = _merged(session, span) if session else span
             if span is not carried:
                 yield ride_id, False, session
-        sessions[ride_id] = session
+        if now - session[1] > self.timeout_micros:
+            yield ride_id, True, session
+        else:
+            sessions[ride_id] = session
 
 
 def _merged(one: Span, other: Span) -> Span:

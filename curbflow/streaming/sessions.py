@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -189,6 +190,7 @@ def _sessions(
     )
     fields = {name: f"{name} {kind}" for name, kind in events.dtypes}
     state = SessionState([*ranking], ["nulls", *carried], [*sums], emits, timeout * MICROS, grace * MICROS)
+    span_schema = to_arrow_schema(events.schema)
     buckets = _bucket_count(reports.sparkSession, checkpoint)
 
     # Only spans without a ride carry the watermark, and they go no further, so Spark finds nothing to drop as late.
@@ -204,7 +206,7 @@ def _sessions(
         .where("clock IS NULL")
         .groupBy("bucket")
         .applyInPandasWithState(
-            lambda key, frames, entry: state.advance(frames, entry),
+            lambda key, frames, entry: state.advance(frames, entry, span_schema),
             ", ".join([*map(fields.get, state.published), "expired boolean", "now bigint"]),
             STATE,
             "append",
