@@ -79,3 +79,13 @@ def test_seconds_that_a_shared_id_sends_from_many_tasks_are_published_once():
     spans = pa.concat_tables([reports([0], range(1_000))] * 100)
     counts, _ = counted(advanced(TRACKER, spans, Bucket()), "start_ms", "end_ms")
     assert counts == {(0, second * 1_000): 1 for second in range(1_000)}
+
+
+def test_a_backlog_after_a_restart_continues_and_expires_stored_sessions_in_little_memory():
+    stopped, restarted = Bucket(), Bucket()
+    list(advanced(TRACKER, reports(range(500), [0]), stopped))
+    restarted.update(stopped.get)
+    counts, peak = counted(advanced(TRACKER, reports(range(400), range(1, 101)), restarted), "start_ms", "expired")
+    assert counts == {(0, False): 40_000, (0, True): 100}
+    assert restarted.due == 145_000
+    assert peak < 12 * MEGABYTE
