@@ -2,12 +2,13 @@
 
 import tracemalloc
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 
 from curbflow.functions.clock import MICROS
-from curbflow.streaming.session_state import HISTORY, SessionState
+from curbflow.streaming.session_state import CHANGES, HISTORY, SessionState
 
 MEGABYTE = 1 << 20
 TRACKER = SessionState(["rank"], [], [], HISTORY, 45 * MICROS, 0)
@@ -89,3 +90,12 @@ def test_a_backlog_after_a_restart_continues_and_expires_stored_sessions_in_litt
     assert counts == {(0, False): 40_000, (0, True): 100}
     assert restarted.due == 145_000
     assert peak < 12 * MEGABYTE
+
+
+def test_running_fares_are_added_up_exactly_without_holding_every_step():
+    tracker = SessionState(["rank"], [], ["total"], CHANGES, 45 * MICROS, 0)
+    dimes = pa.repeat(pa.scalar(Decimal("0.1"), pa.decimal128(38, 9)), 40_000)
+    spans = reports(range(400), range(100)).append_column("total", dimes)
+    counts, peak = counted(advanced(tracker, spans, Bucket()), "end_ms", "total", "expired")
+    assert counts == {(99_000, Decimal(10), False): 400}
+    assert peak < 12 * MEGABYTE
