@@ -11,19 +11,28 @@ from curbflow.functions import grid
 from curbflow.functions.clock import MICROS
 from curbflow.functions.geo import EARTH_RADIUS_METRES, UNIT_AXES, metres_sql
 from curbflow.operators import kernels
+from curbflow.operators.linking import PIECES, Linker
 from curbflow.operators.nearest import Search, Targets
+from curbflow.operators.ordering import MAX_KEY_ROWS, MAX_KEY_ROWS_SETTING
 from curbflow.operators.rides import ride_events
 from curbflow.operators.tracks import MAX_GAP_SECONDS
 from curbflow.storage import checkpointed, stored
 
-# A ride with at most this many points per index is paired by a plain join on the index.
-POINTS_PER_INDEX = 8
-
 # A meter's next point is at most this many indexes on, and this many millionths of a degree away.
 _MAX_STEP = 3
 _MAX_UNITS = 5_000
+_REACH = {"idx": _MAX_STEP, "micros": MAX_GAP_SECONDS * MICROS, "north": _MAX_UNITS, "east": _MAX_UNITS}
+_RADII = sorted(_MAX_UNITS >> halvings for halvings in range(0, _MAX_UNITS.bit_length(), 2))
+
+# A tile's side in reaches. Larger tiles mean fewer copies of the points near a border, and more rows in a task.
+_TILE_REACHES = 5
+
+# One task links a tile of up to this many times the rows that a key is allowed.
+_KEYS_PER_TILE = 5
+
+# A ride of exactly the allowed size has this many rows in the sample that picks the rides to cut.
+_HITS_PER_RIDE = 50
 
-_KEY = "struct(ride_id, passengers, idx + step AS idx)"
 _SQUARED_UNITS = "(pow(place.north - other.north, 2) + pow(place.east - other.east, 2))"
 
 
@@ -56,81 +65,115 @@ def untangled_tracks(reports: DataFrame) -> DataFrame:
     A point can follow another of its ride and passenger count if it comes a few indexes, seconds and metres later.
     The fewest indexes are best, then the least distance, then the least `report_id`. Two points are linked if each is
     the other's best, so tracks never branch.
+
+    Points are shuffled once, to their tile, and linked there into pieces of track. Only pieces that may go on in
+    another tile are joined up afterwards.
     """
-    place = F.struct(grid.cell_index("latitude", 1).alias("north"), grid.cell_index("longitude", 1).alias("east"))
-    points = checkpointed(
+    points = (
         ride_events(reports)
         .where(grid.on_map() & F.isnotnull("point_idx"))
-        .withColumns({"idx": F.col("point_idx").cast("long"), "micros": F.unix_micros("event_ts"), "place": place})
-        .groupBy("ride_id", "idx", "micros", "place")
-        .agg(F.expr("min(report_id) AS id"), F.expr("min_by(passenger_count, report_id) AS passengers"))
-    )
-    sizes = points.groupBy("ride_id", "idx").count()
-    shared_ids = sizes.where(F.col("count") > POINTS_PER_INDEX).select("ride_id").distinct()
-    shared_ids = stored(shared_ids.withColumn("number", F.monotonically_increasing_id()))
-    plain = points.join(shared_ids, "ride_id", "left_anti")
-    shared = points.join(shared_ids, "ride_id").withColumn("ride_id", F.col("number")).drop("number")
-    options = _plain_options(plain) if shared_ids.isEmpty() else _plain_options(plain).union(_nearest_options(shared))
-    links = (
-        options.groupBy("id", F.expr("step > 0 AS forward"))
-        .agg(F.expr("min(struct(abs(step), distance, target)).target AS target"))
-        .groupBy(F.expr("if(forward, id, target) AS start"), F.expr("if(forward, target, id) AS id"))
-        .count()
-        .where("count = 2")
+        .select(
+            "ride_id",
+            F.col("report_id").alias("id"),
+            F.coalesce("passenger_count", F.lit(1 << 32)).alias("passengers"),
+            F.col("point_idx").cast("long").alias("idx"),
+            F.unix_micros("event_ts").alias("micros"),
+            grid.cell_index("latitude", 1).alias("north"),
+            grid.cell_index("longitude", 1).alias("east"),
+        )
     )
-    tracks = _with_track_starts(points.join(links, "id", "left").selectExpr("ride_id", "idx", "id", "start"))
-    lengths = checkpointed(tracks.groupBy("start").count())
-    return tracks.join(lengths, "start").selectExpr("id report_id", "ride_id", "start track_id", "count track_points")
+    points = stored(_in_pieces(points))
+    parts = points.where("NOT whole")
+    ends = parts.where("after IS NOT NULL").selectExpr("after AS id", "id AS before", "piece AS start")
+    pieces = stored(_with_track_starts(parts.where("id = piece").join(ends, ["id", "before"], "left")))
+    lengths = pieces.groupBy("start").agg(F.expr("sum(size) AS length"))
+    tracks = stored(pieces.join(lengths, "start").selectExpr("id AS piece", "start", "length"))
+    whole = points.where("whole").selectExpr("id report_id", "ride_id", "piece track_id", "size track_points")
+    return whole.union(parts.join(tracks, "piece").select("id", "ride_id", "start", "length"))
 
 
 def _whole_metres(a: str, b: str) -> str:
     return f"floor({metres_sql(f'{a}.latitude', f'{a}.longitude', f'{b}.latitude', f'{b}.longitude')} + 0.5)"
 
 
-def _plain_options(points: DataFrame) -> DataFrame:
-    """Every `target` that could follow or precede a point, `step` indexes away."""
-    probes = points.selectExpr("*", f"explode(sequence(1, {_MAX_STEP})) AS step").withColumn("key", F.expr(_KEY))
-    targets = points.selectExpr("*", "0 AS step").selectExpr(f"{_KEY} key", "id target", "place other", "micros later")
-    pairs = probes.join(targets, "key").selectExpr("*", f"{_SQUARED_UNITS} AS distance")
-    pairs = pairs.where(f"later - micros BETWEEN 0 AND {MAX_GAP_SECONDS * MICROS} AND distance <= {_MAX_UNITS**2}")
-    both_ways = "struct(id, step, distance, target), struct(target AS id, -step AS step, distance, id AS target)"
-    return pairs.selectExpr(f"inline(array({both_ways}))")
+def _in_pieces(points: DataFrame) -> DataFrame:
+    """Each distinct point with its piece of track, as `PIECES`.
+
+    A ride is one tile unless a sample shows it to be heavy; any choice gives the same tracks. The points of a tile
+    that is too crowded for one task are searched by joins instead.
+    """
+    max_rows = int(points.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
+    fraction = min(1.0, _HITS_PER_RIDE / max_rows)
+    heavy = _keys_over(points.sample(fraction, seed=1), "ride_id", max_rows * fraction)
+    light = points.join(heavy, "ride_id", "left_anti").selectExpr("*", "xxhash64(ride_id) AS tile", "true AS home")
+    tiled = _in_tiles(points.join(heavy, "ride_id", "left_semi"))
+    crowded = _keys_over(tiled, "tile", _KEYS_PER_TILE * max_rows)
+    pieces = (
+        light.unionByName(tiled.join(crowded, "tile", "left_anti"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(Linker(_MAX_STEP, MAX_GAP_SECONDS * MICROS, _RADII).pieces, PIECES)
+    )
+    return pieces if crowded.isEmpty() else pieces.unionByName(_lone_pieces(tiled.join(crowded, "tile", "left_semi")))
+
+
+def _keys_over(rows: DataFrame, key: str, limit: float) -> DataFrame:
+    """The values of `key` that have more than `limit` rows, which makes them few enough to broadcast."""
+    return F.broadcast(stored(rows.groupBy(key).count().where(F.col("count") > limit).select(key)))
+
+
+def _in_tiles(points: DataFrame) -> DataFrame:
+    """Each point at `home` in its `tile` of indexes, time and place, and copied to all others within its reach."""
+    rows, at_home = points, []
+    for axis, reach in _REACH.items():
+        low, own, high = (f"({axis} + {shift}) div {_TILE_REACHES * reach}" for shift in (-reach, 0, reach))
+        rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}_block")
+        at_home.append(f"{axis}_block = {own}")
+    blocks = ", ".join(f"{axis}_block" for axis in _REACH)
+    return rows.selectExpr(*points.columns, f"xxhash64(ride_id, {blocks}) AS tile", f"{' AND '.join(at_home)} AS home")
+
+
+def _lone_pieces(tiled: DataFrame) -> DataFrame:
+    """Each distinct home point as a piece of its own, with its best forerunner and follower."""
+    firsts = "min(id) AS id", "min_by(passengers, id) AS passengers", "max(home) AS home"
+    points = stored(tiled.groupBy("ride_id", *_REACH).agg(*map(F.expr, firsts)))
+    sides = "min(if(step < 0, target, NULL)) AS before", "min(if(step > 0, target, NULL)) AS after"
+    best = _nearest_options(points).groupBy("id").agg(*map(F.expr, sides))
+    columns = "ride_id", "idx", "id", "id AS piece", "1L AS size", "before", "after", "false AS whole"
+    return points.where("home").join(best, "id", "left").selectExpr(*columns)
 
 
 def _nearest_options(points: DataFrame) -> DataFrame:
-    """Each point's nearest `target` at the least `step` with any. Looking back is looking ahead with time reversed."""
+    """Each home point's nearest `target` at the least `step` with any. To look back, time is reversed."""
     search = Search(
         earliest=0,
         latest=MAX_GAP_SECONDS * MICROS,
         distance=f"if({_SQUARED_UNITS} <= {_MAX_UNITS**2}, sqrt({_SQUARED_UNITS}), NULL)",
         axes=["{0}.north", "{0}.east"],
-        radii=sorted(_MAX_UNITS >> halvings for halvings in range(0, _MAX_UNITS.bit_length(), 2)),
+        radii=_RADII,
     )
     columns = "struct(side, ride_id, passengers, idx + step AS idx) AS key", "id", "place", "side * micros AS micros"
-    waiting = points = checkpointed(points).selectExpr("*", "explode(array(-1, 1)) AS side")
+    points = points.selectExpr("*", "struct(north, east) AS place", "explode(array(-1, 1)) AS side")
+    waiting = points.where("home")
     nearest, found = Targets(points.selectExpr("*", "0 AS step").selectExpr(*columns), search).nearest, []
     for step in range(1, _MAX_STEP + 1):
         best = nearest(waiting.selectExpr("*", f"side * {step} AS step").selectExpr(*columns))
-        found.append(best.selectExpr("id", f"key.side * {step}", "distance", "target"))
+        found.append(best.selectExpr("id", f"key.side * {step} AS step", "target"))
         waiting = waiting.join(best.select("id", "key.side"), ["id", "side"], "left_anti")
     return reduce(DataFrame.union, found)
 
 
-def _with_track_starts(points: DataFrame) -> DataFrame:
-    """Move each point's `start` from its forerunner, if it has one, to the first point of its track.
+def _with_track_starts(pieces: DataFrame) -> DataFrame:
+    """Move each piece's `start` from the piece before it, if it has one, to the first piece of its track.
 
-    Sorted along their rides, most tracks lie within one batch and are settled there. The others double their
+    Sorted along their rides, the tracks that lie within one batch are settled there. The others double their
     reach in every pass.
     """
-    order = ["ride_id", "idx", "id"]
-    points = checkpointed(points.selectExpr(*order, "coalesce(start, id) AS start", "start IS NULL AS settled"))
-    ordered = points.repartitionByRange(*order).sortWithinPartitions(*order)
-    points = checkpointed(ordered.mapInArrow(kernels.earliest_linked_points, points.schema))
-    waiting = points.where("NOT settled")
-    stops = points.where("settled").join(waiting.selectExpr("start AS id"), "id", "left_semi")
-    rows = checkpointed(waiting.withColumn("waits", F.lit(True)).unionByName(stops, allowMissingColumns=True))
-    while not rows.where("NOT settled").isEmpty():
-        onward = rows.selectExpr("id AS start", "struct(start, settled) AS onward")
-        moved = rows.join(onward, "start", "left").selectExpr("*", "if(settled, struct(start, settled), onward) AS now")
-        rows = checkpointed(moved.select(*order, "now.*", "waits"))
-    return points.where("settled").unionByName(rows.where("waits").drop("waits"))
+    order, kept = ["ride_id", "idx", "id"], ["id", "size"]
+    pieces = stored(pieces.selectExpr(*order, "size", "coalesce(start, id) AS start", "start IS NULL AS settled"))
+    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order).select(*kept, "start", "settled")
+    pieces = stored(ordered.mapInArrow(kernels.earliest_linked_points, ordered.schema))
+    while not (waiting := pieces.where("NOT settled")).isEmpty():
+        onward = pieces.selectExpr("id AS start", "struct(start, settled) AS onward")
+        pieces = stored(pieces.where("settled").union(waiting.join(onward, "start").select(*kept, "onward.*")))
+    return pieces

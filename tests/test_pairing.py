@@ -5,6 +5,7 @@ import random
 import pytest
 
 from curbflow.operators import nearest, pairing, trips
+from curbflow.operators.ordering import MAX_KEY_ROWS_SETTING
 from curbflow.plans import rides, rides_sql, tracks, tracks_sql
 from curbflow.session import session_settings
 from tests.support import assert_equals_sql, frame, report, tuples_of, write_tables
@@ -44,6 +45,52 @@ def test_tracks_among_crowded_and_coinciding_points(spark, crowding, tmp_path):
     assert_equals_sql(tracks.shared_id_tracks(spark, data_dir), tracks_sql.SHARED_ID_TRACKS, data_dir)
 
 
+@pytest.mark.parametrize("max_rows", [100_000, 1_000, 100], ids=["one tile", "many tiles", "some tiles crowded"])
+def test_tracks_cross_the_borders_of_tiles(spark, tmp_path, max_rows):
+    # Made-up meters: some wander around a corner of the tiles, and a crowd stands on it.
+    chance, sent = random.Random(3), []
+    for _ in range(15):
+        north, east, second = 0, 0, chance.randint(-200, 0)
+        for index in sorted(chance.sample(range(-10, 70), 60)):
+            north, east = (axis + chance.randint(-4, 4) / 1_000 for axis in (north, east))
+            second += chance.choice([0, 5, 10, 45])
+            sent.append((index, second, north, east))
+    for _ in range(900):
+        north, east = (chance.choice([0, 1e-6, 1e-4, 1e-3]) * chance.randint(-6, 6) for _ in range(2))
+        sent.append((chance.randint(28, 32), 15 * chance.randint(-4, 4), north, east))
+    sent += chance.sample(sent, 100)
+    reports = [
+        report(report_id=n, point_idx=index, event=second, latitude=40 + north, longitude=east - 74)
+        for n, (index, second, north, east) in zip(chance.sample(range(len(sent)), len(sent)), sent)
+    ]
+    for resent in reports[-100:]:
+        resent["passenger_count"] = 1
+    data_dir = write_tables(tmp_path, reports)
+    with session_settings(spark, {MAX_KEY_ROWS_SETTING: max_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
+        assert_equals_sql(tracks.shared_id_tracks(spark, data_dir), tracks_sql.SHARED_ID_TRACKS, data_dir)
+
+
+def test_only_pieces_of_tracks_are_stored_more_than_once(spark, monkeypatch):
+    sizes = []
+
+    def noted(rows):
+        sizes.append(rows.count())
+        return rows
+
+    for module in (pairing, nearest):
+        for step in ("stored", "checkpointed"):
+            monkeypatch.setattr(module, step, lambda rows, keep=getattr(module, step): noted(keep(rows)))
+    reports = [
+        report(event=3 * index, point_idx=index, latitude=40 + meter / 1_000)
+        for meter in range(20)
+        for index in range(100)
+    ]
+    with session_settings(spark, {MAX_KEY_ROWS_SETTING: 500}):
+        found = pairing.untangled_tracks(frame(spark, reports))
+    assert tuples_of(found, "track_points") == [(100,)] * 2_000
+    assert [size for size in sizes if size > 200] == [2_000]
+
+
 def test_two_meters_with_one_id_are_told_apart(spark):
     # Report id, point index, second and latitude. The northern meter loses two reports, then falls silent too long.
     sent = [(1, 0, 0, 40.0), (2, 0, 0, 41.0), (3, 1, 45, 40.005), (4, 3, 9, 41.0), (5, 4, 55, 41.0), (6, 1, 45, 40.005)]
