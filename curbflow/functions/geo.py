ride_pooling_partners: search fewer cells and pairs

Symptom: Finding partners cost more per trip as trips lay closer together.
Evidence: On 2,000,000 reports, a six-axis grid turned 32,443 trips into 1,209,196 join rows, and the join, which worked out great-circle distances for all trips sharing a cell and time window, took 14 of 24.7 CPU seconds.
Fix: Narrow the candidates first: use two grid axes per trip end, compare whole-metre coordinates in the join, and work out the exact distance once for the pairs that remain.
Effect: at 1 GB of input CPU 1743 -> 476 s, shuffle 1.53 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 85 -> 6 s, peak JVM execution memory of a task 286 -> 160 MB; at 6 GB of input CPU 21930 -> 1386 s, shuffle 9.83 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.54 GB, longest task 427 -> 15 s, peak JVM execution memory of a task 338 -> 357 MB; with hot keys, at 1 GB of input CPU 1126 -> 476 s, shuffle 1.06 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 235 -> 160 MB.

@@ -14,6 +14,13 @@ UNIT_AXES = {
     "z": "sin(radians({0}.latitude))",
 }
 
+# The metres of `{0}` from the equator, and from the nearer of the planes through the meridians 0 and 90, as SQL text.
+# Two positions differ in each by at most their distance, also across a pole or the date line.
+SURFACE_AXES = (
+    f"{EARTH_RADIUS_METRES} * atan2({UNIT_AXES['z']}, abs(cos(radians({{0}}.latitude))))",
+    f"{EARTH_RADIUS_METRES} * least(abs({UNIT_AXES['x']}), abs({UNIT_AXES['y']}))",
+)
+
 
 def metres_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """The great-circle distance of two positions as SQL text, which a saved model can carry."""

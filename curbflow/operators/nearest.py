@@ -1,7 +1,8 @@
 """Exact nearest neighbours within a window of time, however densely the points lie.
 
 Each probe starts with the widest radius at which its grid cell is not crowded, and widens it only if it finds
-nothing so close. Targets at the very same place are one *spot* per period, so they never form pairs.
+nothing so close. Targets at the very same place are one *spot* per period, so they never form pairs. A distance
+is worked out only for a spot that is close along every axis.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.operators.json_records import computed_once
 from curbflow.operators.ordering import Ordering
 from curbflow.storage import checkpointed, stored
 
-# A probe starts in a cell of at most this many spots, if the least radius allows.
+# In a plane, a probe starts in a cell of at most this many spots, if the least radius allows.
 SPOTS_PER_CELL = 64
 
 # A cell's side in radii. Larger cells mean fewer copies of a probe, and more spots to compare it with.
@@ -42,9 +44,24 @@ class Search:
         """The number of the period, as long as a probe's window, that holds a time, as SQL text."""
         return f"floor(({micros}) / {self.latest - self.earliest})"
 
-    def cell_of(self, place: str, radius: int | str, shift: float = 0) -> list[str]:
-        """A place's cell along each axis, after moving it by `shift`, as SQL texts."""
-        return [f"floor(({axis.format(place)} + {shift}D) / ({_CELL_RADII} * {radius}))" for axis in self.axes]
+    @property
+    def coordinates(self) -> list[str]:
+        """The columns that `with_coordinates` adds."""
+        return [f"axis_{number}" for number in range(len(self.axes))]
+
+    @property
+    def spots_per_cell(self) -> int:
+        """The most spots in a cell that is not crowded. With every further axis, a radius covers less of a cell."""
+        return SPOTS_PER_CELL * len(self.axes) // 2
+
+    def with_coordinates(self, rows: DataFrame, place: str) -> DataFrame:
+        """Add where the column `place` lies along each axis, rounded down."""
+        values = (F.expr(f"floor({axis.format(place)})") for axis in self.axes)
+        return rows.withColumns(dict(zip(self.coordinates, values)))
+
+    def cell_of(self, radius: int | str, shift: int = 0) -> list[str]:
+        """A row's cell along each axis, after moving its coordinates by `shift`, as SQL texts."""
+        return [f"floor(({name} + {shift}) / ({_CELL_RADII} * {radius}))" for name in self.coordinates]
 
 
 class Targets:
@@ -56,9 +73,10 @@ class Targets:
         self._rows = rows.selectExpr("key", "id", "place AS other", "micros", period)
         summaries = "min(struct(id, micros)) least", "min(micros) first", "max(micros) last", "count(*) > 1 shared"
         spots = self._rows.groupBy("key", "other", "period").agg(*map(F.expr, summaries))
+        spots = search.with_coordinates(spots, "other")
         self._spots = checkpointed(spots.withColumn("spot", F.monotonically_increasing_id()))
-        sizes = self._in_cells(self._spots, "other", "period").groupBy("cell").count()
-        self._crowded = stored(sizes.where(F.col("count") > SPOTS_PER_CELL).select("cell"))
+        sizes = self._in_cells(self._spots, "period").groupBy("cell").count()
+        self._crowded = stored(sizes.where(F.col("count") > search.spots_per_cell).select("cell"))
 
     def nearest(self, probes: DataFrame) -> DataFrame:
         """For rows like the targets: the nearest `target` of the same key, other than the probe itself.
@@ -67,7 +85,8 @@ class Targets:
         """
         radii = self._search.radii
         window = f"micros + {self._search.earliest} AS since", f"micros + {self._search.latest} AS until"
-        probes = checkpointed(self._with_first_radius(probes.selectExpr("key", "id", "place", *window)))
+        probes = self._search.with_coordinates(probes.selectExpr("key", "id", "place", *window), "place")
+        probes = checkpointed(self._with_first_radius(probes))
         least = probes.agg(F.min("radius")).first()[0] or radii[-1]
         waiting, found = probes.limit(0), []
         for radius in radii[radii.index(least) :]:
@@ -77,36 +96,49 @@ class Targets:
                 waiting = checkpointed(waiting.join(found[-1], ["key", "id"], "left_anti"))
         return reduce(DataFrame.union, found)
 
-    def _in_cells(self, rows: DataFrame, place: str, period: str) -> DataFrame:
+    def _in_cells(self, rows: DataFrame, period: str) -> DataFrame:
         """Each row once per `level` of radius, with a hash of its `cell` there."""
-        cell = ", ".join(self._search.cell_of(place, "radius"))
+        cell = ", ".join(self._search.cell_of("radius"))
         rows = rows.select("*", F.posexplode(F.lit(self._search.radii)).alias("level", "radius"))
         return rows.selectExpr("*", f"xxhash64(level, key, {period}, {cell}) AS cell")
 
     def _with_first_radius(self, probes: DataFrame) -> DataFrame:
         """Add the `radius` below all those at which the probe's cell is crowded. Any choice gives the same result."""
-        cells = self._in_cells(probes, "place", self._search.period_of("(since + until) div 2"))
+        cells = self._in_cells(probes, self._search.period_of("(since + until) div 2"))
         levels = cells.join(self._crowded, "cell").groupBy("key", "id").agg(F.min("level").alias("level"))
         level = F.expr(f"greatest(coalesce(level, {len(self._search.radii)}) - 1, 0)")
         return probes.join(levels, ["key", "id"], "left").withColumn("radius", F.lit(self._search.radii)[level])
 
-    def _best_within(self, probes: DataFrame, radius: int) -> DataFrame:
-        """Each probe's best target within `radius`. The last radius takes in all targets that are not too far."""
-        search, cells = self._search, [f"cell_{number}" for number in range(len(self._search.axes))]
-        spots = self._spots.withColumns(dict(zip(cells, map(F.expr, search.cell_of("other", radius)))))
+    def _candidates(self, probes: DataFrame, radius: int) -> DataFrame:
+        """Each probe with the spots in its window that lie within `radius` along every axis.
+
+        Most spots of the cells that a probe reaches are further off. Their coordinates tell so, without a distance.
+        """
+        search, reach = self._search, radius + 1
+        cells = [f"cell_{number}" for number in range(len(search.axes))]
+        spots = self._spots.withColumns(dict(zip(cells, map(F.expr, search.cell_of(radius)))))
+        spots = spots.withColumnsRenamed({name: f"other_{name}" for name in search.coordinates})
         probes = probes.selectExpr("*", "explode(array(-1, 1)) AS side")
         probes = probes.selectExpr("*", f"{search.period_of('if(side < 0, since, until)')} AS period")
-        reach = radius + 0.501
-        for name, low, high in zip(cells, *(search.cell_of("place", radius, shift) for shift in (-reach, reach))):
+        for name, low, high in zip(cells, search.cell_of(radius, -reach), search.cell_of(radius, reach)):
             probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
-        met = checkpointed(
-            probes.join(spots, ["key", "period", *cells])
+        # Sorting is fastest when the first join key tells the rows apart.
+        probes, spots = (rows.withColumn("cell", F.xxhash64("key", "period", *cells)) for rows in (probes, spots))
+        return (
+            probes.join(spots, ["cell", "key", "period"])
+            .where(" AND ".join(f"abs({name} - other_{name}) <= {reach}" for name in search.coordinates))
             .where("first <= until AND last >= since AND (shared OR least.id != id)")
-            .withColumn("distance", F.expr(search.distance))
+        )
+
+    def _best_within(self, probes: DataFrame, radius: int) -> DataFrame:
+        """Each probe's best target within `radius`. The last radius takes in all targets that are not too far."""
+        search = self._search
+        met = checkpointed(
+            computed_once(self._candidates(probes, radius), "distance", F.expr(search.distance))
             .where(f"distance <= {radius}" if radius < search.radii[-1] else "distance IS NOT NULL")
             .withColumn("fits", F.expr("least.id != id AND least.micros BETWEEN since AND until"))
             .withColumn("doubt", F.expr("if(fits, NULL, struct(spot, side, if(side < 0, -since, until) AS at))"))
-            .groupBy("key", "id", "doubt")
+            .groupBy("id", "key", "doubt")
             .agg(F.expr("min(struct(distance, least.id AS target)) AS best"))
         )
         sure = met.where("doubt IS NULL").select("key", "id", "best.*")

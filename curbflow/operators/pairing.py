@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions import grid
 from curbflow.functions.clock import MICROS
-from curbflow.functions.geo import EARTH_RADIUS_METRES, UNIT_AXES, metres_sql
+from curbflow.functions.geo import SURFACE_AXES, metres_sql
 from curbflow.operators import kernels
 from curbflow.operators.linking import PIECES, Linker
 from curbflow.operators.nearest import Search, Targets
@@ -47,7 +47,7 @@ def pooling_partners(trips: DataFrame, *, max_seconds: int = 120, max_metres: in
         earliest=-max_seconds * MICROS,
         latest=max_seconds * MICROS,
         distance=f"if(greatest({', '.join(apart)}) <= {max_metres}, {' + '.join(apart)}, NULL)",
-        axes=[f"{EARTH_RADIUS_METRES} * {unit.format('{0}.' + end)}" for end in ends for unit in UNIT_AXES.values()],
+        axes=[axis.format("{0}." + end) for end in ends for axis in SURFACE_AXES],
         radii=sorted(max_metres >> halvings for halvings in range(max_metres.bit_length())),
     )
     place = ", ".join(f"struct({end}_lat AS latitude, {end}_lon AS longitude) AS {end}" for end in ends)

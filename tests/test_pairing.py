@@ -35,6 +35,48 @@ def test_partners_among_crowded_and_coinciding_trips(spark, crowding, tmp_path):
     assert_equals_sql(rides.ride_pooling_partners(spark, data_dir), rides_sql.RIDE_POOLING_PARTNERS, data_dir)
 
 
+def test_no_distance_is_worked_out_for_a_spot_beyond_the_radius(spark):
+    apart = "abs(place.x - other.x)"
+    distance = f"if({apart} > 101, raise_error('too far to be measured'), if({apart} <= 100, {apart}, NULL))"
+    search = nearest.Search(earliest=-10, latest=10, distance=distance, axes=["{0}.x"], radii=[100])
+    points = spark.createDataFrame([(1, 0), (2, 100), (3, 290)], "id long, x long")
+    points = points.selectExpr("0 AS key", "id", "struct(x) AS place", "0L AS micros")
+    found = nearest.Targets(points, search).nearest(points)
+    assert tuples_of(found, "id", "target", "distance") == [(1, 2, 100), (2, 1, 100)]
+
+
+def test_partners_are_found_all_over_the_globe(spark, crowding, tmp_path):
+    # Made-up trips around the poles, the date line and the meridians at which the search grid folds.
+    centres = [(90, 0), (-90, 0), (0, 0), (51.5, 0), (0, 45), (60, -135), (-30, 90), (-17, 180)]
+    chance, reports = random.Random(4), []
+    for number in range(480):
+        north, east = centres[number % len(centres)]
+        second, width = chance.randint(0, 600), 180 if abs(north) == 90 else 0.004
+        for end, status in enumerate(("pickup", "dropoff")):
+            latitude = max(-90.0, min(90.0, north + chance.uniform(-0.004, 0.004)))
+            longitude = (east + chance.uniform(-width, width) + 180) % 360 - 180
+            place = {"latitude": latitude, "longitude": longitude}
+            reports.append(report(str(number), second + end, ride_status=status, **place))
+    data_dir = write_tables(tmp_path, reports)
+    assert_equals_sql(rides.ride_pooling_partners(spark, data_dir), rides_sql.RIDE_POOLING_PARTNERS, data_dir)
+
+
+def test_partners_at_the_limit_among_repeated_and_incomplete_reports(spark):
+    # "b" is 300.4 metres from "a", and "too far" 300.6.
+    starts = {"a": 0.0, "b": 0.0027016, "too far": -0.0027034, None: 0.0, "nowhere": None, "no fix": float("nan")}
+    reports = [
+        report(ride_id, end, ride_status=status, latitude=north)
+        for ride_id, north in starts.items()
+        for end, status in enumerate(("pickup", "dropoff"))
+    ]
+    assert tuples_of(pairing.pooling_partners(trips.trips(frame(spark, reports * 2)))) == [
+        ("a", "b", 300, 300),
+        ("b", "a", 300, 300),
+        ("too far", None, None, None),
+    ]
+    assert pairing.pooling_partners(trips.trips(frame(spark, []))).isEmpty()
+
+
 def test_tracks_among_crowded_and_coinciding_points(spark, crowding, tmp_path):
     chance, reports = random.Random(2), []
     for report_id in chance.sample(range(1_200), 1_200):
