@@ -105,6 +105,31 @@ def test_the_dedup_state_holds_keys_and_counts_only(spark, tmp_path):
     assert tuples_of(passed.read(spark), "report_id") == [(1,), (2,), (2,)]
 
 
+class Unfinished(Changelog):
+    """Keeps the rows that a job would go on to aggregate."""
+
+    def batch_writer(self, stream, finish):
+        return self.writer(stream)
+
+
+def test_only_the_counts_of_resent_reports_are_aggregated_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STORED_REPORT)
+    batches = Unfinished(feed.output)
+    feed.run([report(point_idx=index) for index in (*range(20), 7)], ingest.start_report_dedup, batches)
+    assert tuples_of(batches.read(spark).where("copy IS NULL"), "point_idx", "copies_so_far") == [(7, 2)]
+
+
+def test_single_resent_and_incomplete_reports_are_told_apart_across_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STORED_REPORT)
+    passed = Changelog(feed.output)
+    incomplete = [report(None, report_id=1), report(point_idx=None, report_id=2), report(event_ts=None, report_id=3)]
+    first = [report("once", report_id=4), report("", report_id=6), report("", report_id=5, latitude=None)]
+    later = [report(ride_id, arrival=9, report_id=n) for n, ride_id in enumerate(("once", "", "", "Once"), 7)]
+    for batch in (first + incomplete * 2, [], later + incomplete):
+        feed.run(batch, ingest.start_report_dedup, passed)
+    assert [number for (number,) in tuples_of(passed.read(spark), "report_id")] == sorted([1, 2, 3] * 3 + [4, 5, 10])
+
+
 def test_only_renamed_and_mistyped_fields_are_repaired_and_each_record_once(spark, tmp_path):
     # Messages corrupted on purpose, each with the ride id, point index, latitude and time that it is repaired to.
     usual = ("a", 0, 40.7512, at(0))
